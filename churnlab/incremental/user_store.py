@@ -1,0 +1,72 @@
+"""A stored table of users' labels and measures that deliveries keep equal to a full rebuild."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from churnlab.functions.events import is_member
+from churnlab.incremental.event_store import EventStore
+from churnlab.operators import summaries
+from churnlab.operators.joins import join_lookup
+from churnlab.sources.schemas import schema_of
+from churnlab.sources.versioned import NO_VERSION, VersionedTable
+
+# What has to be remembered of an event to count it once and to summarise it.
+LEDGER_COLUMNS = ("event_id", "ts", "user_id", "page", "first_name", "registration", "length")
+
+_SCHEMA = schema_of(
+    user_id=StringType(),
+    **{name: data_type for name, (_, data_type) in summaries.FIELDS.items()},
+    first_version=LongType(),
+    last_version=LongType(),
+)
+
+
+class UserStore:
+    """A ``ledger`` of the events counted so far, and one activity summary per user.
+
+    Version n of the summaries covers the ledger up to its version n. If a job stops between the
+    two writes, the next one finds the ledger ahead and catches up, so no event is lost or doubled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.ledger = EventStore(spark, f"{path}/ledger", LEDGER_COLUMNS, by_date=False)
+        self.table = VersionedTable(spark, f"{path}/users", _SCHEMA, keys=("user_id",))
+
+    def apply(self, delivery: DataFrame, source: str) -> int:
+        """Count the delivery's new events, rewriting only their users. Returns the new version."""
+        self.ledger.merge(delivery, source)
+        applied, target = self.table.version(), self.ledger.table.version()
+        changed = summaries.summarize(
+            self.ledger.table.history(after=applied).where(is_member()),
+            extra=[F.min("version").alias("first_version"), F.max("version").alias("last_version")],
+        )
+        if applied != NO_VERSION:
+            versions = [
+                F.min("first_version").alias("first_version"),
+                F.max("last_version").alias("last_version"),
+            ]
+            changed = summaries.combine(changed.unionByName(self._of(changed)), extra=versions)
+        self.table.upsert(changed, target)
+        return target
+
+    def read(self, since: int = NO_VERSION, only: DataFrame | None = None) -> DataFrame:
+        """Measures and labels of all users, or of the distinct ones in ``only``.
+
+        ``status`` says whether a user was inserted, updated or left unchanged after version
+        ``since``.
+        """
+        status = (
+            F.when(F.col("first_version") > since, "inserted")
+            .when(F.col("last_version") > since, "updated")
+            .otherwise("unchanged")
+        )
+        users = self.table.read() if only is None else self._of(only)
+        return users.select(
+            "user_id", *summaries.measures(), "churn", summaries.downgrade(), status.alias("status")
+        )
+
+    def _of(self, users: DataFrame) -> DataFrame:
+        """The stored summaries of some users, picked before any of the table is shuffled."""
+        ids = users.select("user_id")
+        return self.table.newest(join_lookup(self.table.history(), ids, ["user_id"], "left_semi"))
