@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from churnlab.functions import times
+from churnlab.operators.joins import union_all
 from churnlab.sources.schemas import EVENTS, extended
 from churnlab.sources.versioned import NO_VERSION, VersionedTable
 
 
 def each_event_once(*deliveries: DataFrame) -> DataFrame:
-    """One row per ``event_id``, taken from the first of ``deliveries`` that has it."""
-    columns = [name for name in deliveries[0].columns if name != "event_id"]
-    arrivals = deliveries[0].withColumn("arrival", F.lit(0))
-    for number, delivery in enumerate(deliveries[1:], start=1):
-        arrivals = arrivals.unionByName(delivery.withColumn("arrival", F.lit(number)))
-    # Rows of one delivery that share an id are copies, so all columns come from the same row.
-    return arrivals.groupBy("event_id").agg(*[F.min_by(c, "arrival").alias(c) for c in columns])
+    """One row per ``event_id``, taken from the first of ``deliveries`` that has it.
+
+    Spark applies the limit of one row in every input task too, so copies shrink before the shuffle.
+    """
+    numbered = [part.withColumn("arrival", F.lit(place)) for place, part in enumerate(deliveries)]
+    copy = F.row_number().over(Window.partitionBy("event_id").orderBy("arrival"))
+    first_copies = union_all(numbered).withColumn("copy", copy).where(F.col("copy") == 1)
+    return first_copies.drop("arrival", "copy")
 
 
 class EventStore:
@@ -37,6 +39,7 @@ class EventStore:
         """Keep ``columns`` of each event, and with ``by_date`` one folder per ``event_date``."""
         kept = StructType([EVENTS[name] for name in columns])
         schema = extended(kept, event_date=DateType(), source=StringType())
+        self.columns = tuple(columns)
         self.table = VersionedTable(
             spark, path, schema, partition_by=("event_date",) if by_date else ()
         )
@@ -46,7 +49,7 @@ class EventStore:
 
     def merge(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's events whose ``event_id`` is not stored yet."""
-        new = delivery.dropDuplicates(["event_id"])
+        new = each_event_once(delivery.select(*self.columns))
         if self.table.version() != NO_VERSION:
             new = new.join(self._near(delivery).select("event_id"), "event_id", "left_anti")
         new = new.withColumns({"event_date": times.to_date(F.col("ts")), "source": F.lit(source)})

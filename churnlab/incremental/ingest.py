@@ -43,10 +43,10 @@ class IngestedLog:
     path: str
 
     def load(self, log_path: str) -> None:
-        """Make the files at ``log_path`` the table's content, in one step that readers see whole."""
+        """Make the files at ``log_path`` the table's content, in a single commit."""
         self._table().replace(triage(json_lines.read_lines(self.spark, log_path)))
 
-    def events(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per accepted line, guests and repeats included."""
         return json_lines.accepted_events(self._table().read())
 

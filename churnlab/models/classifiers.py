@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -70,7 +70,7 @@ ALGORITHMS = {
 
 
 def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
-    """Fit on rows of ``label`` and ``features``. Rows of one class give a model that predicts it."""
+    """Fit on rows of ``label`` and ``features``. A fit that sees one class predicts it."""
     if isinstance(estimator, NaiveBayes):
         return estimator.fit(_with_both_classes(_as_counts(rows)), {estimator.weightCol: "weight"})
     lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
@@ -102,6 +102,15 @@ def score(model: Transformer, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", flag(F.col("score") > threshold))
 
 
+def save(model: Transformer, path: str) -> None:
+    """Store any model of :func:`fit`. The path must not exist yet."""
+    PipelineModel([model]).save(path)
+
+
+def load(path: str) -> Transformer:
+    return PipelineModel.load(path).stages[0]
+
+
 def _as_counts(rows: DataFrame) -> DataFrame:
     """Naive Bayes reads features as counts, so a negative one (a late sign-up) becomes 0."""
     clipped = F.transform(vector_to_array("features"), lambda value: F.greatest(value, F.lit(0.0)))
@@ -111,10 +120,13 @@ def _as_counts(rows: DataFrame) -> DataFrame:
 
 
 def _with_both_classes(rows: DataFrame) -> DataFrame:
-    """Add a row of no weight per class, so that an absent class still gets smoothed estimates."""
+    """Add a row per class, so that an absent class still gets its smoothed estimates.
+
+    MLlib rejects a class without any weight, so the rows get one too small to change any sum.
+    """
     weightless = rows.sparkSession.range(0, 2, numPartitions=1).select(
         F.col("id").alias("label"),
         array_to_vector(F.array_repeat(F.lit(0.0), len(slot_names(rows)))).alias("features"),
-        F.lit(0.0).alias("weight"),
+        F.lit(1e-100).alias("weight"),
     )
     return rows.select("label", "features", F.lit(1.0).alias("weight")).unionByName(weightless)

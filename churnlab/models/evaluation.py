@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from churnlab.models import classifiers, metrics
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.training_sets import TrainingSet
+from churnlab.operators.joins import union_all
 from churnlab.sources.scratch import materialize
 from churnlab.sources.tables import small_table
 
@@ -71,10 +71,6 @@ def fit_trees(
     return Fit(name, data, model, settings, cv_area_pr)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def holdout_report(fits: Sequence[Fit], splits: Sequence[str]) -> DataFrame:
     """One row per model and split: its description, confusion counts, metrics and score areas.
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +14,7 @@ from churnlab.models.evaluation import fit_each
 from churnlab.models.features import FeatureEncoder
 from churnlab.models.training_sets import build_training_sets
 from churnlab.operators.ordered import with_rank
-
-
-def save_classifier(model: Transformer, path: str) -> None:
-    """Store any model of :func:`classifiers.fit`. The path must not exist yet."""
-    PipelineModel([model]).save(path)
-
-
-def load_classifier(path: str) -> Transformer:
-    return PipelineModel.load(path).stages[0]
+from churnlab.sources.versioned import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -40,16 +32,19 @@ class RiskModel:
         return cls(encoder, {fit.data.target: fit.model for fit in fits})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store everything that scoring needs. Stored models are never overwritten."""
-        self.encoder.save(spark, f"{path}/encoder")
-        map_concurrently(
-            spark, lambda target: save_classifier(self.models[target], f"{path}/{target}"), TARGETS
-        )
+        """Store everything that scoring needs as the next version at ``path``."""
+        with VersionedFolder(spark, path).writing() as folder:
+            self.encoder.save(spark, f"{folder}/encoder")
+            map_concurrently(
+                spark, lambda name: classifiers.save(self.models[name], f"{folder}/{name}"), TARGETS
+            )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        models = map_concurrently(spark, load_classifier, [f"{path}/{t}" for t in TARGETS])
-        return cls(FeatureEncoder.load(spark, f"{path}/encoder"), dict(zip(TARGETS, models)))
+        """The latest version stored at ``path``."""
+        folder = VersionedFolder(spark, path).latest()
+        models = map_concurrently(spark, classifiers.load, [f"{folder}/{name}" for name in TARGETS])
+        return cls(FeatureEncoder.load(spark, f"{folder}/encoder"), dict(zip(TARGETS, models)))
 
     def score(self, users: DataFrame) -> DataFrame:
         """Add the probabilities ``churn_score`` and ``downgrade_score`` to a user table."""

@@ -11,10 +11,9 @@ from churnlab.domain import TARGETS
 from churnlab.functions.draws import TEST, VALIDATION
 from churnlab.functions.values import text_array
 from churnlab.models import metrics
-from churnlab.models.evaluation import union_all
 from churnlab.models.features import FeatureEncoder, select_features
 from churnlab.models.selection import selected_features
-from churnlab.operators.joins import join_lookup
+from churnlab.operators.joins import join_lookup, union_all
 from churnlab.sources.scratch import materialize
 from churnlab.sources.tables import small_table
 

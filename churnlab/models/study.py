@@ -11,11 +11,13 @@ from churnlab.functions.events import is_member
 from churnlab.models import classifiers, selection, tuning
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
-from churnlab.models.evaluation import Fit, fit_trees, holdout_report, union_all
+from churnlab.models.evaluation import Fit, fit_trees, holdout_report
 from churnlab.models.training_sets import TrainingSet, build_training_sets
+from churnlab.operators.joins import union_all
 from churnlab.operators.users import user_table
 from churnlab.sources.json_lines import read_events
 from churnlab.sources.scratch import materialize
+from churnlab.sources.versioned import VersionedFolder
 
 # Tree settings per target, for jobs that explain or slim a model without searching the grid first.
 SETTLED_TREES = {
@@ -36,12 +38,12 @@ class StudyReport:
     metrics: DataFrame
 
     def save(self, path: str) -> "StudyReport":
-        """Write each table to a new folder under ``path``, and return the written report."""
-        written = {}
-        for name, table in vars(self).items():
-            table.write.parquet(f"{path}/{name}")
-            written[name] = table.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}")
-        return StudyReport(**written)
+        """Write the three tables as the next version at ``path``, and return the stored report."""
+        spark, tables = self.metrics.sparkSession, vars(self)
+        with VersionedFolder(spark, path).writing() as folder:
+            for name, table in tables.items():
+                table.write.parquet(f"{folder}/{name}")
+        return StudyReport(**{name: spark.read.parquet(f"{folder}/{name}") for name in tables})
 
 
 def run_study(spark: SparkSession, log_path: str) -> StudyReport:
@@ -101,7 +103,9 @@ def review_features(full: Sequence[Fit], splits: Sequence[str]) -> StudyReport:
     )
 
 
-def reduce_repeatedly(sets: Sequence[TrainingSet], tolerance: float = 0.02) -> DataFrame:
+def reduce_repeatedly(
+    sets: Sequence[TrainingSet], tolerance: float = 0.02, grid: Sequence[TreeSettings] = tuning.GRID
+) -> DataFrame:
     """Keep selecting features and retuning for as long as validation quality holds.
 
     Step 0 is the full model. A target stops at a single feature, or at the first step whose
@@ -125,7 +129,7 @@ def reduce_repeatedly(sets: Sequence[TrainingSet], tolerance: float = 0.02) -> D
         ]
         if not going_on:
             break
-        fits = tuning.refit_best(tuning.tune(selection.reduce_sets(going_on)), REDUCED)
+        fits = tuning.refit_best(tuning.tune(selection.reduce_sets(going_on), grid), REDUCED)
 
     chosen = F.create_map(*[F.lit(part) for entry in chosen_step.items() for part in entry])
     return union_all(reports).withColumn("chosen", F.col("step") == chosen[F.col("target")])

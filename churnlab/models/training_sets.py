@@ -44,8 +44,8 @@ class TrainingSet:
         splits = rows.groupBy("split").agg(F.count("*"), F.sum("label")).collect()
         sizes = {split: users for split, users, _ in splits}
         partitions = _partition_count(rows.sparkSession, sum(sizes.values()))
-        stored = materialize(rows.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
-        return cls(target, stored, sizes, sum(positives for _, _, positives in splits))
+        placed = rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+        return cls(target, materialize(placed), sizes, sum(positives for _, _, positives in splits))
 
     @property
     def spark(self) -> SparkSession:

@@ -17,9 +17,10 @@ from churnlab.functions.draws import FOLDS, TEST, VALIDATION
 from churnlab.models import classifiers
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
-from churnlab.models.evaluation import Fit, fit_trees, union_all
+from churnlab.models.evaluation import Fit, fit_trees
 from churnlab.models.metrics import ranking_areas
 from churnlab.models.training_sets import TrainingSet
+from churnlab.operators.joins import union_all
 from churnlab.sources.tables import small_table
 
 GRID = tuple(TreeSettings(bins, depth) for bins in (16, 32) for depth in (4, 5))

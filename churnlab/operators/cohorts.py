@@ -110,8 +110,7 @@ def action_rates(events: DataFrame) -> DataFrame:
 def listening_hours(events: DataFrame) -> DataFrame:
     """Box-plot statistics per cohort of total listening hours, over the users who played a song."""
     listeners = summaries.summarize(events).where(F.col("plays") > 0)
-    hours = listeners.select("churn", summaries.downgrade(), *summaries.measures())
-    values = hours.select(*TARGETS, F.col("hours").alias("value"))
+    values = listeners.select("churn", summaries.downgrade(), summaries.hours().alias("value"))
     return box_statistics(labels.per_target(values), COHORT)
 
 

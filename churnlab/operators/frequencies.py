@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlab import settings
 from churnlab.operators.ordered import Order
+from churnlab.sources.scratch import materialize
 
 # Values that a task counts exactly before it lets go of the rare ones.
 LOSSY_CHUNK_ROWS = 2_000_000
@@ -58,6 +59,7 @@ def with_shares(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     The totals are broadcast, so ``groups`` must be columns whose values are fixed by the code,
     such as dimension names, targets and 0/1 labels.
     """
+    counts = materialize(counts)
     totals = counts.groupBy(*groups).agg(F.sum("count").alias("total"))
     shared = counts.join(F.broadcast(totals), list(groups))
     return shared.withColumn("share", F.col("count") / F.col("total")).drop("total")

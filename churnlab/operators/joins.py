@@ -1,6 +1,7 @@
-"""Joining a large, skewed table to a table with one row per key."""
+"""Putting tables together, above all a large, skewed one with one that has a row per key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from churnlab.sources.scratch import materialize
 SALTED_KEYS = 10_000
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join so that no task receives all the rows of a heavy key.
 

@@ -82,7 +82,7 @@ def users_by_final_direction(events: DataFrame) -> DataFrame:
         .otherwise("both_downgrade_last")
     )
     changers = summaries.summarize(events.where(on_page(UPGRADE, DOWNGRADE)))
-    return changers.select("user_id", category.alias("category"), F.col("end_ms").alias("last_ts"))
+    return changers.select("user_id", category.alias("category"), "last_ts")
 
 
 def churner_events(events: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def signup_retention(events: DataFrame) -> DataFrame:
     user_weeks = weeks.select(
         "week",
         "churn",
-        times.week_start(F.min("start_ms").over(history)).alias("signup_week"),
+        times.week_start(F.min("signup_ts").over(history)).alias("signup_week"),
         (F.col("week") == F.min("week").over(history)).alias("first_seen"),
     )
     week_no = (F.datediff("week", "signup_week") / 7).cast("int")

@@ -1,18 +1,23 @@
 """What a log holds, what is missing from it, and how its raw strings parse."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from churnlab.domain import PLAY
 from churnlab.functions import devices, places, times
 from churnlab.functions.events import is_member, on_page
-from churnlab.operators.frequencies import count_values, stack, with_shares
+from churnlab.functions.values import is_number
+from churnlab.operators.frequencies import count_values, stack, top, with_shares
 from churnlab.operators.joins import join_lookup
 from churnlab.operators.ordered import with_rank
 from churnlab.sources.scratch import materialize
+from churnlab.sources.tables import small_table
+
+# The log before and after guests are dropped.
+STAGES = ["raw", "members"]
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -20,50 +25,93 @@ SKETCH_BITS = 14
 
 def column_profile(log: DataFrame) -> DataFrame:
     """Each column's place, type and numbers of present and missing values, per cleaning stage."""
-
-    def profile(field: StructField, value: Column, in_stage: Column) -> list[Column]:
-        return [
-            F.lit(log.columns.index(field.name) + 1).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count(value).alias("present"),
-            (F.count_if(in_stage) - F.count(value)).alias("missing"),
-        ]
-
-    return _per_stage_and_column(log, profile)
+    groups = log.groupBy(is_member().alias("member")).agg(
+        F.count("*").alias("rows"),
+        *[F.count(_without_nan(field)).alias(field.name) for field in log.schema],
+    )
+    counts = groups.unpivot(["member", "rows"], log.columns, "column_name", "present")
+    per_stage = _per_stage(counts).agg(
+        F.sum("present").alias("present"), F.sum(F.col("rows") - F.col("present")).alias("missing")
+    )
+    return _for_every_column(log, per_stage).fillna(0, ["present", "missing"])
 
 
 def describe_columns(log: DataFrame) -> DataFrame:
     """Each column's count, mean, sample standard deviation and range, per cleaning stage."""
-    of_numbers = {"mean": F.avg, "stddev": F.stddev_samp, "min_number": F.min, "max_number": F.max}
-    of_texts = {"min_text": F.min, "max_text": F.max}
-    types = dict.fromkeys(of_numbers, DoubleType()) | dict.fromkeys(of_texts, "string")
-    nulls = {name: F.lit(None).cast(kind).alias(name) for name, kind in types.items()}
+    numeric = [field for field in log.schema if isinstance(field.dataType, NumericType)]
+    others = [field.name for field in log.schema if field not in numeric]
+    marked = log.withColumn("member", is_member())
+    described = _describe_numbers(marked, numeric).unionByName(
+        _describe_texts(marked, others), allowMissingColumns=True
+    )
+    return _for_every_column(log, described).drop("ordinal", "data_type").fillna(0, ["n"])
 
-    def describe(field: StructField, value: Column, in_stage: Column) -> list[Column]:
-        statistics = of_numbers if isinstance(field.dataType, NumericType) else of_texts
-        filled = {name: of(value).cast(types[name]).alias(name) for name, of in statistics.items()}
-        return [F.count(value).alias("n"), *(nulls | filled).values()]
 
-    return _per_stage_and_column(log, describe)
+def _describe_numbers(marked: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Take the moments of members and of guests in one scan, then pool them for each stage."""
+    moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
 
+    def of_column(field: StructField) -> Column:
+        value = _without_nan(field).cast("double")
+        return F.struct(*[of(value).alias(name) for name, of in moments.items()]).alias(field.name)
 
-def _per_stage_and_column(
-    log: DataFrame, statistics: Callable[[StructField, Column, Column], list[Column]]
-) -> DataFrame:
-    """Aggregate every column over all rows (``raw``) and over ``members``, in one scan.
+    parts = (
+        marked.groupBy("member")
+        .agg(*map(of_column, fields))
+        .unpivot("member", None, "column_name", "moments")
+        .select("member", "column_name", "moments.*")
+    )
+    n, total = F.col("n"), F.sum("n")
+    # A stage has one or two parts, so the spread between them follows from their extremes.
+    between_parts = (F.max("mean") - F.min("mean")) ** 2 * F.min(n) * F.max(n) / total
+    squares = F.sum(n * F.col("variance")) + between_parts
+    return _per_stage(parts.where(n > 0)).agg(
+        total.alias("n"),
+        (F.sum(n * F.col("mean")) / total).alias("mean"),
+        F.sqrt(F.try_divide(squares, total - 1)).alias("stddev"),
+        F.min("min").alias("min_number"),
+        F.max("max").alias("max_number"),
+    )
 
-    ``statistics`` gets the field, its value (null if NaN or outside the stage) and the stage's
-    condition.
-    """
-    reports = []
-    for stage, in_stage in {"raw": F.lit(True), "members": is_member()}.items():
-        for field in log.schema:
-            value = log[field.name]
-            if isinstance(field.dataType, DoubleType | FloatType):
-                value = F.nanvl(value, F.lit(None))
-            names = [F.lit(stage).alias("stage"), F.lit(field.name).alias("column_name")]
-            reports.append(F.struct(*names, *statistics(field, F.when(in_stage, value), in_stage)))
-    return log.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+def _describe_texts(marked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count each distinct text first, which is much cheaper than comparing every row's texts."""
+    counts = count_values(marked, _named(columns), ["member"])
+    return _per_stage(counts.withColumnRenamed("dimension", "column_name")).agg(
+        F.sum("count").alias("n"),
+        F.min("value").alias("min_text"),
+        F.max("value").alias("max_text"),
+    )
+
+
+def _without_nan(field: StructField) -> Column:
+    value = F.col(field.name)
+    return F.when(is_number(value), value) if isinstance(field.dataType, FractionalType) else value
+
+
+def _per_stage(parts: DataFrame) -> GroupedData:
+    """Group figures about members and guests by stage and column. Members are in both stages."""
+    stages = F.when(F.col("member"), F.lit(STAGES)).otherwise(F.lit(STAGES[:1]))
+    return parts.withColumn("stage", F.explode(stages)).groupBy("stage", "column_name")
+
+
+def _for_every_column(log: DataFrame, figures: DataFrame) -> DataFrame:
+    """Give every stage and column a row, also those without any figures."""
+    columns = [
+        {"stage": stage, "column_name": name, "ordinal": ordinal, "data_type": data_type}
+        for stage in STAGES
+        for ordinal, (name, data_type) in enumerate(log.dtypes, start=1)
+    ]
+    ddl = "stage string, column_name string, ordinal int, data_type string"
+    return small_table(log.sparkSession, columns, ddl).join(
+        figures, ["stage", "column_name"], "left"
+    )
+
+
+def earliest_events(log: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` events, ranked. Only ``ts`` is read in full; it then prunes the wide scan."""
+    cutoff = log.select("ts").orderBy("ts").limit(k).agg(F.max("ts")).first()[0]
+    return top(log.where(F.col("ts") <= F.lit(cutoff)), ["ts", "event_id"], k)
 
 
 def cleaning_audit(log: DataFrame, columns: Sequence[str]) -> DataFrame:

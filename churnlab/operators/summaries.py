@@ -22,8 +22,9 @@ FIELDS = {
     "plays": (F.sum, LongType()),
     "play_seconds": (F.sum, DoubleType()),
     **{action: (F.sum, LongType()) for action in ACTION_PAGES},
-    "start_ms": (F.min, LongType()),
-    "end_ms": (F.max, LongType()),
+    "signup_ts": (F.min, LongType()),
+    "first_ts": (F.min, LongType()),
+    "last_ts": (F.max, LongType()),
     "churn": (F.max, IntegerType()),
     "last_upgrade": (F.max, DecimalType(38, 0)),
     "last_downgrade": (F.max, DecimalType(38, 0)),
@@ -39,8 +40,9 @@ def summarize(
         "plays": flag(on_page(PLAY)),
         "play_seconds": play_seconds(),
         **{action: flag(on_page(page)) for action, page in ACTION_PAGES.items()},
-        "start_ms": F.col("registration"),
-        "end_ms": F.col("ts"),
+        "signup_ts": F.col("registration"),
+        "first_ts": F.col("ts"),
+        "last_ts": F.col("ts"),
         "churn": flag(on_page(CANCELLATION)),
         "last_upgrade": F.when(on_page(UPGRADE), position()),
         "last_downgrade": F.when(on_page(DOWNGRADE), position()),
@@ -49,10 +51,10 @@ def summarize(
     return events.groupBy("user_id", *by).agg(*fields, *extra)
 
 
-def combine(summaries: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """One summary per user from summaries of disjoint parts of their history."""
+def combine(parts: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """As :func:`summarize`, from summaries of disjoint sets of events."""
     fields = [merge(name).alias(name) for name, (merge, _) in FIELDS.items()]
-    return summaries.groupBy("user_id").agg(*fields, *extra)
+    return parts.groupBy("user_id", *by).agg(*fields, *extra)
 
 
 def accumulate(summaries: DataFrame, window: WindowSpec) -> DataFrame:
@@ -62,15 +64,20 @@ def accumulate(summaries: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
+def hours() -> Column:
+    """Total listening time, in hours."""
+    return F.col("play_seconds") / 3600
+
+
 def tenure_days() -> Column:
     """Days from the earliest sign-up to the last event; null without a sign-up time."""
-    return (F.col("end_ms") - F.col("start_ms")) / DAY_MS
+    return (F.col("last_ts") - F.col("signup_ts")) / DAY_MS
 
 
 def measures() -> list[Column]:
     """The six numeric features, with 0 for one that is missing."""
     return [
-        (F.col("play_seconds") / 3600).alias("hours"),
+        hours().alias("hours"),
         *map(F.col, ACTION_PAGES),
         F.coalesce(tenure_days(), F.lit(0.0)).alias("tenure_days"),
     ]

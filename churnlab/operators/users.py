@@ -57,7 +57,10 @@ def user_measures(events: DataFrame) -> DataFrame:
 def subscription_span(events: DataFrame) -> DataFrame:
     """Each user's sign-up time, last activity and the days between them."""
     return summaries.summarize(events).select(
-        "user_id", "start_ms", "end_ms", summaries.tenure_days().alias("tenure_days")
+        "user_id",
+        F.col("signup_ts").alias("start_ms"),
+        F.col("last_ts").alias("end_ms"),
+        summaries.tenure_days().alias("tenure_days"),
     )
 
 

@@ -98,7 +98,7 @@ def churner_events_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_user_histories(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the whole histories of about 1% of the users as raw log files, and say who was drawn."""
+    """Write the whole histories of about 1% of the users as raw log files; say who was drawn."""
     events = read_members(spark, data_dir)
     sampled = draws.is_sampled(SAMPLE_SHARE)
     json_lines.write_events(events.where(sampled), out_dir or new_folder(spark, "sample"))

@@ -54,7 +54,7 @@ def downgrade_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode a delivery's new users as the earlier log's were, so that its models can score them."""
+    """Encode a delivery's new users like the earlier log's, so that its models can score them."""
     known = _stored_user_table(spark, data_dir)
     encoder = FeatureEncoder.fit(known)
     delivered = users.user_table(read_members(spark, data_dir, "activity_updates"))

@@ -7,13 +7,15 @@ from churnlab.functions.draws import TEST, VALIDATION
 from churnlab.functions.events import is_member
 from churnlab.incremental.event_store import each_event_once
 from churnlab.models import classifiers, diagnostics, forecast, selection, study, tuning
-from churnlab.models.evaluation import fit_each, holdout_report, union_all
+from churnlab.models.evaluation import fit_each, holdout_report
 from churnlab.models.metrics import CONFUSION_CELLS, PREDICTION_METRICS
 from churnlab.models.risk import RiskModel
 from churnlab.models.training_sets import TrainingSet, build_training_sets
+from churnlab.operators.joins import union_all
 from churnlab.operators.users import user_measures, user_table
 from churnlab.sources.scratch import new_folder
 from churnlab.sources.tables import read_members, read_table
+from churnlab.sources.versioned import VersionedTable
 
 _POPULATION = ("all_users", "all_positives")
 _SETTINGS = ("max_depth", "max_bins")
@@ -137,8 +139,9 @@ def score_current_users(
     )
     model = RiskModel.load(spark, f"{out_dir}/model")
     risk_list = model.risk_list(user_table(current.where(is_member())))
-    risk_list.write.parquet(f"{out_dir}/risk_list")
-    return spark.read.schema(risk_list.schema).parquet(f"{out_dir}/risk_list")
+    table = VersionedTable(spark, f"{out_dir}/risk_list", risk_list.schema)
+    table.replace(risk_list)
+    return table.read()
 
 
 def _training_sets(spark: SparkSession, data_dir: str) -> list[TrainingSet]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.operators import frequencies, profiling, raw_checks
+from churnlab.operators import profiling, raw_checks
 from churnlab.sources.tables import read_members, read_table
 
 
@@ -54,7 +54,7 @@ def rarest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five earliest events of the raw log."""
-    return frequencies.top(read_table(spark, data_dir, "activity_log"), ["ts", "event_id"], 5)
+    return profiling.earliest_events(read_table(spark, data_dir, "activity_log"), 5)
 
 
 def distinct_user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,12 @@ MEASURES = f"""
 # ``judged_lines``: every line with its event columns and its verdict.
 JUDGED_LINES = r"""
 objects AS MATERIALIZED (
-    SELECT line_id, line FROM log_lines WHERE json_valid(line) AND regexp_matches(line, '^\s*\{')
+    SELECT line_id, line FROM log_lines
+    WHERE json_valid(line) AND regexp_matches(line, '^\s*\{')
+        -- DuckDB tolerates trailing commas, NaN and Infinity, which are not JSON.
+        AND NOT regexp_matches(
+            regexp_replace(line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf'
+        )
 ),
 entries AS (
     SELECT line_id, entry.key, entry.value ->> '$' AS text,

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.incremental.event_store import EventStore
 from churnlab.incremental.ingest import IngestedLog
-from churnlab.incremental.user_store import UserStore
+from churnlab.incremental.summary_store import SummaryStore, user_view
 from churnlab.sources.scratch import new_folder
 from churnlab.sources.tables import read_table, stream_table
 from churnlab.sources.versioned import FIRST_VERSION
-from churnlab.streaming import aggregates
+from churnlab.streaming.aggregates import LiveAggregate, hourly_activity, user_labels
 from churnlab.streaming.ingest import StreamedLog
 from churnlab.streaming.scores import LiveChurnScores
-from churnlab.streaming.sinks import LiveTable
+from churnlab.streaming.sessions import LiveSessions
 
 _DELIVERIES = ("activity_log", "activity_updates")
 
@@ -23,7 +23,7 @@ def ingest_log_files(spark: SparkSession, log_path: str, out_dir: str | None = N
     """Load a folder of raw JSON-lines files into a typed table, setting invalid lines aside."""
     log = IngestedLog(spark, out_dir or new_folder(spark, "ingested-log"))
     log.load(log_path)
-    return log.events()
+    return log.read()
 
 
 def merge_log_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,51 +36,51 @@ def merge_log_delivery(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def upsert_user_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log's user table, then update the users whom the next delivery touches."""
-    store = UserStore(spark, out_dir or new_folder(spark, "users"))
+    store = SummaryStore(spark, out_dir or new_folder(spark, "users"))
     for name in _DELIVERIES:
         store.apply(read_table(spark, data_dir, name), source=name)
-    return store.read(since=FIRST_VERSION)
+    return user_view(store.table.read(), since=FIRST_VERSION)
 
 
 def stream_ingest_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream raw lines into a cleaned event table, setting invalid lines aside."""
-    log = StreamedLog(spark, out_dir or new_folder(spark, "streamed-log"))
-    log.start(stream_table(spark, data_dir, "log_lines")).awaitTermination()
-    return log.events()
+    table = StreamedLog(spark, out_dir or new_folder(spark, "streamed-log"))
+    table.start(stream_table(spark, data_dir, "log_lines")).awaitTermination()
+    return table.read()
 
 
 def stream_user_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every user's labels and last seen level current as events arrive out of order."""
-    log = stream_table(spark, data_dir, "activity_log")
-    return _drain(aggregates.user_labels(log, out_dir or new_folder(spark, "labels")))
+    path = out_dir or new_folder(spark, "labels")
+    table = LiveAggregate(spark, path, user_labels, keys=["user_id"])
+    table.start(stream_table(spark, data_dir, "activity_log")).awaitTermination()
+    return table.read()
 
 
 def stream_hourly_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep events and listening time per hour and page current."""
-    log = stream_table(spark, data_dir, "activity_log")
-    return _drain(aggregates.hourly_activity(log, out_dir or new_folder(spark, "hours")))
+    path = out_dir or new_folder(spark, "hours")
+    table = LiveAggregate(spark, path, hourly_activity, keys=["hour_start", "page"])
+    table.start(stream_table(spark, data_dir, "activity_log")).awaitTermination()
+    return table.read()
 
 
 def stream_session_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each session's span and listening hours current, counting re-sent events once."""
-    log = stream_table(spark, data_dir, "activity_log")
-    return _drain(aggregates.session_hours(log, out_dir or new_folder(spark, "sessions")))
+    table = LiveSessions(spark, out_dir or new_folder(spark, "sessions"))
+    table.start(stream_table(spark, data_dir, "activity_log")).awaitTermination()
+    return table.read()
 
 
 def stream_churn_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit a churn model on the log, then refresh users' risk as the next delivery streams in."""
-    scores = LiveChurnScores(spark, out_dir or new_folder(spark, "churn-scores"))
-    scores.prepare(read_table(spark, data_dir, "activity_log"))
-    scores.start(stream_table(spark, data_dir, "activity_updates")).awaitTermination()
-    return scores.read()
-
-
-def _drain(table: LiveTable) -> DataFrame:
-    table.start().awaitTermination()
+    table = LiveChurnScores(spark, out_dir or new_folder(spark, "churn-scores"))
+    table.prepare(read_table(spark, data_dir, "activity_log"))
+    table.start(stream_table(spark, data_dir, "activity_updates")).awaitTermination()
     return table.read()

@@ -1,12 +1,14 @@
-"""Parquet tables that jobs change by adding numbered folders.
+"""Tables and models that jobs change by adding numbered folders.
 
-Every write goes to a new folder, ``version=<n>/attempt=<id>``, which counts only once Spark has
-marked it with ``_SUCCESS``. A job that stops midway therefore leaves the table as it was, and
-nothing is ever overwritten, moved or deleted. A table takes one writer at a time.
+Every write goes to a new folder, ``version=<n>/attempt=<id>``, which counts only once a marker
+file has been put into it. A job that stops midway therefore leaves everything as it was, and
+nothing is ever overwritten, moved or deleted. Each path takes one writer at a time.
 """
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,32 +24,72 @@ FIRST_VERSION = 0
 # Upserts that may pile up before one of them writes the table out whole.
 UPSERTS_PER_SNAPSHOT = 20
 
-_MARKER = re.compile(r"(?P<folder>version=(?P<version>\d+)/attempt=(?P<kind>\w+)-\w+)/_SUCCESS$")
+_MARKER = "_COMMITTED"
+_ATTEMPT = re.compile(rf"version=(?P<version>\d+)/attempt=(?P<kind>\w+)-\w+(?=/{_MARKER}$)")
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A stored table. With ``keys``, a later row replaces the earlier row of the same key."""
+class VersionedFolder:
+    """A series of writes. A snapshot stands for all writes before it; a delta adds to them."""
 
     spark: SparkSession
     path: str
+
+    @contextmanager
+    def writing(self, version: int | None = None, delta: bool = False) -> Iterator[str]:
+        """Give a new folder for ``version``, by default the next, and commit it on success."""
+        version = self.version() + 1 if version is None else version
+        kind = "delta" if delta else "snapshot"
+        folder = f"{self.path}/version={version}/attempt={kind}-{uuid.uuid4().hex}"
+        yield folder
+        files, marker = self._resolve(f"{folder}/{_MARKER}")
+        files.create(marker, False).close()
+
+    def folders(self) -> dict[int, str]:
+        """One committed folder per version, from the last snapshot on."""
+        files, pattern = self._resolve(f"{self.path}/version=*/attempt=*/{_MARKER}")
+        attempts = [_ATTEMPT.search(f.getPath().toString()) for f in files.globStatus(pattern)]
+        live: dict[int, str] = {}
+        for attempt in sorted(attempts, key=lambda found: (int(found["version"]), found[0])):
+            if attempt["kind"] == "snapshot":
+                live.clear()
+            live.setdefault(int(attempt["version"]), f"{self.path}/{attempt[0]}")
+        return live
+
+    def version(self) -> int:
+        """Number of the last committed write; ``NO_VERSION`` before the first."""
+        return max(self.folders(), default=NO_VERSION)
+
+    def latest(self) -> str:
+        """Folder of the last committed write."""
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been committed at {self.path}.")
+        return folders[max(folders)]
+
+    def _resolve(self, location: str) -> tuple:
+        """The Hadoop file system and path of a location on any storage that Spark can reach."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+@dataclass(frozen=True)
+class VersionedTable(VersionedFolder):
+    """A Parquet table. With ``keys``, a later row replaces the earlier row of the same key."""
+
     schema: StructType
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
-    def version(self) -> int:
-        """Number of the last finished write, from 0; ``NO_VERSION`` before the first."""
-        return max(self._live_folders(), default=NO_VERSION)
-
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
+        folders = self.folders()
         rows = self._scan(folders)
         return self.newest(rows) if self.keys and len(folders) > 1 else rows.drop("version")
 
     def history(self, after: int = NO_VERSION) -> DataFrame:
         """The rows written since version ``after``, replaced ones too, with their ``version``."""
-        return self._scan({n: path for n, path in self._live_folders().items() if n > after})
+        return self._scan({n: folder for n, folder in self.folders().items() if n > after})
 
     def newest(self, history: DataFrame) -> DataFrame:
         """Each key's current row in a part of :meth:`history`, where it has one row per write."""
@@ -57,28 +99,24 @@ class VersionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without keys."""
-        self._write(rows, self.version() + 1, "delta")
+        self._write(rows, None, delta=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self.version() + 1, "snapshot")
+        self._write(rows, None, delta=False)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace one row per key. Repeating the last version's write changes nothing."""
-        folders = self._live_folders()
+        folders = self.folders()
         if len(folders) < UPSERTS_PER_SNAPSHOT:
-            self._write(rows, version, "delta")
+            self._write(rows, version, delta=True)
         else:
             changed = rows.select(*self.schema.names, F.lit(version).alias("version"))
-            self._write(self.newest(changed.unionByName(self._scan(folders))), version, "snapshot")
+            self._write(self.newest(changed.unionByName(self._scan(folders))), version, delta=False)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        (
-            rows.select(*self.schema.names)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/version={version}/attempt={kind}-{uuid.uuid4().hex}")
-        )
+    def _write(self, rows: DataFrame, version: int | None, delta: bool) -> None:
+        with self.writing(version, delta) as folder:
+            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
 
     def _scan(self, folders: dict[int, str]) -> DataFrame:
         schema = extended(self.schema, version=LongType())
@@ -86,20 +124,3 @@ class VersionedTable:
             return small_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders.values()).select(*schema.names)
-
-    def _live_folders(self) -> dict[int, str]:
-        """One finished folder per version, from the last snapshot on."""
-        markers = _glob(self.spark, f"{self.path}/version=*/attempt=*/_SUCCESS")
-        folders = {}
-        for write in sorted(map(_MARKER.search, markers), key=lambda w: (int(w["version"]), w[0])):
-            if write["kind"] == "snapshot":
-                folders.clear()
-            folders.setdefault(int(write["version"]), f"{self.path}/{write['folder']}")
-        return folders
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match ``pattern`` on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in files.globStatus(path) or []]

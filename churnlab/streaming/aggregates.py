@@ -1,55 +1,62 @@
-"""Live tables over a stream of the raw activity log."""
+"""Streaming aggregates of the raw log, and a stored table that follows one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from churnlab.domain import PLAY
 from churnlab.functions import times
-from churnlab.functions.events import in_order, is_member, listening_hours, on_page
+from churnlab.functions.events import in_order, is_member, listening_hours
 from churnlab.operators import summaries
-from churnlab.streaming.sinks import LiveTable
+from churnlab.sources.schemas import EVENTS
+from churnlab.sources.tables import small_table
+from churnlab.sources.versioned import VersionedTable
+from churnlab.streaming.sinks import resumable_writer, state_on_disk
 
 
-def user_labels(log: DataFrame, path: str) -> LiveTable:
+def user_labels(log: DataFrame) -> DataFrame:
     """Every user's labels and last seen level. The state is one small row per user."""
     last_event = F.max(in_order("level")).alias("last")
-    users = summaries.summarize(log.where(is_member()), extra=[last_event]).select(
+    return summaries.summarize(log.where(is_member()), extra=[last_event]).select(
         "user_id",
         "churn",
         summaries.downgrade(),
-        F.col("last.ts").alias("last_ts"),
+        "last_ts",
         F.col("last.level").alias("last_level"),
     )
-    return LiveTable(users, ["user_id"], path)
 
 
-def hourly_activity(log: DataFrame, path: str) -> LiveTable:
+def hourly_activity(log: DataFrame) -> DataFrame:
     """Events and listening time per hour and page. The state grows only with the calendar."""
     hour_start = times.to_timestamp(F.col("ts"), times.HOUR_MS).alias("hour_start")
-    hours = (
+    return (
         log.where(is_member())
         .groupBy(hour_start, "page")
         .agg(F.count("*").alias("events"), listening_hours().alias("hours"))
     )
-    return LiveTable(hours, ["hour_start", "page"], path)
-
-
-def session_hours(log: DataFrame, path: str) -> LiveTable:
-    """Each session's span and listening time, with re-sent events counted once.
-
-    A copy may arrive at any time, so the state remembers every event id as well as every session.
-    """
-    sessions = (
-        log.where(is_member() & F.col("session_id").isNotNull())
-        .select("event_id", "user_id", "session_id", "ts", "page", "length")
-        .dropDuplicates(["event_id"])
-        .groupBy("user_id", "session_id")
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("events"),
-            F.count_if(on_page(PLAY)).alias("plays"),
-            listening_hours().alias("hours"),
-        )
-    )
-    return LiveTable(sessions, ["user_id", "session_id"], path)
+
+
+class LiveAggregate:
+    """A stored table that follows an ``aggregate`` of the log with one row per ``keys``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        aggregate: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+    ):
+        schema = aggregate(small_table(spark, [], EVENTS.toDDL())).schema
+        self._path = path
+        self._aggregate = aggregate
+        self._table = VersionedTable(spark, f"{path}/table", schema, tuple(keys))
+
+    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Upsert each batch's changed rows under its number, which makes a replay harmless."""
+        writer = resumable_writer(self._aggregate(log), self._path, every).outputMode("update")
+        with state_on_disk(log.sparkSession):
+            return writer.foreachBatch(self._table.upsert).start()
+
+    def read(self) -> DataFrame:
+        return self._table.read()

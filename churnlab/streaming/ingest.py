@@ -33,12 +33,12 @@ class StreamedLog:
         writer = resumable_writer(dated, self.path, every).partitionBy("verdict")
         return writer.format("parquet").start(f"{self.path}/table")
 
-    def events(self) -> DataFrame:
-        return accepted_events(self._read())
+    def read(self) -> DataFrame:
+        return accepted_events(self._triaged())
 
     def quarantine(self) -> DataFrame:
-        return rejected_lines(self._read())
+        return rejected_lines(self._triaged())
 
-    def _read(self) -> DataFrame:
+    def _triaged(self) -> DataFrame:
         schema = extended(TRIAGED, event_date=DateType())
         return self.spark.read.schema(schema).parquet(f"{self.path}/table")

@@ -6,13 +6,12 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from churnlab.domain import ACTION_PAGES
 from churnlab.functions.events import is_member
-from churnlab.incremental.user_store import LEDGER_COLUMNS, UserStore
+from churnlab.incremental.summary_store import SummaryStore, user_view
 from churnlab.models import classifiers
 from churnlab.models.features import with_measure_vector
-from churnlab.models.risk import load_classifier, save_classifier
 from churnlab.models.training_sets import TrainingSet
 from churnlab.sources.schemas import schema_of
-from churnlab.sources.versioned import VersionedTable
+from churnlab.sources.versioned import NO_VERSION, VersionedFolder, VersionedTable
 from churnlab.streaming.sinks import resumable_writer
 
 _SCHEMA = schema_of(
@@ -28,36 +27,40 @@ _SCHEMA = schema_of(
 class LiveChurnScores:
     """A stored model, users' running measures, and the scores of the users a stream has touched.
 
-    The measures live in a :class:`UserStore` and not in the stream's state, so that they can start
-    from a history of any size.
+    The measures live in a :class:`SummaryStore` and not in the stream's state, so that they can
+    start from a history of any size.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._users = UserStore(spark, path)
+        self._users = SummaryStore(spark, path)
+        self._model = VersionedFolder(spark, f"{path}/model")
         self._scores = VersionedTable(spark, f"{path}/scores", _SCHEMA, keys=("user_id",))
 
     def prepare(self, log: DataFrame) -> None:
-        """Once, before the stream starts: take in the earlier log and fit the model on its users."""
+        """Take in the earlier log and fit the model on its users, unless that has been done."""
+        if self._model.version() != NO_VERSION:
+            return
         self._users.apply(log, "history")
-        data = TrainingSet.of(with_measure_vector(self._users.read()), "churn")
-        model = classifiers.fit(classifiers.boosted_trees(), data.rows)
-        save_classifier(model, f"{self._path}/model")
+        data = TrainingSet.of(with_measure_vector(user_view(self._users.table.read())), "churn")
+        with self._model.writing() as folder:
+            classifiers.save(classifiers.fit(classifiers.boosted_trees(), data.rows), folder)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count each batch's new events, and rescore the users of all its events."""
-        model = load_classifier(f"{self._path}/model")
+        model = classifiers.load(self._model.latest())
+        ledger = self._users.ledger
 
         def refresh(batch: DataFrame, batch_id: int) -> None:
             self._users.apply(batch, f"batch {batch_id}")
-            touched = self._users.ledger.matching(batch).where(is_member()).select("user_id")
-            vectors = with_measure_vector(self._users.read(only=touched.distinct()))
+            touched = ledger.matching(batch).where(is_member()).select("user_id").distinct()
+            vectors = with_measure_vector(user_view(self._users.of(touched)))
             scores = classifiers.score(model, vectors).withColumnsRenamed(
                 {"churn": "cancelled", "score": "churn_score"}
             )
             self._scores.upsert(scores, batch_id)
 
-        writer = resumable_writer(log.select(*LEDGER_COLUMNS), self._path, every)
+        writer = resumable_writer(log.select(*ledger.columns), self._path, every)
         return writer.foreachBatch(refresh).start()
 
     def read(self) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Starting streams, and writing a changing aggregate to a stored table."""
+"""What all streams share: how they are triggered, checkpointed and given their state store."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from churnlab.sources.versioned import VersionedTable
+from pyspark.sql.streaming import DataStreamWriter
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,29 +16,9 @@ def resumable_writer(stream: DataFrame, path: str, every: str | None) -> DataStr
     return stream.writeStream.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger)
 
 
-class LiveTable:
-    """A stored table that follows a streaming aggregate with one row per ``keys``."""
-
-    def __init__(self, aggregate: DataFrame, keys: Sequence[str], path: str):
-        self._aggregate = aggregate
-        self._path = path
-        self._table = VersionedTable(
-            aggregate.sparkSession, f"{path}/table", aggregate.schema, tuple(keys)
-        )
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Upsert each batch's changed rows under the batch's number, so that a replay is harmless."""
-        writer = resumable_writer(self._aggregate, self._path, every).outputMode("update")
-        with _state_on_disk(self._aggregate.sparkSession):
-            return writer.foreachBatch(self._table.upsert).start()
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which can outgrow the heap, unless a store is configured."""
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB state, which can outgrow the heap, unless a store is chosen."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return
