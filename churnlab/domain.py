@@ -12,6 +12,13 @@ ACTION_PAGES = {
     "thumbs_up": "Thumbs Up",
 }
 
+# Decision -> (the page that offers it, the page that carries it out).
+DECISION_PAGES = {
+    "upgrade": ("Upgrade", UPGRADE),
+    "downgrade": ("Downgrade", DOWNGRADE),
+    "cancel": ("Cancel", CANCELLATION),
+}
+
 # Values of the log's ``level`` column.
 FREE = "free"
 PAID = "paid"

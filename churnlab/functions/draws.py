@@ -15,7 +15,6 @@ TEST = "test"
 
 TRAIN_SHARE = 0.6
 VALIDATION_SHARE = 0.2
-FOLDS = 3
 
 
 def uniform(purpose: str, seed: int = SEED) -> Column:
@@ -43,11 +42,6 @@ def two_stage_split(seed: int = SEED) -> Column:
     )
 
 
-def fold(seed: int = SEED) -> Column:
-    """The user's cross-validation fold, from 0."""
-    return F.floor(uniform("fold", seed) * FOLDS).cast("int")
-
-
 def is_sampled(share: float, seed: int = SEED) -> Column:
     """Whether the user belongs to a sample of about ``share`` of all users."""
     return uniform("sample", seed) < share

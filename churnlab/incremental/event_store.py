@@ -54,8 +54,8 @@ class EventStore:
             new = new.join(self._near(delivery).select("event_id"), "event_id", "left_anti")
         new = new.withColumns({"event_date": times.to_date(F.col("ts")), "source": F.lit(source)})
         if self.table.partition_by:
-            # Rebalancing gives a quiet day one file, and spreads a busy day over many tasks.
-            new = new.hint("rebalance", *self.table.partition_by)
+            # Even ranges give a quiet day one file, and spread a busy day over many tasks.
+            new = new.repartitionByRange("event_date", "event_id")
         self.table.append(new)
 
     def matching(self, delivery: DataFrame) -> DataFrame:

@@ -188,6 +188,16 @@ def unpack_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def as_named_columns(rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by one column per slot, under the names of :func:`column_names`."""
+    names = column_names(slot_names(rows))
+    return (
+        rows.withColumn("features", vector_to_array("features"))
+        .withColumns({name: F.col("features")[slot] for slot, name in enumerate(names)})
+        .drop("features")
+    )
+
+
 def _with_sparse_one_hot(rows: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
     """Add the vector ``_<column>``. Other values get one more index, whose slot is left out."""
     place = F.array_position(text_array(categories), F.col(column))

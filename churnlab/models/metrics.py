@@ -124,6 +124,34 @@ def best_f1_threshold(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best.select(*keys, *[f"best.{name}" for name in ("threshold", *CONFUSION_CELLS, "f1")])
 
 
+def cumulative_gains(scores: DataFrame, keys: Sequence[str], steps: int = 10) -> DataFrame:
+    """What approaching each model's top tenth, two tenths and so on of the users would achieve.
+
+    ``recall`` is the share of positives reached, and ``lift`` its ratio to choosing at random; both
+    are null without positives. Where the cut falls among tied scores, they count in proportion.
+    """
+    pos, tied = F.col("pos"), F.col("pos") + F.col("neg")
+    reached = F.col("pos_so_far") + F.col("neg_so_far")
+    everyone = F.col("pos_total") + F.col("neg_total")
+    # Each step ends within exactly one point of the curve, and only those points are kept.
+    first_step = F.call_function("div", (reached - tied) * steps, everyone) + 1
+    last_step = F.call_function("div", reached * steps, everyone)
+    cuts = _exact_curve(scores, keys).withColumn(
+        "step", F.explode(F.when(first_step <= last_step, F.sequence(first_step, last_step)))
+    )
+    share = F.col("step") / steps
+    found = F.col("pos_so_far") - pos * (reached - share * everyone) / tied
+    recall = F.try_divide(found, "pos_total")
+    return cuts.select(
+        *keys,
+        F.col("step").cast("int"),
+        share.alias("share"),
+        F.col("score").alias("threshold"),
+        recall.alias("recall"),
+        (recall / share).alias("lift"),
+    )
+
+
 def _f1(hits: Column, errors: Column) -> Column:
     return ratio_or_zero(2 * hits, 2 * hits + errors)
 

@@ -72,6 +72,27 @@ def compare_algorithms(sets: Sequence[TrainingSet]) -> DataFrame:
     return report.withColumn("prevalence", F.try_divide("all_positives", "all_users"))
 
 
+def compare_class_weights(sets: Sequence[TrainingSet]) -> DataFrame:
+    """Fit boosted trees with and without balanced classes, and report on the validation users.
+
+    Few users leave, so an unweighted model seldom predicts that one will. Weights give both
+    classes the same say without leaving out any user.
+    """
+
+    def fit(entry: tuple[TrainingSet, str]) -> Fit:
+        data, name = entry
+        train, estimator = data.part(TRAIN), classifiers.boosted_trees()
+        if name == "balanced":
+            share = F.lit(train.agg(F.avg("label")).first()[0])
+            own_share = F.when(F.col("label") == 1, share).otherwise(1 - share)
+            train = train.withColumn("weight", 0.5 / own_share)
+            estimator.setWeightCol("weight")
+        return Fit(name, data, classifiers.fit(estimator, train))
+
+    entries = [(data, name) for data in sets for name in ("unweighted", "balanced")]
+    return holdout_report(map_concurrently(sets[0].spark, fit, entries), [VALIDATION])
+
+
 def fit_settled_trees(
     sets: Sequence[TrainingSet], settings: Mapping[str, TreeSettings] = SETTLED_TREES
 ) -> list[Fit]:

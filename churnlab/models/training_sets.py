@@ -13,9 +13,9 @@ from churnlab.models.concurrency import map_concurrently
 from churnlab.models.features import FeatureEncoder, select_features, slot_names
 from churnlab.sources.scratch import materialize
 
-# A fit passes over its rows about a hundred times. With fewer users per partition than the first
-# number it mostly schedules tasks; with more than the second its cached blocks grow unwieldy.
-MIN_USERS_PER_PARTITION = 25_000
+FOLDS = 3
+
+MIN_USERS_PER_PARTITION = 2_500
 MAX_USERS_PER_PARTITION = 500_000
 
 
@@ -32,20 +32,25 @@ class TrainingSet:
     def of(cls, vectors: DataFrame, target: str, seed: int = SEED) -> "TrainingSet":
         """Build from rows of ``user_id``, ``features`` and a 0/1 column named ``target``.
 
-        Rows are placed and sorted by user, so that a seeded fit does not depend on the log's order.
+        Train users are shuffled and dealt to the folds in turn, label by label, so the folds are
+        alike in size and in their share of a rare label. Folds and seeded fits depend on neither
+        the order of the log nor the size of the cluster.
         """
-        rows = vectors.withColumn("split", draws.three_way_split(seed)).select(
-            "user_id",
-            F.col(target).alias("label"),
-            "split",
-            F.when(F.col("split") == draws.TRAIN, draws.fold(seed)).alias("fold"),
-            "features",
-        )
+        split = draws.three_way_split(seed).alias("split")
+        rows = vectors.select("user_id", F.col(target).alias("label"), split, "features")
         splits = rows.groupBy("split").agg(F.count("*"), F.sum("label")).collect()
-        sizes = {split: users for split, users, _ in splits}
-        partitions = _partition_count(rows.sparkSession, sum(sizes.values()))
-        placed = rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-        return cls(target, materialize(placed), sizes, sum(positives for _, _, positives in splits))
+        sizes = {name: users for name, users, _ in splits}
+
+        in_train = F.col("split") == draws.TRAIN
+        dealt = (
+            rows.repartition(_partition_count(sum(sizes.values())), "user_id")
+            .sortWithinPartitions(
+                F.when(in_train, F.col("label")).desc(), draws.uniform("fold", seed), "user_id"
+            )
+            .withColumn("turn", (F.monotonically_increasing_id() % FOLDS).cast("int"))
+            .select(*rows.columns, F.when(in_train, F.col("turn")).alias("fold"))
+        )
+        return cls(target, materialize(dealt), sizes, sum(positives for _, _, positives in splits))
 
     @property
     def spark(self) -> SparkSession:
@@ -85,6 +90,7 @@ def build_training_sets(
     return encoder, map_concurrently(users.sparkSession, build, TARGETS)
 
 
-def _partition_count(spark: SparkSession, users: int) -> int:
-    worthwhile = min(users // MIN_USERS_PER_PARTITION, spark.sparkContext.defaultParallelism)
-    return max(1, worthwhile, math.ceil(users / MAX_USERS_PER_PARTITION))
+def _partition_count(users: int) -> int:
+    """A fit runs about a hundred tasks per partition, so number and size grow in step."""
+    in_step = math.isqrt(users // MIN_USERS_PER_PARTITION)
+    return max(1, in_step, math.ceil(users / MAX_USERS_PER_PARTITION))

@@ -13,13 +13,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.draws import FOLDS, TEST, VALIDATION
+from churnlab.functions.draws import TEST, VALIDATION
 from churnlab.models import classifiers
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.evaluation import Fit, fit_trees
 from churnlab.models.metrics import ranking_areas
-from churnlab.models.training_sets import TrainingSet
+from churnlab.models.training_sets import FOLDS, TrainingSet
 from churnlab.operators.joins import union_all
 from churnlab.sources.tables import small_table
 

@@ -4,10 +4,10 @@ Windows over a user only ever see one row per day or week, so the calendar bound
 Work on single events in order goes through :mod:`churnlab.operators.ordered`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.domain import CANCELLATION, DOWNGRADE, PAID, UPGRADE
+from churnlab.domain import CANCELLATION, DECISION_PAGES, DOWNGRADE, PAID, UPGRADE
 from churnlab.functions import times
 from churnlab.functions.events import in_order, on_page, position
 from churnlab.functions.values import flag
@@ -166,3 +166,64 @@ def signup_retention(events: DataFrame) -> DataFrame:
         *["signup_week", "week_no", "cohort_users", "active_users", "cancellers"],
         (F.col("active_users") / F.col("cohort_users")).alias("active_share"),
     )
+
+
+def decision_funnels(events: DataFrame) -> DataFrame:
+    """Per decision, how many users looked at its page and how many of them then went through.
+
+    ``unprompted`` counts those who carried it out with no look at or before any of their attempts.
+    """
+    decision = F.coalesce(*[F.when(on_page(*pair), name) for name, pair in DECISION_PAGES.items()])
+    offers, submissions = zip(*DECISION_PAGES.values())
+    users = (
+        events.where(on_page(*offers, *submissions))
+        .groupBy("user_id", decision.alias("decision"))
+        .agg(
+            F.min(F.when(on_page(*offers), F.col("ts"))).alias("first_look"),
+            F.max(F.when(on_page(*submissions), F.col("ts"))).alias("last_submission"),
+        )
+    )
+    converted = F.count_if(F.col("first_look") <= F.col("last_submission"))
+    return users.groupBy("decision").agg(
+        F.count("first_look").alias("viewers"),
+        converted.alias("converted"),
+        (F.count("last_submission") - converted).alias("unprompted"),
+        F.try_divide(converted, F.count("first_look")).alias("conversion"),
+    )
+
+
+def survival_curve(events: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of staying beyond each ``day`` since sign-up with a cancellation.
+
+    A user is at risk from their first event to their first cancellation, or else to their last
+    event. So those who signed up before the log began, or are still there, do not bias the curve.
+    """
+    cancelled_at = F.min(F.when(on_page(CANCELLATION), F.col("ts"))).alias("cancelled_at")
+
+    def age(ms: Column) -> Column:
+        return times.whole(ms - F.col("signup_ts"), times.DAY_MS)
+
+    spans = summaries.summarize(events, extra=[cancelled_at]).select(
+        "churn",
+        F.greatest(age(F.col("first_ts")), F.lit(0)).alias("entry"),
+        age(F.coalesce("cancelled_at", "last_ts")).alias("exit"),
+    )
+    entering = F.col("step") == "entry"
+    days = (
+        spans.where(F.col("exit") >= 0)
+        .unpivot("churn", ["entry", "exit"], "step", "day")
+        .groupBy("day")
+        .agg(
+            F.count_if(entering).alias("entries"),
+            F.count_if(~entering).alias("exits"),
+            F.count_if(~entering & (F.col("churn") == 1)).alias("cancellers"),
+        )
+    )
+    # One row per day of age is left by now, so a single window can run through them.
+    by_age = Window.orderBy("day")
+    at_risk = F.sum(F.col("entries") - F.col("exits")).over(by_age) + F.col("exits")
+    return (
+        days.select("day", at_risk.alias("at_risk"), "cancellers")
+        .where(F.col("cancellers") > 0)
+        .withColumn("survival", F.product(1 - F.col("cancellers") / F.col("at_risk")).over(by_age))
+    )

@@ -23,13 +23,16 @@ def running_sums(
 ) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including the row, and ``<amount>_total``."""
     sliced = _slice(rows, keys, order)
+    local = small_running_sums(sliced, [*keys, _SLICE], order, amounts)
+    if _is_single(sliced):
+        return local.drop(_SLICE)
+
     slices = sliced.groupBy(*keys, _SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     carry = {}
     for name in amounts:
         carry[f"{name}_so_far"] = F.sum(name).over(_so_far(across)) - F.col(name)
         carry[f"{name}_total"] = F.sum(name).over(_whole(across)) - F.col(name)
-    local = small_running_sums(sliced, [*keys, _SLICE], order, amounts)
     return _add_carry(local, slices, keys, carry)
 
 
@@ -54,8 +57,9 @@ def number_runs(rows: DataFrame, keys: Sequence[str], order: Order, value: str)
 
     The value must not be null.
     """
+    sliced = _slice(rows, keys, order)
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    starts = _slice(rows, keys, order).withColumn(
+    starts = sliced.withColumn(
         "_starts", flag(~F.lag(value).over(within).eqNullSafe(F.col(value)))
     )
     local = starts.withColumns(
@@ -64,6 +68,8 @@ def number_runs(rows: DataFrame, keys: Sequence[str], order: Order, value: str)
             "runs": F.sum("_starts").over(_whole(within)),
         }
     )
+    if _is_single(sliced):
+        return local.drop(_SLICE, "_starts")
 
     # A run that crosses into a slice is started again there, and has to be taken off.
     across = Window.partitionBy(*keys).orderBy(_SLICE)
@@ -91,6 +97,11 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _is_single(sliced: DataFrame) -> bool:
+    """Whether adaptive execution found the rows few enough for one slice, with nothing to carry."""
+    return sliced.rdd.getNumPartitions() <= 1
+
+
 def _add_carry(
     local: DataFrame, slices: DataFrame, keys: Sequence[str], carry: dict[str, Column]
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.domain import TARGETS
 from churnlab.functions import draws
 from churnlab.models import features
 from churnlab.models.features import FeatureEncoder
@@ -53,6 +54,13 @@ def downgrade_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training_set(spark, data_dir, "downgrade")
 
 
+def named_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each user's labels and every feature as a plain, safely named column, for SQL tools."""
+    table = _stored_user_table(spark, data_dir)
+    vectors = FeatureEncoder.fit(table).transform(table, "churn")
+    return features.as_named_columns(vectors.select("user_id", *TARGETS, "features"))
+
+
 def encode_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode a delivery's new users like the earlier log's, so that its models can score them."""
     known = _stored_user_table(spark, data_dir)

@@ -67,6 +67,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many more leavers balanced class weights find, and at what cost in false alarms."""
+    return study.compare_class_weights(_training_sets(spark, data_dir)).select(
+        "target", F.col("model").alias("weighting"), *_POPULATION, *_RESULTS, "score_pr"
+    )
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate boosted trees, with every train user's out-of-fold score."""
     return tuning.out_of_fold_report(_training_sets(spark, data_dir), classifiers.boosted_trees())

@@ -27,6 +27,11 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_f1_threshold(read_table(spark, data_dir, "run_scores"), ["run_id"])
 
 
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many leavers a campaign would reach with each run's top deciles."""
+    return metrics.cumulative_gains(read_table(spark, data_dir, "run_scores"), ["run_id"])
+
+
 def best_grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the best settings of each earlier search from its stored fold scores."""
     return run_register.best_grid_cells(

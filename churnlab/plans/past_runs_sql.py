@@ -32,14 +32,17 @@ FROM rates
 
 # ``points``: for each distinct score of a run, the confusion counts of predicting 1 from there up.
 _POINTS = """
+ties AS (
+    SELECT run_id, score, sum(label) AS pos, sum(1 - label) AS neg
+    FROM run_scores WHERE label IN (0, 1) AND NOT isnan(score) GROUP BY run_id, score
+),
 points AS (
-    SELECT DISTINCT run_id, score,
-        count(*) FILTER (label = 1) OVER at_or_above AS tp,
-        count(*) FILTER (label = 0) OVER at_or_above AS fp,
-        count(*) FILTER (label = 1) OVER (PARTITION BY run_id) AS positives,
-        count(*) FILTER (label = 0) OVER (PARTITION BY run_id) AS negatives
-    FROM run_scores WHERE label IN (0, 1) AND NOT isnan(score)
-    WINDOW at_or_above AS (PARTITION BY run_id ORDER BY score DESC)
+    SELECT run_id, score,
+        sum(pos) OVER at_or_above::BIGINT AS tp, sum(neg) OVER at_or_above::BIGINT AS fp,
+        sum(pos) OVER whole_run::BIGINT AS positives, sum(neg) OVER whole_run::BIGINT AS negatives
+    FROM ties
+    WINDOW whole_run AS (PARTITION BY run_id),
+        at_or_above AS (PARTITION BY run_id ORDER BY score DESC)
 )"""
 
 RANKING_AREAS = f"""
@@ -66,6 +69,17 @@ SELECT run_id, score AS threshold, tp, fp, positives - tp AS fn, negatives - fp
 FROM points QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, score DESC) = 1
 """
 
+SCORE_GAINS = f"""
+WITH {_POINTS},
+shares AS (
+    SELECT *, (step * (positives + negatives) / 10 - (tp + fp - pos - neg)) / (pos + neg) AS taken
+    FROM points JOIN ties USING (run_id, score), generate_series(1, 10) AS steps (step)
+)
+SELECT run_id, step::INT AS step, step / 10 AS share, min(score) AS threshold,
+    sum(pos * least(taken, 1)) / nullif(positives, 0) AS recall, recall / share AS lift
+FROM shares WHERE taken > 0 GROUP BY run_id, shares.step, positives
+"""
+
 BEST_GRID_CELL = f"""
 WITH cells AS (
     SELECT study, target, algorithm, max_bins, max_depth, count(*) AS runs,

@@ -39,3 +39,13 @@ def weekly_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each weekly sign-up cohort through the weeks of its life."""
     return lifecycle.signup_retention(read_members(spark, data_dir))
+
+
+def decision_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many users who look at upgrading, downgrading or cancelling go through with it."""
+    return lifecycle.decision_funnels(read_members(spark, data_dir))
+
+
+def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the chance of still being a customer so many days after signing up."""
+    return lifecycle.survival_curve(read_members(spark, data_dir))

@@ -101,3 +101,37 @@ SELECT signup_week, ((date_trunc('week', moment)::DATE - signup_week) // 7)::INT
 FROM parsed JOIN cohorts USING (user_id)
 WHERE week_no >= 0 GROUP BY signup_week, week_no, cohort_users
 """
+
+DECISION_FUNNELS = f"""
+WITH {LABELLED_LOG},
+decisions (decision, offer, submission) AS (
+    VALUES ('upgrade', 'Upgrade', 'Submit Upgrade'), ('downgrade', 'Downgrade', 'Submit Downgrade'),
+        ('cancel', 'Cancel', 'Cancellation Confirmation')
+),
+steps AS (
+    SELECT *, bool_or(page = offer) OVER (PARTITION BY decision, user_id ORDER BY ts) AS has_looked
+    FROM members JOIN decisions ON page IN (offer, submission)
+)
+SELECT decision, count(DISTINCT user_id) FILTER (page = offer) AS viewers,
+    count(DISTINCT user_id) FILTER (page = submission AND has_looked) AS converted,
+    count(DISTINCT user_id) FILTER (page = submission) - converted AS unprompted,
+    converted / nullif(viewers, 0) AS conversion
+FROM steps GROUP BY decision
+"""
+
+CHURN_SURVIVAL = f"""
+WITH {LABELLED_LOG},
+spans AS (
+    SELECT min(ts) FILTER (page = 'Cancellation Confirmation') AS cancelled_at,
+        floor((min(ts) - min(registration)) / 86400000) AS first_day,
+        floor((coalesce(cancelled_at, max(ts)) - min(registration)) / 86400000) AS last_day
+    FROM members GROUP BY user_id
+),
+days AS (
+    SELECT last_day::BIGINT AS day, count(*) AS cancellers
+    FROM spans WHERE cancelled_at IS NOT NULL AND last_day >= 0 GROUP BY ALL
+)
+SELECT day, count(*) AS at_risk, cancellers,
+    product(1 - cancellers / count(*)) OVER (ORDER BY day) AS survival
+FROM days JOIN spans ON day BETWEEN first_day AND last_day GROUP BY day, cancellers
+"""

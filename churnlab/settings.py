@@ -17,7 +17,7 @@ class Setting:
 
 
 # Largest measured size of a lookup table that is broadcast; larger ones are joined by shuffle.
-BROADCAST_BYTES = Setting("spark.churnlab.broadcastBytes", 128 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.churnlab.broadcastBytes", 64 * 1024 * 1024)
 
 # Rows of one key that a task of a shuffled join may take before the key is salted.
 HOT_KEY_ROWS = Setting("spark.churnlab.hotKeyRows", 1_000_000)

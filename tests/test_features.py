@@ -48,6 +48,19 @@ def test_the_vocabulary_names_and_counts_every_slot(spark, awkward_dir, users, e
     assert len({slot.column_name for slot in vocabulary}) == len(vocabulary)
 
 
+def test_the_named_table_holds_the_vectors_under_the_vocabularys_names(
+    spark, awkward_dir, users, encoder
+):
+    table = featurizing.named_feature_table(spark, awkward_dir)
+    names = [slot.column_name for slot in sorted(features.vocabulary_table(users).collect())]
+    assert table.columns == ["user_id", "churn", "downgrade", *names]
+    rows = by_key(table, "user_id")
+    for user in encoder.transform(users, "churn").collect():
+        expected = [user.churn, user.downgrade, *user.features.toArray()]
+        assert list(rows.pop(user.user_id)[1:]) == pytest.approx(expected)
+    assert not rows
+
+
 def test_the_downgrade_vector_leaves_out_the_end_level(users, encoder):
     churn, downgrade = (encoder.transform(users, target) for target in ("churn", "downgrade"))
     assert features.slot_names(downgrade) + ["end_level"] == features.slot_names(churn)
@@ -104,11 +117,9 @@ def test_a_users_split_does_not_depend_on_the_other_users(spark, small_dir, larg
 
 def test_draws_for_different_purposes_are_independent(spark):
     population = spark.range(300_000).select(F.col("id").cast("string").alias("user_id"))
-    cells = population.where(draws.is_sampled(0.1)).groupBy(draws.three_way_split(), draws.fold())
-    sizes = cells.count().collect()
-    assert len(sizes) == 9
-    for split, _, size in sizes:
-        assert size == pytest.approx(6000 if split == "train" else 2000, rel=0.08)
+    sample = population.where(draws.is_sampled(0.1))
+    sizes = dict(sample.groupBy(draws.three_way_split()).count().collect())
+    assert sizes == pytest.approx({"train": 18_000, "validation": 6000, "test": 6000}, rel=0.05)
 
 
 def test_a_sample_holds_the_whole_histories_of_the_drawn_users(spark, large_dir, tmp_path):

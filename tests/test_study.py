@@ -31,9 +31,10 @@ def test_out_of_fold_scores_come_from_the_other_folds(churn):
     assert len(report) == report.user_id.nunique() == churn.users
     assert report[report.split != "train"][["fold", "score", "fold_area_pr"]].isna().all(axis=None)
 
-    areas = []
-    for fold, users in report[report.split == "train"].groupby("fold", dropna=False):
-        assert len(users) == pytest.approx(churn.split_sizes["train"] / 3, rel=0.1)
+    train, areas = report[report.split == "train"], []
+    for fold, users in train.groupby("fold", dropna=False):
+        assert len(users) == pytest.approx(len(train) / 3, abs=1)
+        assert users.label.sum() == pytest.approx(train.label.sum() / 3, abs=1)
         model = classifiers.fit(classifiers.random_forest(), churn.rows.where(f"fold != {fold}"))
         expected = by_key(classifiers.score(model, churn.rows), "user_id")
         assert list(users.score) == [expected[user].score for user in users.user_id]
@@ -74,6 +75,14 @@ def test_every_algorithm_is_compared_on_the_same_validation_users(churn):
         assert row.score_roc >= 0.6
 
 
+def test_balanced_weights_trade_false_alarms_for_more_leavers_found(churn):
+    report = by_key(study.compare_class_weights([churn]), "model")
+    plain, balanced = report["unweighted"], report["balanced"]
+    assert balanced.tp + balanced.fn == plain.tp + plain.fn
+    assert balanced.tp > plain.tp and balanced.fp > plain.fp
+    assert balanced.score_roc >= 0.7
+
+
 def test_repeated_reduction_stops_at_the_first_drop(churn):
     steps = study.reduce_repeatedly([churn], tolerance=0.05, grid=SHALLOW_GRID[1:])
     steps = steps.orderBy("step").collect()
@@ -113,6 +122,7 @@ def test_the_whole_study_from_raw_files(spark, large_dir, tmp_path):
     ("job", "rows_per_target"),
     [
         (modelling.compare_models, 5),
+        (modelling.class_weight_comparison, 2),
         (modelling.tuned_model_test, 2),
         (modelling.reduced_model_comparison, 2),
         (modelling.boosting_learning_curve, 20),
