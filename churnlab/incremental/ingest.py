@@ -21,7 +21,8 @@ TRIAGED = extended(EVENTS, file_name=StringType(), line=StringType(), verdict=St
 def triage(lines: DataFrame) -> DataFrame:
     """Drop blank lines; keep the event of an accepted line and the raw text of a rejected one."""
     accepted = F.col("verdict") == ACCEPTED
-    return json_lines.parse_lines(lines.where(F.col("line").rlike(r"\S"))).select(
+    parsed = json_lines.parse_lines(lines).where(F.col("verdict") != BLANK)
+    return parsed.select(
         *[F.when(accepted, F.col(name)).alias(name) for name in EVENTS.names],
         "file_name",
         F.when(~accepted, F.col("line")).alias("line"),
@@ -31,7 +32,7 @@ def triage(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(triaged: DataFrame) -> DataFrame:
     """The file, raw text and ``reason`` of every rejected line."""
-    rejected = triaged.where(~F.col("verdict").isin(ACCEPTED, BLANK))
+    rejected = triaged.where(F.col("verdict") != ACCEPTED)
     return rejected.select("file_name", "line", F.col("verdict").alias("reason"))
 
 

@@ -32,7 +32,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     # Read as text, "7" and 7 look alike. A space after every quote tells them apart: it is only
     # white space outside a string, and makes every string (keys too) start with a space.
     marked = F.replace("line", F.lit('"'), F.lit('" '))
-    objects = with_json_object(lines, marked, MapType(StringType(), StringType()))
+    objects = with_json_object(lines, "object", marked, MapType(StringType(), StringType()))
     entries = objects.select(F.inline(_last_entry_per_key(F.col("object"))))
     kinds = entries.groupBy("key", _kind(F.col("value")).alias("kind")).count()
 
@@ -63,7 +63,7 @@ def _last_entry_per_key(parsed: Column) -> Column:
 
 def _kind(marked_value: Column) -> Column:
     """The type of one JSON value, from its marked text; null for null."""
-    whole_number = marked_value.rlike(r"^-?\d+$") & marked_value.try_cast("long").isNotNull()
+    whole_number = ~marked_value.contains(".") & marked_value.try_cast("long").isNotNull()
     return (
         F.when(marked_value.startswith(" "), "string")
         .when(marked_value.startswith("{"), "struct")

@@ -1,17 +1,14 @@
 """The raw form of the activity log: files with one JSON object per line, under camel-case keys."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    LongType,
-    StringType,
-    StructField,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
-from churnlab.sources.schemas import EVENTS, REQUIRED_EVENT_COLUMNS, schema_of
+from churnlab.sources.schemas import EVENTS, REQUIRED_EVENT_COLUMNS, extended, schema_of
 
 # What a line can turn out to be. It gets the first verdict that fits.
 BLANK = "blank"
@@ -21,11 +18,12 @@ INCOMPLETE = "incomplete"
 ACCEPTED = "accepted"
 VERDICTS = (BLANK, MALFORMED, MISTYPED, INCOMPLETE, ACCEPTED)
 
-_ENVELOPE_KEY = "_churnlab_envelope"
+_NUMBERS = tuple(field.name for field in EVENTS if field.dataType != StringType())
+_MARKER = "_churnlab_envelope"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "syntax_error",
+    "columnNameOfCorruptRecord": "parse_error",
 }
 
 
@@ -63,55 +61,63 @@ def write_events(events: DataFrame, path: str) -> None:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``verdict`` on each ``line``, and the event columns that it holds.
+    """Add a ``verdict`` on each ``line``, and its event columns, to be trusted if accepted.
 
-    Numeric keys are read as variants, which tell a number from a quoted number. The event columns
-    are only to be trusted on accepted lines.
+    Nearly all lines fit the declared types at once. The few that do not are read again with their
+    numbers as variants, which shows what is wrong, if anything: of a repeated key the last counts.
     """
-    numeric = [field for field in EVENTS if field.dataType != StringType()]
-    declared = {json_key(f.name): VariantType() if f in numeric else StringType() for f in EVENTS}
-    parsed = with_json_object(
-        lines, F.col("line"), schema_of(**declared, **{_ENVELOPE_KEY: StringType()})
-    )
+    parsed = with_json_object(lines, "typed", F.col("line"), _object_type(as_variants=()))
+    unfit = F.when(F.col("typed").isNull(), F.col("line"))
+    parsed = with_json_object(parsed, "loose", unfit, _object_type(as_variants=_NUMBERS))
+
+    typed = {name: F.col("typed")[json_key(name)] for name in EVENTS.names}
+    loose = {name: F.col("loose")[json_key(name)] for name in EVENTS.names}
+    reread = loose | {name: _number(loose[name], EVENTS[name].dataType) for name in _NUMBERS}
+    events = parsed.withColumns({name: F.coalesce(typed[name], reread[name]) for name in typed})
 
-    given = {name: F.col("object")[json_key(name)] for name in EVENTS.names}
-    numbers = {field.name: _number(given[field.name], field) for field in numeric}
     unreadable = [
-        F.col(name).isNull() & given[name].isNotNull() & ~F.is_variant_null(given[name])
-        for name in numbers
+        F.col(name).isNull() & loose[name].isNotNull() & ~F.is_variant_null(loose[name])
+        for name in _NUMBERS
     ]
     absent = [F.col(name).isNull() for name in REQUIRED_EVENT_COLUMNS]
+    no_object = F.col("typed").isNull() & F.col("loose").isNull()
     verdict = (
-        F.when(~F.col("line").rlike(r"\S"), BLANK)
-        .when(F.col("object").isNull(), MALFORMED)
-        .when(F.greatest(*unreadable), MISTYPED)
-        .when(F.greatest(*absent), INCOMPLETE)
+        F.when(no_object, F.when(F.col("line").rlike(r"\S"), MALFORMED).otherwise(BLANK))
+        .when(reduce(or_, unreadable), MISTYPED)
+        .when(reduce(or_, absent), INCOMPLETE)
         .otherwise(ACCEPTED)
     )
-    return parsed.withColumns(given | numbers).withColumn("verdict", verdict).drop("object")
+    return events.withColumn("verdict", verdict).drop("typed", "loose")
 
 
-def with_json_object(rows: DataFrame, text: Column, object_type: DataType) -> DataFrame:
-    """Add ``object``: the parsed ``text`` if it is exactly one complete JSON object, else null.
+def with_json_object(rows: DataFrame, name: str, text: Column, object_type: DataType) -> DataFrame:
+    """Add column ``name``: the parsed ``text`` if it is exactly one JSON object, else null.
 
     Spark stops reading after the first value and so overlooks anything behind it. The text is
     therefore parsed inside a list, before a marker that is found in second place only if the text
     was a single value. Unpacking through a generator keeps later filters from parsing again.
     """
-    envelope = F.concat(
-        F.lit(f'{{"{_ENVELOPE_KEY}":['), text, F.lit(f',{{"{_ENVELOPE_KEY}":"end"}}]}}')
-    )
-    schema = schema_of(**{_ENVELOPE_KEY: ArrayType(object_type)}, syntax_error=StringType())
+    if isinstance(object_type, StructType):
+        object_type = extended(object_type, **{_MARKER: StringType()})
+    envelope = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    schema = schema_of(**{_MARKER: ArrayType(object_type)}, parse_error=StringType())
     unpacked = rows.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    intact = F.col("syntax_error").isNull() & F.get(_ENVELOPE_KEY, 1)[_ENVELOPE_KEY].isNotNull()
-    return unpacked.select(*rows.columns, F.when(intact, F.get(_ENVELOPE_KEY, 0)).alias("object"))
+    intact = F.col("parse_error").isNull() & F.get(_MARKER, 1)[_MARKER].isNotNull()
+    return unpacked.select(*rows.columns, F.when(intact, F.get(_MARKER, 0)).alias(name))
+
+
+def _object_type(as_variants: Collection[str]) -> StructType:
+    """The event schema under its JSON keys."""
+    return schema_of(
+        **{json_key(f.name): VariantType() if f.name in as_variants else f.dataType for f in EVENTS}
+    )
 
 
-def _number(variant: Column, field: StructField) -> Column:
-    """The variant as the field's type; null unless it was written as that kind of number."""
+def _number(variant: Column, data_type: DataType) -> Column:
+    """The variant as ``data_type``; null unless it was written as that kind of number."""
     kind = F.substring_index(F.schema_of_variant(variant), "(", 1)
-    allowed = ["BIGINT"] if field.dataType == LongType() else ["BIGINT", "DECIMAL", "DOUBLE"]
-    return F.when(kind.isin(allowed), variant.try_cast(field.dataType))
+    allowed = ["BIGINT"] if data_type == LongType() else ["BIGINT", "DECIMAL", "DOUBLE"]
+    return F.when(kind.isin(allowed), variant.try_cast(data_type))
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:

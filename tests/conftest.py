@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from churnlab import settings
-from tests import awkward
+from tests import awkward, planted
 from tests.builders import write_tables
 
 
@@ -61,7 +61,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Tables with about 5,000 users, enough for models to learn from."""
+    """Tables with about 5,000 users."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
@@ -70,6 +70,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -21,8 +21,8 @@ from tests.comparison import query_duckdb
 
 
 @pytest.fixture(scope="module")
-def users(spark, large_dir):
-    return materialize(user_table(read_members(spark, large_dir)))
+def users(spark, planted_dir):
+    return materialize(user_table(read_members(spark, planted_dir)))
 
 
 @pytest.fixture(scope="module")
@@ -148,15 +148,15 @@ def test_loading_a_risk_model_changes_no_score(spark, users, encoder_and_sets, b
         assert (after.churn_score, after.downgrade_score) == (before.score, 0.0)
 
 
-def test_the_risk_list_ranks_everyone_who_has_not_cancelled(spark, large_dir):
+def test_the_risk_list_ranks_everyone_who_has_not_cancelled(spark, planted_dir):
     current = query_duckdb(
-        large_dir,
+        planted_dir,
         f"""FROM ({upkeep_sql.UPSERT_USER_TABLE}) JOIN (
                 SELECT user_id, count(first_name) AS events
                 FROM ({upkeep_sql.MERGE_LOG_DELIVERY}) GROUP BY user_id
             ) USING (user_id) WHERE churn = 0""",
     ).to_pandas()
-    ranked = modelling.score_current_users(spark, large_dir).toPandas()
+    ranked = modelling.score_current_users(spark, planted_dir).toPandas()
     both = ranked.merge(current, on=["user_id", "events"], validate="one_to_one")
     assert len(both) == len(ranked) == len(current)
     in_order = ranked.sort_values(["churn_score", "user_id"], ascending=[False, True])
@@ -165,7 +165,7 @@ def test_the_risk_list_ranks_everyone_who_has_not_cancelled(spark, large_dir):
     assert brute_force.roc_area(both.downgrade, both.downgrade_score) >= 0.65
 
 
-@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
+@pytest.mark.parametrize("folder", ["planted_dir", "awkward_dir"])
 def test_odds_coefficients_reach_the_least_loss(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     table = user_measures(read_members(spark, data_dir)).toPandas().assign(intercept=1)
@@ -182,8 +182,8 @@ def test_odds_coefficients_are_finite_when_nobody_churned(users):
     assert (terms.log_loss < 1e-4).all()
 
 
-def test_the_backtest_forecasts_from_the_past_alone(spark, large_dir):
-    events = read_members(spark, large_dir)
+def test_the_backtest_forecasts_from_the_past_alone(spark, planted_dir):
+    events = read_members(spark, planted_dir)
     known = F.col("ts") <= events.agg(F.max("ts")).first()[0] - 14 * DAY_MS
     before = by_key(user_measures(events.where(known)).where("churn = 0"), "user_id")
     leavers = by_key(user_measures(events.where(~known)).where("churn = 1"), "user_id")

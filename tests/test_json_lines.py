@@ -76,7 +76,11 @@ def test_written_events_are_read_back_unchanged(spark, small_dir, tmp_path):
     assert again.toArrow().sort_by("event_id") == log.toArrow().sort_by("event_id")
 
 
-def test_filters_do_not_make_a_line_be_parsed_twice(spark, tmp_path):
+def test_filters_add_no_parsing(spark, tmp_path):
+    def parsers(rows) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
     (tmp_path / "day.json").write_text(raw_line(event(1, "u")))
-    members = json_lines.read_events(spark, str(tmp_path)).where("first_name IS NOT NULL")
-    assert members._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    parsed = json_lines.parse_lines(json_lines.read_lines(spark, str(tmp_path)))
+    members = json_lines.accepted_events(parsed).where("first_name IS NOT NULL")
+    assert parsers(members) == parsers(parsed) == 2

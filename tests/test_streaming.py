@@ -87,8 +87,8 @@ def test_churn_scores(spark, awkward_dir, tmp_path):
     assert all(row.churn_score == row.score for row in fresh.collect())
 
 
-def test_streamed_scores_tell_cancellers_apart(spark, large_dir):
-    scores = upkeep.stream_churn_scores(spark, large_dir).toPandas()
+def test_streamed_scores_tell_cancellers_apart(spark, planted_dir):
+    scores = upkeep.stream_churn_scores(spark, planted_dir).toPandas()
     assert brute_force.roc_area(scores.cancelled, scores.churn_score) >= 0.55
 
 

@@ -21,8 +21,8 @@ SHALLOW_GRID = (TreeSettings(max_bins=4, max_depth=1), TreeSettings(max_bins=16,
 
 
 @pytest.fixture(scope="module")
-def churn(spark, large_dir):
-    _, sets = build_training_sets(user_table(read_members(spark, large_dir)))
+def churn(spark, planted_dir):
+    _, sets = build_training_sets(user_table(read_members(spark, planted_dir)))
     return sets[0]
 
 
@@ -98,9 +98,9 @@ def test_repeated_reduction_stops_at_the_first_drop(churn):
     assert [step for step in steps if step.chosen] == held[-1:]
 
 
-def test_the_whole_study_from_raw_files(spark, large_dir, tmp_path):
+def test_the_whole_study_from_raw_files(spark, planted_dir, tmp_path):
     log_path, out_dir = str(tmp_path / "raw"), str(tmp_path / "study")
-    read_table(spark, large_dir, "log_lines").select("line").write.text(log_path)
+    read_table(spark, planted_dir, "log_lines").select("line").write.text(log_path)
     report = by_key(modelling.churn_study(spark, log_path, out_dir), "target", "model", "split")
     assert len(report) == 8
     assert report["churn", "full", "test"].score_roc >= 0.6
