@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from churnlab.functions import times
-from churnlab.operators.joins import union_all
+from churnlab.operators.joins import join_lookup, union_all
 from churnlab.sources.schemas import EVENTS, extended
 from churnlab.sources.versioned import NO_VERSION, VersionedTable
 
@@ -51,7 +51,7 @@ class EventStore:
         """Add the delivery's events whose ``event_id`` is not stored yet."""
         new = each_event_once(delivery.select(*self.columns))
         if self.table.version() != NO_VERSION:
-            new = new.join(self._near(delivery).select("event_id"), "event_id", "left_anti")
+            new = new.join(self.matching(delivery).select("event_id"), "event_id", "left_anti")
         new = new.withColumns({"event_date": times.to_date(F.col("ts")), "source": F.lit(source)})
         if self.table.partition_by:
             # Even ranges give a quiet day one file, and spread a busy day over many tasks.
@@ -59,14 +59,12 @@ class EventStore:
         self.table.append(new)
 
     def matching(self, delivery: DataFrame) -> DataFrame:
-        """The stored events whose ``event_id`` occurs in the delivery."""
-        ids = delivery.select("event_id").distinct()
-        return self._near(delivery).join(ids, "event_id", "left_semi")
+        """The stored events whose ``event_id`` occurs in the delivery.
 
-    def _near(self, delivery: DataFrame) -> DataFrame:
-        """The stored events within the delivery's range of ids.
-
-        Ids rise with arrival, so Parquet's statistics let the scan skip most of the history.
+        Ids rise with arrival, so the delivery's range of ids lets Parquet skip older history, and
+        the rest is not shuffled unless the delivery is large.
         """
-        lowest, highest = delivery.agg(F.min("event_id"), F.max("event_id")).first()
-        return self.read().where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
+        ids = delivery.select("event_id")
+        lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
+        near = self.read().where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
+        return join_lookup(near, ids.distinct(), ["event_id"], "left_semi", unique_rows=True)

@@ -12,7 +12,7 @@ from churnlab.operators.ordered import Order
 from churnlab.sources.scratch import materialize
 
 # Values that a task counts exactly before it lets go of the rare ones.
-LOSSY_CHUNK_ROWS = 2_000_000
+LOSSY_CHUNK_ROWS = 1_000_000
 
 
 def stack(rows: DataFrame, dimensions: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:

@@ -20,16 +20,20 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, unique_rows: bool = False
+) -> DataFrame:
     """Join so that no task receives all the rows of a heavy key.
 
     The lookup is computed once and measured. If it is small enough it is broadcast and ``rows``
-    are not shuffled at all; otherwise heavy keys are salted. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    are not shuffled at all. Otherwise heavy keys are salted, unless ``unique_rows`` rules them out.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
     if _bytes_in_memory(lookup) <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if unique_rows:
+        return rows.join(lookup.hint("merge"), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 

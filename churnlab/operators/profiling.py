@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StructField
+from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
 
 from churnlab.domain import PLAY
 from churnlab.functions import devices, places, times
@@ -49,11 +49,20 @@ def describe_columns(log: DataFrame) -> DataFrame:
 
 def _describe_numbers(marked: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """Take the moments of members and of guests in one scan, then pool them for each stage."""
-    moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
+    # Ids and times are large numbers that lie close together. Their variance keeps its digits
+    # when it is taken around any one of them.
+    integers = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
+    origins = dict(zip(integers, marked.select(*integers).first() or ()))
 
     def of_column(field: StructField) -> Column:
         value = _without_nan(field).cast("double")
-        return F.struct(*[of(value).alias(name) for name, of in moments.items()]).alias(field.name)
+        return F.struct(
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value - (origins.get(field.name) or 0)).alias("variance"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        ).alias(field.name)
 
     parts = (
         marked.groupBy("member")

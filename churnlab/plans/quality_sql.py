@@ -38,7 +38,8 @@ def _per_stage_and_column(statistics: str) -> str:
             selects.append(f"""
                 SELECT '{stage}' AS stage, '{field.name}' AS column_name,
                     {statistics.format(ordinal=ordinal, data_type=data_type)}
-                FROM (SELECT nullif({number}::DOUBLE, 'NaN') AS number, {text}::VARCHAR AS text
+                FROM (SELECT nullif({number}::DOUBLE, 'NaN') AS number, {text}::VARCHAR AS text,
+                          number - min(number) OVER () AS shifted
                       FROM activity_log WHERE {condition})""")
     return " UNION ALL ".join(selects)
 
@@ -48,7 +49,7 @@ COLUMN_PROFILE = _per_stage_and_column("""
     count(number) + count(text) AS present, count(*) - count(number) - count(text) AS missing""")
 
 DESCRIBE_COLUMNS = _per_stage_and_column("""
-    count(number) + count(text) AS n, avg(number) AS mean, stddev_samp(number) AS stddev,
+    count(number) + count(text) AS n, avg(number) AS mean, stddev_samp(shifted) AS stddev,
     min(number) AS min_number, max(number) AS max_number,
     min(text) AS min_text, max(text) AS max_text""")
 

@@ -27,3 +27,6 @@ MAX_CATEGORIES = Setting("spark.churnlab.maxCategories", 100_000)
 
 # Models fitted at the same time. Each fit caches its own copy of the training rows.
 CONCURRENT_FITS = Setting("spark.churnlab.concurrentFits", 12)
+
+# Input that one batch of a stream may take, so that a long backlog is committed in steps.
+STREAM_BATCH_BYTES = Setting("spark.churnlab.streamBatchBytes", 512 * 1024**3)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
 from churnlab.sources.schemas import EVENTS, REQUIRED_EVENT_COLUMNS, extended, schema_of
+from churnlab.sources.tables import file_stream
 
 # What a line can turn out to be. It gets the first verdict that fits.
 BLANK = "blank"
@@ -40,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """As :func:`read_lines`, but as a stream of the files that arrive in the folder."""
-    return _with_file_name(spark.readStream.text(path, lineSep="\n"))
+    return _with_file_name(file_stream(spark).text(path, lineSep="\n"))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

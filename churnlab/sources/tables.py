@@ -6,8 +6,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from churnlab import settings
 from churnlab.functions.events import is_member
 from churnlab.sources.schemas import TABLES
 
@@ -22,10 +24,15 @@ def read_members(spark: SparkSession, data_dir: str, name: str = "activity_log")
     return read_table(spark, data_dir, name).where(is_member())
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes them in batches of bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", settings.STREAM_BATCH_BYTES.get(spark))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     # A stream must watch a folder or a pattern; the braces let the table be a single file too.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:

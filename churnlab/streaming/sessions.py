@@ -14,7 +14,7 @@ class LiveSessions:
     """Each session's span and listening time, with every event counted once.
 
     A copy may arrive at any time, so every event id has to be remembered. That is far too much for
-    a stream's state; the ids stay in a Parquet ledger, of which a batch reads only a recent part.
+    a stream's state; the ids stay in a Parquet ledger, in which each batch looks up its own.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -46,11 +46,12 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths of large ones: many slices, and salted shuffle joins."""
+    """Make small inputs take the paths of large ones: slices, salted joins and several batches."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_BYTES.key, -1)
     configure(settings.HOT_KEY_ROWS.key, 20)
+    configure(settings.STREAM_BATCH_BYTES.key, 1)
 
 
 @pytest.fixture(scope="session")

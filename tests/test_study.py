@@ -3,12 +3,14 @@
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnlab.domain import CANCELLATION, TARGETS
+from churnlab.domain import CANCELLATION, MEASURES, TARGETS
 from churnlab.models import classifiers, study, tuning
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.evaluation import holdout_report
-from churnlab.models.training_sets import build_training_sets
+from churnlab.models.features import with_measure_vector
+from churnlab.models.training_sets import TrainingSet, build_training_sets
 from churnlab.operators.users import user_table
 from churnlab.plans import modelling
 from churnlab.sources.tables import read_members, read_table
@@ -75,8 +77,24 @@ def test_every_algorithm_is_compared_on_the_same_validation_users(churn):
         assert row.score_roc >= 0.6
 
 
-def test_balanced_weights_trade_false_alarms_for_more_leavers_found(churn):
-    report = by_key(study.compare_class_weights([churn]), "model")
+def test_only_balanced_weights_flag_a_risky_group_in_which_most_users_stay(spark):
+    number = F.col("id")
+    risky = number < 300
+    users = spark.range(1500).select(
+        number.cast("string").alias("user_id"),
+        F.when(risky, number % 10 < 3).otherwise(number % 50 == 0).cast("int").alias("churn"),
+        *[risky.cast("double").alias(name) for name in MEASURES],
+    )
+    data = TrainingSet.of(with_measure_vector(users), "churn")
+    report = by_key(study.compare_class_weights([data]), "model")
+    flagged = {name: row.tp + row.fp for name, row in report.items()}
+    held_out_risky = data.part("validation").where("int(user_id) < 300").count()
+    assert flagged == {"unweighted": 0, "balanced": held_out_risky}
+
+
+def test_balanced_weights_trade_false_alarms_for_more_leavers_found(spark, large_dir):
+    _, sets = build_training_sets(user_table(read_members(spark, large_dir)))
+    report = by_key(study.compare_class_weights(sets[:1]), "model")
     plain, balanced = report["unweighted"], report["balanced"]
     assert balanced.tp + balanced.fn == plain.tp + plain.fn
     assert balanced.tp > plain.tp and balanced.fp > plain.fp
