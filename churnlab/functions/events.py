@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnlab.domain import PLAY
+from churnlab.functions.times import MAX_MS
+from churnlab.functions.values import is_number
 
 
 def is_member() -> Column:
@@ -20,8 +22,8 @@ def on_page(*pages: str) -> Column:
 
 def play_seconds() -> Column:
     """Listening time of the event: a play's length where it is known, otherwise 0."""
-    known = F.col("length").isNotNull() & ~F.isnan("length")
-    return F.when(on_page(PLAY) & known, F.col("length")).otherwise(0.0)
+    length = F.col("length")
+    return F.when(on_page(PLAY) & is_number(length), length).otherwise(0.0)
 
 
 def listening_hours() -> Column:
@@ -33,9 +35,10 @@ def position() -> Column:
     """One number that orders events by ``ts`` and then ``event_id``.
 
     Unlike a struct it has a fixed width, so its minimum and maximum are found by hash
-    aggregation, without sorting the log.
+    aggregation, without sorting the log. Numbers too large to be times sort first or last.
     """
-    return F.col("ts") * F.lit(Decimal(2**64)) + F.col("event_id")
+    ts = F.greatest(F.least("ts", F.lit(MAX_MS)), F.lit(-MAX_MS))
+    return ts * F.lit(Decimal(2**64)) + F.col("event_id")
 
 
 def in_order(*columns: str) -> Column:

@@ -11,6 +11,9 @@ SECOND_MS = 1000
 HOUR_MS = 3600 * SECOND_MS
 DAY_MS = 24 * HOUR_MS
 
+# Spark's timestamps end a little beyond this many milliseconds from 1970.
+MAX_MS = 9 * 10**15
+
 
 def wall_clock(ms: Column, zone: str) -> Column:
     """Shift ``ms`` so that its calendar fields read as on a clock in ``zone``."""
@@ -20,8 +23,8 @@ def wall_clock(ms: Column, zone: str) -> Column:
 
 
 def floor_to(ms: Column, unit_ms: int) -> Column:
-    """Round down to a multiple of ``unit_ms``, also before 1970."""
-    return ms - F.pmod(ms, unit_ms)
+    """The start of the second, hour or day; null for a number too large to be a time."""
+    return F.when(ms.between(-MAX_MS, MAX_MS), ms - F.pmod(ms, unit_ms))
 
 
 def whole(ms: Column, unit_ms: int) -> Column:
@@ -30,13 +33,13 @@ def whole(ms: Column, unit_ms: int) -> Column:
 
 
 def to_timestamp(ms: Column, unit_ms: int = SECOND_MS) -> Column:
-    """The instant, rounded down to the unit."""
+    """The instant at which the unit starts."""
     return F.timestamp_millis(floor_to(ms, unit_ms))
 
 
 def to_date(ms: Column) -> Column:
-    """The date; null for a number too large to be one."""
-    return F.date_from_unix_date(whole(ms, DAY_MS).try_cast("int"))
+    """The calendar date."""
+    return F.date_from_unix_date(whole(ms, DAY_MS).cast("int"))
 
 
 def hour_of_day(ms: Column) -> Column:

@@ -15,6 +15,11 @@ from churnlab.sources.scratch import materialize
 LOSSY_CHUNK_ROWS = 1_000_000
 
 
+def as_dimensions(columns: Sequence[str]) -> dict[str, Column]:
+    """Dimensions that are simply the columns of those names."""
+    return {name: F.col(name) for name in columns}
+
+
 def stack(rows: DataFrame, dimensions: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and dimension: ``keep``, ``dimension`` and its ``value`` as text."""
     wide = rows.select(*keep, *[v.cast("string").alias(name) for name, v in dimensions.items()])
@@ -116,7 +121,7 @@ def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str,
     than ``spark.churnlab.maxCategories`` raise an error; none is ever dropped.
     """
     limit = settings.MAX_CATEGORIES.get(rows.sparkSession)
-    counts = count_values(rows, {name: F.col(name) for name in columns})
+    counts = count_values(rows, as_dimensions(columns))
     entries = counts.orderBy("value").take(limit + 1)
     if len(entries) > limit:
         raise ValueError(

@@ -1,122 +1,22 @@
-"""What a log holds, what is missing from it, and how its raw strings parse."""
+"""Which values a log holds, how many of them, and how its raw strings parse."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
 
 from churnlab.domain import PLAY
 from churnlab.functions import devices, places, times
 from churnlab.functions.events import is_member, on_page
-from churnlab.functions.values import is_number
-from churnlab.operators.frequencies import count_values, stack, top, with_shares
+from churnlab.operators.frequencies import as_dimensions, count_values, stack, top, with_shares
 from churnlab.operators.joins import join_lookup
 from churnlab.operators.ordered import with_rank
 from churnlab.sources.scratch import materialize
-from churnlab.sources.tables import small_table
-
-# The log before and after guests are dropped.
-STAGES = ["raw", "members"]
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def column_profile(log: DataFrame) -> DataFrame:
-    """Each column's place, type and numbers of present and missing values, per cleaning stage."""
-    groups = log.groupBy(is_member().alias("member")).agg(
-        F.count("*").alias("rows"),
-        *[F.count(_without_nan(field)).alias(field.name) for field in log.schema],
-    )
-    counts = groups.unpivot(["member", "rows"], log.columns, "column_name", "present")
-    per_stage = _per_stage(counts).agg(
-        F.sum("present").alias("present"), F.sum(F.col("rows") - F.col("present")).alias("missing")
-    )
-    return _for_every_column(log, per_stage).fillna(0, ["present", "missing"])
-
-
-def describe_columns(log: DataFrame) -> DataFrame:
-    """Each column's count, mean, sample standard deviation and range, per cleaning stage."""
-    numeric = [field for field in log.schema if isinstance(field.dataType, NumericType)]
-    others = [field.name for field in log.schema if field not in numeric]
-    marked = log.withColumn("member", is_member())
-    described = _describe_numbers(marked, numeric).unionByName(
-        _describe_texts(marked, others), allowMissingColumns=True
-    )
-    return _for_every_column(log, described).drop("ordinal", "data_type").fillna(0, ["n"])
-
-
-def _describe_numbers(marked: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Take the moments of members and of guests in one scan, then pool them for each stage."""
-    # Ids and times are large numbers that lie close together. Their variance keeps its digits
-    # when it is taken around any one of them.
-    integers = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
-    origins = dict(zip(integers, marked.select(*integers).first() or ()))
-
-    def of_column(field: StructField) -> Column:
-        value = _without_nan(field).cast("double")
-        return F.struct(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.var_pop(value - (origins.get(field.name) or 0)).alias("variance"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-        ).alias(field.name)
-
-    parts = (
-        marked.groupBy("member")
-        .agg(*map(of_column, fields))
-        .unpivot("member", None, "column_name", "moments")
-        .select("member", "column_name", "moments.*")
-    )
-    n, total = F.col("n"), F.sum("n")
-    # A stage has one or two parts, so the spread between them follows from their extremes.
-    between_parts = (F.max("mean") - F.min("mean")) ** 2 * F.min(n) * F.max(n) / total
-    squares = F.sum(n * F.col("variance")) + between_parts
-    return _per_stage(parts.where(n > 0)).agg(
-        total.alias("n"),
-        (F.sum(n * F.col("mean")) / total).alias("mean"),
-        F.sqrt(F.try_divide(squares, total - 1)).alias("stddev"),
-        F.min("min").alias("min_number"),
-        F.max("max").alias("max_number"),
-    )
-
-
-def _describe_texts(marked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count each distinct text first, which is much cheaper than comparing every row's texts."""
-    counts = count_values(marked, _named(columns), ["member"])
-    return _per_stage(counts.withColumnRenamed("dimension", "column_name")).agg(
-        F.sum("count").alias("n"),
-        F.min("value").alias("min_text"),
-        F.max("value").alias("max_text"),
-    )
-
-
-def _without_nan(field: StructField) -> Column:
-    value = F.col(field.name)
-    return F.when(is_number(value), value) if isinstance(field.dataType, FractionalType) else value
-
-
-def _per_stage(parts: DataFrame) -> GroupedData:
-    """Group figures about members and guests by stage and column. Members are in both stages."""
-    stages = F.when(F.col("member"), F.lit(STAGES)).otherwise(F.lit(STAGES[:1]))
-    return parts.withColumn("stage", F.explode(stages)).groupBy("stage", "column_name")
-
-
-def _for_every_column(log: DataFrame, figures: DataFrame) -> DataFrame:
-    """Give every stage and column a row, also those without any figures."""
-    columns = [
-        {"stage": stage, "column_name": name, "ordinal": ordinal, "data_type": data_type}
-        for stage in STAGES
-        for ordinal, (name, data_type) in enumerate(log.dtypes, start=1)
-    ]
-    ddl = "stage string, column_name string, ordinal int, data_type string"
-    return small_table(log.sparkSession, columns, ddl).join(
-        figures, ["stage", "column_name"], "left"
-    )
-
-
 def earliest_events(log: DataFrame, k: int) -> DataFrame:
     """The first ``k`` events, ranked. Only ``ts`` is read in full; it then prunes the wide scan."""
     cutoff = log.select("ts").orderBy("ts").limit(k).agg(F.max("ts")).first()[0]
@@ -125,7 +25,7 @@ def earliest_events(log: DataFrame, k: int) -> DataFrame:
 
 def cleaning_audit(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per value of ``columns`` before and after guests are dropped."""
-    values = stack(log.withColumn("kept", is_member()), _named(columns), ["kept"])
+    values = stack(log.withColumn("kept", is_member()), as_dimensions(columns), ["kept"])
     return (
         values.where(F.col("value").isNotNull())
         .groupBy(F.col("dimension").alias("column_name"), "value")
@@ -136,7 +36,7 @@ def cleaning_audit(log: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Events and share of every non-null value of ``columns``."""
-    return with_shares(count_values(log, _named(columns)), ["dimension"]).select(
+    return with_shares(count_values(log, as_dimensions(columns)), ["dimension"]).select(
         F.col("dimension").alias("column_name"), "value", F.col("count").alias("events"), "share"
     )
 
@@ -146,7 +46,7 @@ def rarest_values(events: DataFrame) -> DataFrame:
     dimensions = {
         "platform": devices.platform_text(F.col("user_agent")),
         "state": places.second_field(F.col("location")),
-        **_named(["location", "gender"]),
+        **as_dimensions(["location", "gender"]),
     }
     profiles = events.groupBy("user_agent", "location", "gender").count()
     counts = count_values(profiles, dimensions, weight="count", keep_null=True)
@@ -198,7 +98,8 @@ def approx_distinct_counts(events: DataFrame) -> DataFrame:
 def attribute_variants(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each user's distinct values of ``attributes``, with how many ``variants`` they have."""
     profiles = events.select("user_id", *attributes).distinct()
-    values = materialize(count_values(profiles, _named(attributes), ["user_id"]).drop("count"))
+    counted = count_values(profiles, as_dimensions(attributes), ["user_id"])
+    values = materialize(counted.drop("count"))
     several = values.groupBy("user_id", "dimension").count().where(F.col("count") > 1)
     return join_lookup(values, several, ["user_id", "dimension"], "left").select(
         "user_id",
@@ -253,7 +154,3 @@ def _agents(events: DataFrame) -> DataFrame:
     agent = F.col("user_agent")
     counts = events.where(agent.isNotNull()).groupBy(agent).agg(F.count("*").alias("events"))
     return counts.withColumn("platform", devices.platform_text(agent))
-
-
-def _named(columns: Sequence[str]) -> dict[str, Column]:
-    return {name: F.col(name) for name in columns}

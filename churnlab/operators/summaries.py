@@ -71,7 +71,7 @@ def hours() -> Column:
 
 def tenure_days() -> Column:
     """Days from the earliest sign-up to the last event; null without a sign-up time."""
-    return (F.col("last_ts") - F.col("signup_ts")) / DAY_MS
+    return (F.col("last_ts").cast("double") - F.col("signup_ts")) / DAY_MS
 
 
 def measures() -> list[Column]:

@@ -1,5 +1,7 @@
 """Ready-made jobs over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
+A few take ``log_path``, a folder of raw JSON-lines files, in place of the data folder.
+
 Jobs that store something also take ``out_dir``; without it they write to a new folder under
 ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results as plain
 DuckDB SQL, with which the tests compare them.

@@ -140,7 +140,11 @@ def score_current_users(
     """Store models of the log, load them, and write the risk list as of the latest delivery."""
     out_dir = out_dir or new_folder(spark, "risk")
     RiskModel.fit(user_table(read_members(spark, data_dir))).save(spark, f"{out_dir}/model")
+    return rescore_current_users(spark, data_dir, out_dir)
 
+
+def rescore_current_users(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write a new risk list with the models that score_current_users stored, without refitting."""
     current = each_event_once(
         read_table(spark, data_dir, "activity_log"), read_table(spark, data_dir, "activity_updates")
     )

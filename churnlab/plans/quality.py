@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.operators import profiling, raw_checks
+from churnlab.operators import column_stats, profiling, raw_checks
+from churnlab.sources.json_lines import read_lines
 from churnlab.sources.tables import read_members, read_table
 
 
@@ -16,14 +17,24 @@ def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.infer_fields(read_table(spark, data_dir, "log_lines"))
 
 
+def validate_log_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """As validate_event_log, straight from a folder of JSON-lines files."""
+    return raw_checks.validation_report(read_lines(spark, log_path))
+
+
+def infer_log_files_schema(spark: SparkSession, log_path: str) -> DataFrame:
+    """As infer_log_schema, straight from a folder of JSON-lines files."""
+    return raw_checks.infer_fields(read_lines(spark, log_path))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every column's present and missing values, with and without guests."""
-    return profiling.column_profile(read_table(spark, data_dir, "activity_log"))
+    return column_stats.column_profile(read_table(spark, data_dir, "activity_log"))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every column's mean, spread and range, with and without guests."""
-    return profiling.describe_columns(read_table(spark, data_dir, "activity_log"))
+    return column_stats.describe_columns(read_table(spark, data_dir, "activity_log"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

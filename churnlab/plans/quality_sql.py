@@ -70,6 +70,18 @@ SELECT count(*) AS events, count(DISTINCT user_id) AS users,
 FROM members
 """
 
+# What approx_daily_distincts estimates.
+EXACT_DAILY_DISTINCTS = f"""
+WITH {LABELLED_LOG}
+SELECT period, count(*) AS events, count(DISTINCT user_id) AS users,
+    count(DISTINCT (user_id, session_id)) FILTER (session_id IS NOT NULL) AS sessions,
+    count(DISTINCT song) AS songs
+FROM (
+    SELECT *, unnest([strftime(moment, '%Y-%m-%d'), strftime(moment, '%Y-%m'), 'all']) AS period
+    FROM parsed
+) GROUP BY period
+"""
+
 VALUE_COUNTS = """
 SELECT column_name, value, count(*) AS events,
     count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share

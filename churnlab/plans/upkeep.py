@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlab.incremental.event_store import EventStore
 from churnlab.incremental.ingest import IngestedLog
 from churnlab.incremental.summary_store import SummaryStore, user_view
+from churnlab.sources.json_lines import stream_lines
 from churnlab.sources.scratch import new_folder
 from churnlab.sources.tables import read_table, stream_table
 from churnlab.sources.versioned import FIRST_VERSION
@@ -49,6 +50,13 @@ def stream_ingest_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
+def stream_log_files(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
+    """As stream_ingest_log, for the JSON-lines files that have newly arrived in a folder."""
+    table = StreamedLog(spark, out_dir)
+    table.start(stream_lines(spark, log_path)).awaitTermination()
+    return table.read()
+
+
 def stream_user_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every user's labels and last seen level current as events arrive out of order."""
     path = out_dir or new_folder(spark, "labels")

@@ -44,3 +44,13 @@ SELECT user_id, session_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS
     count(*) FILTER (page = 'NextSong') AS plays, {HOURS} AS hours
 FROM (SELECT DISTINCT * FROM members) WHERE session_id IS NOT NULL GROUP BY ALL
 """
+
+# The result of stream_churn_scores, but for the model's score.
+STREAMED_USER_MEASURES = f"""
+SELECT * EXCLUDE (churn, downgrade, status), churn AS cancelled
+FROM ({UPSERT_USER_TABLE})
+WHERE user_id IN (
+    SELECT user_id FROM ({MERGE_LOG_DELIVERY})
+    WHERE first_name IS NOT NULL AND event_id IN (SELECT event_id FROM activity_updates)
+)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlab.domain import MEASURES
 from churnlab.models import metrics
 from churnlab.operators import frequencies, listening
-from churnlab.plans import exploration, featurizing, past_runs, quality
+from churnlab.plans import exploration, featurizing, past_runs, quality, quality_sql
 from churnlab.sources.scratch import materialize
 from churnlab.sources.tables import read_members, small_table
 from tests.builders import by_key
@@ -29,19 +29,7 @@ def assert_near_quantile(values: np.ndarray, estimate: float, share: float) -> N
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = query_duckdb(
-        data_dir,
-        """
-        SELECT period, count(*) AS events, count(DISTINCT user_id) AS users,
-            count(DISTINCT (user_id, session_id)) FILTER (session_id IS NOT NULL) AS sessions,
-            count(DISTINCT song) AS songs
-        FROM (
-            SELECT *, strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS day,
-                unnest([day, left(day, 7), 'all']) AS period
-            FROM activity_log WHERE first_name IS NOT NULL
-        ) GROUP BY period
-        """,
-    ).to_pylist()
+    exact = query_duckdb(data_dir, quality_sql.EXACT_DAILY_DISTINCTS).to_pylist()
     estimates = by_key(quality.approx_daily_distincts(spark, data_dir), "period")
     assert len(estimates) == len(exact)
     for truth in exact:

@@ -12,7 +12,7 @@ from churnlab.models.evaluation import fit_each
 from churnlab.models.risk import RiskModel
 from churnlab.models.training_sets import build_training_sets
 from churnlab.operators.users import user_measures, user_table
-from churnlab.plans import modelling, upkeep_sql
+from churnlab.plans import modelling, modelling_sql
 from churnlab.sources.scratch import materialize
 from churnlab.sources.tables import read_members
 from tests import brute_force
@@ -149,13 +149,7 @@ def test_loading_a_risk_model_changes_no_score(spark, users, encoder_and_sets, b
 
 
 def test_the_risk_list_ranks_everyone_who_has_not_cancelled(spark, planted_dir):
-    current = query_duckdb(
-        planted_dir,
-        f"""FROM ({upkeep_sql.UPSERT_USER_TABLE}) JOIN (
-                SELECT user_id, count(first_name) AS events
-                FROM ({upkeep_sql.MERGE_LOG_DELIVERY}) GROUP BY user_id
-            ) USING (user_id) WHERE churn = 0""",
-    ).to_pandas()
+    current = query_duckdb(planted_dir, modelling_sql.CURRENT_USERS).to_pandas()
     ranked = modelling.score_current_users(spark, planted_dir).toPandas()
     both = ranked.merge(current, on=["user_id", "events"], validate="one_to_one")
     assert len(both) == len(ranked) == len(current)

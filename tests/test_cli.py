@@ -25,3 +25,20 @@ def test_a_job_stores_its_output_where_it_is_told(spark, tmp_path):
     (tmp_path / "day.json").write_text(raw_line(event(1, "a")))
     cli.main(["ingest_log_files", str(tmp_path / "day.json"), "--out-dir", str(tmp_path / "log")])
     assert IngestedLog(spark, str(tmp_path / "log")).read().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [("validate_log_files", 1), ("infer_log_files_schema", 17), ("stream_log_files", 2)],
+)
+def test_jobs_on_raw_files(spark, tmp_path, job, rows):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "day.json").write_text("\n".join(raw_line(event(n, "a")) for n in (1, 2)))
+    stores = ["--out-dir", str(tmp_path / "out")] if job.startswith("stream") else []
+    cli.main([job, str(tmp_path / "raw"), "--result", str(tmp_path / "result"), *stores])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == rows
+
+
+def test_rescoring_needs_stored_models(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="Nothing has been committed"):
+        cli.main(["rescore_current_users", awkward_dir, "--out-dir", str(tmp_path)])

@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from churnlab.domain import MEASURES
 from churnlab.models import classifiers
 from churnlab.models.features import with_measure_vector
 from churnlab.plans import quality, upkeep, upkeep_sql
@@ -21,15 +20,6 @@ from tests.builders import add_file
 from tests.comparison import assert_matches_sql
 from tests.faults import stop_after_commit, stop_before_commit
 
-TOUCHED_USERS = f"""
-SELECT user_id, {", ".join(MEASURES)}, churn AS cancelled
-FROM ({upkeep_sql.UPSERT_USER_TABLE})
-WHERE user_id IN (
-    SELECT user_id FROM ({upkeep_sql.MERGE_LOG_DELIVERY})
-    WHERE first_name IS NOT NULL AND event_id IN (SELECT event_id FROM activity_updates)
-)
-"""
-
 
 def shuffled_pieces(name: str) -> list[list[dict]]:
     rows = awkward.tables()[name]
@@ -79,7 +69,8 @@ def test_churn_scores(spark, awkward_dir, tmp_path):
     for _ in range(2):
         table.prepare(read_table(spark, awkward_dir, "activity_log"))
     feed_with_stops(spark, table, "activity_updates", tmp_path / "inbox", "scores")
-    assert_matches_sql(table.read().drop("churn_score"), awkward_dir, TOUCHED_USERS)
+    measures = table.read().drop("churn_score")
+    assert_matches_sql(measures, awkward_dir, upkeep_sql.STREAMED_USER_MEASURES)
 
     stored = VersionedFolder(spark, str(tmp_path / "out" / "model"))
     assert stored.version() == 0

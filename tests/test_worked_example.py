@@ -117,3 +117,12 @@ def test_calendar_fields_follow_the_zone_that_is_asked_for(events):
     assert (first.event_hour, first.week_day) == (19, 0)
     hours = listening.activity_by_time(events, zone="Asia/Tokyo").where("dimension = 'hour'")
     assert [(row.value, row.events) for row in hours.collect()] == [("9", len(HISTORY))]
+
+
+def test_numbers_too_large_to_be_times_do_not_stop_a_job(spark):
+    # Deliberately corrupted times.
+    rows = [event(1, "a", DOWNGRADE, ts=2**63 - 1, registration=-(2**63)), event(2, "a", UPGRADE)]
+    view = by_key(enrich.exploration_events(log_of(spark, rows)), "event_id")
+    assert (view[1].act_time, view[1].act_year_month, view[1].regis_time) == (None, None, None)
+    assert view[2].act_date == date(2024, 1, 1)
+    assert users.user_table(log_of(spark, rows)).first().downgrade == 1
