@@ -6,12 +6,12 @@ model scored the row. Rows with other labels, other predictions or no score are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions.values import flag, is_number, number_array, ratio_or_zero
 from churnlab.operators.joins import join_lookup
-from churnlab.operators.ordered import running_sums, small_running_sums
+from churnlab.operators.ordered import SlicedWindow, running_sums
 from churnlab.operators.quantiles import SKETCH_ACCURACY
 
 # Cell of the confusion matrix -> (label, prediction).
@@ -107,8 +107,8 @@ def approx_ranking_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
             "below", F.when(F.get("cuts", further - 1) < score, further).otherwise(below)
         )
     binned = located.withColumn("score", 2 * below + flag(F.get("cuts", below) == score))
-    curve = small_running_sums(_counts(binned, keys), keys, [F.desc("score")], ["pos", "neg"])
-    return _areas(curve, keys)
+    highest_first = Window.partitionBy(*keys).orderBy(F.desc("score"))
+    return _areas(running_sums(_counts(binned, keys), highest_first, ["pos", "neg"]), keys)
 
 
 def best_f1_threshold(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -171,7 +171,7 @@ def _counts(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _exact_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One point per distinct score, with the rows of each class at or above it."""
     counts = _counts(_usable(scores, keys), keys)
-    return running_sums(counts, keys, [F.desc("score")], ["pos", "neg"])
+    return SlicedWindow(counts, keys, [F.desc("score")]).running_sums(["pos", "neg"])
 
 
 def _areas(curve: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from churnlab.models.concurrency import map_concurrently
 from churnlab.models.evaluation import fit_each
 from churnlab.models.features import FeatureEncoder
 from churnlab.models.training_sets import build_training_sets
-from churnlab.operators.ordered import with_rank
+from churnlab.operators.ordered import SlicedWindow
 from churnlab.sources.versioned import VersionedFolder
 
 
@@ -58,4 +58,4 @@ class RiskModel:
         scores = self.score(users.where(F.col("churn") == 0)).select(
             "user_id", "events", *[f"{target}_score" for target in TARGETS]
         )
-        return with_rank(scores, [], [F.desc("churn_score"), "user_id"], "risk_rank")
+        return SlicedWindow(scores, [], [F.desc("churn_score"), "user_id"]).ranked("risk_rank")

@@ -13,7 +13,7 @@ from churnlab.functions.events import in_order, on_page, position
 from churnlab.functions.values import flag
 from churnlab.operators import summaries
 from churnlab.operators.joins import join_lookup
-from churnlab.operators.ordered import number_runs
+from churnlab.operators.ordered import SlicedWindow
 from churnlab.sources.scratch import materialize
 
 
@@ -24,8 +24,8 @@ def transition_events(events: DataFrame) -> DataFrame:
     changes = events.where(on_page(UPGRADE, DOWNGRADE)).select(
         *columns, F.spark_partition_id().alias("origin")
     )
-    steps = number_runs(changes, ["user_id"], ["ts", "event_id", "origin"], "event_id")
-    return steps.select(
+    history = SlicedWindow(changes, ["user_id"], ["ts", "event_id", "origin"])
+    return history.numbered_runs("event_id").select(
         *columns, F.col("run").alias("step"), (F.col("run") == F.col("runs")).alias("is_last")
     )
 
@@ -33,7 +33,7 @@ def transition_events(events: DataFrame) -> DataFrame:
 def level_periods(events: DataFrame) -> DataFrame:
     """Each user's unbroken periods on one level; a period ends where the next begins."""
     stretches = _single_level_stretches(events.where(F.col("level").isNotNull()))
-    numbered = number_runs(stretches, ["user_id"], ["ts", "event_id"], "level")
+    numbered = SlicedWindow(stretches, ["user_id"], ["ts", "event_id"]).numbered_runs("level")
 
     # Each stretch reports to its own period, and to the one before so that it learns its end.
     reports = numbered.withColumn("period_no", F.explode(F.array("run", F.col("run") - 1)))

@@ -1,11 +1,6 @@
-"""Running sums and numbering over groups that are too large for one task.
+"""Running sums and numbering over groups that are too large for one task."""
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by group and
-order into evenly sized slices, the window runs inside each slice, and a small table carries over
-what the group's earlier slices add. Group keys must not be null.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,105 +13,99 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 
 
-def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
-) -> DataFrame:
+def running_sums(rows: DataFrame, window: WindowSpec, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including the row, and ``<amount>_total``."""
-    sliced = _slice(rows, keys, order)
-    local = small_running_sums(sliced, [*keys, _SLICE], order, amounts)
-    if _is_single(sliced):
-        return local.drop(_SLICE)
-
-    slices = sliced.groupBy(*keys, _SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    carry = {}
-    for name in amounts:
-        carry[f"{name}_so_far"] = F.sum(name).over(_so_far(across)) - F.col(name)
-        carry[f"{name}_total"] = F.sum(name).over(_whole(across)) - F.col(name)
-    return _add_carry(local, slices, keys, carry)
-
-
-def small_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
-) -> DataFrame:
-    """As :func:`running_sums` with a plain window, for groups of a known, small size."""
-    window = Window.partitionBy(*keys).orderBy(*order)
     so_far = {f"{name}_so_far": F.sum(name).over(_so_far(window)) for name in amounts}
     totals = {f"{name}_total": F.sum(name).over(_whole(window)) for name in amounts}
     return rows.withColumns(so_far | totals)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps."""
-    counted = running_sums(rows.withColumn("_one", F.lit(1)), keys, order, ["_one"])
-    return counted.select(*rows.columns, F.col("_one_so_far").alias(name))
+class SlicedWindow:
+    """Rows grouped by ``keys``, which must not be null, and sorted by ``order``.
 
+    A plain window sends a whole group to one task. Here the rows are range-partitioned into evenly
+    sized slices, the window runs inside each slice, and a small table carries over what a group's
+    other slices add. The ranges come from a sample, so they are stored for all steps to agree.
+    """
 
-def number_runs(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
-    """Add ``run``, which numbers each group's stretches of equal ``value`` from 1, and ``runs``.
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+        in_ranges = rows.repartitionByRange(*keys, *order)
+        self._sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+        self._slices = max(1, self._sliced.rdd.getNumPartitions())
+        self._piece = [*keys, _SLICE]
+        self._within = Window.partitionBy(*self._piece).orderBy(*order)
+        self._across = Window.partitionBy(*keys).orderBy(_SLICE)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored copy of the input."""
+        return self._sliced.drop(_SLICE)
+
+    def running_sums(self, amounts: Sequence[str]) -> DataFrame:
+        """As :func:`running_sums`."""
+        return self._running_sums(self._sliced, amounts)
+
+    def ranked(self, name: str) -> DataFrame:
+        """Add column ``name``, which numbers each group's rows from 1 without gaps."""
+        counted = self._running_sums(self._sliced.withColumn("_one", F.lit(1)), ["_one"])
+        return counted.select(*self.rows.columns, F.col("_one_so_far").alias(name))
+
+    def numbered_runs(self, value: str) -> DataFrame:
+        """Number a group's stretches of one non-null ``value``: each is ``run`` of ``runs``."""
+        starts = flag(~F.lag(value).over(self._within).eqNullSafe(F.col(value)))
+        marked = self._one_task_per_slice(self._sliced).withColumn("_starts", starts)
+        local = running_sums(marked, self._within, ["_starts"]).withColumnsRenamed(
+            {"_starts_so_far": "run", "_starts_total": "runs"}
+        )
 
-    The value must not be null.
-    """
-    sliced = _slice(rows, keys, order)
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    starts = sliced.withColumn(
-        "_starts", flag(~F.lag(value).over(within).eqNullSafe(F.col(value)))
-    )
-    local = starts.withColumns(
-        {
-            "run": F.sum("_starts").over(_so_far(within)),
-            "runs": F.sum("_starts").over(_whole(within)),
-        }
-    )
-    if _is_single(sliced):
-        return local.drop(_SLICE, "_starts")
-
-    # A run that crosses into a slice is started again there, and has to be taken off.
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    slices = (
-        local.where(F.col("_starts") == 1)
-        .groupBy(*keys, _SLICE)
-        .agg(
-            F.count("*").alias("started"),
-            F.min_by(value, "run").alias("opens_with"),
-            F.max_by(value, "run").alias("closes_with"),
+        # A run that crosses into a slice is started again there, and has to be taken off.
+        continued = flag(F.lag("closes_with").over(self._across) == F.col("opens_with"))
+        pieces = (
+            local.where(F.col("_starts") == 1)
+            .groupBy(*self._piece)
+            .agg(
+                F.count("*").alias("started"),
+                F.min_by(value, "run").alias("opens_with"),
+                F.max_by(value, "run").alias("closes_with"),
+            )
+            .withColumn("new_runs", F.col("started") - continued)
         )
-        .withColumn("continued", flag(F.lag("closes_with").over(across) == F.col("opens_with")))
-    )
-    new_runs = F.sum(F.col("started") - F.col("continued"))
-    carry = {
-        "run": new_runs.over(_so_far(across)) - F.col("started"),
-        "runs": new_runs.over(_whole(across)) - F.col("started"),
-    }
-    return _add_carry(local.drop("_starts"), slices, keys, carry)
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range bounds come from a sample, so the slices are stored for all readers to agree."""
-    in_ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _is_single(sliced: DataFrame) -> bool:
-    """Whether adaptive execution found the rows few enough for one slice, with nothing to carry."""
-    return sliced.rdd.getNumPartitions() <= 1
-
-
-def _add_carry(
-    local: DataFrame, slices: DataFrame, keys: Sequence[str], carry: dict[str, Column]
-) -> DataFrame:
-    """Add each ``carry`` expression over ``slices`` to the column of that name in ``local``."""
-    # Only a slice's first and last group can reach into another slice, so the broadcast has at
-    # most two rows per shuffle partition, however many groups there are.
-    crossing = slices.select(
-        *keys,
-        _SLICE,
-        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
-        *[amount.alias(f"_carry_{name}") for name, amount in carry.items()],
-    ).where(F.col("_slices") > 1)
-    carried = {name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in carry}
-    joined = local.join(F.broadcast(crossing), [*keys, _SLICE], "left")
-    return joined.withColumns(carried).select(*[name for name in local.columns if name != _SLICE])
+        carry = {
+            "run": F.sum("new_runs").over(_so_far(self._across)) - F.col("started"),
+            "runs": F.sum("new_runs").over(_whole(self._across)) - F.col("started"),
+        }
+        return self._add_carry(local.drop("_starts"), pieces, carry)
+
+    def _running_sums(self, sliced: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        local = running_sums(self._one_task_per_slice(sliced), self._within, amounts)
+        pieces = sliced.groupBy(*self._piece).agg(*[F.sum(name).alias(name) for name in amounts])
+        carry = {}
+        for name in amounts:
+            carry[f"{name}_so_far"] = F.sum(name).over(_so_far(self._across)) - F.col(name)
+            carry[f"{name}_total"] = F.sum(name).over(_whole(self._across)) - F.col(name)
+        return self._add_carry(local, pieces, carry)
+
+    def _one_task_per_slice(self, sliced: DataFrame) -> DataFrame:
+        """Hashing, as the window itself would do, gives some tasks many slices and others none."""
+        return sliced.repartitionById(self._slices, _SLICE)
+
+    def _add_carry(
+        self, local: DataFrame, pieces: DataFrame, carry: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add each ``carry`` expression over ``pieces`` to the column of that name in ``local``."""
+        columns = [name for name in local.columns if name != _SLICE]
+        if self._slices == 1:
+            return local.select(*columns)
+        # Only a slice's first and last group can reach into another slice, so the broadcast has at
+        # most two rows per slice, however many groups there are.
+        crossing = pieces.select(
+            *self._piece,
+            F.count("*").over(_whole(self._across)).alias("_pieces"),
+            *[amount.alias(f"_carry_{name}") for name, amount in carry.items()],
+        ).where(F.col("_pieces") > 1)
+        carried = {name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in carry}
+        joined = local.join(F.broadcast(crossing), self._piece, "left")
+        return joined.withColumns(carried).select(*columns)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -10,7 +10,7 @@ from churnlab.functions import devices, places, times
 from churnlab.functions.events import is_member, on_page
 from churnlab.operators.frequencies import as_dimensions, count_values, stack, top, with_shares
 from churnlab.operators.joins import join_lookup
-from churnlab.operators.ordered import with_rank
+from churnlab.operators.ordered import SlicedWindow
 from churnlab.sources.scratch import materialize
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
@@ -50,7 +50,7 @@ def rarest_values(events: DataFrame) -> DataFrame:
     }
     profiles = events.groupBy("user_agent", "location", "gender").count()
     counts = count_values(profiles, dimensions, weight="count", keep_null=True)
-    ranked = with_rank(counts, ["dimension"], ["count", "value"], "rank")
+    ranked = SlicedWindow(counts, ["dimension"], ["count", "value"]).ranked("rank")
     return ranked.select("dimension", "rank", "value", F.col("count").alias("events"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.values import is_number
 from churnlab.operators.joins import join_lookup
-from churnlab.operators.ordered import running_sums
+from churnlab.operators.ordered import SlicedWindow
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -28,7 +28,7 @@ def observed_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     def reaching(share: float) -> Column:
         return _first_value(F.col("copies_so_far") >= F.col("copies_total") * share)
 
-    counted = _cumulative_counts(values, keys)
+    counted = _histogram(values, keys).running_sums(["copies"])
     return counted.groupBy(*keys).agg(reaching(0.25).alias("q1"), reaching(0.75).alias("q3"))
 
 
@@ -39,11 +39,12 @@ def approx_observed_quartiles(value: Column) -> Column:
 
 def box_statistics(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Extremes, exact interpolated quartiles, whiskers and the number of outliers per group."""
-    counted = _cumulative_counts(values, keys)
-    quartiles = counted.groupBy(*keys).agg(F.array(*map(_interpolated, QUARTILES)).alias("box"))
+    histogram = _histogram(values, keys)
+    box = F.array(*map(_interpolated, QUARTILES)).alias("box")
+    quartiles = histogram.running_sums(["copies"]).groupBy(*keys).agg(box)
     if keys:
-        return _box(join_lookup(counted, quartiles, keys, "inner"), keys)
-    return _box(counted.withColumn("box", quartiles.scalar()), keys)
+        return _box(join_lookup(histogram.rows, quartiles, keys, "inner"), keys)
+    return _box(histogram.rows.withColumn("box", quartiles.scalar()), keys)
 
 
 def approx_box_statistics(values: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def _numbers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.select(*keys, F.col("value").cast("double")).where(is_number(F.col("value")))
 
 
-def _cumulative_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str]) -> SlicedWindow:
     counts = _numbers(values, keys).groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    return running_sums(counts, keys, ["value"], ["copies"])
+    return SlicedWindow(counts, keys, ["value"])
 
 
 def _first_value(condition: Column) -> Column:

@@ -37,11 +37,10 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_equal_a_plain_window(skewed, as_if_large, keys):
-    arguments = (skewed, keys, [F.desc("id")], ["amount"])
-    assert by_key(ordered.running_sums(*arguments), "id") == by_key(
-        ordered.small_running_sums(*arguments), "id"
-    )
-    assert largest_task_share(ordered.running_sums(*arguments)) < 0.5
+    sliced = ordered.SlicedWindow(skewed, keys, [F.desc("id")]).running_sums(["amount"])
+    plain = ordered.running_sums(skewed, Window.partitionBy(keys).orderBy(F.desc("id")), ["amount"])
+    assert by_key(sliced, "id") == by_key(plain, "id")
+    assert largest_task_share(sliced) < 0.2
 
 
 def test_runs_are_numbered_across_slices(skewed, as_if_large):
@@ -50,7 +49,7 @@ def test_runs_are_numbered_across_slices(skewed, as_if_large):
     expected = skewed.withColumn("run", F.count_if(changed).over(in_order)).withColumn(
         "runs", F.max("run").over(Window.partitionBy("key"))
     )
-    numbered = ordered.number_runs(skewed, ["key"], ["id"], "level")
+    numbered = ordered.SlicedWindow(skewed, ["key"], ["id"]).numbered_runs("level")
     assert by_key(numbered, "id") == by_key(expected, "id")
 
 
