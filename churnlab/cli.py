@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("churnlab").setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"churnlab {args.job}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

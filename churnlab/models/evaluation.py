@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +57,7 @@ def fit_each(sets: Sequence[TrainingSet], algorithm: str) -> list[Fit]:
     """Fit one of ``classifiers.ALGORITHMS`` on the train users of every set."""
 
     def fit(data: TrainingSet) -> Fit:
-        estimator: Estimator = classifiers.ALGORITHMS[algorithm]()
+        estimator = classifiers.ALGORITHMS[algorithm]()
         return Fit(algorithm, data, classifiers.fit(estimator, data.part(TRAIN)))
 
     return map_concurrently(sets[0].spark, fit, sets)

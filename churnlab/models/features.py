@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import MEASURES
 from churnlab.functions.values import flag, one_hot, ratio_or_zero, text_array
+from churnlab.models.concurrency import map_concurrently
 from churnlab.operators.frequencies import vocabularies
 from churnlab.operators.quantiles import approx_observed_quartiles, observed_quartiles
 from churnlab.sources.tables import small_table
@@ -35,8 +36,8 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, users: DataFrame) -> "FeatureEncoder":
         """Learn from a user table, which is read twice. Labels play no part."""
-        categories = vocabularies(users, list(CATEGORIES))
-        return cls(interquartile_ranges(users), {name: list(v) for name, v in categories.items()})
+        steps = [interquartile_ranges, observed_categories]
+        return cls(*map_concurrently(users.sparkSession, lambda learn: learn(users), steps))
 
     def transform(self, users: DataFrame, target: str) -> DataFrame:
         """Add ``features`` for predicting ``target``. Null and unseen categories give zeros."""
@@ -74,6 +75,11 @@ def interquartile_ranges(users: DataFrame) -> dict[str, float]:
     return {name: found.get(name, 0.0) for name in MEASURES}
 
 
+def observed_categories(users: DataFrame) -> dict[str, list[str]]:
+    """Each categorical column's non-null values, in code point order."""
+    return {name: list(values) for name, values in vocabularies(users, list(CATEGORIES)).items()}
+
+
 def approx_scaler_quartiles(users: DataFrame) -> DataFrame:
     """Each measure's range, sketched quartiles and the factor that would scale it."""
     reports = []
@@ -139,14 +145,14 @@ def vocabulary_table(users: DataFrame) -> DataFrame:
 
 def categorical_features(users: DataFrame) -> DataFrame:
     """Each user's gender, operating system, state and end level as 0/1 values."""
-    categories = vocabularies(users, list(CATEGORIES))
+    categories = observed_categories(users)
     gender = F.col("gender")
     return users.select(
         "user_id",
         F.when(gender == "M", 1).when(gender == "F", 0).alias("gender"),
         *CATEGORIES,
         *[
-            one_hot(F.col(column), list(categories[column])).alias(f"{prefix}_flags")
+            one_hot(F.col(column), categories[column]).alias(f"{prefix}_flags")
             for column, prefix in CATEGORIES.items()
         ],
         F.col("downgrade").alias("end_level"),

@@ -145,9 +145,8 @@ def reduce_repeatedly(
             best_area[target] = max(area, best_area.get(target, 0.0))
             if area >= best_area[target] - tolerance:
                 chosen_step[target] = step
-        going_on = [
-            fit for fit in fits if chosen_step[fit.data.target] == step and fit.data.features[1:]
-        ]
+        held = [fit for fit in fits if chosen_step[fit.data.target] == step]
+        going_on = [fit for fit in held if len(fit.data.features) > 1]
         if not going_on:
             break
         fits = tuning.refit_best(tuning.tune(selection.reduce_sets(going_on), grid), REDUCED)

@@ -4,6 +4,7 @@ MLlib's ``CrossValidator`` works through folds one after another and discards th
 all folds of all candidates are fitted side by side, and evaluated together in one exact pass.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
@@ -23,6 +24,8 @@ from churnlab.models.training_sets import FOLDS, TrainingSet
 from churnlab.operators.joins import union_all
 from churnlab.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 GRID = tuple(TreeSettings(bins, depth) for bins in (16, 32) for depth in (4, 5))
 
 Candidate = tuple[TrainingSet, Estimator]
@@ -60,6 +63,7 @@ def cross_validate(candidates: Sequence[Candidate]) -> list[CrossValidation]:
         number, fold = task
         data, estimator = candidates[number]
         model = classifiers.fit(estimator.copy(), data.rows.where(F.col("fold") != fold))
+        logger.info("Fitted fold %d of candidate %d/%d.", fold, number + 1, len(candidates))
         scored = classifiers.score(model, data.rows.where(F.col("fold") == fold))
         return scored.drop("features").withColumn("candidate", F.lit(number))
 

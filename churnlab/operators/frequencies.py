@@ -122,7 +122,7 @@ def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str,
     """
     limit = settings.MAX_CATEGORIES.get(rows.sparkSession)
     counts = count_values(rows, as_dimensions(columns))
-    entries = counts.orderBy("value").take(limit + 1)
+    entries = sorted(counts.take(limit + 1), key=lambda entry: entry.value)
     if len(entries) > limit:
         raise ValueError(
             f"{', '.join(columns)} hold more than {limit} distinct values. "

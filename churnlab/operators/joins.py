@@ -1,5 +1,6 @@
 """Putting tables together, above all a large, skewed one with one that has a row per key."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
 from churnlab import settings
 from churnlab.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Only the largest keys are salted, which bounds their broadcast. Any other key holds less than
 # one row in this many, and is joined whole like every ordinary key.
 SALTED_KEYS = 10_000
@@ -30,7 +33,9 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
-    if _bytes_in_memory(lookup) <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+    size, limit = _bytes_in_memory(lookup), settings.BROADCAST_BYTES.get(rows.sparkSession)
+    logger.info("Lookup by %s takes %d bytes; up to %d are broadcast.", keys, size, limit)
+    if size <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if unique_rows:
         return rows.join(lookup.hint("merge"), list(keys), how)

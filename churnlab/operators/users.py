@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.domain import ACTION_PAGES
@@ -89,7 +89,7 @@ def page_counts(events: DataFrame) -> DataFrame:
     pages = list(vocabularies(visits, ["page"])["page"])
     by_page = F.map_from_entries(F.collect_list(F.struct("page", "count")))
 
-    def visits_to(page):
+    def visits_to(page: Column) -> Column:
         return F.coalesce(F.try_element_at("by_page", page), F.lit(0))
 
     return (

@@ -32,6 +32,8 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     # A stream must watch a folder or a pattern; the braces let the table be a single file too.
+    # A pattern that matches nothing is no error to Spark, so a plain read checks the path first.
+    read_table(spark, data_dir, name)
     return file_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

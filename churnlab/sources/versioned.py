@@ -5,6 +5,7 @@ file has been put into it. A job that stops midway therefore leaves everything a
 nothing is ever overwritten, moved or deleted. Each path takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql.types import LongType, StructType
 from churnlab.sources.schemas import extended
 from churnlab.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 NO_VERSION = -1
 FIRST_VERSION = 0
 
@@ -44,6 +47,7 @@ class VersionedFolder:
         yield folder
         files, marker = self._resolve(f"{folder}/{_MARKER}")
         files.create(marker, False).close()
+        logger.info("Committed %s.", folder)
 
     def folders(self) -> dict[int, str]:
         """One committed folder per version, from the last snapshot on."""

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from churnlab import cli
@@ -14,6 +17,12 @@ def test_help_says_what_every_job_does(capsys):
     assert all(name in shown for name in cli.jobs())
 
 
+def test_the_catalogue_lists_every_job_with_its_purpose():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", catalogue, re.MULTILINE))
+    assert listed == {name: job.__doc__ for name, job in cli.jobs().items()}
+
+
 def test_a_result_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
     cli.main(["label_prevalence", awkward_dir])
     assert "downgrade" in capsys.readouterr().out

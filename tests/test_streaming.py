@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from churnlab.models import classifiers
 from churnlab.models.features import with_measure_vector
@@ -100,3 +100,8 @@ def test_raw_files_are_loaded_once_across_restarts(spark, awkward_dir, tmp_path)
     assert rejected.reason.value_counts().to_dict() == (
         expected[["malformed", "mistyped", "incomplete"]].sum().to_dict()
     )
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        upkeep.stream_user_labels(spark, str(tmp_path))
