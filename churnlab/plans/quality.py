@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.operators import column_stats, profiling, raw_checks
-from churnlab.sources.json_lines import read_lines
+from churnlab.sources.json_lines import read_line_table, read_lines
 from churnlab.sources.tables import read_members, read_table
 
 
 def validate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each raw file's broken, mistyped and incomplete lines."""
-    return raw_checks.validation_report(read_table(spark, data_dir, "log_lines"))
+    return raw_checks.validation_report(read_line_table(spark, data_dir))
 
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the keys and types of the raw lines, to see extra keys and type drift."""
-    return raw_checks.infer_fields(read_table(spark, data_dir, "log_lines"))
+    return raw_checks.infer_fields(read_line_table(spark, data_dir))
 
 
 def validate_log_files(spark: SparkSession, log_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
 
 from churnlab.sources.schemas import EVENTS, REQUIRED_EVENT_COLUMNS, extended, schema_of
-from churnlab.sources.tables import file_stream
+from churnlab.sources.tables import file_stream, read_table
 
 # What a line can turn out to be. It gets the first verdict that fits.
 BLANK = "blank"
@@ -36,7 +36,12 @@ def json_key(column: str) -> str:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for every line of the files at ``path``."""
-    return _with_file_name(spark.read.text(path, lineSep="\n"))
+    return _on_every_core(_with_file_name(spark.read.text(path, lineSep="\n")))
+
+
+def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`read_lines`, from the ``log_lines`` table of a data folder."""
+    return _on_every_core(read_table(spark, data_dir, "log_lines").select("file_name", "line"))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +57,7 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 def accepted_events(parsed: DataFrame) -> DataFrame:
     """The accepted lines of :func:`parse_lines`, without the columns about the line itself."""
     accepted = parsed.where(F.col("verdict") == ACCEPTED)
-    return accepted.drop("line_id", "file_name", "line", "verdict")
+    return accepted.drop("file_name", "line", "verdict")
 
 
 def write_events(events: DataFrame, path: str) -> None:
@@ -123,3 +128,9 @@ def _number(variant: Column, data_type: DataType) -> Column:
 
 def _with_file_name(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
+
+
+def _on_every_core(scan: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so a few files are worth dealing out. Many are not."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
