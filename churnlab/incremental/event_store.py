@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
@@ -11,6 +11,9 @@ from churnlab.operators.joins import join_lookup, union_all
 from churnlab.sources.schemas import EVENTS, extended
 from churnlab.sources.versioned import NO_VERSION, VersionedTable
 
+# Most ranges by which a delivery's ids are described to the scan of the stored events.
+ID_RANGES = 32
+
 
 def each_event_once(*deliveries: DataFrame) -> DataFrame:
     """One row per ``event_id``, taken from the first of ``deliveries`` that has it.
@@ -61,10 +64,25 @@ class EventStore:
     def matching(self, delivery: DataFrame) -> DataFrame:
         """The stored events whose ``event_id`` occurs in the delivery.
 
-        Ids rise with arrival, so the delivery's range of ids lets Parquet skip older history, and
+        Ids rise with arrival, so the delivery's ranges of ids let Parquet skip older history, and
         the rest is not shuffled unless the delivery is large.
         """
         ids = delivery.select("event_id")
-        lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
-        near = self.read().where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
+        near = self.read().where(within_ranges_of(ids))
         return join_lookup(near, ids.distinct(), ["event_id"], "left_semi", unique_rows=True)
+
+
+def within_ranges_of(ids: DataFrame) -> Column:
+    """A filter that Parquet can apply, and that passes every ``event_id`` of ``ids``.
+
+    A single range would reach over the whole history as soon as one old event is sent again. So
+    the span of the ids is cut into equal parts, and each part is narrowed to the ids it holds.
+    """
+    ends = [F.min("event_id").alias("low"), F.max("event_id").alias("high")]
+    lowest, highest = ids.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest + 1) / ID_RANGES
+    part = F.least(F.floor((F.col("event_id") - float(lowest)) / width), F.lit(ID_RANGES - 1))
+    ranges = sorted(ids.groupBy(part).agg(*ends).collect())
+    return F.expr(" OR ".join(f"event_id BETWEEN {row.low}L AND {row.high}L" for row in ranges))

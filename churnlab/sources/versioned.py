@@ -2,7 +2,8 @@
 
 Every write goes to a new folder, ``version=<n>/attempt=<id>``, which counts only once a marker
 file has been put into it. A job that stops midway therefore leaves everything as it was, and
-nothing is ever overwritten, moved or deleted. Each path takes one writer at a time.
+nothing is ever overwritten, moved or deleted. Each path takes one writer at a time; a batch job
+that finds its version taken when it is about to commit fails, and can simply be run again.
 """
 
 import logging
@@ -31,6 +32,10 @@ _MARKER = "_COMMITTED"
 _ATTEMPT = re.compile(rf"version=(?P<version>\d+)/attempt=(?P<kind>\w+)-\w+(?=/{_MARKER}$)")
 
 
+class WriteConflict(RuntimeError):
+    """Another job committed to the same path while this one was writing."""
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A series of writes. A snapshot stands for all writes before it; a delta adds to them."""
@@ -41,10 +46,12 @@ class VersionedFolder:
     @contextmanager
     def writing(self, version: int | None = None, delta: bool = False) -> Iterator[str]:
         """Give a new folder for ``version``, by default the next, and commit it on success."""
-        version = self.version() + 1 if version is None else version
+        number = self.version() + 1 if version is None else version
         kind = "delta" if delta else "snapshot"
-        folder = f"{self.path}/version={version}/attempt={kind}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/version={number}/attempt={kind}-{uuid.uuid4().hex}"
         yield folder
+        if version is None and self.version() >= number:
+            raise WriteConflict(f"Another job has committed version {number} of {self.path}.")
         files, marker = self._resolve(f"{folder}/{_MARKER}")
         files.create(marker, False).close()
         logger.info("Committed %s.", folder)

@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.incremental.event_store import EventStore
+from churnlab.incremental.event_store import ID_RANGES, EventStore, within_ranges_of
 from churnlab.incremental.ingest import IngestedLog
 from churnlab.incremental.summary_store import SummaryStore, user_view
 from churnlab.plans import upkeep_sql
 from churnlab.sources import versioned
 from churnlab.sources.tables import read_table, small_table
-from churnlab.sources.versioned import FIRST_VERSION, VersionedTable
+from churnlab.sources.versioned import FIRST_VERSION, VersionedTable, WriteConflict
 from tests.builders import event, raw_line
 from tests.comparison import assert_matches_sql
 from tests.faults import Stopped, stop_before_commit
@@ -86,3 +86,34 @@ def test_upserts_are_folded_into_snapshots_without_deleting_anything(spark, tmp_
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert len(table.folders()) <= 3
         assert files < (files := set(Path(tmp_path).rglob("*")))
+
+
+def ids_of(spark, ids):
+    return small_table(spark, [{"event_id": event_id} for event_id in ids], "event_id bigint")
+
+
+def test_a_few_old_events_do_not_make_a_delivery_read_the_whole_history(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    spark.range(100_000).toDF("event_id").write.parquet(str(tmp_path / "ids"))
+    delivered = [3, 40_000, *range(99_900, 100_000)]
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    near = stored.where(within_ranges_of(ids_of(spark, delivered)))
+    assert sorted(row.event_id for row in near.collect()) == delivered
+    assert "LessThanOrEqual(event_id,40000)" in near._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "ids", [[], [5, 5], [-(2**63), -1, 2**63 - 1], range(2**62, 2**62 + 3000), range(-500, 500)]
+)
+def test_a_bounded_number_of_ranges_holds_every_id(spark, ids):
+    ranges = within_ranges_of(ids_of(spark, ids))
+    assert ids_of(spark, ids).where(ranges).count() == len(ids)
+    assert str(ranges).upper().count("BETWEEN") <= ID_RANGES
+
+
+def test_an_overtaken_write_fails_instead_of_being_lost(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ids_of(spark, []).schema)
+    with pytest.raises(WriteConflict), table.writing(delta=True) as folder:
+        ids_of(spark, [1]).write.parquet(folder)
+        table.append(ids_of(spark, [2]))
+    assert table.read().collect() == [(2,)]
