@@ -5,7 +5,7 @@ A cohort is the users with one ``label`` (0 or 1) for one ``target`` (churn or d
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.domain import PLAY, TARGETS
@@ -14,6 +14,7 @@ from churnlab.operators import labels, summaries
 from churnlab.operators.frequencies import count_derived_values, count_values, with_shares
 from churnlab.operators.quantiles import box_statistics
 from churnlab.operators.users import user_profiles
+from churnlab.sources.scratch import materialize
 
 COHORT = ("target", "label")
 
@@ -87,19 +88,14 @@ def action_rates(events: DataFrame) -> DataFrame:
         .count()
         .select("user_id", page, F.when(page.isNull(), 1).otherwise(count).alias("count"))
     )
-    counts = _sum_per_cohort(labels.with_labels(activity, events), ["page"])
-
-    def in_cohort(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0)).over(Window.partitionBy(*COHORT))
-
-    totals = counts.select(
-        *COHORT,
-        page,
-        count.alias("events"),
-        in_cohort(page == PLAY).alias("cohort_plays"),
-        in_cohort(page.isNull()).alias("cohort_days"),
+    counts = materialize(_sum_per_cohort(labels.with_labels(activity, events), ["page"]))
+    # There are at most four cohorts, however many pages there are, so the totals are broadcast.
+    totals = counts.groupBy(*COHORT).agg(
+        F.sum(F.when(page == PLAY, count).otherwise(0)).alias("cohort_plays"),
+        F.sum(F.when(page.isNull(), count).otherwise(0)).alias("cohort_days"),
     )
-    return totals.where(page.isNotNull()).withColumns(
+    visits = counts.where(page.isNotNull()).withColumnRenamed("count", "events")
+    return visits.join(F.broadcast(totals), list(COHORT)).withColumns(
         {
             "per_play": F.try_divide("events", "cohort_plays"),
             "per_day": F.try_divide("events", "cohort_days"),

@@ -101,7 +101,9 @@ def sample_user_histories(
     """Write the whole histories of about 1% of the users as raw log files; say who was drawn."""
     events = read_members(spark, data_dir)
     sampled = draws.is_sampled(SAMPLE_SHARE)
-    json_lines.write_events(events.where(sampled), out_dir or new_folder(spark, "sample"))
+    # Without rebalancing, every task of the full scan would write a tiny file of its own.
+    histories = events.where(sampled).hint("rebalance")
+    json_lines.write_events(histories, out_dir or new_folder(spark, "sample"))
     users = summaries.summarize(events)
     return users.select("user_id", "events", "churn", sampled.alias("sampled"))
 

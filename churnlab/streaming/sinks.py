@@ -6,8 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only the rows it changed, and snapshots are made in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def resumable_writer(stream: DataFrame, path: str, every: str | None) -> DataStreamWriter:
@@ -18,12 +23,12 @@ def resumable_writer(stream: DataFrame, path: str, every: str | None) -> DataStr
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which can outgrow the heap, unless a store is chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Start streams with RocksDB state, which can outgrow the heap, unless set otherwise."""
+    open_settings = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in open_settings:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in open_settings:
+            spark.conf.unset(key)
