@@ -20,6 +20,15 @@ from churnlab.plans import (
 
 _AREAS = (quality, labelling, exploration, subscriptions, featurizing, modelling, past_runs, upkeep)
 
+# Parameter of a job -> how the command line asks for it.
+_OPTIONS = {
+    "out_dir": {"required": True, "help": "where the job stores its output"},
+    "number_lines": {
+        "action": "store_true",
+        "help": "for a log without eventId: identify each event by its place in the files",
+    },
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
@@ -40,8 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    stores = {"out_dir": args.out_dir} if "out_dir" in args else {}
-    result = jobs()[args.job](spark, args.input, **stores)
+    options = {name: getattr(args, name) for name in _OPTIONS if name in args}
+    result = jobs()[args.job](spark, args.input, **options)
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -57,8 +66,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         holds = "JSON-lines log files" if "log_path" in parameters else "Parquet tables"
         command.add_argument("input", help=f"folder of {holds}")
-        if "out_dir" in parameters:
-            command.add_argument("--out-dir", required=True, help="where the job stores its output")
+        for option, form in _OPTIONS.items():
+            if option in parameters:
+                command.add_argument(f"--{option.replace('_', '-')}", **form)
         command.add_argument("--result", help="new folder for the result, which is otherwise shown")
         command.add_argument("--rows", type=int, default=40, help="rows of the result to show")
     return parser

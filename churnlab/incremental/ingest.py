@@ -43,9 +43,9 @@ class IngestedLog:
     spark: SparkSession
     path: str
 
-    def load(self, log_path: str) -> None:
+    def load(self, log_path: str, number_lines: bool = False) -> None:
         """Make the files at ``log_path`` the table's content, in a single commit."""
-        self._table().replace(triage(json_lines.read_lines(self.spark, log_path)))
+        self._table().replace(triage(json_lines.read_lines(self.spark, log_path, number_lines)))
 
     def read(self) -> DataFrame:
         """One row per accepted line, guests and repeats included."""

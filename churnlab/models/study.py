@@ -1,5 +1,6 @@
 """The modelling study: compare algorithms, tune the best, and slim it down."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from churnlab.sources.json_lines import read_events
 from churnlab.sources.scratch import materialize
 from churnlab.sources.versioned import VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 # Tree settings per target, for jobs that explain or slim a model without searching the grid first.
 SETTLED_TREES = {
     "churn": TreeSettings(max_bins=16, max_depth=4),
@@ -46,10 +49,12 @@ class StudyReport:
         return StudyReport(**{name: spark.read.parquet(f"{folder}/{name}") for name in tables})
 
 
-def run_study(spark: SparkSession, log_path: str) -> StudyReport:
+def run_study(spark: SparkSession, log_path: str, number_lines: bool = False) -> StudyReport:
     """From JSON-lines log files to tuned, tested, reduced and retested models of both targets."""
-    events = read_events(spark, log_path).where(is_member())
+    events = read_events(spark, log_path, number_lines).where(is_member())
     _, sets = build_training_sets(user_table(events, tie_breakers=["page"]))
+    if not sets[0].users:
+        logger.warning("No users in %s. A log without eventId needs its lines numbered.", log_path)
     searches = tuning.tune(sets)
     review = review_features(tuning.refit_best(searches, FULL), [VALIDATION, TEST])
     grid_cells = _grid_cells(searches, FULL).unionByName(review.grid_cells)
@@ -60,13 +65,9 @@ def compare_algorithms(sets: Sequence[TrainingSet]) -> DataFrame:
     """Cross-validate every algorithm, refit it, and report on the validation users."""
     entries = [(data, name) for name in classifiers.ALGORITHMS for data in sets]
     candidates = [(data, classifiers.ALGORITHMS[name]()) for data, name in entries]
-    results = tuning.cross_validate(candidates)
-    models = map_concurrently(
-        sets[0].spark, lambda pair: classifiers.fit(pair[1], pair[0].part(TRAIN)), candidates
-    )
     fits = [
-        Fit(name, data, model, cv_area_pr=result.mean_area)
-        for (data, name), model, result in zip(entries, models, results)
+        Fit(name, data, result.refitted, cv_area_pr=result.mean_area)
+        for (data, name), result in zip(entries, tuning.cross_validate(candidates, refit=True))
     ]
     report = holdout_report(fits, [VALIDATION])
     return report.withColumn("prevalence", F.try_divide("all_positives", "all_users"))

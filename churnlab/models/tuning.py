@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ GRID = tuple(TreeSettings(bins, depth) for bins in (16, 32) for depth in (4, 5))
 
 Candidate = tuple[TrainingSet, Estimator]
 
+# No user is in this fold, so the fit that leaves it out sees all train users.
+_NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -37,6 +40,7 @@ class CrossValidation:
 
     scores: DataFrame
     areas: tuple[float, ...]
+    refitted: Transformer | None = None
 
     @property
     def mean_area(self) -> float:
@@ -56,25 +60,32 @@ class Tuning:
         return min(self.cells, key=lambda settings: (-self.cells[settings].mean_area, settings))
 
 
-def cross_validate(candidates: Sequence[Candidate]) -> list[CrossValidation]:
-    """Cross-validate every candidate. A fold without positive users has an area of 0."""
+def cross_validate(candidates: Sequence[Candidate], refit: bool = False) -> list[CrossValidation]:
+    """Cross-validate every candidate. A fold without positive users has an area of 0.
+
+    With ``refit``, each candidate is also fitted on all train users, alongside its folds.
+    """
 
-    def score_fold(task: tuple[int, int]) -> DataFrame:
+    def hold_out(task: tuple[int, int]) -> tuple[Transformer, DataFrame]:
         number, fold = task
         data, estimator = candidates[number]
         model = classifiers.fit(estimator.copy(), data.rows.where(F.col("fold") != fold))
-        logger.info("Fitted fold %d of candidate %d/%d.", fold, number + 1, len(candidates))
+        logger.info("Fitted model %d of %d.", tasks.index(task) + 1, len(tasks))
         scored = classifiers.score(model, data.rows.where(F.col("fold") == fold))
-        return scored.drop("features").withColumn("candidate", F.lit(number))
+        return model, scored.drop("features").withColumn("candidate", F.lit(number))
 
-    tasks = list(product(range(len(candidates)), range(FOLDS)))
-    scores = dict(zip(tasks, map_concurrently(candidates[0][0].spark, score_fold, tasks)))
+    folds = [*range(FOLDS), _NO_FOLD] if refit else range(FOLDS)
+    tasks = list(product(range(len(candidates)), folds))
+    fitted = dict(zip(tasks, map_concurrently(candidates[0][0].spark, hold_out, tasks)))
+    models = {task: model for task, (model, _) in fitted.items()}
+    scores = {task: scored for task, (_, scored) in fitted.items() if task[1] != _NO_FOLD}
     evaluated = ranking_areas(union_all(list(scores.values())), ["candidate", "fold"])
     areas = {(row.candidate, row.fold): row.score_pr for row in evaluated.collect()}
     return [
         CrossValidation(
             scores=union_all([scores[number, fold] for fold in range(FOLDS)]).drop("candidate"),
             areas=tuple(areas.get((number, fold), 0.0) for fold in range(FOLDS)),
+            refitted=models.get((number, _NO_FOLD)),
         )
         for number in range(len(candidates))
     ]

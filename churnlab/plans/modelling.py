@@ -22,9 +22,12 @@ _SETTINGS = ("max_depth", "max_bins")
 _RESULTS = (*CONFUSION_CELLS, *PREDICTION_METRICS, "score_roc")
 
 
-def churn_study(spark: SparkSession, log_path: str, out_dir: str | None = None) -> DataFrame:
+def churn_study(
+    spark: SparkSession, log_path: str, out_dir: str | None = None, number_lines: bool = False
+) -> DataFrame:
     """Run the whole study on a folder of raw JSON-lines files: tune, test, reduce and retest."""
-    report = study.run_study(spark, log_path).save(out_dir or new_folder(spark, "study"))
+    out_dir = out_dir or new_folder(spark, "study")
+    report = study.run_study(spark, log_path, number_lines).save(out_dir)
     return report.metrics.select(
         "target", "model", "split", *_POPULATION, "n_features", *_SETTINGS, *_RESULTS
     )

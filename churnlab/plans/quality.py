@@ -17,9 +17,9 @@ def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.infer_fields(read_line_table(spark, data_dir))
 
 
-def validate_log_files(spark: SparkSession, log_path: str) -> DataFrame:
+def validate_log_files(spark: SparkSession, log_path: str, number_lines: bool = False) -> DataFrame:
     """As validate_event_log, straight from a folder of JSON-lines files."""
-    return raw_checks.validation_report(read_lines(spark, log_path))
+    return raw_checks.validation_report(read_lines(spark, log_path, number_lines))
 
 
 def infer_log_files_schema(spark: SparkSession, log_path: str) -> DataFrame:

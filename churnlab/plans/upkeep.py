@@ -20,10 +20,12 @@ from churnlab.streaming.sessions import LiveSessions
 _DELIVERIES = ("activity_log", "activity_updates")
 
 
-def ingest_log_files(spark: SparkSession, log_path: str, out_dir: str | None = None) -> DataFrame:
+def ingest_log_files(
+    spark: SparkSession, log_path: str, out_dir: str | None = None, number_lines: bool = False
+) -> DataFrame:
     """Load a folder of raw JSON-lines files into a typed table, setting invalid lines aside."""
     log = IngestedLog(spark, out_dir or new_folder(spark, "ingested-log"))
-    log.load(log_path)
+    log.load(log_path, number_lines)
     return log.read()
 
 

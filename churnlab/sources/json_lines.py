@@ -20,6 +20,7 @@ ACCEPTED = "accepted"
 VERDICTS = (BLANK, MALFORMED, MISTYPED, INCOMPLETE, ACCEPTED)
 
 _NUMBERS = tuple(field.name for field in EVENTS if field.dataType != StringType())
+_LINE_NUMBER = "line_number"
 _MARKER = "_churnlab_envelope"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,9 +35,19 @@ def json_key(column: str) -> str:
     return head + "".join(word.capitalize() for word in rest)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the files at ``path``."""
-    return _on_every_core(_with_file_name(spark.read.text(path, lineSep="\n")))
+def read_lines(spark: SparkSession, path: str, number_lines: bool = False) -> DataFrame:
+    """``file_name`` and ``line`` for every line of the files at ``path``.
+
+    ``number_lines`` is for logs without an ``eventId``: every line gets a number of its own, rising
+    through its file, which :func:`parse_lines` makes the ``event_id``. A retried task numbers its
+    lines alike. Each path starts somewhere else, so deliveries in different folders stay apart;
+    an event that is sent again cannot be recognised.
+    """
+    lines = _with_file_name(spark.read.text(path, lineSep="\n"))
+    if number_lines:
+        start = F.shiftrightunsigned(F.xxhash64(F.lit(path)), 2)
+        lines = lines.withColumn(_LINE_NUMBER, start + F.monotonically_increasing_id())
+    return _on_every_core(lines)
 
 
 def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +60,9 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_name(file_stream(spark).text(path, lineSep="\n"))
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, number_lines: bool = False) -> DataFrame:
     """The events on the accepted lines of the files at ``path``."""
-    return accepted_events(parse_lines(read_lines(spark, path)))
+    return accepted_events(parse_lines(read_lines(spark, path, number_lines)))
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -80,6 +91,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     loose = {name: F.col("loose")[json_key(name)] for name in EVENTS.names}
     reread = loose | {name: _number(loose[name], EVENTS[name].dataType) for name in _NUMBERS}
     events = parsed.withColumns({name: F.coalesce(typed[name], reread[name]) for name in typed})
+    if _LINE_NUMBER in lines.columns:
+        events = events.withColumn("event_id", F.col(_LINE_NUMBER)).drop(_LINE_NUMBER)
 
     unreadable = [
         F.col(name).isNull() & loose[name].isNotNull() & ~F.is_variant_null(loose[name])

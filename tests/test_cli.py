@@ -1,13 +1,16 @@
 """The command line."""
 
+import json
 import re
 from pathlib import Path
 
 import pytest
 
 from churnlab import cli
+from churnlab.domain import DOWNGRADE, UPGRADE
 from churnlab.incremental.ingest import IngestedLog
-from tests.builders import event, raw_line
+from churnlab.plans import labelling, quality
+from tests.builders import by_key, event, raw_line
 
 
 def test_help_says_what_every_job_does(capsys):
@@ -51,3 +54,17 @@ def test_jobs_on_raw_files(spark, tmp_path, job, rows):
 def test_rescoring_needs_stored_models(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been committed"):
         cli.main(["rescore_current_users", awkward_dir, "--out-dir", str(tmp_path)])
+
+
+def test_a_log_without_event_ids_becomes_a_data_folder(spark, tmp_path):
+    # Made-up changes of level in one millisecond, which only the order of the lines tells apart.
+    changes = [("a", UPGRADE), ("b", DOWNGRADE), ("a", DOWNGRADE), ("b", UPGRADE)]
+    lines = [{"ts": 1, "userId": user, "page": page, "firstName": "Ann"} for user, page in changes]
+    raw = tmp_path / "log.json"
+    raw.write_text("\n".join(map(json.dumps, lines)))
+    assert quality.validate_log_files(spark, str(raw), number_lines=True).first().accepted == 4
+
+    outputs = ["--out-dir", f"{tmp_path}/log", "--result", f"{tmp_path}/activity_log.parquet"]
+    cli.main(["ingest_log_files", str(raw), "--number-lines", *outputs])
+    labels = by_key(labelling.user_labels(spark, str(tmp_path)), "user_id")
+    assert (labels["a"].downgrade, labels["b"].downgrade) == (1, 0)

@@ -84,3 +84,18 @@ def test_filters_add_no_parsing(spark, tmp_path):
     parsed = json_lines.parse_lines(json_lines.read_lines(spark, str(tmp_path)))
     members = json_lines.accepted_events(parsed).where("first_name IS NOT NULL")
     assert parsers(members) == parsers(parsed) == 2
+
+
+def test_numbered_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    for user in "ab":
+        lines = [{"ts": 1, "userId": user, "page": "Home", "sessionId": n} for n in range(200)]
+        (tmp_path / f"{user}.json").write_text("\n".join(map(json.dumps, lines)))
+    assert json_lines.read_events(spark, str(tmp_path)).isEmpty()
+
+    events = json_lines.read_events(spark, str(tmp_path), number_lines=True)
+    assert events.columns == EVENTS.names
+    rows = sorted(events.select("event_id", "user_id", "session_id").collect())
+    assert len({row.event_id for row in rows}) == 400
+    for user in "ab":
+        assert [row.session_id for row in rows if row.user_id == user] == list(range(200))
