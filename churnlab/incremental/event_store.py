@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from churnlab.functions import times
+from churnlab.functions.events import is_member
 from churnlab.operators.joins import join_lookup, union_all
 from churnlab.sources.schemas import EVENTS, extended
+from churnlab.sources.tables import read_table
 from churnlab.sources.versioned import NO_VERSION, VersionedTable
 
+# The event tables of a data folder, in their order of arrival.
+DELIVERIES = ("activity_log", "activity_updates")
+
 # Most ranges by which a delivery's ids are described to the scan of the stored events.
 ID_RANGES = 32
 
@@ -26,6 +31,12 @@ def each_event_once(*deliveries: DataFrame) -> DataFrame:
     return first_copies.drop("arrival", "copy")
 
 
+def read_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' events up to and including the latest delivery, each of them once."""
+    deliveries = [read_table(spark, data_dir, name) for name in DELIVERIES]
+    return each_event_once(*deliveries).where(is_member())
+
+
 class EventStore:
     """Events with their ``event_date`` and the ``source`` that first brought them.
 

@@ -67,12 +67,17 @@ class FeatureEncoder:
         return cls(**spark.read.schema(_ENCODER_SCHEMA).parquet(path).first().asDict())
 
 
-def interquartile_ranges(users: DataFrame) -> dict[str, float]:
-    """Each measure's exact Q3 - Q1 over all users; 0 without users."""
+def measure_quartiles(users: DataFrame) -> dict[str, tuple[float, float]]:
+    """Each measure's exact Q1 and Q3 over all users; 0 without users."""
     values = users.select(*[F.col(name).cast("double") for name in MEASURES])
     quartiles = observed_quartiles(values.unpivot([], None, "measure", "value"), ["measure"])
-    found = {row.measure: row.q3 - row.q1 for row in quartiles.collect()}
-    return {name: found.get(name, 0.0) for name in MEASURES}
+    found = {row.measure: (row.q1, row.q3) for row in quartiles.collect()}
+    return {name: found.get(name, (0.0, 0.0)) for name in MEASURES}
+
+
+def interquartile_ranges(users: DataFrame) -> dict[str, float]:
+    """Each measure's exact Q3 - Q1 over all users."""
+    return {name: q3 - q1 for name, (q1, q3) in measure_quartiles(users).items()}
 
 
 def observed_categories(users: DataFrame) -> dict[str, list[str]]:
@@ -159,9 +164,9 @@ def categorical_features(users: DataFrame) -> DataFrame:
     )
 
 
-def with_measure_vector(users: DataFrame) -> DataFrame:
-    """Add ``features`` of the six unscaled measures alone, which need no fitted encoder."""
-    return VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(users)
+def with_measure_vector(users: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Add ``features`` of the unscaled measures and any ``extra`` numbers, without an encoder."""
+    return VectorAssembler(inputCols=[*MEASURES, *extra], outputCol="features").transform(users)
 
 
 def slot_names(rows: DataFrame) -> list[str]:

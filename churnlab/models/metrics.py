@@ -152,6 +152,27 @@ def cumulative_gains(scores: DataFrame, keys: Sequence[str], steps: int = 10) ->
     )
 
 
+def calibration(scores: DataFrame, keys: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per model and equally wide ``bin`` of its probabilities, what it promised and what happened.
+
+    A model with any score outside 0 to 1 gives margins, not probabilities, and has no rows.
+    """
+    score = F.col("score")
+    place = F.when(score.between(0, 1), F.least(F.floor(score * bins), F.lit(bins - 1)))
+    binned = (
+        _usable(scores, keys)
+        .groupBy(*keys, place.cast("int").alias("bin"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(score).alias("mean_score"),
+            F.avg("label").alias("positive_share"),
+        )
+    )
+    # A model is down to one row per bin by now, and one for its scores outside all bins.
+    margins = F.bool_or(F.col("bin").isNull()).over(Window.partitionBy(*keys))
+    return binned.withColumn("margins", margins).where(~F.col("margins")).drop("margins")
+
+
 def _f1(hits: Column, errors: Column) -> Column:
     return ratio_or_zero(2 * hits, 2 * hits + errors)
 

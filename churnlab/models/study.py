@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.domain import MEASURES
 from churnlab.functions.draws import TEST, TRAIN, VALIDATION
 from churnlab.functions.events import is_member
 from churnlab.models import classifiers, selection, tuning
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.evaluation import Fit, fit_trees, holdout_report
+from churnlab.models.features import with_measure_vector
 from churnlab.models.training_sets import TrainingSet, build_training_sets
 from churnlab.operators.joins import union_all
 from churnlab.operators.users import user_table
@@ -94,6 +96,19 @@ def compare_class_weights(sets: Sequence[TrainingSet]) -> DataFrame:
     return holdout_report(map_concurrently(sets[0].spark, fit, entries), [VALIDATION])
 
 
+def compare_extra_features(users: DataFrame, target: str, extra: Sequence[str]) -> DataFrame:
+    """Try out feature ideas: boosted trees on the six measures, without and with ``extra`` columns.
+
+    Both models learn from the same train users, and are reported on the same validation users.
+    """
+    extended = TrainingSet.of(with_measure_vector(materialize(users), extra), target)
+    sets = {"measures": extended.reduced_to(MEASURES), "extended": extended}
+    fits = map_concurrently(
+        extended.spark, lambda name: fit_trees(name, sets[name], TreeSettings()), list(sets)
+    )
+    return holdout_report(fits, [VALIDATION])
+
+
 def fit_settled_trees(
     sets: Sequence[TrainingSet], settings: Mapping[str, TreeSettings] = SETTLED_TREES
 ) -> list[Fit]:

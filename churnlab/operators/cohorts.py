@@ -128,15 +128,7 @@ def rates_by_os(events: DataFrame) -> DataFrame:
     counts = count_derived_values(
         users, ["user_agent"], _operating_system(F.col("user_agent")), TARGETS
     )
-    return (
-        labels.per_target(counts)
-        .groupBy("target", "dimension", "value")
-        .agg(
-            F.sum("count").alias("users"),
-            F.sum(F.col("count") * F.col("label")).alias("positives"),
-        )
-        .withColumn("rate", F.col("positives") / F.col("users"))
-    )
+    return labels.rates(counts, ["dimension", "value"])
 
 
 def churn_downgrade_crosstab(events: DataFrame) -> DataFrame:

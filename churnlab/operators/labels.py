@@ -53,6 +53,17 @@ def per_target(rows: DataFrame) -> DataFrame:
     return rows.unpivot(others, list(TARGETS), "target", "label")
 
 
+def rates(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Users, positives and their ``rate`` per target and group, from a ``count`` per label pair."""
+    count = F.col("count")
+    return (
+        per_target(counts)
+        .groupBy("target", *keys)
+        .agg(F.sum(count).alias("users"), F.sum(count * F.col("label")).alias("positives"))
+        .withColumn("rate", F.col("positives") / F.col("users"))
+    )
+
+
 def prevalence(users: DataFrame) -> DataFrame:
     """Per target, the users, the positive ones and their share: what guessing would achieve."""
     reports = [

@@ -1,13 +1,14 @@
-"""Jobs that turn the log into features and splits, one row per user."""
+"""Jobs that turn the log into features and splits, and that review those features."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.domain import TARGETS
 from churnlab.functions import draws
-from churnlab.models import features
+from churnlab.incremental.event_store import read_current_members
+from churnlab.models import features, segments
 from churnlab.models.features import FeatureEncoder
-from churnlab.operators import labels, users
+from churnlab.operators import engagement, labels, users
 from churnlab.sources.scratch import materialize
 from churnlab.sources.tables import read_members
 
@@ -22,6 +23,12 @@ def user_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_measures(read_members(spark, data_dir)).drop("churn")
 
 
+def user_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe how regularly each user listens, for how long, in what mood and on which level."""
+    habits = engagement.user_habits(read_members(spark, data_dir))
+    return habits.select("user_id", *engagement.HABITS)
+
+
 def scaled_user_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the measures by their interquartile ranges, which heavy accounts cannot sway."""
     measures = materialize(user_measures(spark, data_dir))
@@ -72,6 +79,17 @@ def encode_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.withColumns(unseen).drop(*features.CATEGORIES)
 
 
+def segment_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give churn and downgrade rates, with 95% intervals, by each feature's bands or values."""
+    return segments.outcome_rates(users.user_table(read_members(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the latest delivery has moved each feature, to tell when to refit."""
+    earlier = users.user_table(read_members(spark, data_dir))
+    return segments.drift(earlier, users.user_table(read_current_members(spark, data_dir)))
+
+
 def split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign users 60/20/20 to train, validation and test, alike for both targets."""
     outcomes = labels.outcomes(read_members(spark, data_dir))

@@ -77,3 +77,83 @@ SELECT user_id, {SCALED}, {_FLAGS} || [downgrade] AS flags,
     state IS NOT NULL AND NOT list_contains(states, state) AS unseen_state
 FROM delivered, fitted WHERE user_id NOT IN (SELECT user_id FROM users)
 """
+
+USER_HABITS = f"""
+WITH {LABELLED_LOG},
+spaced AS (
+    SELECT *, moment::DATE - lag(moment::DATE) OVER (PARTITION BY user_id ORDER BY ts) AS step
+    FROM parsed
+),
+totals AS (
+    SELECT user_id, {MEASURES}, count(DISTINCT session_id) AS sessions,
+        count(DISTINCT moment::DATE) AS active_days,
+        greatest(max(step) - 1, 0) AS longest_break_days,
+        count(*) FILTER (level = 'paid') / count(*) AS paid_share
+    FROM spaced GROUP BY user_id
+)
+SELECT user_id, sessions, active_days, longest_break_days,
+    coalesce(hours / nullif(sessions, 0), 0) AS hours_per_session,
+    coalesce(thumbs_down / nullif(thumbs_down + thumbs_up, 0), 0) AS thumbs_down_share, paid_share
+FROM totals
+"""
+
+_BANDS = ", ".join(
+    f"""CASE
+        WHEN round({name}, 9) <= (SELECT round(quantile_disc({name}, 0.25), 9) FROM users)
+            THEN 'low'
+        WHEN round({name}, 9) <= (SELECT round(quantile_disc({name}, 0.75), 9) FROM users)
+            THEN 'middle'
+        ELSE 'high' END AS {name}"""
+    for name in domain.MEASURES
+)
+
+# ``segments``: one row per feature and row of ``population``, by the quartiles of ``users``.
+_SEGMENTS = f"""
+banded AS (SELECT * REPLACE ({_BANDS}) FROM population),
+segments AS (
+    FROM banded UNPIVOT INCLUDE NULLS (
+        segment FOR feature IN ({", ".join(domain.MEASURES)}, gender, os_version, state)
+    )
+)"""
+
+SEGMENT_OUTCOME_RATES = f"""
+WITH users AS ({_USER_TABLE}),
+population AS (FROM users UNPIVOT (label FOR target IN (churn, downgrade))),
+{_SEGMENTS},
+rates AS (
+    SELECT target, feature, segment, count(*) AS n, sum(label)::BIGINT AS positives,
+        avg(label) AS rate, 1.96::DOUBLE ** 2 / n AS k,
+        sqrt(k * rate * (1 - rate) + k * k / 4) AS reach
+    FROM segments WHERE segment IS NOT NULL GROUP BY target, feature, segment
+)
+SELECT target, feature, segment, n AS users, positives, rate,
+    (rate + k / 2 - reach) / (1 + k) AS rate_low, (rate + k / 2 + reach) / (1 + k) AS rate_high
+FROM rates
+"""
+
+FEATURE_DRIFT = f"""
+WITH users AS ({_USER_TABLE}),
+current_log AS (
+    FROM activity_log UNION FROM activity_updates ANTI JOIN activity_log USING (event_id)
+),
+population AS (
+    SELECT *, false AS is_current FROM users
+    UNION ALL
+    SELECT *, true FROM ({_USER_TABLE.replace("activity_log", "current_log")})
+),
+{_SEGMENTS},
+sizes AS (
+    SELECT feature, count(*) FILTER (NOT is_current) AS earlier,
+        count(*) FILTER (is_current) AS later
+    FROM segments GROUP BY feature, segment
+),
+shares AS (
+    SELECT *, (earlier + 0.5) / sum(earlier + 0.5) OVER (PARTITION BY feature) AS p,
+        (later + 0.5) / sum(later + 0.5) OVER (PARTITION BY feature) AS q
+    FROM sizes
+)
+SELECT feature, sum(earlier)::BIGINT AS earlier_users, sum(later)::BIGINT AS current_users,
+    sum(if(earlier = 0, later, 0))::BIGINT AS unseen_users,
+    sum((q - p) * ln(q / p)) AS stability_index, stability_index >= 0.1 AS drifted
+FROM shares GROUP BY feature
+"""

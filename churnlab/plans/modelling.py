@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.draws import TEST, VALIDATION
-from churnlab.functions.events import is_member
-from churnlab.incremental.event_store import each_event_once
+from churnlab.incremental.event_store import read_current_members
 from churnlab.models import classifiers, diagnostics, forecast, selection, study, tuning
 from churnlab.models.evaluation import fit_each, holdout_report
 from churnlab.models.metrics import CONFUSION_CELLS, PREDICTION_METRICS
 from churnlab.models.risk import RiskModel
 from churnlab.models.training_sets import TrainingSet, build_training_sets
+from churnlab.operators.engagement import HABITS, user_habits
 from churnlab.operators.joins import union_all
 from churnlab.operators.users import user_measures, user_table
 from churnlab.sources.scratch import new_folder
-from churnlab.sources.tables import read_members, read_table
+from churnlab.sources.tables import read_members
 from churnlab.sources.versioned import VersionedTable
 
 _POPULATION = ("all_users", "all_positives")
@@ -77,6 +77,14 @@ def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def habit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether users' habits tell leavers from stayers better than the six measures alone."""
+    users = user_habits(read_members(spark, data_dir))
+    return study.compare_extra_features(users, "churn", HABITS).select(
+        "target", "model", *_POPULATION, "features", *_RESULTS, "score_pr"
+    )
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate boosted trees, with every train user's out-of-fold score."""
     return tuning.out_of_fold_report(_training_sets(spark, data_dir), classifiers.boosted_trees())
@@ -148,11 +156,8 @@ def score_current_users(
 
 def rescore_current_users(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write a new risk list with the models that score_current_users stored, without refitting."""
-    current = each_event_once(
-        read_table(spark, data_dir, "activity_log"), read_table(spark, data_dir, "activity_updates")
-    )
     model = RiskModel.load(spark, f"{out_dir}/model")
-    risk_list = model.risk_list(user_table(current.where(is_member())))
+    risk_list = model.risk_list(user_table(read_current_members(spark, data_dir)))
     table = VersionedTable(spark, f"{out_dir}/risk_list", risk_list.schema)
     table.replace(risk_list)
     return table.read()

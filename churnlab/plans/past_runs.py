@@ -32,6 +32,11 @@ def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cumulative_gains(read_table(spark, data_dir, "run_scores"), ["run_id"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each run's probabilities can be taken at face value, tenth by tenth."""
+    return metrics.calibration(read_table(spark, data_dir, "run_scores"), ["run_id"])
+
+
 def best_grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the best settings of each earlier search from its stored fold scores."""
     return run_register.best_grid_cells(

@@ -80,6 +80,14 @@ SELECT run_id, step::INT AS step, step / 10 AS share, min(score) AS threshold,
 FROM shares WHERE taken > 0 GROUP BY run_id, shares.step, positives
 """
 
+SCORE_CALIBRATION = """
+WITH usable AS (FROM run_scores WHERE label IN (0, 1) AND NOT isnan(score))
+SELECT run_id, least(floor(score * 10), 9)::INT AS bin, count(*) AS n, avg(score) AS mean_score,
+    avg(label) AS positive_share
+FROM usable WHERE run_id NOT IN (SELECT run_id FROM usable WHERE score NOT BETWEEN 0 AND 1)
+GROUP BY run_id, bin
+"""
+
 BEST_GRID_CELL = f"""
 WITH cells AS (
     SELECT study, target, algorithm, max_bins, max_depth, count(*) AS runs,

@@ -5,7 +5,7 @@ Each returns its table as it stands afterwards. Run again with the same ``out_di
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.incremental.event_store import EventStore
+from churnlab.incremental.event_store import DELIVERIES, EventStore
 from churnlab.incremental.ingest import IngestedLog
 from churnlab.incremental.summary_store import SummaryStore, user_view
 from churnlab.sources.json_lines import stream_lines
@@ -17,8 +17,6 @@ from churnlab.streaming.ingest import StreamedLog
 from churnlab.streaming.scores import LiveChurnScores
 from churnlab.streaming.sessions import LiveSessions
 
-_DELIVERIES = ("activity_log", "activity_updates")
-
 
 def ingest_log_files(
     spark: SparkSession, log_path: str, out_dir: str | None = None, number_lines: bool = False
@@ -32,7 +30,7 @@ def ingest_log_files(
 def merge_log_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log, then merge the next delivery into it so that every event stands once."""
     store = EventStore(spark, out_dir or new_folder(spark, "events"))
-    for name in _DELIVERIES:
+    for name in DELIVERIES:
         store.merge(read_table(spark, data_dir, name), source=name)
     return store.read()
 
@@ -40,7 +38,7 @@ def merge_log_delivery(spark: SparkSession, data_dir: str, out_dir: str | None =
 def upsert_user_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log's user table, then update the users whom the next delivery touches."""
     store = SummaryStore(spark, out_dir or new_folder(spark, "users"))
-    for name in _DELIVERIES:
+    for name in DELIVERIES:
         store.apply(read_table(spark, data_dir, name), source=name)
     return user_view(store.table.read(), since=FIRST_VERSION)
 
