@@ -64,13 +64,16 @@ class EventStore:
     def merge(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's events whose ``event_id`` is not stored yet."""
         new = each_event_once(delivery.select(*self.columns))
-        if self.table.version() != NO_VERSION:
+        is_first = self.table.version() == NO_VERSION
+        if not is_first:
             new = new.join(self.matching(delivery).select("event_id"), "event_id", "left_anti")
         new = new.withColumns({"event_date": times.to_date(F.col("ts")), "source": F.lit(source)})
         if self.table.partition_by:
             # Even ranges give a quiet day one file, and spread a busy day over many tasks.
             new = new.repartitionByRange("event_date", "event_id")
-        self.table.append(new)
+        # The first delivery is the bulk of the history. As a snapshot it is never merged again.
+        write = self.table.replace if is_first else self.table.append
+        write(new)
 
     def matching(self, delivery: DataFrame) -> DataFrame:
         """The stored events whose ``event_id`` occurs in the delivery.

@@ -50,6 +50,8 @@ class SummaryStore:
         if applied != NO_VERSION:
             changed = summaries.combine(changed.unionByName(self.of(changed)), self._by, versions)
         self.table.upsert(changed, self.ledger.table.version())
+        # Only now that all of the ledger is counted may its events lose their own versions.
+        self.ledger.table.merge_appends("event_id")
 
     def of(self, wanted: DataFrame) -> DataFrame:
         """The summaries of the distinct keys in ``wanted``, picked before anything is shuffled."""

@@ -7,6 +7,7 @@ from churnlab.domain import PAID
 from churnlab.functions import times
 from churnlab.functions.values import ratio_or_zero
 from churnlab.operators import summaries
+from churnlab.operators.joins import merge_by_user
 
 HABITS = (
     "sessions",
@@ -43,8 +44,8 @@ def user_habits(events: DataFrame) -> DataFrame:
         "paid_share": F.col("paid") / F.col("events"),
     }
     return (
-        users.fillna(0, ["longest_break_days"])
-        .join(sessions, "user_id")
+        merge_by_user([users, sessions])
+        .fillna(0, ["longest_break_days"])
         .withColumns(ratios)
         .select("user_id", "churn", summaries.downgrade(), *summaries.measures(), *HABITS)
     )

@@ -23,6 +23,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def merge_by_user(tables: Sequence[DataFrame]) -> DataFrame:
+    """Tables of one row per user, side by side. A user whom one of them lacks has nulls there."""
+    return reduce(lambda left, right: left.join(right, "user_id", "full"), tables)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, unique_rows: bool = False
 ) -> DataFrame:

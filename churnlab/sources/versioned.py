@@ -28,6 +28,15 @@ FIRST_VERSION = 0
 # Upserts that may pile up before one of them writes the table out whole.
 UPSERTS_PER_SNAPSHOT = 20
 
+# Appends that may pile up before they are merged into one folder.
+APPENDS_PER_MERGE = 100
+
+# The kinds of write, and the kinds of earlier write that each stands for.
+DELTA = "delta"
+MERGED = "merged"
+SNAPSHOT = "snapshot"
+_SUPERSEDES = {DELTA: (), MERGED: (DELTA,), SNAPSHOT: (DELTA, MERGED, SNAPSHOT)}
+
 _MARKER = "_COMMITTED"
 _ATTEMPT = re.compile(rf"version=(?P<version>\d+)/attempt=(?P<kind>\w+)-\w+(?=/{_MARKER}$)")
 
@@ -38,16 +47,15 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A series of writes. A snapshot stands for all writes before it; a delta adds to them."""
+    """A series of writes: snapshots of everything, deltas that add to them, and merged deltas."""
 
     spark: SparkSession
     path: str
 
     @contextmanager
-    def writing(self, version: int | None = None, delta: bool = False) -> Iterator[str]:
+    def writing(self, version: int | None = None, kind: str = SNAPSHOT) -> Iterator[str]:
         """Give a new folder for ``version``, by default the next, and commit it on success."""
         number = self.version() + 1 if version is None else version
-        kind = "delta" if delta else "snapshot"
         folder = f"{self.path}/version={number}/attempt={kind}-{uuid.uuid4().hex}"
         yield folder
         if version is None and self.version() >= number:
@@ -56,16 +64,17 @@ class VersionedFolder:
         files.create(marker, False).close()
         logger.info("Committed %s.", folder)
 
-    def folders(self) -> dict[int, str]:
-        """One committed folder per version, from the last snapshot on."""
+    def folders(self, kind: str | None = None) -> dict[int, str]:
+        """By version, the committed folders that are not superseded: all, or those of one kind."""
         files, pattern = self._resolve(f"{self.path}/version=*/attempt=*/{_MARKER}")
         attempts = [_ATTEMPT.search(f.getPath().toString()) for f in files.globStatus(pattern)]
-        live: dict[int, str] = {}
+        live: dict[int, re.Match] = {}
         for attempt in sorted(attempts, key=lambda found: (int(found["version"]), found[0])):
-            if attempt["kind"] == "snapshot":
-                live.clear()
-            live.setdefault(int(attempt["version"]), f"{self.path}/{attempt[0]}")
-        return live
+            if superseded := _SUPERSEDES[attempt["kind"]]:
+                live = {n: older for n, older in live.items() if older["kind"] not in superseded}
+            live.setdefault(int(attempt["version"]), attempt)
+        wanted = {n: found[0] for n, found in live.items() if kind in (None, found["kind"])}
+        return {n: f"{self.path}/{name}" for n, name in wanted.items()}
 
     def version(self) -> int:
         """Number of the last committed write; ``NO_VERSION`` before the first."""
@@ -110,23 +119,33 @@ class VersionedTable(VersionedFolder):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without keys."""
-        self._write(rows, None, delta=True)
+        self._write(rows, None, DELTA)
+
+    def merge_appends(self, order: str) -> None:
+        """Once enough appends have piled up, rewrite them as one folder in ranges of ``order``.
+
+        A row is rewritten only once, and then carries the version of the last of these appends.
+        """
+        appends = self.folders(DELTA)
+        if len(appends) >= APPENDS_PER_MERGE:
+            in_order = self._scan(appends).repartitionByRange(order).sortWithinPartitions(order)
+            self._write(in_order, max(appends), MERGED)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, None, delta=False)
+        self._write(rows, None, SNAPSHOT)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace one row per key. Repeating the last version's write changes nothing."""
         folders = self.folders()
         if len(folders) < UPSERTS_PER_SNAPSHOT:
-            self._write(rows, version, delta=True)
+            self._write(rows, version, DELTA)
         else:
             changed = rows.select(*self.schema.names, F.lit(version).alias("version"))
-            self._write(self.newest(changed.unionByName(self._scan(folders))), version, delta=False)
+            self._write(self.newest(changed.unionByName(self._scan(folders))), version, SNAPSHOT)
 
-    def _write(self, rows: DataFrame, version: int | None, delta: bool) -> None:
-        with self.writing(version, delta) as folder:
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        with self.writing(version, kind) as folder:
             rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
 
     def _scan(self, folders: dict[int, str]) -> DataFrame:

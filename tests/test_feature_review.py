@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnlab.domain import CANCELLATION, MEASURES
 from churnlab.models import segments, study
 from churnlab.operators.engagement import HABITS, user_habits
+from churnlab.operators.joins import merge_by_user
 from churnlab.operators.users import user_table
 from churnlab.plans import modelling
 from churnlab.sources.tables import small_table
@@ -36,6 +37,15 @@ def test_habits(spark):
     assert habits == {"a": ("a", 2, 3, 3, 1.0, 0.5, 0.25), "b": ("b", 0, 1, 0, 0.0, 0.0, 0.0)}
 
 
+def test_merged_feature_tables_keep_the_users_of_each(spark):
+    tables = [
+        small_table(spark, [{"user_id": u, name: 1} for u in ids], f"user_id string, {name} int")
+        for name, ids in dict(x="ab", y="bc", z="cd").items()
+    ]
+    merged = {user: row[1:] for user, row in by_key(merge_by_user(tables), "user_id").items()}
+    assert merged == dict(a=(1, None, None), b=(1, 1, None), c=(None, 1, 1), d=(None, None, 1))
+
+
 def test_segment_rates_come_with_wilson_intervals(ten_users):
     rates = by_key(segments.outcome_rates(ten_users), "target", "feature", "segment")
     assert rates["churn", "state", "CA"][3:] == pytest.approx((5, 2, 0.4, 0.1176, 0.7693), abs=1e-4)

@@ -12,7 +12,7 @@ from churnlab.plans import upkeep_sql
 from churnlab.sources import versioned
 from churnlab.sources.tables import read_table, small_table
 from churnlab.sources.versioned import FIRST_VERSION, VersionedTable, WriteConflict
-from tests.builders import event, raw_line
+from tests.builders import event, log_of, raw_line
 from tests.comparison import assert_matches_sql
 from tests.faults import Stopped, stop_before_commit
 
@@ -73,6 +73,26 @@ def test_the_user_table_catches_up_after_a_stop(
     assert rewritten == users.where("status != 'unchanged'").count() < users.count()
 
 
+def test_a_ledger_merges_its_folders_without_counting_an_event_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 2)
+    store = SummaryStore(spark, str(tmp_path))
+
+    def deliver_up_to(last: int) -> None:
+        store.apply(log_of(spark, [event(n, "a") for n in range(last + 1)]), f"piece {last}")
+
+    deliver_up_to(0)
+    deliver_up_to(1)
+    with stop_before_commit("summaries"), pytest.raises(Stopped):
+        deliver_up_to(2)
+    for last in (3, 4, 5, 6):
+        deliver_up_to(last)
+
+    assert list(store.ledger.table.folders()) == [0, 3, 5, 6]
+    stored = store.ledger.read().select("event_id", "source")
+    assert sorted(stored.collect()) == [(n, f"piece {n}") for n in range(7)]
+    assert store.table.read().select("user_id", "events").collect() == [("a", 7)]
+
+
 def test_upserts_are_folded_into_snapshots_without_deleting_anything(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "UPSERTS_PER_SNAPSHOT", 3)
     ddl = "key int, value int"
@@ -113,7 +133,7 @@ def test_a_bounded_number_of_ranges_holds_every_id(spark, ids):
 
 def test_an_overtaken_write_fails_instead_of_being_lost(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ids_of(spark, []).schema)
-    with pytest.raises(WriteConflict), table.writing(delta=True) as folder:
+    with pytest.raises(WriteConflict), table.writing(kind=versioned.DELTA) as folder:
         ids_of(spark, [1]).write.parquet(folder)
         table.append(ids_of(spark, [2]))
     assert table.read().collect() == [(2,)]
