@@ -46,6 +46,14 @@ def test_out_of_fold_scores_come_from_the_other_folds(churn):
     assert fmean(areas) >= report.label.mean() + 0.1
 
 
+def test_a_refit_beside_the_folds_equals_a_fit_on_the_train_users(churn):
+    (result,) = tuning.cross_validate([(churn, classifiers.random_forest())], refit=True)
+    alone = classifiers.fit(classifiers.random_forest(), churn.part("train"))
+    beside, expected = (classifiers.score(model, churn.rows) for model in (result.refitted, alone))
+    assert by_key(beside, "user_id") == by_key(expected, "user_id")
+    assert result.scores.count() == churn.split_sizes["train"]
+
+
 def test_the_best_cell_is_refitted_and_reported_on_held_out_users(churn):
     searches = tuning.tune([churn], SHALLOW_GRID)
     cells = tuning.tuning_table(searches).collect()
