@@ -13,10 +13,6 @@ from churnlab.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Only the largest keys are salted, which bounds their broadcast. Any other key holds less than
-# one row in this many, and is joined whole like every ordinary key.
-SALTED_KEYS = 10_000
-
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -38,40 +34,54 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
-    size, limit = _bytes_in_memory(lookup), settings.BROADCAST_BYTES.get(rows.sparkSession)
-    logger.info("Lookup by %s takes %d bytes; up to %d are broadcast.", keys, size, limit)
-    if size <= limit:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if unique_rows:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how, rows.groupBy(*keys).count())
+
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: DataFrame
+) -> DataFrame:
+    """Deal each heavy key's rows over as many tasks as it needs, with a lookup row for each.
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal each heavy key's rows over as many tasks as it needs, with a lookup row for each."""
+    ``counts`` has the ``count`` of rows of every key that may be heavy.
+    """
     rows_per_task = settings.HOT_KEY_ROWS.get(rows.sparkSession)
-    heavy = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(heavy), keys, "left").withColumn("_salt", salt).drop("_salts")
+    needed = F.ceil(F.col("count") / rows_per_task).cast("int").alias("_salts")
+    heavy = materialize(counts.where(F.col("count") > rows_per_task).select(*keys, needed))
+    most = heavy.agg(F.max("_salts")).first()[0]
+    if most is None:
+        return rows.join(lookup.hint("merge"), list(keys), how)
 
     # The input partition separates even identical rows, and is the same when a task is retried.
-    dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    rows = rows.withColumn("_origin", F.spark_partition_id())
+    if _fits_broadcast(heavy):
+        heavy = F.broadcast(heavy)
+        marked = rows.join(heavy, list(keys), "left")
+    else:
+        marked = _join_dealt(rows, heavy, keys, "left", F.lit(most))
+    copies = lookup.join(heavy, list(keys), "left")
+    joined = _join_dealt(marked, copies, keys, how, F.coalesce("_salts", F.lit(1)))
+    return joined.drop("_origin", "_salts")
+
+
+def _join_dealt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column
+) -> DataFrame:
+    dealt = rows.withColumn("_salt", F.pmod("_origin", salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _bytes_in_memory(table: DataFrame) -> int:
-    """Size of the table as a hash relation: its values, and some overhead for each row."""
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table as a hash relation: its values, and some overhead for each row."""
     row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(32).cast("long"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    limit = settings.BROADCAST_BYTES.get(table.sparkSession)
+    logger.info("Lookup %s takes %d bytes; up to %d are broadcast.", table.columns, size, limit)
+    return size <= limit
 
 
 def _value_bytes(field: StructField) -> Column:
