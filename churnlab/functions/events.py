@@ -1,14 +1,17 @@
 """Predicates, amounts and the order of single events."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DecimalType, StructType
 
 from churnlab.domain import PLAY
-from churnlab.functions.times import MAX_MS
 from churnlab.functions.values import is_number
 
+POSITION = StructType().add("since_1970", BooleanType()).add("number", DecimalType(38, 0))
+
 
 def is_member() -> Column:
     """Whether a signed-in user made the event. Guest rows carry no first name."""
@@ -31,14 +34,24 @@ def listening_hours() -> Column:
     return F.sum(play_seconds()) / 3600
 
 
-def position() -> Column:
-    """One number that orders events by ``ts`` and then ``event_id``.
+def position(by_time: bool = True) -> Column:
+    """A value that orders events by ``ts`` and then ``event_id``, or by their id alone.
 
-    Unlike a struct it has a fixed width, so its minimum and maximum are found by hash
-    aggregation, without sorting the log. Numbers too large to be times sort first or last.
+    The two make 128 bits, one more than a decimal holds, so the sign of ``ts`` stands apart.
     """
-    ts = F.greatest(F.least("ts", F.lit(MAX_MS)), F.lit(-MAX_MS))
-    return ts * F.lit(Decimal(2**64)) + F.col("event_id")
+    ts = F.col("ts") if by_time else F.lit(0).cast("long")
+    number = (ts.bitwiseAND(2**63 - 1) - 2**62) * F.lit(Decimal(2**64)) + F.col("event_id")
+    return _position(ts >= 0, number)
+
+
+def earliest(positions: Column) -> Column:
+    """Aggregate: the least position. Unlike ``min`` of a struct, it needs no sort of the log."""
+    return F.coalesce(_within_era(F.min, positions, False), _within_era(F.min, positions, True))
+
+
+def latest(positions: Column) -> Column:
+    """Aggregate: the greatest position."""
+    return F.coalesce(_within_era(F.max, positions, True), _within_era(F.max, positions, False))
 
 
 def in_order(*columns: str) -> Column:
@@ -47,3 +60,12 @@ def in_order(*columns: str) -> Column:
     Its minimum or maximum yields values that all come from the same event, nulls included.
     """
     return F.struct("ts", "event_id", *columns)
+
+
+def _within_era(extreme: Callable[[Column], Column], positions: Column, since_1970: bool) -> Column:
+    number = extreme(F.when(positions.since_1970 == since_1970, positions.number))
+    return F.when(number.isNotNull(), _position(F.lit(since_1970), number))
+
+
+def _position(since_1970: Column, number: Column) -> Column:
+    return F.struct(since_1970.alias("since_1970"), number.alias("number"))

@@ -2,6 +2,9 @@
 
 Days and hours come from integer arithmetic, so they are in UTC whatever the session's time zone.
 For another zone, pass the milliseconds through :func:`wall_clock` first.
+
+Numbers and texts are exact for every 64-bit value, even from a client that sends nanoseconds. Only
+Spark's date and timestamp types end earlier, some 285,000 years from now, and are null beyond.
 """
 
 from pyspark.sql import Column
@@ -12,34 +15,49 @@ HOUR_MS = 3600 * SECOND_MS
 DAY_MS = 24 * HOUR_MS
 
 # Spark's timestamps end a little beyond this many milliseconds from 1970.
-MAX_MS = 9 * 10**15
+_TIMESTAMP_REACH_MS = 9 * 10**15
+
+# Months, days and weekdays repeat after 400 years.
+_CYCLE_YEARS = 400
+_CYCLE_DAYS = 146_097
 
 
 def wall_clock(ms: Column, zone: str) -> Column:
     """Shift ``ms`` so that its calendar fields read as on a clock in ``zone``."""
     if zone == "UTC":
         return ms
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
+    return F.coalesce(F.unix_millis(F.from_utc_timestamp(to_timestamp(ms, 1), zone)), ms)
 
 
 def floor_to(ms: Column, unit_ms: int) -> Column:
-    """The start of the second, hour or day; null for a number too large to be a time."""
-    return F.when(ms.between(-MAX_MS, MAX_MS), ms - F.pmod(ms, unit_ms))
+    """The first 64-bit value of the second, hour or day."""
+    start = F.try_subtract(ms, F.pmod(ms, unit_ms))
+    return F.coalesce(start, F.when(ms.isNotNull(), -(2**63)))
 
 
 def whole(ms: Column, unit_ms: int) -> Column:
     """Number of whole units since 1970."""
-    return F.call_function("div", floor_to(ms, unit_ms), F.lit(unit_ms))
+    return F.call_function("div", ms, F.lit(unit_ms)) - (ms % unit_ms < 0).cast("int")
+
+
+def elapsed(start: Column, end: Column) -> Column:
+    """The milliseconds from one time to another, as a decimal, which cannot overflow."""
+    return end.cast("decimal(19)") - start
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """The days, with their fraction, from one time to another."""
+    return elapsed(start, end).cast("double") / DAY_MS
 
 
 def to_timestamp(ms: Column, unit_ms: int = SECOND_MS) -> Column:
     """The instant at which the unit starts."""
-    return F.timestamp_millis(floor_to(ms, unit_ms))
+    return F.timestamp_millis(F.when(_fits_timestamp(ms), ms - F.pmod(ms, unit_ms)))
 
 
 def to_date(ms: Column) -> Column:
     """The calendar date."""
-    return F.date_from_unix_date(whole(ms, DAY_MS).cast("int"))
+    return F.date_from_unix_date(F.when(_fits_timestamp(ms), whole(ms, DAY_MS)).cast("int"))
 
 
 def hour_of_day(ms: Column) -> Column:
@@ -49,7 +67,12 @@ def hour_of_day(ms: Column) -> Column:
 
 def year_month(ms: Column) -> Column:
     """The month as text, such as ``2025-02``."""
-    return F.date_format(to_date(ms), "yyyy-MM")
+    return F.concat(_year_text(ms), F.date_format(_date_in_cycle(ms), "-MM"))
+
+
+def date_text(ms: Column) -> Column:
+    """The date as text, such as ``2025-02-01``."""
+    return F.concat(_year_text(ms), F.date_format(_date_in_cycle(ms), "-MM-dd"))
 
 
 def week_start(ms: Column) -> Column:
@@ -59,14 +82,28 @@ def week_start(ms: Column) -> Column:
 
 def weekday_name(ms: Column) -> Column:
     """``Monday`` to ``Sunday``."""
-    return F.date_format(to_date(ms), "EEEE")
+    return F.date_format(_date_in_cycle(ms), "EEEE")
 
 
 def weekday_abbr(ms: Column) -> Column:
     """``Mon`` to ``Sun``."""
-    return F.dayname(to_date(ms))
+    return F.dayname(_date_in_cycle(ms))
 
 
 def weekday_number(ms: Column) -> Column:
     """0 for Sunday to 6 for Saturday."""
-    return F.dayofweek(to_date(ms)) - 1
+    return F.dayofweek(_date_in_cycle(ms)) - 1
+
+
+def _fits_timestamp(ms: Column) -> Column:
+    return ms.between(-_TIMESTAMP_REACH_MS, _TIMESTAMP_REACH_MS)
+
+
+def _date_in_cycle(ms: Column) -> Column:
+    """The date from 1970 to 2369 that has the same month, day and weekday."""
+    return F.date_from_unix_date(F.pmod(whole(ms, DAY_MS), _CYCLE_DAYS).cast("int"))
+
+
+def _year_text(ms: Column) -> Column:
+    cycles = whole(ms, _CYCLE_DAYS * DAY_MS)
+    return F.format_string("%04d", F.year(_date_in_cycle(ms)) + _CYCLE_YEARS * cycles)

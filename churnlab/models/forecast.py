@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.domain import MEASURES
-from churnlab.functions.times import DAY_MS
+from churnlab.functions.times import DAY_MS, elapsed
 from churnlab.models import classifiers
 from churnlab.models.features import with_measure_vector
 from churnlab.models.training_sets import TrainingSet
@@ -25,7 +25,7 @@ def backtest(events: DataFrame, horizon_days: int = 14) -> DataFrame:
     Returns the users who had not cancelled at the late cutoff, with their measures at that time,
     whether they cancelled within the horizon (``label``) and the forecast of it (``score``).
     """
-    age = F.lit(events.agg(F.max("ts")).first()[0]) - F.col("ts")
+    age = elapsed(F.col("ts"), F.lit(events.agg(F.max("ts")).first()[0]))
     horizon = horizon_days * DAY_MS
     part = F.when(age >= 2 * horizon, _EARLY).when(age >= horizon, _LATE).otherwise(_FINAL)
     parts = materialize(summaries.summarize(events, by=[part.alias("part")]))

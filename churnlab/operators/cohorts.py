@@ -28,7 +28,7 @@ def exploration_report(events: DataFrame) -> DataFrame:
         dimensions={
             "all": F.when(page.isNotNull(), "all"),
             "act_year_month": times.year_month(hour_ms),
-            "act_date": times.to_date(hour_ms),
+            "act_date": times.date_text(hour_ms),
             "act_weekday_abbr": times.weekday_abbr(hour_ms),
             "act_hour": times.hour_of_day(hour_ms),
             **_operating_system(F.col("user_agent")),
@@ -117,7 +117,7 @@ def lifetime_days(events: DataFrame) -> DataFrame:
         .groupBy("user_id", times.floor_to(F.col("registration"), times.SECOND_MS).alias("start"))
         .agg(times.floor_to(F.max("ts"), times.SECOND_MS).alias("end"))
     )
-    days = (F.col("end") - F.col("start")) / times.DAY_MS
+    days = times.days_between(F.col("start"), F.col("end"))
     values = labels.with_labels(signups, events).select(*TARGETS, days.alias("value"))
     return box_statistics(labels.per_target(values), COHORT)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import CANCELLATION, DECISION_PAGES, DOWNGRADE, PAID, UPGRADE
 from churnlab.functions import times
-from churnlab.functions.events import in_order, on_page, position
+from churnlab.functions.events import earliest, in_order, latest, on_page, position
 from churnlab.functions.values import flag
 from churnlab.operators import summaries
 from churnlab.operators.joins import join_lookup
@@ -87,7 +87,7 @@ def churn_after_downgrade(events: DataFrame) -> DataFrame:
             F.max(F.when(on_page(DOWNGRADE) & earlier, F.col("ts"))).alias("downgrade_ts"),
         )
     )
-    days_between = (F.col("cancel_ts") - F.col("downgrade_ts")) / times.DAY_MS
+    days_between = times.days_between(F.col("downgrade_ts"), F.col("cancel_ts"))
     return cancellers.select(
         *["user_id", "start_level", "cancel_ts", "cancel_level", "downgrade_ts"],
         days_between.alias("days_between"),
@@ -101,7 +101,7 @@ def daily_subscription_moves(events: DataFrame) -> DataFrame:
         (F.col("level") == PAID) & ~on_page(DOWNGRADE, CANCELLATION)
     )
     user_days = events.groupBy("user_id", times.to_date(F.col("ts")).alias("event_date")).agg(
-        F.max_by(flag(leaves_paying), position()).alias("paying"),
+        flag(latest(F.when(leaves_paying, position())) == latest(position())).alias("paying"),
         *[F.bool_or(on_page(page)).alias(name) for name, page in moves.items()],
     )
     paid_before = F.lag("paying", 1, 0).over(Window.partitionBy("user_id").orderBy("event_date"))
@@ -201,7 +201,7 @@ def survival_curve(events: DataFrame) -> DataFrame:
     cancelled_at = F.min(F.when(on_page(CANCELLATION), F.col("ts"))).alias("cancelled_at")
 
     def age(ms: Column) -> Column:
-        return times.whole(ms - F.col("signup_ts"), times.DAY_MS)
+        return times.whole(times.elapsed(F.col("signup_ts"), ms), times.DAY_MS)
 
     spans = summaries.summarize(events, extra=[cancelled_at]).select(
         "churn",

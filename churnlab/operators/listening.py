@@ -56,16 +56,17 @@ def activity_by_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
         sources=["hour_ms"],
         dimensions={
             "month": times.year_month(hour_ms),
-            "date": times.to_date(hour_ms),
+            "date": times.date_text(hour_ms),
             "weekday": times.weekday_abbr(hour_ms),
             "hour": times.hour_of_day(hour_ms),
         },
     )
     dimension, value = F.col("dimension"), F.col("value")
+    year = F.regexp_extract(value, r"^-?\d+", 0).try_cast("long")
     sort_order = (
         F.when(dimension == "weekday", F.array_position(F.lit(WEEKDAYS), value))
         .when(dimension == "hour", value.try_cast("int"))
-        .otherwise(F.row_number().over(Window.partitionBy(dimension).orderBy(value)))
+        .otherwise(F.row_number().over(Window.partitionBy(dimension).orderBy(year, value)))
     )
     return counts.select(
         dimension, value, sort_order.cast("int").alias("sort_order"), F.col("count").alias("events")

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from churnlab.domain import ACTION_PAGES, CANCELLATION, DOWNGRADE, FREE, PAID, PLAY, UPGRADE
-from churnlab.functions.events import on_page, play_seconds, position
-from churnlab.functions.times import DAY_MS
+from churnlab.functions.events import POSITION, latest, on_page, play_seconds, position
+from churnlab.functions.times import days_between
 from churnlab.functions.values import flag
 
 # Field -> (how it combines, its type).
@@ -26,15 +26,21 @@ FIELDS = {
     "first_ts": (F.min, LongType()),
     "last_ts": (F.max, LongType()),
     "churn": (F.max, IntegerType()),
-    "last_upgrade": (F.max, DecimalType(38, 0)),
-    "last_downgrade": (F.max, DecimalType(38, 0)),
+    "last_upgrade": (latest, POSITION),
+    "last_downgrade": (latest, POSITION),
 }
 
 
 def summarize(
-    events: DataFrame, by: Sequence[Column | str] = (), extra: Sequence[Column] = ()
+    events: DataFrame,
+    by: Sequence[Column | str] = (),
+    extra: Sequence[Column] = (),
+    by_time: bool = True,
 ) -> DataFrame:
-    """One summary per user, or per user and ``by``, with any ``extra`` aggregates."""
+    """One summary per user, or per user and ``by``, with any ``extra`` aggregates.
+
+    Without ``by_time``, the last change of level is that with the highest ``event_id``.
+    """
     of_one_event = {
         "events": F.lit(1),
         "plays": flag(on_page(PLAY)),
@@ -44,8 +50,8 @@ def summarize(
         "first_ts": F.col("ts"),
         "last_ts": F.col("ts"),
         "churn": flag(on_page(CANCELLATION)),
-        "last_upgrade": F.when(on_page(UPGRADE), position()),
-        "last_downgrade": F.when(on_page(DOWNGRADE), position()),
+        "last_upgrade": F.when(on_page(UPGRADE), position(by_time)),
+        "last_downgrade": F.when(on_page(DOWNGRADE), position(by_time)),
     }
     fields = [merge(of_one_event[name]).alias(name) for name, (merge, _) in FIELDS.items()]
     return events.groupBy("user_id", *by).agg(*fields, *extra)
@@ -53,15 +59,14 @@ def summarize(
 
 def combine(parts: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """As :func:`summarize`, from summaries of disjoint sets of events."""
-    fields = [merge(name).alias(name) for name, (merge, _) in FIELDS.items()]
+    fields = [merge(F.col(name)).alias(name) for name, (merge, _) in FIELDS.items()]
     return parts.groupBy("user_id", *by).agg(*fields, *extra)
 
 
 def accumulate(summaries: DataFrame, window: WindowSpec) -> DataFrame:
     """Replace each summary by the combination of all summaries in its window."""
-    return summaries.withColumns(
-        {name: merge(name).over(window) for name, (merge, _) in FIELDS.items()}
-    )
+    plain = {name: F.max if merge is latest else merge for name, (merge, _) in FIELDS.items()}
+    return summaries.withColumns({name: merge(name).over(window) for name, merge in plain.items()})
 
 
 def hours() -> Column:
@@ -71,7 +76,7 @@ def hours() -> Column:
 
 def tenure_days() -> Column:
     """Days from the earliest sign-up to the last event; null without a sign-up time."""
-    return (F.col("last_ts").cast("double") - F.col("signup_ts")) / DAY_MS
+    return days_between(F.col("signup_ts"), F.col("last_ts"))
 
 
 def measures() -> list[Column]:

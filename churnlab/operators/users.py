@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import ACTION_PAGES
 from churnlab.functions import devices, places
-from churnlab.functions.events import in_order, position
+from churnlab.functions.events import earliest, in_order, latest, position
 from churnlab.functions.values import text_array
 from churnlab.operators import summaries
 from churnlab.operators.frequencies import vocabularies
 from churnlab.sources.scratch import materialize
 
 
-def user_profiles(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def user_profiles(events: DataFrame, attributes: Sequence[str], by_time: bool = True) -> DataFrame:
     """Each user's summary, with structs ``first`` and ``last`` of ``attributes`` at those events.
 
     The attributes should rarely change for a user: events are first grouped by them, so that only
-    one row per variant has to be compared.
+    one row per variant has to be compared. Without ``by_time``, ids alone order the events.
     """
-    span = [F.min(position()).alias("first_seen"), F.max(position()).alias("last_seen")]
-    variants = summaries.summarize(events, by=attributes, extra=span)
+    order = position(by_time)
+    span = [earliest(order).alias("first_seen"), latest(order).alias("last_seen")]
+    variants = summaries.summarize(events, attributes, span, by_time)
     ends = [
         F.min(F.struct("first_seen", *attributes)).alias("first"),
         F.max(F.struct("last_seen", *attributes)).alias("last"),
