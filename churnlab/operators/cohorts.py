@@ -5,11 +5,12 @@ A cohort is the users with one ``label`` (0 or 1) for one ``target`` (churn or d
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.domain import PLAY, TARGETS
+from churnlab.domain import CANCELLATION, PLAY, TARGETS
 from churnlab.functions import devices, places, times
+from churnlab.functions.events import on_page
 from churnlab.operators import labels, summaries
 from churnlab.operators.frequencies import count_derived_values, count_values, with_shares
 from churnlab.operators.quantiles import box_statistics
@@ -88,7 +89,8 @@ def action_rates(events: DataFrame) -> DataFrame:
         .count()
         .select("user_id", page, F.when(page.isNull(), 1).otherwise(count).alias("count"))
     )
-    counts = materialize(_sum_per_cohort(labels.with_labels(activity, events), ["page"]))
+    labelled = labels.with_labels(activity, events, aggregated=True)
+    counts = materialize(_sum_per_cohort(labelled, ["page"]))
     # There are at most four cohorts, however many pages there are, so the totals are broadcast.
     totals = counts.groupBy(*COHORT).agg(
         F.sum(F.when(page == PLAY, count).otherwise(0)).alias("cohort_plays"),
@@ -118,8 +120,8 @@ def lifetime_days(events: DataFrame) -> DataFrame:
         .agg(times.floor_to(F.max("ts"), times.SECOND_MS).alias("end"))
     )
     days = times.days_between(F.col("start"), F.col("end"))
-    values = labels.with_labels(signups, events).select(*TARGETS, days.alias("value"))
-    return box_statistics(labels.per_target(values), COHORT)
+    labelled = labels.with_labels(signups, events, aggregated=True)
+    return box_statistics(labels.per_target(labelled.select(*TARGETS, days.alias("value"))), COHORT)
 
 
 def rates_by_os(events: DataFrame) -> DataFrame:
@@ -141,10 +143,12 @@ def churn_downgrade_crosstab(events: DataFrame) -> DataFrame:
 def churner_activity_by_level(events: DataFrame) -> DataFrame:
     """Events and distinct users of those who cancelled, by the level they had at each event."""
     return (
-        labels.churner_events(events)
-        .where(F.col("level").isNotNull())
+        events.groupBy("user_id", "level")
+        .agg(F.count("*").alias("events"), F.bool_or(on_page(CANCELLATION)).alias("cancelled"))
+        .withColumn("churned", F.bool_or("cancelled").over(Window.partitionBy("user_id")))
+        .where(F.col("churned") & F.col("level").isNotNull())
         .groupBy("level")
-        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+        .agg(F.sum("events").alias("events"), F.count("*").alias("users"))
     )
 
 
@@ -153,8 +157,14 @@ def _count_events(
 ) -> DataFrame:
     """Events per dimension, value and pair of labels. Source ``hour_ms`` is the hour's start."""
     hourly = events.withColumn("hour_ms", times.floor_to(F.col("ts"), times.HOUR_MS))
-    labelled = labels.with_labels(hourly.select("user_id", *sources), events)
-    return count_derived_values(labelled, sources, dimensions, TARGETS)
+    sets = [["user_id", source] for source in sources]
+    per_user = hourly.groupingSets(sets, "user_id", *sources).count()
+    per_source = (
+        labels.with_labels(per_user, events, aggregated=True)
+        .groupBy(*TARGETS, *sources)
+        .agg(F.sum("count").alias("count"))
+    )
+    return count_values(per_source, dimensions, TARGETS, weight="count")
 
 
 def _sum_per_cohort(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

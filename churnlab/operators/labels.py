@@ -35,16 +35,17 @@ def user_labels(events: DataFrame) -> DataFrame:
     return user_profiles(events, ["level"]).select("user_id", *TARGETS, end_level(), final_level)
 
 
-def with_labels(rows: DataFrame, events: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame, events: DataFrame, aggregated: bool = False) -> DataFrame:
     """Add ``churn``, ``downgrade`` and ``chosen_level`` of each row's user, as ``events`` show.
 
     Only users who cancelled or changed level are looked up, which keeps the lookup small.
+    Rows that are ``aggregated`` per user have no heavy accounts left to look for.
     """
     decisions = summaries.summarize(events.where(on_page(CANCELLATION, UPGRADE, DOWNGRADE)))
     lookup = decisions.select(
         "user_id", "churn", summaries.downgrade(), summaries.chosen_level().alias("chosen_level")
     )
-    return join_lookup(rows, lookup, ["user_id"], "left").fillna(0, list(TARGETS))
+    return join_lookup(rows, lookup, ["user_id"], "left", aggregated).fillna(0, list(TARGETS))
 
 
 def per_target(rows: DataFrame) -> DataFrame:

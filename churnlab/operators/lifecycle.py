@@ -14,6 +14,7 @@ from churnlab.functions.values import flag
 from churnlab.operators import summaries
 from churnlab.operators.joins import join_lookup
 from churnlab.operators.ordered import SlicedWindow
+from churnlab.operators.users import user_profiles
 from churnlab.sources.scratch import materialize
 
 
@@ -79,14 +80,14 @@ def churn_after_downgrade(events: DataFrame) -> DataFrame:
         .agg(*[first[name].alias(f"cancel_{name}") for name in ("ts", "event_id", "level")])
     )
     earlier = in_order() < F.struct("cancel_ts", "cancel_event_id")
-    cancellers = (
-        join_lookup(events, cancellations, ["user_id"], "inner")
-        .groupBy("user_id", "cancel_ts", "cancel_level")
-        .agg(
-            first["level"].alias("start_level"),
-            F.max(F.when(on_page(DOWNGRADE) & earlier, F.col("ts"))).alias("downgrade_ts"),
-        )
+    downgrades = (
+        join_lookup(events.where(on_page(DOWNGRADE)), cancellations, ["user_id"], "inner")
+        .where(earlier)
+        .groupBy("user_id")
+        .agg(F.max("ts").alias("downgrade_ts"))
     )
+    starts = user_profiles(events, ["level"]).withColumn("start_level", F.col("first.level"))
+    cancellers = cancellations.join(starts, "user_id").join(downgrades, "user_id", "left")
     days_between = times.days_between(F.col("downgrade_ts"), F.col("cancel_ts"))
     return cancellers.select(
         *["user_id", "start_level", "cancel_ts", "cancel_level", "downgrade_ts"],
