@@ -169,27 +169,40 @@ def signup_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def decision_funnels(events: DataFrame) -> DataFrame:
+def decision_funnels(events: DataFrame, window_ms: int = times.DAY_MS) -> DataFrame:
     """Per decision, how many users looked at its page and how many of them then went through.
 
-    ``unprompted`` counts those who carried it out with no look at or before any of their attempts.
+    A user has ``converted`` if a submission follows one of their looks, by ``ts`` and then
+    ``event_id``, within ``window_ms``. ``unprompted`` counts the other users who submitted.
     """
     decision = F.coalesce(*[F.when(on_page(*pair), name) for name, pair in DECISION_PAGES.items()])
     offers, submissions = zip(*DECISION_PAGES.values())
-    users = (
-        events.where(on_page(*offers, *submissions))
-        .groupBy("user_id", decision.alias("decision"))
+    looks, submits, ts = on_page(*offers), on_page(*submissions), F.col("ts")
+    in_sequence = earliest(F.when(looks, position())) < latest(F.when(submits, position()))
+    periods = (
+        events.where(looks | submits)
+        .groupBy("user_id", decision.alias("decision"), times.whole(ts, window_ms).alias("period"))
         .agg(
-            F.min(F.when(on_page(*offers), F.col("ts"))).alias("first_look"),
-            F.max(F.when(on_page(*submissions), F.col("ts"))).alias("last_submission"),
+            in_sequence.alias("own"),
+            F.max(F.when(looks, ts)).alias("last_look"),
+            F.min(F.when(submits, ts)).alias("first_submission"),
         )
     )
-    converted = F.count_if(F.col("first_look") <= F.col("last_submission"))
+    # A period is as long as the window, so the look lies in the same period or in the one before.
+    history = Window.partitionBy("user_id", "decision").orderBy("period")
+    earlier_look = F.lag("last_look").over(history)
+    carried_over = times.elapsed(earlier_look, F.col("first_submission")) <= window_ms
+    users = (
+        periods.withColumn("converted", F.col("own") | carried_over)
+        .groupBy("user_id", "decision")
+        .agg(*[F.max(name).alias(name) for name in ("converted", "last_look", "first_submission")])
+    )
+    converted = F.count_if("converted")
     return users.groupBy("decision").agg(
-        F.count("first_look").alias("viewers"),
+        F.count("last_look").alias("viewers"),
         converted.alias("converted"),
-        (F.count("last_submission") - converted).alias("unprompted"),
-        F.try_divide(converted, F.count("first_look")).alias("conversion"),
+        (F.count("first_submission") - converted).alias("unprompted"),
+        F.try_divide(converted, F.count("last_look")).alias("conversion"),
     )
 
 

@@ -109,7 +109,8 @@ decisions (decision, offer, submission) AS (
         ('cancel', 'Cancel', 'Cancellation Confirmation')
 ),
 steps AS (
-    SELECT *, bool_or(page = offer) OVER (PARTITION BY decision, user_id ORDER BY ts) AS has_looked
+    SELECT *, ts - max(ts) FILTER (page = offer)
+        OVER (PARTITION BY decision, user_id ORDER BY ts, event_id) <= 86400000 AS has_looked
     FROM members JOIN decisions ON page IN (offer, submission)
 )
 SELECT decision, count(DISTINCT user_id) FILTER (page = offer) AS viewers,
