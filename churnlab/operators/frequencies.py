@@ -1,18 +1,19 @@
 """Frequency tables, top-k lists and vocabularies of any columns."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab import settings
+from churnlab.domain import SEED
+from churnlab.operators.joins import join_lookup
 from churnlab.operators.ordered import Order
 from churnlab.sources.scratch import materialize
 
-# Values that a task counts exactly before it lets go of the rare ones.
-LOSSY_CHUNK_ROWS = 1_000_000
+# How often a value whose share equals the allowed error is expected in the sample.
+SAMPLED_PER_ERROR = 50
 
 
 def as_dimensions(columns: Sequence[str]) -> dict[str, Column]:
@@ -76,42 +77,20 @@ def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def lossy_counts(rows: DataFrame, column: str, k: int, error: float) -> DataFrame:
-    """Approximate counts of a text column's common values, without shuffling its long tail.
+def common_counts(values: DataFrame, total: int, k: int, error: float) -> DataFrame:
+    """The exact ``count`` of the common ones among ``total`` values, without their long tail.
 
-    Each chunk of rows reports its ``k`` commonest values and any other above ``error`` of the
-    chunk, so a ``count`` is short by at most ``error`` times the number of all values. What was
-    let go is counted under a null ``value``, which keeps the sum of all counts exact.
+    A sample of fixed size names the candidates, at least ``k`` of them, and only those are counted.
+    A value with twice ``error`` as its share is missed less than once in ten million times.
     """
-    chunk_rows = LOSSY_CHUNK_ROWS
-
-    def report(chunk: list[pa.Array]) -> pa.RecordBatch:
-        values = pa.chunked_array(chunk)
-        counts = values.value_counts().sort("descending", by="counts")
-        common = pc.sum(pc.greater(counts.field("counts"), error * len(values))).as_py()
-        kept, kept_counts = counts[: max(k, common)].flatten()
-        let_go = len(values) - pc.sum(kept_counts).as_py()
-        return pa.record_batch(
-            {
-                "value": pa.concat_arrays([kept, pa.nulls(1, kept.type)]),
-                "count": pa.concat_arrays([kept_counts, pa.array([let_go], pa.int64())]),
-            }
-        )
-
-    def count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch.column(0))
-            size += batch.num_rows
-            if size >= chunk_rows:
-                yield report(chunk)
-                chunk, size = [], 0
-        if size:
-            yield report(chunk)
-
-    present = rows.select(column).where(F.col(column).isNotNull())
-    reports = present.mapInArrow(count_in_chunks, "value string, count bigint")
-    return reports.groupBy("value").agg(F.sum("count").alias("count"))
+    (column,) = values.columns
+    share = min(1.0, SAMPLED_PER_ERROR / error / max(total, 1))
+    sampled = values.sample(share, SEED).groupBy(column).count()
+    likeliest = sampled.orderBy(F.desc("count"), column).limit(k + math.ceil(1 / error))
+    candidates = materialize(likeliest.select(column))
+    if candidates.count() < k:
+        candidates = candidates.union(values.distinct().orderBy(column).limit(k)).distinct()
+    return join_lookup(values, candidates, [column], "left_semi").groupBy(column).count()
 
 
 def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from churnlab.domain import PLAY
 from churnlab.functions import times
 from churnlab.functions.events import listening_hours, on_page
-from churnlab.operators.frequencies import count_derived_values, lossy_counts, top
-from churnlab.sources.scratch import materialize
+from churnlab.operators.frequencies import common_counts, count_derived_values, top
 
 TOP_SONGS = 750
 
-# Approximate play counts are short by at most this share of all plays.
+# The approximate chart may leave out a title with up to twice this share of all plays.
 PLAY_COUNT_ERROR = 1 / 50_000
 
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -35,10 +34,12 @@ def top_songs(events: DataFrame, k: int = TOP_SONGS) -> DataFrame:
 def approx_top_songs(
     events: DataFrame, k: int = TOP_SONGS, error: float = PLAY_COUNT_ERROR
 ) -> DataFrame:
-    """As :func:`top_songs` without shuffling rare titles, and with the exact ``total_plays``."""
-    counts = materialize(lossy_counts(events, "song", k, error)).toDF("song", "plays")
-    ranked = top(counts.where(F.col("song").isNotNull()), [F.desc("plays"), "song"], k)
-    return ranked.withColumn("total_plays", counts.agg(F.sum("plays")).scalar())
+    """As :func:`top_songs` without shuffling rare titles. ``plays`` and ``total_plays`` are exact."""
+    titles = events.select("song").dropna()
+    total = titles.count()
+    counts = common_counts(titles, total, k, error).toDF("song", "plays")
+    ranked = top(counts, [F.desc("plays"), "song"], k)
+    return ranked.withColumn("total_plays", F.lit(total).cast("long"))
 
 
 def session_hours(events: DataFrame) -> DataFrame:
