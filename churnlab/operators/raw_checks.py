@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import DoubleType, MapType, StringType
 
 from churnlab.functions.events import is_member
-from churnlab.sources.json_lines import ACCEPTED, VERDICTS, parse_lines, with_json_object
+from churnlab.sources import json_lines
+from churnlab.sources.json_lines import ACCEPTED, VERDICTS, marked_kind, marked_value, parse_lines
+from churnlab.sources.scratch import materialize
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
@@ -29,27 +31,62 @@ def validation_report(lines: DataFrame) -> DataFrame:
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key of the well-formed lines, with the narrowest type for all its values."""
-    # Read as text, "7" and 7 look alike. A space after every quote tells them apart: it is only
-    # white space outside a string, and makes every string (keys too) start with a space.
-    marked = F.replace("line", F.lit('"'), F.lit('" '))
-    objects = with_json_object(lines, "object", marked, MapType(StringType(), StringType()))
-    entries = objects.select(F.inline(_last_entry_per_key(F.col("object"))))
-    kinds = entries.groupBy("key", _kind(F.col("value")).alias("kind")).count()
-
+    entries = _entries(lines).where(F.col("field").isNotNull())
+    kinds = entries.groupBy("field", marked_kind(F.col("value")).alias("kind")).count()
     seen = F.collect_set("kind")
     data_type = (
         F.when(F.size(seen) == 1, F.get(seen, 0))
         .when(F.sort_array(seen) == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    field = F.replace(F.substr("key", F.lit(2)), F.lit('" '), F.lit('"'))
-    return kinds.groupBy(field.alias("field")).agg(
+    return kinds.groupBy("field").agg(
         data_type.alias("data_type"),
         F.sum("count").alias("present"),
         F.sum(F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0)).alias("non_null"),
     )
 
 
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """For every top-level key of the well-formed lines: its values by kind, and their range.
+
+    A line that lacks the key, or has null there, is ``missing``. Numbers beyond the range of a
+    double count as ``others``, like booleans, objects and lists.
+    """
+    value, number, text = F.col("value"), F.col("number"), F.col("text")
+    written = marked_value(value, DoubleType())
+    fields = materialize(
+        _entries(lines)
+        .withColumn("number", F.when(F.abs(written) < float("inf"), written))
+        .withColumn("text", F.when(value.startswith(" "), marked_value(value, StringType())))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count(number).alias("numbers"),
+            F.count(text).alias("texts"),
+            (F.count(value) - F.count(number) - F.count(text)).alias("others"),
+            F.avg(number).alias("mean"),
+            F.stddev_samp(number).alias("stddev"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+            F.min(text).alias("min_text"),
+            F.max(text).alias("max_text"),
+        )
+    )
+    all_lines = fields.agg(F.max("lines")).scalar()
+    missing = all_lines - F.col("numbers") - F.col("texts") - F.col("others")
+    return fields.where(F.col("field").isNotNull()).select(
+        "field", missing.alias("missing"), *fields.columns[2:]
+    )
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """Each ``field`` and marked ``value`` of the well-formed lines, and a null field per line."""
+    marked = json_lines.marked(F.col("line"))
+    parsed = json_lines.with_json_object(lines, "map", marked, MapType(StringType(), StringType()))
+    entries = F.array_append(_last_entry_per_key(F.col("map")), F.lit(None))
+    return parsed.select(F.inline(entries)).select(F.substr("key", F.lit(2)).alias("field"), "value")
+
+
 def _last_entry_per_key(parsed: Column) -> Column:
     """The entries of a map parsed from JSON, in which a repeated key stands several times."""
     keys, entries = F.map_keys(parsed), F.map_entries(parsed)
@@ -59,16 +96,3 @@ def _last_entry_per_key(parsed: Column) -> Column:
         == F.size(keys),
     )
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
-
-
-def _kind(marked_value: Column) -> Column:
-    """The type of one JSON value, from its marked text; null for null."""
-    whole_number = ~marked_value.contains(".") & marked_value.try_cast("long").isNotNull()
-    return (
-        F.when(marked_value.startswith(" "), "string")
-        .when(marked_value.startswith("{"), "struct")
-        .when(marked_value.startswith("["), "array")
-        .when(marked_value.isin("true", "false"), "boolean")
-        .when(whole_number, "bigint")
-        .when(marked_value.isNotNull(), "double")
-    )

@@ -17,6 +17,11 @@ def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.infer_fields(read_line_table(spark, data_dir))
 
 
+def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the counts, mean, spread and range of whatever keys the raw lines hold."""
+    return raw_checks.profile_fields(read_line_table(spark, data_dir))
+
+
 def validate_log_files(spark: SparkSession, log_path: str, number_lines: bool = False) -> DataFrame:
     """As validate_event_log, straight from a folder of JSON-lines files."""
     return raw_checks.validation_report(read_lines(spark, log_path, number_lines))
@@ -27,6 +32,11 @@ def infer_log_files_schema(spark: SparkSession, log_path: str) -> DataFrame:
     return raw_checks.infer_fields(read_lines(spark, log_path))
 
 
+def profile_log_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """As profile_raw_fields, straight from a folder of JSON-lines files."""
+    return raw_checks.profile_fields(read_lines(spark, log_path))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every column's present and missing values, with and without guests."""
     return column_stats.column_profile(read_table(spark, data_dir, "activity_log"))

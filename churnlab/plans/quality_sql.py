@@ -133,3 +133,18 @@ SELECT location, model_state AS state, report_state AS last_field,
     count(*) AS events, count(DISTINCT user_id) AS users
 FROM parsed WHERE location IS NOT NULL GROUP BY ALL
 """
+
+PROFILE_RAW_FIELDS = f"""
+WITH {JUDGED_LINES},
+typed AS (
+    SELECT key, kind, CASE WHEN kind = 'string' THEN text END AS string,
+        CASE WHEN kind IN ('bigint', 'double') AND isfinite(try_cast(text AS DOUBLE))
+            THEN try_cast(text AS DOUBLE) END AS number
+    FROM entries
+)
+SELECT key AS field, (SELECT count(*) FROM objects) - count(kind) AS missing,
+    count(number) AS numbers, count(string) AS texts, count(kind) - numbers - texts AS others,
+    avg(number) AS mean, stddev_samp(number) AS stddev, min(number) AS min_number,
+    max(number) AS max_number, min(string) AS min_text, max(string) AS max_text
+FROM typed GROUP BY key
+"""

@@ -112,7 +112,7 @@ judged_lines AS (
         try_cast(v['registration'] AS BIGINT) AS registration, v['location'] AS location,
         v['userAgent'] AS user_agent, v['artist'] AS artist, v['song'] AS song,
         try_cast(v['length'] AS DOUBLE) AS length, file_name,
-        CASE WHEN NOT regexp_matches(line, '\S') THEN 'blank'
+        CASE WHEN NOT regexp_matches(line, '[^\s\v\x85\p{Z}]') THEN 'blank'
              WHEN line_id NOT IN (SELECT line_id FROM objects) THEN 'malformed'
              WHEN mistyped THEN 'mistyped'
              WHEN event_id IS NULL OR ts IS NULL OR user_id IS NULL OR page IS NULL

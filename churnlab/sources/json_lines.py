@@ -1,12 +1,11 @@
 """The raw form of the activity log: files with one JSON object per line, under camel-case keys."""
 
-from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 from churnlab.sources.schemas import EVENTS, REQUIRED_EVENT_COLUMNS, extended, schema_of
 from churnlab.sources.tables import file_stream, read_table
@@ -19,8 +18,9 @@ INCOMPLETE = "incomplete"
 ACCEPTED = "accepted"
 VERDICTS = (BLANK, MALFORMED, MISTYPED, INCOMPLETE, ACCEPTED)
 
-_NUMBERS = tuple(field.name for field in EVENTS if field.dataType != StringType())
-_LINE_NUMBER = "line_number"
+# A column of this name numbers the lines of a log that has no event ids.
+LINE_NUMBER = "line_number"
+
 _MARKER = "_churnlab_envelope"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,6 +28,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "parse_error",
 }
 
+# The rest of a JSON string after its opening quote, and a JSON number.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# A fraction, exponent, minus zero, object or list under any key but ``length``. Under a text key,
+# Spark would write its numbers in its own way.
+_MAY_BE_REWRITTEN = r':(?<=["\s]:)(?<!"length":)\s*+(?:[\[{]|-0|-?\d++[.eE])'
+
 
 def json_key(column: str) -> str:
     """The key under which a column stands in the raw log: ``user_agent`` gives ``userAgent``."""
@@ -46,13 +54,15 @@ def read_lines(spark: SparkSession, path: str, number_lines: bool = False) -> Da
     lines = _with_file_name(spark.read.text(path, lineSep="\n"))
     if number_lines:
         start = F.shiftrightunsigned(F.xxhash64(F.lit(path)), 2)
-        lines = lines.withColumn(_LINE_NUMBER, start + F.monotonically_increasing_id())
+        lines = lines.withColumn(LINE_NUMBER, start + F.monotonically_increasing_id())
     return _on_every_core(lines)
 
 
-def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_line_table(spark: SparkSession, data_dir: str, number_lines: bool = False) -> DataFrame:
     """As :func:`read_lines`, from the ``log_lines`` table of a data folder."""
-    return _on_every_core(read_table(spark, data_dir, "log_lines").select("file_name", "line"))
+    number = [F.col("line_id").alias(LINE_NUMBER)] if number_lines else []
+    lines = read_table(spark, data_dir, "log_lines").select("file_name", "line", *number)
+    return _on_every_core(lines)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,66 +87,105 @@ def write_events(events: DataFrame, path: str) -> None:
     raw.write.json(path, ignoreNullFields=False)
 
 
+def require_accepted(parsed: DataFrame) -> None:
+    """Raise if there are lines that are not blank, and none of them is accepted."""
+    if not parsed.where(F.col("verdict") == ACCEPTED).isEmpty():
+        return
+    rejected = dict(parsed.where(F.col("verdict") != BLANK).groupBy("verdict").count().collect())
+    if rejected:
+        raise ValueError(
+            f"Every line was rejected: {rejected}. A log without eventId needs its lines numbered."
+        )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` on each ``line``, and its event columns, to be trusted if accepted.
 
-    Nearly all lines fit the declared types at once. The few that do not are read again with their
-    numbers as variants, which shows what is wrong, if anything: of a repeated key the last counts.
+    Of a repeated key the last counts. Under a text key, any other value becomes its JSON text, with
+    numbers as they were written. A line of Unicode white space alone is blank. Where the lines are
+    numbered, the number is the ``event_id``, and ``eventId`` is a key like any unknown one.
+
+    Nearly all lines fit the declared types at once. The others are read as :func:`marked` text.
     """
-    parsed = with_json_object(lines, "typed", F.col("line"), _object_type(as_variants=()))
-    unfit = F.when(F.col("typed").isNull(), F.col("line"))
-    parsed = with_json_object(parsed, "loose", unfit, _object_type(as_variants=_NUMBERS))
-
-    typed = {name: F.col("typed")[json_key(name)] for name in EVENTS.names}
-    loose = {name: F.col("loose")[json_key(name)] for name in EVENTS.names}
-    reread = loose | {name: _number(loose[name], EVENTS[name].dataType) for name in _NUMBERS}
-    events = parsed.withColumns({name: F.coalesce(typed[name], reread[name]) for name in typed})
-    if _LINE_NUMBER in lines.columns:
-        events = events.withColumn("event_id", F.col(_LINE_NUMBER)).drop(_LINE_NUMBER)
-
-    unreadable = [
-        F.col(name).isNull() & loose[name].isNotNull() & ~F.is_variant_null(loose[name])
-        for name in _NUMBERS
-    ]
+    numbered = LINE_NUMBER in lines.columns
+    types = {f.name: f.dataType for f in EVENTS if not (numbered and f.name == "event_id")}
+    line, typed, loose = F.col("line"), F.col("typed"), F.col("loose")
+
+    declared = schema_of(**{json_key(name): kind for name, kind in types.items()})
+    as_text = schema_of(**{f" {json_key(name)}": StringType() for name in types})
+    parsed = with_json_object(lines, "typed", F.when(~line.rlike(_MAY_BE_REWRITTEN), line), declared)
+    parsed = with_json_object(parsed, "loose", F.when(typed.isNull(), marked(line)), as_text)
+
+    written = {name: loose[key] for name, key in zip(types, as_text.names)}
+    values = {
+        name: F.coalesce(typed[json_key(name)], marked_value(written[name], kind))
+        for name, kind in types.items()
+    }
+    events = parsed.withColumns({"event_id": F.col(LINE_NUMBER)} | values)
+    unreadable = [F.col(name).isNull() & written[name].isNotNull() for name in types]
     absent = [F.col(name).isNull() for name in REQUIRED_EVENT_COLUMNS]
-    no_object = F.col("typed").isNull() & F.col("loose").isNull()
+    no_object = typed.isNull() & loose.isNull()
     verdict = (
-        F.when(no_object, F.when(F.col("line").rlike(r"\S"), MALFORMED).otherwise(BLANK))
+        F.when(no_object, F.when(line.rlike(r"(?U)\S"), MALFORMED).otherwise(BLANK))
         .when(reduce(or_, unreadable), MISTYPED)
         .when(reduce(or_, absent), INCOMPLETE)
         .otherwise(ACCEPTED)
     )
-    return events.withColumn("verdict", verdict).drop("typed", "loose")
+    return events.withColumn("verdict", verdict).drop("typed", "loose", LINE_NUMBER)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, object_type: DataType) -> DataFrame:
-    """Add column ``name``: the parsed ``text`` if it is exactly one JSON object, else null.
+    """Add column ``name``: the parsed ``text`` of each ``line`` if it is one JSON object, else null.
 
     Spark stops reading after the first value and so overlooks anything behind it. The text is
     therefore parsed inside a list, before a marker that is found in second place only if the text
-    was a single value. Unpacking through a generator keeps later filters from parsing again.
+    was a single value. The marker holds a hash of the line, so the line cannot imitate it.
+    Unpacking through a generator keeps later filters from parsing again.
     """
     if isinstance(object_type, StructType):
         object_type = extended(object_type, **{_MARKER: StringType()})
-    envelope = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    seal = F.xxhash64("line").cast("string")
+    envelope = F.concat(
+        F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":"'), seal, F.lit('"}]}')
+    )
     schema = schema_of(**{_MARKER: ArrayType(object_type)}, parse_error=StringType())
     unpacked = rows.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    intact = F.col("parse_error").isNull() & F.get(_MARKER, 1)[_MARKER].isNotNull()
-    return unpacked.select(*rows.columns, F.when(intact, F.get(_MARKER, 0)).alias(name))
+    intact = F.col("parse_error").isNull() & (F.get(_MARKER, 1)[_MARKER] == seal)
+    parsed = F.explode(F.array(F.when(intact, F.get(_MARKER, 0))))
+    return unpacked.select(*rows.columns, parsed.alias(name))
 
 
-def _object_type(as_variants: Collection[str]) -> StructType:
-    """The event schema under its JSON keys."""
-    return schema_of(
-        **{json_key(f.name): VariantType() if f.name in as_variants else f.dataType for f in EVENTS}
+def marked(line: Column) -> Column:
+    """The same JSON, changed so that its values lose nothing when they are read as text.
+
+    Every string, keys too, gets a space in front. Every number becomes a string with a ``#`` in
+    front. Text that is no JSON stays so.
+    """
+    spaced = F.regexp_replace(line, f'"({_STRING_REST})', '" $1')
+    up_to_number = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)({_NUMBER})(?!\s*:)'
+    return F.regexp_replace(spaced, up_to_number, '$1"#$2"')
+
+
+def marked_kind(value: Column) -> Column:
+    """The Spark type that fits a value of :func:`marked` text; null for null."""
+    return (
+        F.when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(marked_value(value, LongType()).isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
     )
 
 
-def _number(variant: Column, data_type: DataType) -> Column:
-    """The variant as ``data_type``; null unless it was written as that kind of number."""
-    kind = F.substring_index(F.schema_of_variant(variant), "(", 1)
-    allowed = ["BIGINT"] if data_type == LongType() else ["BIGINT", "DECIMAL", "DOUBLE"]
-    return F.when(kind.isin(allowed), variant.try_cast(data_type))
+def marked_value(value: Column, data_type: DataType) -> Column:
+    """A value of :func:`marked` text as text, or as a number if it was written as one of that kind."""
+    content = F.substr(value, F.lit(2))
+    if data_type == StringType():
+        unmarked = F.regexp_replace(value, f'"#([^"]*)"|(") ({_STRING_REST})', "$1$2$3")
+        return F.when(value.startswith(" ") | value.startswith("#"), content).otherwise(unmarked)
+    is_number = value.rlike(r"^#-?\d+$") if data_type == LongType() else value.startswith("#")
+    return F.when(is_number, content.try_cast(data_type))
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
