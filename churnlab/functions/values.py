@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ def number_array(values: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
 
 
-def one_hot(value: Column, categories: Sequence[str]) -> Column:
-    """One 0/1 entry per category; all 0 for a null or unknown value."""
-    return F.transform(text_array(categories), lambda category: flag(category == value))
+def one_hot(place: Column, size: int) -> Column:
+    """``size`` entries, of which that at ``place`` is 1 and the others 0; all 0 for null."""
+    zeros = partial(F.array_repeat, F.lit(0))
+    return F.coalesce(F.concat(zeros(place), F.lit([1]), zeros(size - 1 - place)), zeros(size))

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from churnlab import settings
+from churnlab.domain import MEASURES
 from churnlab.functions import times
 from churnlab.functions.events import is_member
-from churnlab.operators.joins import join_lookup, union_all
+from churnlab.operators import summaries
+from churnlab.operators.joins import Lookup, join_lookup
+from churnlab.operators.users import user_table
 from churnlab.sources.schemas import EVENTS, extended
 from churnlab.sources.tables import read_table
 from churnlab.sources.versioned import NO_VERSION, VersionedTable
@@ -16,31 +20,30 @@ from churnlab.sources.versioned import NO_VERSION, VersionedTable
 # The event tables of a data folder, in their order of arrival.
 DELIVERIES = ("activity_log", "activity_updates")
 
-# Most ranges by which a delivery's ids are described to the scan of the stored events.
-ID_RANGES = 32
 
+def read_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table as of the latest delivery, with each event counted once, as it first came.
 
-def each_event_once(*deliveries: DataFrame) -> DataFrame:
-    """One row per ``event_id``, taken from the first of ``deliveries`` that has it.
-
-    Spark applies the limit of one row in every input task too, so copies shrink before the shuffle.
+    Copies change neither a label nor a first profile. So they are removed only for the measures,
+    from the few columns that those need, and agents and locations are never shuffled per event.
     """
-    numbered = [part.withColumn("arrival", F.lit(place)) for place, part in enumerate(deliveries)]
-    copy = F.row_number().over(Window.partitionBy("event_id").orderBy("arrival"))
-    first_copies = union_all(numbered).withColumn("copy", copy).where(F.col("copy") == 1)
-    return first_copies.drop("arrival", "copy")
-
-
-def read_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members' events up to and including the latest delivery, each of them once."""
-    deliveries = [read_table(spark, data_dir, name) for name in DELIVERIES]
-    return each_event_once(*deliveries).where(is_member())
+    log, updates = (read_table(spark, data_dir, name) for name in DELIVERIES)
+    resent = join_lookup(
+        log.select("event_id"), updates.select("event_id").distinct(), ["event_id"], "left_semi"
+    )
+    fresh = join_lookup(updates, resent.distinct(), ["event_id"], "left_anti")
+    members = log.unionByName(fresh).where(is_member())
+    users = user_table(members)
+    counted = summaries.summarize(members.select(*summaries.INPUTS).distinct())
+    measures = counted.select("user_id", "events", *summaries.measures())
+    return users.drop("events", *MEASURES).join(measures, "user_id").select(*users.columns)
 
 
 class EventStore:
     """Events with their ``event_date`` and the ``source`` that first brought them.
 
-    A merge only appends the events that are new, so it never rewrites what is stored.
+    A merge only appends the events that are new, so it never rewrites what is stored. To tell
+    which they are, it reads the id column of those blocks whose range holds one of its ids.
     """
 
     def __init__(
@@ -54,49 +57,31 @@ class EventStore:
         kept = StructType([EVENTS[name] for name in columns])
         schema = extended(kept, event_date=DateType(), source=StringType())
         self.columns = tuple(columns)
-        self.table = VersionedTable(
-            spark, path, schema, partition_by=("event_date",) if by_date else ()
-        )
+        dates = ("event_date",) if by_date else ()
+        self.table = VersionedTable(spark, path, schema, partition_by=dates, block_key="event_id")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, delivery: DataFrame, source: str) -> None:
-        """Add the delivery's events whose ``event_id`` is not stored yet."""
-        new = each_event_once(delivery.select(*self.columns))
-        is_first = self.table.version() == NO_VERSION
-        if not is_first:
-            new = new.join(self.matching(delivery).select("event_id"), "event_id", "left_anti")
+    def merge(self, delivery: DataFrame, source: str) -> DataFrame:
+        """Add the events whose ``event_id`` is new. Returns the stored row of each delivered id."""
+        before = self.table.version()
+        new, known = delivery.select(*self.columns), self.table.history(after=before)
+        if before != NO_VERSION:
+            ids = Lookup(delivery.select("event_id").distinct())
+            near = self.table.history_near(ids.table)
+            known = ids.join(near, ["event_id"], "left_semi", unique_rows=True)
+            new = join_lookup(new, known.select("event_id"), ["event_id"], "left_anti")
         new = new.withColumns({"event_date": times.to_date(F.col("ts")), "source": F.lit(source)})
-        if self.table.partition_by:
-            # Even ranges give a quiet day one file, and spread a busy day over many tasks.
-            new = new.repartitionByRange("event_date", "event_id")
-        # The first delivery is the bulk of the history. As a snapshot it is never merged again.
-        write = self.table.replace if is_first else self.table.append
-        write(new)
-
-    def matching(self, delivery: DataFrame) -> DataFrame:
-        """The stored events whose ``event_id`` occurs in the delivery.
 
-        Ids rise with arrival, so the delivery's ranges of ids let Parquet skip older history, and
-        the rest is not shuffled unless the delivery is large.
-        """
-        ids = delivery.select("event_id")
-        near = self.read().where(within_ranges_of(ids))
-        return join_lookup(near, ids.distinct(), ["event_id"], "left_semi", unique_rows=True)
-
-
-def within_ranges_of(ids: DataFrame) -> Column:
-    """A filter that Parquet can apply, and that passes every ``event_id`` of ``ids``.
-
-    A single range would reach over the whole history as soon as one old event is sent again. So
-    the span of the ids is cut into equal parts, and each part is narrowed to the ids it holds.
-    """
-    ends = [F.min("event_id").alias("low"), F.max("event_id").alias("high")]
-    lowest, highest = ids.agg(*ends).first()
-    if lowest is None:
-        return F.lit(False)
-    width = (highest - lowest + 1) / ID_RANGES
-    part = F.least(F.floor((F.col("event_id") - float(lowest)) / width), F.lit(ID_RANGES - 1))
-    ranges = sorted(ids.groupBy(part).agg(*ends).collect())
-    return F.expr(" OR ".join(f"event_id BETWEEN {row.low}L AND {row.high}L" for row in ranges))
+        # The shuffle that lays the events out also brings their copies together. Only an event with
+        # more copies than a task should take needs one of its own, before which copies shrink.
+        copies = delivery.groupBy("event_id").count()
+        if not copies.where(F.col("count") > settings.HOT_KEY_ROWS.get(new.sparkSession)).isEmpty():
+            new = self._without_copies(new)
+        self.table.append(self._without_copies(self.table.in_ranges(new)))
+        return known.unionByName(self.table.history(after=before)).drop("version")
+
+    def _without_copies(self, events: DataFrame) -> DataFrame:
+        copies = Window.partitionBy(*self.table.partition_by, "event_id").orderBy("event_id")
+        return events.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")

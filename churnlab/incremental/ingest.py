@@ -43,9 +43,13 @@ class IngestedLog:
     spark: SparkSession
     path: str
 
-    def load(self, log_path: str, number_lines: bool = False) -> None:
-        """Make the files at ``log_path`` the table's content, in a single commit."""
-        self._table().replace(triage(json_lines.read_lines(self.spark, log_path, number_lines)))
+    def load(self, lines: DataFrame) -> None:
+        """Make these raw lines the table's content, in a single commit."""
+        self._table().replace(triage(lines))
+
+    def require_events(self) -> None:
+        """Raise if every line was rejected."""
+        json_lines.require_accepted(self._table().read())
 
     def read(self) -> DataFrame:
         """One row per accepted line, guests and repeats included."""

@@ -9,12 +9,10 @@ from pyspark.sql.types import LongType
 from churnlab.functions.events import is_member
 from churnlab.incremental.event_store import EventStore
 from churnlab.operators import summaries
-from churnlab.operators.joins import join_lookup
+from churnlab.operators.joins import Lookup
 from churnlab.sources.schemas import EVENTS, schema_of
-from churnlab.sources.versioned import NO_VERSION, VersionedTable
-
-# What has to be remembered of an event to count it once and to summarise it.
-_LEDGER_COLUMNS = ("event_id", "ts", "page", "first_name", "registration", "length")
+from churnlab.sources.scratch import materialize
+from churnlab.sources.versioned import FIRST_VERSION, NO_VERSION, VersionedTable
 
 
 class SummaryStore:
@@ -34,39 +32,54 @@ class SummaryStore:
             last_version=LongType(),
         )
         self._by = by
-        self.ledger = EventStore(spark, f"{path}/ledger", (*keys, *_LEDGER_COLUMNS), by_date=False)
-        self.table = VersionedTable(spark, f"{path}/summaries", schema, keys)
+        remembered = (*summaries.INPUTS, "first_name", *by)
+        self.ledger = EventStore(spark, f"{path}/ledger", remembered, by_date=False)
+        self.table = VersionedTable(spark, f"{path}/summaries", schema, keys, block_key="user_id")
+
+    def apply(self, delivery: DataFrame, source: str) -> DataFrame:
+        """Count the delivery's new events, writing only the summaries that they change.
 
-    def apply(self, delivery: DataFrame, source: str) -> None:
-        """Count the delivery's new events, writing only the summaries that they change."""
-        self.ledger.merge(delivery, source)
-        applied = self.table.version()
+        Returns the ledger's row for each delivered ``event_id``.
+        """
+        kept = self.ledger.merge(delivery, source)
+        applied, current = self.table.version(), self.ledger.table.version()
         gained = self.ledger.table.history(after=applied).where(is_member())
         stamps = {"first_version": F.min, "last_version": F.max}
         versions = [merge(name).alias(name) for name, merge in stamps.items()]
-        changed = summaries.summarize(
-            gained.withColumns(dict.fromkeys(stamps, F.col("version"))), self._by, versions
-        )
+        # What a stopped job left uncounted belongs to this delivery, unless it is the first load.
+        stamp = F.when(F.col("version") > FIRST_VERSION, current).otherwise(F.col("version"))
+        stamped = gained.withColumns(dict.fromkeys(stamps, stamp))
+        changed = summaries.summarize(stamped, self._by, versions)
         if applied != NO_VERSION:
+            changed = materialize(changed)
             changed = summaries.combine(changed.unionByName(self.of(changed)), self._by, versions)
         self.table.upsert(changed, self.ledger.table.version())
         # Only now that all of the ledger is counted may its events lose their own versions.
-        self.ledger.table.merge_appends("event_id")
+        self.ledger.table.merge_small_writes()
+        return kept
 
     def of(self, wanted: DataFrame) -> DataFrame:
-        """The summaries of the distinct keys in ``wanted``, picked before anything is shuffled."""
+        """The summaries of the distinct keys in ``wanted``, read from their own blocks alone."""
         keys = self.table.keys
-        picked = join_lookup(self.table.history(), wanted.select(*keys), keys, "left_semi")
-        return self.table.newest(picked)
+        lookup = Lookup(wanted.select(*keys))
+        near = self.table.history_near(lookup.table)
+        return self.table.newest(lookup.join(near, keys, "left_semi", unique_rows=True))
+
+
+def user_view(stored: DataFrame) -> DataFrame:
+    """Stored users' measures and labels."""
+    return stored.select("user_id", *summaries.measures(), "churn", summaries.downgrade())
 
 
-def user_view(stored: DataFrame, since: int = NO_VERSION) -> DataFrame:
-    """Stored users' measures and labels, and their ``status`` after version ``since``."""
+def user_statuses(store: SummaryStore) -> DataFrame:
+    """As :func:`user_view`, with what the latest delivery that changed anyone did to each user."""
+    last_change = store.table.history(after=FIRST_VERSION).agg(F.max("last_version")).scalar()
+    since = last_change - 1
     status = (
         F.when(F.col("first_version") > since, "inserted")
         .when(F.col("last_version") > since, "updated")
         .otherwise("unchanged")
     )
-    return stored.select(
+    return store.table.read().select(
         "user_id", *summaries.measures(), "churn", summaries.downgrade(), status.alias("status")
     )

@@ -1,5 +1,6 @@
 """The five classifiers, and one way to fit and score any of them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import SEED
 from churnlab.functions.values import flag
-from churnlab.models.features import slot_names
+from churnlab.models.features import numeric_slot_names, slot_names, with_slots
 
 TREES = 20
 
@@ -69,14 +70,18 @@ ALGORITHMS = {
 }
 
 
-def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
-    """Fit on rows of ``label`` and ``features``. A fit that sees one class predicts it."""
+def fit(estimator: Estimator, rows: DataFrame, labels: Collection[int] | None = None) -> Transformer:
+    """Fit on rows of ``label`` and ``features``. A fit that sees one class predicts it.
+
+    Passing the ``labels`` that occur saves a pass over the rows.
+    """
     if isinstance(estimator, NaiveBayes):
         return estimator.fit(_with_both_classes(_as_counts(rows)), {estimator.weightCol: "weight"})
-    lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
-    if lowest != highest:
+    if labels is None:
+        labels = rows.agg(F.collect_set("label")).first()[0]
+    if len(labels) > 1:
         return estimator.fit(rows)
-    label = highest or 0
+    label = max(labels, default=0)
     constant = 2 * label - 1 if isinstance(estimator, LinearSVC) else label
     return SQLTransformer(
         statement=f"SELECT *, DOUBLE({constant}) AS score, {label} AS prediction FROM __THIS__"
@@ -112,10 +117,17 @@ def load(path: str) -> Transformer:
 
 
 def _as_counts(rows: DataFrame) -> DataFrame:
-    """Naive Bayes reads features as counts, so a negative one (a late sign-up) becomes 0."""
+    """Naive Bayes reads features as counts, so a negative one (a late sign-up) becomes 0.
+
+    Only the few vectors that have one are rewritten; the others stay sparse.
+    """
     clipped = F.transform(vector_to_array("features"), lambda value: F.greatest(value, F.lit(0.0)))
-    return rows.withColumn("features", array_to_vector(clipped)).withMetadata(
-        "features", rows.schema["features"].metadata
+    counts = F.when(F.array_min("_amounts") < 0, array_to_vector(clipped)).otherwise(F.col("features"))
+    return (
+        with_slots(rows, numeric_slot_names(rows), "_amounts")
+        .withColumn("features", counts)
+        .withMetadata("features", rows.schema["features"].metadata)
+        .drop("_amounts")
     )
 
 

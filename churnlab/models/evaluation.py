@@ -7,7 +7,6 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.draws import TRAIN
 from churnlab.models import classifiers, metrics
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
@@ -57,8 +56,7 @@ def fit_each(sets: Sequence[TrainingSet], algorithm: str) -> list[Fit]:
     """Fit one of ``classifiers.ALGORITHMS`` on the train users of every set."""
 
     def fit(data: TrainingSet) -> Fit:
-        estimator = classifiers.ALGORITHMS[algorithm]()
-        return Fit(algorithm, data, classifiers.fit(estimator, data.part(TRAIN)))
+        return Fit(algorithm, data, data.fit(classifiers.ALGORITHMS[algorithm]()))
 
     return map_concurrently(sets[0].spark, fit, sets)
 
@@ -67,8 +65,7 @@ def fit_trees(
     name: str, data: TrainingSet, settings: TreeSettings, cv_area_pr: float | None = None
 ) -> Fit:
     """Fit boosted trees with the given settings on the train users."""
-    model = classifiers.fit(classifiers.boosted_trees(settings), data.part(TRAIN))
-    return Fit(name, data, model, settings, cv_area_pr)
+    return Fit(name, data, data.fit(classifiers.boosted_trees(settings)), settings, cv_area_pr)
 
 
 def holdout_report(fits: Sequence[Fit], splits: Sequence[str]) -> DataFrame:

@@ -4,73 +4,150 @@ A vector holds the six scaled measures, then 0/1 flags for gender, each operatin
 state. Churn models also get the end level; downgrade models do not, because it is their label.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.domain import MEASURES
-from churnlab.functions.values import flag, one_hot, ratio_or_zero, text_array
+from churnlab.functions.values import flag, one_hot, ratio_or_zero
 from churnlab.models.concurrency import map_concurrently
-from churnlab.operators.frequencies import vocabularies
+from churnlab.operators.frequencies import vocabulary
+from churnlab.operators.joins import Lookup, join_lookup, union_all
 from churnlab.operators.quantiles import approx_observed_quartiles, observed_quartiles
 from churnlab.sources.tables import small_table
 
 # Categorical column of the user table -> prefix of its features' names, as in ``os=Linux``.
 CATEGORIES = {"os_version": "os", "state": "state"}
 
-_ENCODER_SCHEMA = "ranges map<string, double>, categories map<string, array<string>>"
+# A vector for tools that cannot read one: the six scaled measures, and an array of all other slots.
+PLAIN_COLUMNS = (*(f"{name}_scaled" for name in MEASURES), "flags")
+
+_RANGES_SCHEMA = ", ".join(f"{name} double" for name in MEASURES)
+_VOCABULARY_SCHEMA = "dimension string, value string, count bigint, place int"
+
+
+class Categories:
+    """The values of the categorical columns, as a table: dirty data may hold any number of them."""
+
+    def __init__(self, table: DataFrame):
+        self.lookup = Lookup(table)
+        sizes = dict(self.lookup.table.groupBy("dimension").count().collect())
+        self.sizes = {column: sizes.get(column, 0) for column in CATEGORIES}
+
+    @classmethod
+    def of(cls, users: DataFrame) -> "Categories":
+        """The non-null values of a user table."""
+        return cls(vocabulary(users, list(CATEGORIES)))
+
+    def with_places(self, users: DataFrame) -> DataFrame:
+        """Add ``<column>_place``, the number of each user's value; null for a null or unseen one."""
+        for column in CATEGORIES:
+            places = self.lookup.part(
+                F.col("dimension") == column,
+                F.col("value").alias(column),
+                F.col("place").alias(f"{column}_place"),
+            )
+            users = places.join(users, [column], "left").select(*users.columns, f"{column}_place")
+        return users
+
+    def flags(self, column: str) -> Column:
+        """After :meth:`with_places`: one 0/1 entry for each value of the column."""
+        return one_hot(F.col(f"{column}_place"), self.sizes[column])
+
+    def slots(self) -> DataFrame:
+        """``idx`` and name (``feature``) of each slot of the churn vector, and a category's ``users``."""
+        fixed = [{"idx": idx, "feature": name} for idx, name in enumerate([*MEASURES, "gender"])]
+        parts, first = [], len(fixed)
+        for column, prefix in CATEGORIES.items():
+            values = self.lookup.table.where(F.col("dimension") == column)
+            named = values.select(F.col("place") + first, F.concat(F.lit(f"{prefix}="), "value"), "count")
+            parts.append(named.toDF("idx", "feature", "users"))
+            first += self.sizes[column]
+        fixed.append({"idx": first, "feature": "end_level"})
+        spark = self.lookup.table.sparkSession
+        return union_all([small_table(spark, fixed, "idx int, feature string, users bigint"), *parts])
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Interquartile ranges and categories learnt from one set of users, to apply to any other."""
+    """Interquartile ranges and categories learnt from one set of users, to apply to any other.
+
+    Null and unseen categories give zeros.
+    """
 
     ranges: Mapping[str, float]
-    categories: Mapping[str, Sequence[str]]
+    categories: Categories
 
     @classmethod
     def fit(cls, users: DataFrame) -> "FeatureEncoder":
         """Learn from a user table, which is read twice. Labels play no part."""
-        steps = [interquartile_ranges, observed_categories]
+        steps = [interquartile_ranges, Categories.of]
         return cls(*map_concurrently(users.sparkSession, lambda learn: learn(users), steps))
 
+    def with_columns(self, users: DataFrame, target: str) -> DataFrame:
+        """Add the features as ``PLAIN_COLUMNS``, and the columns of :meth:`Categories.with_places`."""
+        blocks = [F.array(is_male()), *map(self.categories.flags, CATEGORIES)]
+        blocks += [F.array("downgrade")] if target == "churn" else []
+        columns = scaled_measures(self.ranges) | {"flags": F.concat(*blocks)}
+        return self.categories.with_places(users).withColumns(columns)
+
     def transform(self, users: DataFrame, target: str) -> DataFrame:
-        """Add ``features`` for predicting ``target``. Null and unseen categories give zeros."""
+        """Add the sparse vector ``features`` for predicting ``target``."""
         blocks = {f"_{name}": value for name, value in scaled_measures(self.ranges).items()}
-        encoded = users.withColumns(blocks | {"_gender": flag(F.col("gender") == "M")})
-        for column in CATEGORIES:
-            if self.categories[column]:
-                encoded = _with_sparse_one_hot(encoded, column, self.categories[column])
+        placed = self.categories.with_places(users)
+        encoded = placed.withColumns(blocks | {"_gender": is_male()})
+        for column, size in self.categories.sizes.items():
+            if size:
+                encoded = _with_sparse_one_hot(encoded, column, size)
         if target == "churn":
             encoded = encoded.withColumn("_end_level", F.col("downgrade"))
 
-        inputs = encoded.columns[len(users.columns) :]
+        inputs = encoded.columns[len(placed.columns) :]
         assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-        slots = _slot_metadata(feature_names(self.categories, target))
-        return assembler.transform(encoded).drop(*inputs).withMetadata("features", slots)
+        names = self._slot_names if target == "churn" else self._slot_names[:-1]
+        vectors = assembler.transform(encoded).select(*users.columns, "features")
+        return vectors.withMetadata("features", _slot_metadata(names, numeric=MEASURES))
 
-    def is_unseen(self, column: str) -> Column:
-        """Whether the user's category is one that the encoder did not meet when it was fitted."""
-        known = F.array_contains(text_array(self.categories[column]), F.col(column))
-        return F.col(column).isNotNull() & ~known
+    @cached_property
+    def _slot_names(self) -> list[str]:
+        """MLlib keeps a vector's slot names in its column's metadata, as a model does its weights."""
+        return [slot.feature for slot in sorted(self.categories.slots().collect())]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        small_table(spark, [vars(self)], _ENCODER_SCHEMA).write.parquet(path)
+        small_table(spark, [self.ranges], _RANGES_SCHEMA).write.parquet(f"{path}/ranges")
+        self.categories.lookup.table.write.parquet(f"{path}/categories")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
-        return cls(**spark.read.schema(_ENCODER_SCHEMA).parquet(path).first().asDict())
+        ranges = spark.read.schema(_RANGES_SCHEMA).parquet(f"{path}/ranges").first().asDict()
+        categories = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/categories")
+        return cls(ranges, Categories(categories))
+
+
+def is_male() -> Column:
+    """The gender slot: 1 for ``M``, and 0 for anything else."""
+    return flag(F.col("gender") == "M")
+
+
+def is_unseen(column: str) -> Column:
+    """After :meth:`Categories.with_places`: whether the user has a value that has no slot."""
+    return F.col(column).isNotNull() & F.col(f"{column}_place").isNull()
+
+
+def measure_values(users: DataFrame) -> DataFrame:
+    """One row of ``measure`` and ``value`` per user and measure."""
+    values = users.select(*[F.col(name).cast("double") for name in MEASURES])
+    return values.unpivot([], None, "measure", "value")
 
 
 def measure_quartiles(users: DataFrame) -> dict[str, tuple[float, float]]:
     """Each measure's exact Q1 and Q3 over all users; 0 without users."""
-    values = users.select(*[F.col(name).cast("double") for name in MEASURES])
-    quartiles = observed_quartiles(values.unpivot([], None, "measure", "value"), ["measure"])
+    quartiles = observed_quartiles(measure_values(users), ["measure"])
     found = {row.measure: (row.q1, row.q3) for row in quartiles.collect()}
     return {name: found.get(name, (0.0, 0.0)) for name in MEASURES}
 
@@ -80,11 +157,6 @@ def interquartile_ranges(users: DataFrame) -> dict[str, float]:
     return {name: q3 - q1 for name, (q1, q3) in measure_quartiles(users).items()}
 
 
-def observed_categories(users: DataFrame) -> dict[str, list[str]]:
-    """Each categorical column's non-null values, in code point order."""
-    return {name: list(values) for name, values in vocabularies(users, list(CATEGORIES)).items()}
-
-
 def approx_scaler_quartiles(users: DataFrame) -> DataFrame:
     """Each measure's range, sketched quartiles and the factor that would scale it."""
     reports = []
@@ -114,52 +186,31 @@ def scaled_measures(ranges: Mapping[str, float]) -> dict[str, Column]:
     }
 
 
-def feature_names(categories: Mapping[str, Sequence[str]], target: str) -> list[str]:
-    """The names of a vector's slots, in order."""
-    generated = [f"{CATEGORIES[name]}={value}" for name in CATEGORIES for value in categories[name]]
-    return [*MEASURES, "gender", *generated, *(["end_level"] if target == "churn" else [])]
-
-
-def column_names(features: Sequence[str]) -> list[str]:
-    """Names for features as table columns: lower-case letters, digits and ``_``, all different."""
-    names: dict[str, None] = {}
-    for slot, feature in enumerate(features):
-        name = re.sub(r"[^a-z0-9]+", "_", feature.lower())
-        # A plain name never holds two underscores in a row, so this suffix cannot collide.
-        names[f"{name}__{slot}" if name in names else name] = None
-    return list(names)
+def with_column_names(slots: DataFrame) -> DataFrame:
+    """Add each slot's ``column_name``: lower-case letters, digits and ``_``, all different."""
+    name = F.col("column_name")
+    named = slots.withColumn("column_name", F.regexp_replace(F.lower("feature"), "[^a-z0-9]+", "_"))
+    owners = named.groupBy(name).agg(F.min("idx").alias("owner"), F.count("*").alias("slots"))
+    shared = join_lookup(named, owners.where(F.col("slots") > 1), ["column_name"], "left")
+    # A plain name never holds two underscores in a row, so this suffix cannot collide.
+    unique = F.when(F.col("idx") > F.col("owner"), F.concat_ws("__", name, "idx")).otherwise(name)
+    return shared.select(*slots.columns, unique.alias("column_name"))
 
 
 def vocabulary_table(users: DataFrame) -> DataFrame:
     """Every slot of the churn vector, with a safe column name and each category's users."""
-    categories = vocabularies(users, list(CATEGORIES))
-    sizes = {
-        f"{prefix}={value}": size
-        for column, prefix in CATEGORIES.items()
-        for value, size in categories[column].items()
-    }
-    features = feature_names({column: list(v) for column, v in categories.items()}, "churn")
-    slots = [
-        {"idx": idx, "feature": feature, "users": sizes.get(feature), "column_name": column_name}
-        for idx, (feature, column_name) in enumerate(zip(features, column_names(features)))
-    ]
-    return small_table(
-        users.sparkSession, slots, "idx int, feature string, users bigint, column_name string"
-    )
+    return with_column_names(Categories.of(users).slots())
 
 
 def categorical_features(users: DataFrame) -> DataFrame:
     """Each user's gender, operating system, state and end level as 0/1 values."""
-    categories = observed_categories(users)
+    categories = Categories.of(users)
     gender = F.col("gender")
-    return users.select(
+    return categories.with_places(users).select(
         "user_id",
         F.when(gender == "M", 1).when(gender == "F", 0).alias("gender"),
         *CATEGORIES,
-        *[
-            one_hot(F.col(column), categories[column]).alias(f"{prefix}_flags")
-            for column, prefix in CATEGORIES.items()
-        ],
+        *[categories.flags(column).alias(f"{name}_flags") for column, name in CATEGORIES.items()],
         F.col("downgrade").alias("end_level"),
     )
 
@@ -176,53 +227,55 @@ def slot_names(rows: DataFrame) -> list[str]:
     return [by_slot[idx] for idx in range(len(by_slot))]
 
 
-def select_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Cut ``features`` down to the named slots, in that order. A name it lacks gives 0."""
-    slots = {name: idx for idx, name in enumerate(slot_names(rows))}
-    entries = [F.col("features")[slots[name]] if name in slots else F.lit(0.0) for name in names]
-    return (
-        rows.withColumn("features", vector_to_array("features"))
-        .withColumn("features", array_to_vector(F.array(*entries)))
-        .withMetadata("features", _slot_metadata(names))
-    )
+def numeric_slot_names(rows: DataFrame) -> list[str]:
+    """The names of the slots that hold amounts; the others are 0/1 flags."""
+    kinds = rows.schema["features"].metadata["ml_attr"]["attrs"]
+    return [slot["name"] for slot in kinds.get("numeric", [])]
+
+
+def with_slots(rows: DataFrame, names: Sequence[str], column: str) -> DataFrame:
+    """Add the named slots as an array, without making the whole vector dense; 0 for an unknown name."""
+    present = sorted(set(names) & set(slot_names(rows)))
+    if present:
+        sliced = VectorSlicer(inputCol="features", outputCol=column, names=present).transform(rows)
+        rows = sliced.withColumn(column, vector_to_array(column))
+    entries = {name: F.col(column)[place] for place, name in enumerate(present)}
+    return rows.withColumn(column, F.array(*[entries.get(name, F.lit(0.0)) for name in names]))
 
 
-def unpack_features(rows: DataFrame) -> DataFrame:
-    """Replace a full ``features`` vector by its six scaled measures and an array of ``flags``."""
-    entries = F.col("features")
-    flags = F.slice(entries, len(MEASURES) + 1, len(slot_names(rows)) - len(MEASURES))
-    parts = {f"{name}_scaled": entries[slot] for slot, name in enumerate(MEASURES)}
+def select_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Cut ``features`` down to the named slots, in that order. A name it lacks gives 0."""
     return (
-        rows.withColumn("features", vector_to_array("features"))
-        .withColumns(parts | {"flags": flags.cast("array<int>")})
-        .drop("features")
+        with_slots(rows, names, "_selected")
+        .withColumn("features", array_to_vector("_selected"))
+        .withMetadata("features", _slot_metadata(names, numeric_slot_names(rows)))
+        .drop("_selected")
     )
 
 
-def as_named_columns(rows: DataFrame) -> DataFrame:
-    """Replace ``features`` by one column per slot, under the names of :func:`column_names`."""
-    names = column_names(slot_names(rows))
+def as_named_columns(rows: DataFrame, categories: Categories) -> DataFrame:
+    """Replace the churn vector by one column per slot, named by :func:`with_column_names`."""
+    slots = sorted(with_column_names(categories.slots()).collect())
     return (
         rows.withColumn("features", vector_to_array("features"))
-        .withColumns({name: F.col("features")[slot] for slot, name in enumerate(names)})
+        .withColumns({slot.column_name: F.col("features")[slot.idx] for slot in slots})
         .drop("features")
     )
 
 
-def _with_sparse_one_hot(rows: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
+def _with_sparse_one_hot(rows: DataFrame, column: str, size: int) -> DataFrame:
     """Add the vector ``_<column>``. Other values get one more index, whose slot is left out."""
-    place = F.array_position(text_array(categories), F.col(column))
-    index = F.when(place > 0, place - 1).otherwise(len(categories))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
+    index = F.ifnull(F.col(f"{column}_place"), F.lit(size))
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
     indexed = rows.select("*", index.alias("_index", metadata=nominal))
     encoder = OneHotEncoder(inputCol="_index", outputCol=f"_{column}", dropLast=True)
     return encoder.fit(indexed).transform(indexed).drop("_index")
 
 
-def _slot_metadata(names: Sequence[str]) -> dict:
+def _slot_metadata(names: Sequence[str], numeric: Sequence[str]) -> dict:
     """MLlib's description of a vector. Trees need not search for thresholds in binary slots."""
     attributes: dict[str, list[dict]] = {}
     for idx, name in enumerate(names):
-        kind = "numeric" if name in MEASURES else "binary"
+        kind = "numeric" if name in numeric else "binary"
         attributes.setdefault(kind, []).append({"idx": idx, "name": name})
     return {"ml_attr": {"attrs": attributes, "num_attrs": len(names)}}

@@ -79,7 +79,7 @@ def prediction_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def ranking_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact areas under the ROC and precision-recall curves of each model's scores."""
-    return _areas(_exact_curve(scores, keys), keys)
+    return _areas(exact_curve(scores, keys), keys)
 
 
 def approx_ranking_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,7 +90,7 @@ def approx_ranking_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     keeps ties exact.
     """
     cuts = 2**CURVE_BITS - 1
-    usable = _usable(scores, keys)
+    usable = usable_scores(scores, keys)
     shares = number_array([(step + 0.5) / cuts for step in range(cuts)])
     quantiles = (
         usable.where(F.col("label") == 1)
@@ -120,7 +120,7 @@ def best_f1_threshold(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("score").alias("threshold"),
         *[count.alias(cell) for cell, count in zip(CONFUSION_CELLS, (tp, fp, fn, tn))],
     )
-    best = _exact_curve(scores, keys).groupBy(*keys).agg(F.max(candidate).alias("best"))
+    best = exact_curve(scores, keys).groupBy(*keys).agg(F.max(candidate).alias("best"))
     return best.select(*keys, *[f"best.{name}" for name in ("threshold", *CONFUSION_CELLS, "f1")])
 
 
@@ -136,7 +136,7 @@ def cumulative_gains(scores: DataFrame, keys: Sequence[str], steps: int = 10) ->
     # Each step ends within exactly one point of the curve, and only those points are kept.
     first_step = F.call_function("div", (reached - tied) * steps, everyone) + 1
     last_step = F.call_function("div", reached * steps, everyone)
-    cuts = _exact_curve(scores, keys).withColumn(
+    cuts = exact_curve(scores, keys).withColumn(
         "step", F.explode(F.when(first_step <= last_step, F.sequence(first_step, last_step)))
     )
     share = F.col("step") / steps
@@ -160,7 +160,7 @@ def calibration(scores: DataFrame, keys: Sequence[str], bins: int = 10) -> DataF
     score = F.col("score")
     place = F.when(score.between(0, 1), F.least(F.floor(score * bins), F.lit(bins - 1)))
     binned = (
-        _usable(scores, keys)
+        usable_scores(scores, keys)
         .groupBy(*keys, place.cast("int").alias("bin"))
         .agg(
             F.count("*").alias("n"),
@@ -177,7 +177,8 @@ def _f1(hits: Column, errors: Column) -> Column:
     return ratio_or_zero(2 * hits, 2 * hits + errors)
 
 
-def _usable(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def usable_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``label`` and ``score`` of the rows that have both."""
     known = F.col("label").isin(0, 1) & is_number(F.col("score"))
     return scores.where(known).select(*keys, "label", "score")
 
@@ -189,9 +190,9 @@ def _counts(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _exact_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def exact_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One point per distinct score, with the rows of each class at or above it."""
-    counts = _counts(_usable(scores, keys), keys)
+    counts = _counts(usable_scores(scores, keys), keys)
     return SlicedWindow(counts, keys, [F.desc("score")]).running_sums(["pos", "neg"])
 
 

@@ -1,56 +1,102 @@
-"""Stored models of churn and downgrade, and the ranked list of users at risk."""
+"""Stored models of churn and downgrade, the users at risk, and why they are."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.domain import TARGETS
+from churnlab.domain import MEASURES, TARGETS
 from churnlab.models import classifiers
+from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
-from churnlab.models.evaluation import fit_each
-from churnlab.models.features import FeatureEncoder
+from churnlab.models.evaluation import Fit, fit_trees
+from churnlab.models.features import FeatureEncoder, measure_values, select_features, slot_names
 from churnlab.models.training_sets import build_training_sets
 from churnlab.operators.ordered import SlicedWindow
+from churnlab.operators.quantiles import observed_quantiles
+from churnlab.sources.tables import small_table
 from churnlab.sources.versioned import VersionedFolder
 
+_DESCRIPTION = "features array<string>, max_bins int, max_depth int"
+
 
 @dataclass(frozen=True)
-class RiskModel:
-    """Boosted trees for each target, with the ranges and categories that they were fitted on."""
+class Scorer:
+    """One target's boosted trees, with the ranges, categories and features that they were fitted on."""
 
+    target: str
     encoder: FeatureEncoder
-    models: Mapping[str, Transformer]
+    features: Sequence[str]
+    settings: TreeSettings
+    model: Transformer
 
-    @classmethod
-    def fit(cls, users: DataFrame) -> "RiskModel":
-        """Fit on the train users of a user table."""
-        encoder, sets = build_training_sets(users)
-        fits = fit_each(sets, "gradient_boosted_trees")
-        return cls(encoder, {fit.data.target: fit.model for fit in fits})
+    def score(self, users: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of label 1 to a user table, as column ``name``."""
+        vectors = self.encoder.transform(users, self.target)
+        if slot_names(vectors) != list(self.features):
+            vectors = select_features(vectors, self.features)
+        scored = classifiers.score(self.model, vectors)
+        return scored.select(*users.columns, F.col("score").alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store everything that scoring needs as the next version at ``path``."""
+        description = {"features": self.features, **asdict(self.settings)}
+        small_table(spark, [description], _DESCRIPTION).write.parquet(f"{path}/description")
+        self.encoder.save(spark, f"{path}/encoder")
+        classifiers.save(self.model, f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, target: str) -> "Scorer":
+        features, *settings = spark.read.schema(_DESCRIPTION).parquet(f"{path}/description").first()
+        encoder = FeatureEncoder.load(spark, f"{path}/encoder")
+        model = classifiers.load(f"{path}/trees")
+        return cls(target, encoder, features, TreeSettings(*settings), model)
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """A scorer for each target."""
+
+    scorers: Mapping[str, Scorer]
+
+    @classmethod
+    def of(cls, encoder: FeatureEncoder, fits: Sequence[Fit]) -> "RiskModel":
+        """From trees that were fitted on vectors of this encoder, or on some of their slots."""
+        scorers = [Scorer(f.data.target, encoder, f.data.features, f.settings, f.model) for f in fits]
+        return cls({scorer.target: scorer for scorer in scorers})
+
+    @classmethod
+    def fit(cls, users: DataFrame, targets: Sequence[str] = TARGETS) -> "RiskModel":
+        """Fit with the default settings on the train users of a user table."""
+        encoder, sets = build_training_sets(users, targets=targets)
+        fits = map_concurrently(
+            users.sparkSession, lambda data: fit_trees("default", data, TreeSettings()), sets
+        )
+        return cls.of(encoder, fits)
+
+    def save(self, spark: SparkSession, path: str, **tables: DataFrame) -> None:
+        """Store everything that scoring needs, and any ``tables``, as the next version at ``path``."""
         with VersionedFolder(spark, path).writing() as folder:
-            self.encoder.save(spark, f"{folder}/encoder")
             map_concurrently(
-                spark, lambda name: classifiers.save(self.models[name], f"{folder}/{name}"), TARGETS
+                spark, lambda name: self.scorers[name].save(spark, f"{folder}/{name}"), TARGETS
             )
+            for name, table in tables.items():
+                table.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """The latest version stored at ``path``."""
         folder = VersionedFolder(spark, path).latest()
-        models = map_concurrently(spark, classifiers.load, [f"{folder}/{name}" for name in TARGETS])
-        return cls(FeatureEncoder.load(spark, f"{folder}/encoder"), dict(zip(TARGETS, models)))
+        scorers = map_concurrently(
+            spark, lambda name: Scorer.load(spark, f"{folder}/{name}", name), TARGETS
+        )
+        return cls(dict(zip(TARGETS, scorers)))
 
     def score(self, users: DataFrame) -> DataFrame:
         """Add the probabilities ``churn_score`` and ``downgrade_score`` to a user table."""
-        for target, model in self.models.items():
-            scored = classifiers.score(model, self.encoder.transform(users, target))
-            users = scored.select(*users.columns, F.col("score").alias(f"{target}_score"))
+        for target, scorer in self.scorers.items():
+            users = scorer.score(users, f"{target}_score")
         return users
 
     def risk_list(self, users: DataFrame) -> DataFrame:
@@ -59,3 +105,36 @@ class RiskModel:
             "user_id", "events", *[f"{target}_score" for target in TARGETS]
         )
         return SlicedWindow(scores, [], [F.desc("churn_score"), "user_id"]).ranked("risk_rank")
+
+
+def risk_reasons(scorer: Scorer, users: DataFrame) -> DataFrame:
+    """For each user who has not cancelled, what each measure adds to their score, ranked.
+
+    The ``effect`` is the score minus what it would be if that measure alone were ``typical``: the
+    lower median over all users. The user table is read several times.
+    """
+    medians = observed_quantiles(measure_values(users), ["measure"], {"typical": 0.5})
+    typical = dict.fromkeys(MEASURES, 0.0) | dict(medians.collect())
+    variants = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.col(name).cast("double").alias("value"),
+            F.lit(typical[name]).alias("typical"),
+        )
+        for name in MEASURES
+    ]
+    made_typical = {
+        name: F.when(F.col("measure") == name, typical[name]).otherwise(F.col(name))
+        for name in MEASURES
+    }
+    scored = scorer.score(users.where(F.col("churn") == 0), "own_score")
+    varied = scored.select("*", F.inline(F.array(*variants))).withColumns(made_typical)
+    effect = F.col("own_score") - F.col("score_if_typical")
+    largest_first = Window.partitionBy("user_id").orderBy(effect.desc(), "measure")
+    return scorer.score(varied, "score_if_typical").select(
+        *["user_id", "measure", "value", "typical"],
+        F.col("own_score").alias("score"),
+        "score_if_typical",
+        effect.alias("effect"),
+        F.row_number().over(largest_first).alias("rank"),
+    )

@@ -1,8 +1,7 @@
 """The modelling study: compare algorithms, tune the best, and slim it down."""
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +9,20 @@ from pyspark.sql import functions as F
 from churnlab.domain import MEASURES
 from churnlab.functions.draws import TEST, TRAIN, VALIDATION
 from churnlab.functions.events import is_member
+from churnlab.functions.values import flag
 from churnlab.models import classifiers, selection, tuning
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.evaluation import Fit, fit_trees, holdout_report
 from churnlab.models.features import with_measure_vector
+from churnlab.models.risk import RiskModel
 from churnlab.models.training_sets import TrainingSet, build_training_sets
 from churnlab.operators.joins import union_all
 from churnlab.operators.users import user_table
-from churnlab.sources.json_lines import read_events
+from churnlab.sources import json_lines
 from churnlab.sources.scratch import materialize
 from churnlab.sources.versioned import VersionedFolder
 
-logger = logging.getLogger(__name__)
-
 # Tree settings per target, for jobs that explain or slim a model without searching the grid first.
 SETTLED_TREES = {
     "churn": TreeSettings(max_bins=16, max_depth=4),
@@ -51,16 +50,45 @@ class StudyReport:
         return StudyReport(**{name: spark.read.parquet(f"{folder}/{name}") for name in tables})
 
 
-def run_study(spark: SparkSession, log_path: str, number_lines: bool = False) -> StudyReport:
-    """From JSON-lines log files to tuned, tested, reduced and retested models of both targets."""
-    events = read_events(spark, log_path, number_lines).where(is_member())
-    _, sets = build_training_sets(user_table(events, tie_breakers=["page"]))
+def run_study(
+    spark: SparkSession, log_path: str, number_lines: bool = False
+) -> tuple[StudyReport, dict[str, RiskModel]]:
+    """From JSON-lines log files to tuned, tested, reduced and retested models of both targets.
+
+    Returns the report, and the ``FULL`` and ``REDUCED`` models. Fails if every line is rejected.
+    """
+    lines = json_lines.parse_lines(json_lines.read_lines(spark, log_path, number_lines))
+    events = json_lines.accepted_events(lines).where(is_member())
+    encoder, sets = build_training_sets(user_table(events, tie_breakers=["page"]))
     if not sets[0].users:
-        logger.warning("No users in %s. A log without eventId needs its lines numbered.", log_path)
+        json_lines.require_accepted(lines)
     searches = tuning.tune(sets)
-    review = review_features(tuning.refit_best(searches, FULL), [VALIDATION, TEST])
+    full = tuning.refit_best(searches, FULL)
+    review, reduced = review_features(full, [VALIDATION, TEST])
     grid_cells = _grid_cells(searches, FULL).unionByName(review.grid_cells)
-    return StudyReport(grid_cells, review.important_features, review.metrics)
+    models = {FULL: RiskModel.of(encoder, full), REDUCED: RiskModel.of(encoder, reduced)}
+    return replace(review, grid_cells=grid_cells), models
+
+
+def score_with(models: Mapping[str, RiskModel], users: DataFrame) -> DataFrame:
+    """Every user's label, score and prediction from each named model of each target."""
+    users = materialize(users)
+    parts = [
+        scorer.score(users).select(
+            F.lit(target).alias("target"),
+            F.lit(name).alias("model"),
+            "user_id",
+            F.col(target).alias("label"),
+            F.lit(len(scorer.features)).alias("n_features"),
+            F.lit(scorer.settings.max_depth).alias("max_depth"),
+            F.lit(scorer.settings.max_bins).alias("max_bins"),
+            "score",
+            flag(F.col("score") > 0.5).alias("prediction"),
+        )
+        for name, model in models.items()
+        for target, scorer in model.scorers.items()
+    ]
+    return union_all(parts)
 
 
 def compare_algorithms(sets: Sequence[TrainingSet]) -> DataFrame:
@@ -118,14 +146,16 @@ def fit_settled_trees(
     )
 
 
-def review_features(full: Sequence[Fit], splits: Sequence[str]) -> StudyReport:
+def review_features(full: Sequence[Fit], splits: Sequence[str]) -> tuple[StudyReport, list[Fit]]:
     """Tune new models on the full models' selected features, and test both on the same users.
 
-    ``importance_kept`` is how much of the full model's importance a model's features carry.
+    Returns the report and the new models. ``importance_kept`` is how much of the full model's
+    importance a model's features carry.
     """
     importances = selection.importance_table(full)
     searches = tuning.tune(selection.reduce_sets(full))
-    report = materialize(holdout_report([*full, *tuning.refit_best(searches, REDUCED)], splits))
+    reduced = tuning.refit_best(searches, REDUCED)
+    report = materialize(holdout_report([*full, *reduced], splits))
     keys = ["target", "model", "split"]
     kept = (
         report.select(*keys, F.explode("features").alias("feature"))
@@ -133,11 +163,12 @@ def review_features(full: Sequence[Fit], splits: Sequence[str]) -> StudyReport:
         .groupBy(*keys)
         .agg(F.sum("score").alias("importance_kept"))
     )
-    return StudyReport(
+    review = StudyReport(
         grid_cells=_grid_cells(searches, REDUCED),
         important_features=selection.important_features(importances, ["target"]),
         metrics=report.join(kept, keys),
     )
+    return review, reduced
 
 
 def reduce_repeatedly(

@@ -1,56 +1,55 @@
 """Labelled feature vectors, split and stored so that many models can be fitted on them."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab import settings
 from churnlab.domain import SEED, TARGETS
 from churnlab.functions import draws
+from churnlab.models import classifiers
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.features import FeatureEncoder, select_features, slot_names
 from churnlab.sources.scratch import materialize
 
 FOLDS = 3
 
-MIN_USERS_PER_PARTITION = 2_500
-MAX_USERS_PER_PARTITION = 500_000
+# No user is in this fold, so a fit that leaves it out sees all train users.
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One target's ``rows`` of ``user_id``, ``label``, ``split``, ``fold`` and ``features``."""
+    """One target's ``rows`` of ``user_id``, ``label``, ``split``, ``fold`` and ``features``.
+
+    ``counts`` holds the users of each split, fold and label.
+    """
 
     target: str
     rows: DataFrame
-    split_sizes: Mapping[str, int]
-    positives: int
+    counts: Mapping[tuple[str, int | None, int], int]
 
     @classmethod
     def of(cls, vectors: DataFrame, target: str, seed: int = SEED) -> "TrainingSet":
         """Build from rows of ``user_id``, ``features`` and a 0/1 column named ``target``.
 
-        Train users are shuffled and dealt to the folds in turn, label by label, so the folds are
-        alike in size and in their share of a rare label. Folds and seeded fits depend on neither
-        the order of the log nor the size of the cluster.
+        A user's split and fold are their own draws, so they stay as other users come and go. The
+        partitions grow in number with the users, and depend on neither the order of the log nor
+        the size of the cluster, which keeps seeded fits repeatable.
         """
-        split = draws.three_way_split(seed).alias("split")
-        rows = vectors.select("user_id", F.col(target).alias("label"), split, "features")
-        splits = rows.groupBy("split").agg(F.count("*"), F.sum("label")).collect()
-        sizes = {name: users for name, users, _ in splits}
-
-        in_train = F.col("split") == draws.TRAIN
-        dealt = (
-            rows.repartition(_partition_count(sum(sizes.values())), "user_id")
-            .sortWithinPartitions(
-                F.when(in_train, F.col("label")).desc(), draws.uniform("fold", seed), "user_id"
-            )
-            .withColumn("turn", (F.monotonically_increasing_id() % FOLDS).cast("int"))
-            .select(*rows.columns, F.when(in_train, F.col("turn")).alias("fold"))
-        )
-        return cls(target, materialize(dealt), sizes, sum(positives for _, _, positives in splits))
+        split = draws.three_way_split(seed)
+        fold = F.when(split == draws.TRAIN, (draws.uniform("fold", seed) * FOLDS).cast("int"))
+        rows = vectors.select("user_id", F.col(target).alias("label"), split.alias("split"), "features")
+        rows = rows.withColumn("fold", fold)
+        counts = {row[:3]: row[3] for row in rows.groupBy("split", "fold", "label").count().collect()}
+        needed = sum(counts.values()) / settings.USERS_PER_PARTITION.get(rows.sparkSession)
+        dealt = rows.repartition(max(2, math.ceil(needed)), "user_id").sortWithinPartitions("user_id")
+        return cls(target, materialize(dealt), counts)
 
     @property
     def spark(self) -> SparkSession:
@@ -58,7 +57,18 @@ class TrainingSet:
 
     @property
     def users(self) -> int:
-        return sum(self.split_sizes.values())
+        return sum(self.counts.values())
+
+    @property
+    def positives(self) -> int:
+        return sum(users * label for (_, _, label), users in self.counts.items())
+
+    @property
+    def split_sizes(self) -> Mapping[str, int]:
+        sizes = Counter()
+        for (split, _, _), users in self.counts.items():
+            sizes[split] += users
+        return sizes
 
     @property
     def features(self) -> list[str]:
@@ -68,6 +78,11 @@ class TrainingSet:
         """The rows of the given splits."""
         return self.rows.where(F.col("split").isin(*splits))
 
+    def fit(self, estimator: Estimator, without_fold: int = NO_FOLD) -> Transformer:
+        """Fit on the train users, or on those of the other folds."""
+        labels = {label for _, fold, label in self.counts if fold not in (None, without_fold)}
+        return classifiers.fit(estimator, self.rows.where(F.col("fold") != without_fold), labels)
+
     def reduced_to(self, features: Sequence[str]) -> "TrainingSet":
         """The same users, splits and folds with only the named features."""
         return replace(self, rows=materialize(select_features(self.rows, features)))
@@ -78,7 +93,7 @@ class TrainingSet:
 
 
 def build_training_sets(
-    users: DataFrame, seed: int = SEED
+    users: DataFrame, seed: int = SEED, targets: Sequence[str] = TARGETS
 ) -> tuple[FeatureEncoder, list[TrainingSet]]:
     """Fit an encoder on a user table, and build with it the training set of each target."""
     users = materialize(users)
@@ -87,10 +102,4 @@ def build_training_sets(
     def build(target: str) -> TrainingSet:
         return TrainingSet.of(encoder.transform(users, target), target, seed)
 
-    return encoder, map_concurrently(users.sparkSession, build, TARGETS)
-
-
-def _partition_count(users: int) -> int:
-    """A fit runs about a hundred tasks per partition, so number and size grow in step."""
-    in_step = math.isqrt(users // MIN_USERS_PER_PARTITION)
-    return max(1, in_step, math.ceil(users / MAX_USERS_PER_PARTITION))
+    return encoder, map_concurrently(users.sparkSession, build, targets)

@@ -20,7 +20,7 @@ from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.evaluation import Fit, fit_trees
 from churnlab.models.metrics import ranking_areas
-from churnlab.models.training_sets import FOLDS, TrainingSet
+from churnlab.models.training_sets import FOLDS, NO_FOLD, TrainingSet
 from churnlab.operators.joins import union_all
 from churnlab.sources.tables import small_table
 
@@ -30,9 +30,6 @@ GRID = tuple(TreeSettings(bins, depth) for bins in (16, 32) for depth in (4, 5))
 
 Candidate = tuple[TrainingSet, Estimator]
 
-# No user is in this fold, so the fit that leaves it out sees all train users.
-_NO_FOLD = -1
-
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -69,23 +66,23 @@ def cross_validate(candidates: Sequence[Candidate], refit: bool = False) -> list
     def hold_out(task: tuple[int, int]) -> tuple[Transformer, DataFrame]:
         number, fold = task
         data, estimator = candidates[number]
-        model = classifiers.fit(estimator.copy(), data.rows.where(F.col("fold") != fold))
+        model = data.fit(estimator.copy(), without_fold=fold)
         logger.info("Fitted model %d of %d.", tasks.index(task) + 1, len(tasks))
         scored = classifiers.score(model, data.rows.where(F.col("fold") == fold))
         return model, scored.drop("features").withColumn("candidate", F.lit(number))
 
-    folds = [*range(FOLDS), _NO_FOLD] if refit else range(FOLDS)
+    folds = [*range(FOLDS), NO_FOLD] if refit else range(FOLDS)
     tasks = list(product(range(len(candidates)), folds))
     fitted = dict(zip(tasks, map_concurrently(candidates[0][0].spark, hold_out, tasks)))
     models = {task: model for task, (model, _) in fitted.items()}
-    scores = {task: scored for task, (_, scored) in fitted.items() if task[1] != _NO_FOLD}
+    scores = {task: scored for task, (_, scored) in fitted.items() if task[1] != NO_FOLD}
     evaluated = ranking_areas(union_all(list(scores.values())), ["candidate", "fold"])
     areas = {(row.candidate, row.fold): row.score_pr for row in evaluated.collect()}
     return [
         CrossValidation(
             scores=union_all([scores[number, fold] for fold in range(FOLDS)]).drop("candidate"),
             areas=tuple(areas.get((number, fold), 0.0) for fold in range(FOLDS)),
-            refitted=models.get((number, _NO_FOLD)),
+            refitted=models.get((number, NO_FOLD)),
         )
         for number in range(len(candidates))
     ]

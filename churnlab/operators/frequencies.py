@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab import settings
 from churnlab.domain import SEED
 from churnlab.operators.joins import join_lookup
-from churnlab.operators.ordered import Order
+from churnlab.operators.ordered import Order, SlicedWindow
 from churnlab.sources.scratch import materialize
 
 # How often a value whose share equals the allowed error is expected in the sample.
@@ -93,21 +92,11 @@ def common_counts(values: DataFrame, total: int, k: int, error: float) -> DataFr
     return join_lookup(values, candidates, [column], "left_semi").groupBy(column).count()
 
 
-def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Each text column's non-null values in code point order, with their numbers of rows.
+def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each text column's (``dimension``) every non-null ``value``, with its ``count`` of rows.
 
-    The values are brought into Python because they become the slots of a vector. More of them
-    than ``spark.churnlab.maxCategories`` raise an error; none is ever dropped.
+    ``place`` numbers a column's values from 0 in code point order. There may be any number of them.
     """
-    limit = settings.MAX_CATEGORIES.get(rows.sparkSession)
     counts = count_values(rows, as_dimensions(columns))
-    entries = sorted(counts.take(limit + 1), key=lambda entry: entry.value)
-    if len(entries) > limit:
-        raise ValueError(
-            f"{', '.join(columns)} hold more than {limit} distinct values. "
-            f"Check the input, or raise {settings.MAX_CATEGORIES.key}."
-        )
-    return {
-        name: {entry.value: entry["count"] for entry in entries if entry.dimension == name}
-        for name in columns
-    }
+    ranked = SlicedWindow(counts, ["dimension"], ["value"]).ranked("place")
+    return ranked.withColumn("place", (F.col("place") - 1).cast("int"))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +34,30 @@ def join_lookup(
     are not shuffled at all. Otherwise heavy keys are salted, unless ``unique_rows`` rules them out.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if unique_rows:
-        return rows.join(lookup.hint("merge"), list(keys), how)
-    return salted_join(rows, lookup, keys, how, rows.groupBy(*keys).count())
+    return Lookup(lookup).join(rows, keys, how, unique_rows)
+
+
+class Lookup:
+    """A table that is computed and measured once, for any number of :func:`join_lookup` joins."""
+
+    def __init__(self, table: DataFrame):
+        self.table = materialize(table)
+        self._is_small = _fits_broadcast(self.table)
+
+    def part(self, condition: Column, *columns: Column) -> "Lookup":
+        """Some of its rows and columns, which are no larger than all of them."""
+        narrowed = copy(self)
+        narrowed.table = self.table.where(condition).select(*columns)
+        return narrowed
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str, unique_rows: bool = False
+    ) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        if unique_rows:
+            return rows.join(self.table.hint("merge"), list(keys), how)
+        return salted_join(rows, self.table, keys, how, rows.groupBy(*keys).count())
 
 
 def salted_join(

@@ -4,7 +4,7 @@ Spark's exact ``percentile`` gathers all of a group's distinct values in one tas
 operators here count each value, then find positions from running counts that stay distributed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,18 @@ SKETCH_ACCURACY = 10_000
 
 def observed_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``q1`` and ``q3`` per group: the smallest values with 25% and 75% at or below them."""
-
-    def reaching(share: float) -> Column:
-        return _first_value(F.col("copies_so_far") >= F.col("copies_total") * share)
-
-    counted = _histogram(values, keys).running_sums(["copies"])
-    return counted.groupBy(*keys).agg(reaching(0.25).alias("q1"), reaching(0.75).alias("q3"))
+    return observed_quantiles(values, keys, {"q1": 0.25, "q3": 0.75})
+
+
+def observed_quantiles(
+    values: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """Per group and named share, the smallest value with that share at or below it."""
+    quantiles = [
+        _first_value(F.col("copies_so_far") >= F.col("copies_total") * share).alias(name)
+        for name, share in shares.items()
+    ]
+    return _histogram(values, keys).running_sums(["copies"]).groupBy(*keys).agg(*quantiles)
 
 
 def approx_observed_quartiles(value: Column) -> Column:

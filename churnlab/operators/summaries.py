@@ -16,6 +16,9 @@ from churnlab.functions.events import POSITION, latest, on_page, play_seconds, p
 from churnlab.functions.times import days_between
 from churnlab.functions.values import flag
 
+# The columns of an event that a summary depends on.
+INPUTS = ("user_id", "event_id", "ts", "page", "registration", "length")
+
 # Field -> (how it combines, its type).
 FIELDS = {
     "events": (F.sum, LongType()),

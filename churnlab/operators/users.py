@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from churnlab.domain import ACTION_PAGES
 from churnlab.functions import devices, places
 from churnlab.functions.events import earliest, in_order, latest, position
-from churnlab.functions.values import text_array
 from churnlab.operators import summaries
-from churnlab.operators.frequencies import vocabularies
+from churnlab.operators.frequencies import vocabulary
+from churnlab.operators.joins import Lookup
 from churnlab.sources.scratch import materialize
 
 
@@ -50,6 +50,19 @@ def user_table(events: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame
     )
 
 
+def users_in_id_order(events: DataFrame) -> DataFrame:
+    """Each user's levels, labels and measures, where first and last go by ``event_id`` alone."""
+    return user_profiles(events, ["level"], by_time=False).select(
+        "user_id",
+        "events",
+        F.col("first.level").alias("start_level"),
+        F.col("last.level").alias("last_level"),
+        "churn",
+        "downgrade",
+        *summaries.measures(),
+    )
+
+
 def user_measures(events: DataFrame) -> DataFrame:
     """Each user's six unscaled measures and churn label."""
     return summaries.summarize(events).select("user_id", *summaries.measures(), "churn")
@@ -82,23 +95,26 @@ def first_and_last_event(events: DataFrame) -> DataFrame:
 
 
 def page_counts(events: DataFrame) -> DataFrame:
-    """Each user's four action counts, and ``counts`` of all pages in code point order.
-
-    A user's map has at most one entry per page, and the number of pages is checked.
-    """
+    """Each user's four action counts, and ``counts`` of all pages in code point order."""
     visits = materialize(events.groupBy("user_id", "page").count())
-    pages = list(vocabularies(visits, ["page"])["page"])
-    by_page = F.map_from_entries(F.collect_list(F.struct("page", "count")))
+    pages = Lookup(vocabulary(visits, ["page"]).select(F.col("value").alias("page"), "place"))
+    visited = F.col("visited")
+
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0).cast("long"), before - F.ifnull(after, F.lit(-1)) - 1)
 
-    def visits_to(page: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_page", page), F.lit(0))
+    def up_to(visit: Column, number: Column) -> Column:
+        return F.array_append(zeros(F.get(visited, number - 1).place, visit.place), visit["count"])
 
+    rest = zeros(F.element_at(visited, -1).place, F.lit(pages.table.count()))
+    actions = [
+        F.sum(F.when(F.col("page") == page, F.col("count")).otherwise(0)).alias(action)
+        for action, page in ACTION_PAGES.items()
+    ]
     return (
-        visits.groupBy("user_id")
-        .agg(by_page.alias("by_page"))
-        .select(
-            "user_id",
-            *[visits_to(F.lit(page)).alias(action) for action, page in ACTION_PAGES.items()],
-            F.transform(text_array(pages), visits_to).alias("counts"),
-        )
+        pages.join(visits, ["page"], "inner")
+        .groupBy("user_id")
+        .agg(*actions, F.sort_array(F.collect_list(F.struct("place", "count"))).alias("visited"))
+        .withColumn("counts", F.concat(F.flatten(F.transform(visited, up_to)), rest))
+        .drop("visited")
     )

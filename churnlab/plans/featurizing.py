@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from churnlab.domain import TARGETS
 from churnlab.functions import draws
-from churnlab.incremental.event_store import read_current_members
-from churnlab.models import features, segments
+from churnlab.incremental.event_store import read_current_users
+from churnlab.models import features, screening, segments
 from churnlab.models.features import FeatureEncoder
 from churnlab.operators import engagement, labels, users
 from churnlab.sources.scratch import materialize
@@ -64,8 +64,9 @@ def downgrade_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's labels and every feature as a plain, safely named column, for SQL tools."""
     table = _stored_user_table(spark, data_dir)
-    vectors = FeatureEncoder.fit(table).transform(table, "churn")
-    return features.as_named_columns(vectors.select("user_id", *TARGETS, "features"))
+    encoder = FeatureEncoder.fit(table)
+    vectors = encoder.transform(table, "churn").select("user_id", *TARGETS, "features")
+    return features.as_named_columns(vectors, encoder.categories)
 
 
 def encode_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +74,10 @@ def encode_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _stored_user_table(spark, data_dir)
     encoder = FeatureEncoder.fit(known)
     delivered = users.user_table(read_members(spark, data_dir, "activity_updates"))
-    vectors = encoder.transform(delivered.join(known, "user_id", "left_anti"), "churn")
-    unseen = {f"unseen_{name}": encoder.is_unseen(c) for c, name in features.CATEGORIES.items()}
-    encoded = features.unpack_features(vectors.select("user_id", "features", *features.CATEGORIES))
-    return encoded.withColumns(unseen).drop(*features.CATEGORIES)
+    unseen = {f"unseen_{name}": features.is_unseen(c) for c, name in features.CATEGORIES.items()}
+    new_users = delivered.join(known, "user_id", "left_anti")
+    encoded = encoder.with_columns(new_users, "churn").withColumns(unseen)
+    return encoded.select("user_id", *features.PLAIN_COLUMNS, *unseen)
 
 
 def segment_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,15 @@ def segment_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the latest delivery has moved each feature, to tell when to refit."""
+    """Show how far the users now being scored differ from those that the models learnt from."""
     earlier = users.user_table(read_members(spark, data_dir))
-    return segments.drift(earlier, users.user_table(read_current_members(spark, data_dir)))
+    fitted_on = earlier.where(draws.three_way_split() == draws.TRAIN)
+    return segments.drift(fitted_on, read_current_users(spark, data_dir).where(F.col("churn") == 0))
+
+
+def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every feature for its correlation with each label, to find any that gives it away."""
+    return screening.label_correlations(_stored_user_table(spark, data_dir))
 
 
 def split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +117,5 @@ def _stored_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_set(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     table = _stored_user_table(spark, data_dir)
-    vectors = FeatureEncoder.fit(table).transform(table, target)
-    labelled = vectors.select("user_id", F.col(target).alias("label"), "features")
-    return features.unpack_features(labelled)
+    encoded = FeatureEncoder.fit(table).with_columns(table, target)
+    return encoded.select("user_id", F.col(target).alias("label"), *features.PLAIN_COLUMNS)

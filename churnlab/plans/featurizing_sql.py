@@ -131,7 +131,8 @@ SELECT target, feature, segment, n AS users, positives, rate,
 FROM rates
 """
 
-FEATURE_DRIFT = f"""
+# DuckDB cannot draw the train users, so this compares all earlier users with all current ones.
+DRIFT_OF_ALL_USERS = f"""
 WITH users AS ({_USER_TABLE}),
 current_log AS (
     FROM activity_log UNION FROM activity_updates ANTI JOIN activity_log USING (event_id)
@@ -157,3 +158,22 @@ SELECT feature, sum(earlier)::BIGINT AS earlier_users, sum(later)::BIGINT AS cur
     sum((q - p) * ln(q / p)) AS stability_index, stability_index >= 0.1 AS drifted
 FROM shares GROUP BY feature
 """
+
+_SLOTS = ", ".join(f"('{name}', {name}_scaled)" for name in domain.MEASURES)
+
+FEATURE_LABEL_CORRELATIONS = f"""
+WITH {FITTED_USERS},
+encoded AS (SELECT *, {SCALED} FROM users, fitted),
+entries AS (
+    SELECT churn, downgrade, feature, x FROM encoded, LATERAL (
+        FROM (VALUES {_SLOTS}, ('gender', (gender IS NOT DISTINCT FROM 'M')::INT),
+            ('end_level', downgrade))
+        UNION ALL SELECT 'os=' || v, (os_version IS NOT DISTINCT FROM v)::INT FROM unnest(systems) t(v)
+        UNION ALL SELECT 'state=' || v, (state IS NOT DISTINCT FROM v)::INT FROM unnest(states) t(v)
+    ) slots(feature, x)
+)
+SELECT target, feature, avg(x) FILTER (label = 1) AS mean_positive,
+    avg(x) FILTER (label = 0) AS mean_negative,
+    CASE WHEN min(x) < max(x) AND min(label) < max(label) THEN corr(x, label) END AS correlation
+FROM entries UNPIVOT (label FOR target IN (churn, downgrade)) GROUP BY target, feature
+"""

@@ -4,35 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.functions.draws import TEST, VALIDATION
-from churnlab.incremental.event_store import read_current_members
-from churnlab.models import classifiers, diagnostics, forecast, selection, study, tuning
+from churnlab.incremental.event_store import read_current_users
+from churnlab.models import classifiers, diagnostics, forecast, promotion, selection, study, tuning
 from churnlab.models.evaluation import fit_each, holdout_report
 from churnlab.models.metrics import CONFUSION_CELLS, PREDICTION_METRICS
-from churnlab.models.risk import RiskModel
+from churnlab.models.risk import RiskModel, risk_reasons
 from churnlab.models.training_sets import TrainingSet, build_training_sets
 from churnlab.operators.engagement import HABITS, user_habits
 from churnlab.operators.joins import union_all
 from churnlab.operators.users import user_measures, user_table
-from churnlab.sources.scratch import new_folder
+from churnlab.sources.scratch import materialize, new_folder
 from churnlab.sources.tables import read_members
-from churnlab.sources.versioned import VersionedTable
+from churnlab.sources.versioned import NO_VERSION, VersionedFolder, VersionedTable
 
 _POPULATION = ("all_users", "all_positives")
 _SETTINGS = ("max_depth", "max_bins")
 _RESULTS = (*CONFUSION_CELLS, *PREDICTION_METRICS, "score_roc")
 
+# Where a job's folder keeps the models in service, and the study's reduced ones.
+_MODEL_FOLDERS = {study.FULL: "model", study.REDUCED: "reduced_model"}
+
 
 def churn_study(
     spark: SparkSession, log_path: str, out_dir: str | None = None, number_lines: bool = False
 ) -> DataFrame:
     """Run the whole study on a folder of raw JSON-lines files: tune, test, reduce and retest."""
     out_dir = out_dir or new_folder(spark, "study")
-    report = study.run_study(spark, log_path, number_lines).save(out_dir)
-    return report.metrics.select(
+    report, models = study.run_study(spark, log_path, number_lines)
+    for name, model in models.items():
+        model.save(spark, _model_path(out_dir, name))
+    return report.save(out_dir).metrics.select(
         "target", "model", "split", *_POPULATION, "n_features", *_SETTINGS, *_RESULTS
     )
 
 
+def score_with_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Score every user of a log with the full and the reduced models that churn_study stored."""
+    models = {name: RiskModel.load(spark, _model_path(out_dir, name)) for name in _MODEL_FOLDERS}
+    scores = study.score_with(models, user_table(read_members(spark, data_dir)))
+    return _publish(scores, f"{out_dir}/scores")
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit logistic regression for both targets, and score every user."""
     return _score_everyone(spark, data_dir, "logistic_regression")
@@ -113,8 +125,8 @@ def reduced_model_comparison(
 ) -> DataFrame:
     """Retune on the features that carry 75% of the importance, and test against the full model."""
     full = study.fit_settled_trees(_training_sets(spark, data_dir))
-    report = study.review_features(full, [TEST]).save(out_dir or new_folder(spark, "reduction"))
-    return report.metrics.select(
+    report, _ = study.review_features(full, [TEST])
+    return report.save(out_dir or new_folder(spark, "reduction")).metrics.select(
         "target", "model", *_POPULATION, "features", "importance_kept", *_SETTINGS, *_RESULTS
     )
 
@@ -150,16 +162,43 @@ def score_current_users(
 ) -> DataFrame:
     """Store models of the log, load them, and write the risk list as of the latest delivery."""
     out_dir = out_dir or new_folder(spark, "risk")
-    RiskModel.fit(user_table(read_members(spark, data_dir))).save(spark, f"{out_dir}/model")
+    RiskModel.fit(user_table(read_members(spark, data_dir))).save(spark, _model_path(out_dir))
     return rescore_current_users(spark, data_dir, out_dir)
 
 
 def rescore_current_users(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write a new risk list with the models that score_current_users stored, without refitting."""
-    model = RiskModel.load(spark, f"{out_dir}/model")
-    risk_list = model.risk_list(user_table(read_current_members(spark, data_dir)))
-    table = VersionedTable(spark, f"{out_dir}/risk_list", risk_list.schema)
-    table.replace(risk_list)
+    """Write a new risk list with the models that an earlier job stored, without refitting."""
+    model = RiskModel.load(spark, _model_path(out_dir))
+    users = materialize(read_current_users(spark, data_dir))
+    return _publish(model.risk_list(users), f"{out_dir}/risk_list")
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the latest delivery, and put a model into service if it beats the stored one."""
+    path = _model_path(out_dir or new_folder(spark, "risk"))
+    if VersionedFolder(spark, path).version() == NO_VERSION:
+        RiskModel.fit(user_table(read_members(spark, data_dir))).save(spark, path)
+    users = materialize(read_current_users(spark, data_dir))
+    contest = promotion.compete(RiskModel.load(spark, path), RiskModel.fit(users), users)
+    contest.winners.save(spark, path, decisions=contest.decisions)
+    return contest.scores.join(F.broadcast(contest.decisions), "target")
+
+
+def churn_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each measure raises or lowers the churn score of each remaining user."""
+    users = materialize(user_table(read_members(spark, data_dir)))
+    return risk_reasons(RiskModel.fit(users, ["churn"]).scorers["churn"], users)
+
+
+def _model_path(out_dir: str, name: str = study.FULL) -> str:
+    return f"{out_dir}/{_MODEL_FOLDERS[name]}"
+
+
+def _publish(rows: DataFrame, path: str) -> DataFrame:
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
     return table.read()
 
 

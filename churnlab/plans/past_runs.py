@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.models import metrics, run_register, selection
+from churnlab.models import metrics, run_register, selection, significance
 from churnlab.operators.users import user_table
 from churnlab.sources.tables import read_members, read_table
 
@@ -51,6 +51,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each two stored models' ROC areas on the same users, with the standard error."""
+    return significance.roc_differences(
+        read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "run_scores")
+    )
+
+
 def important_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every stored tree model's features, and mark those within the first 75%."""
     return selection.important_features(read_table(spark, data_dir, "run_importances"), ["run_id"])

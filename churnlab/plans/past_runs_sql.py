@@ -136,3 +136,36 @@ SELECT target, user_id, feature, rank - 1 AS slot,
     if(target = 'churn', churn, downgrade) AS label
 FROM kept, (SELECT users.*, {SCALED} FROM users, fitted)
 """
+
+RUN_DIFFERENCE_TESTS = """
+WITH pairs AS (
+    SELECT a.run_id AS run_a, b.run_id AS run_b
+    FROM model_runs a JOIN model_runs b USING (study, target, stage)
+    WHERE stage IN ('validation', 'test') AND a.run_id < b.run_id
+),
+agreed AS (
+    FROM (SELECT DISTINCT run_id, user_id, label, score FROM run_scores
+        WHERE label IN (0, 1) AND NOT isnan(score))
+    QUALIFY count(*) OVER (PARTITION BY run_id, user_id) = 1
+),
+shared AS (
+    SELECT run_a, run_b, a.user_id, a.label, a.score AS score_a, b.score AS score_b
+    FROM pairs JOIN agreed a ON a.run_id = run_a
+    JOIN agreed b ON b.run_id = run_b AND b.user_id = a.user_id AND b.label = a.label
+),
+placed AS (
+    SELECT own.run_a, own.run_b, own.user_id, own.label,
+        avg(CASE WHEN own.score_a = other.score_a THEN 0.5
+            ELSE ((own.score_a > other.score_a) = (own.label = 1))::INT END) AS in_a,
+        avg(CASE WHEN own.score_b = other.score_b THEN 0.5
+            ELSE ((own.score_b > other.score_b) = (own.label = 1))::INT END) AS in_b
+    FROM shared own LEFT JOIN shared other
+        ON own.run_a = other.run_a AND own.run_b = other.run_b AND own.label = 1 - other.label
+    GROUP BY ALL
+)
+SELECT run_a, run_b, count(user_id) AS users, count(*) FILTER (label = 1) AS positives,
+    avg(in_a) FILTER (label = 1) AS roc_a, avg(in_b) FILTER (label = 1) AS roc_b,
+    sqrt(var_samp(in_a - in_b) FILTER (label = 1) / positives
+        + var_samp(in_a - in_b) FILTER (label = 0) / (users - positives)) AS std_error
+FROM pairs LEFT JOIN placed USING (run_a, run_b) GROUP BY run_a, run_b
+"""

@@ -5,13 +5,15 @@ Each returns its table as it stands afterwards. Run again with the same ``out_di
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlab.functions.events import is_member
 from churnlab.incremental.event_store import DELIVERIES, EventStore
 from churnlab.incremental.ingest import IngestedLog
-from churnlab.incremental.summary_store import SummaryStore, user_view
-from churnlab.sources.json_lines import stream_lines
+from churnlab.incremental.summary_store import SummaryStore, user_statuses
+from churnlab.operators.users import users_in_id_order
+from churnlab.sources.json_lines import read_line_table, read_lines, stream_lines
 from churnlab.sources.scratch import new_folder
 from churnlab.sources.tables import read_table, stream_table
-from churnlab.sources.versioned import FIRST_VERSION
+from churnlab.sources.versioned import VersionedTable
 from churnlab.streaming.aggregates import LiveAggregate, hourly_activity, user_labels
 from churnlab.streaming.ingest import StreamedLog
 from churnlab.streaming.scores import LiveChurnScores
@@ -23,10 +25,24 @@ def ingest_log_files(
 ) -> DataFrame:
     """Load a folder of raw JSON-lines files into a typed table, setting invalid lines aside."""
     log = IngestedLog(spark, out_dir or new_folder(spark, "ingested-log"))
-    log.load(log_path, number_lines)
+    log.load(read_lines(spark, log_path, number_lines))
     return log.read()
 
 
+def users_from_unnumbered_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Label and measure the users of raw lines that have no event ids; fail if no line loads."""
+    out_dir = out_dir or new_folder(spark, "unnumbered-log")
+    log = IngestedLog(spark, f"{out_dir}/log")
+    log.load(read_line_table(spark, data_dir, number_lines=True))
+    log.require_events()
+    users = users_in_id_order(log.read().where(is_member()))
+    table = VersionedTable(spark, f"{out_dir}/users", users.schema)
+    table.replace(users)
+    return table.read()
+
+
 def merge_log_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log, then merge the next delivery into it so that every event stands once."""
     store = EventStore(spark, out_dir or new_folder(spark, "events"))
@@ -40,7 +56,7 @@ def upsert_user_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = SummaryStore(spark, out_dir or new_folder(spark, "users"))
     for name in DELIVERIES:
         store.apply(read_table(spark, data_dir, name), source=name)
-    return user_view(store.table.read(), since=FIRST_VERSION)
+    return user_statuses(store)
 
 
 def stream_ingest_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -54,3 +54,16 @@ WHERE user_id IN (
     WHERE first_name IS NOT NULL AND event_id IN (SELECT event_id FROM activity_updates)
 )
 """
+
+_NUMBERED_LINES = JUDGED_LINES.replace("'eventId', ", "").replace("v['eventId']", "line_id")
+
+USERS_FROM_UNNUMBERED_LOG = f"""
+WITH {_NUMBERED_LINES}
+SELECT user_id, count(*) AS events, first(level ORDER BY event_id) AS start_level,
+    last(level ORDER BY event_id) AS last_level,
+    max(page = 'Cancellation Confirmation')::INT AS churn,
+    coalesce(arg_max(page = 'Submit Downgrade', event_id)
+        FILTER (page IN ('Submit Upgrade', 'Submit Downgrade')), false)::INT AS downgrade,
+    {MEASURES}
+FROM judged_lines WHERE verdict = 'accepted' AND first_name IS NOT NULL GROUP BY user_id
+"""

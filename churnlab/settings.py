@@ -22,11 +22,14 @@ BROADCAST_BYTES = Setting("spark.churnlab.broadcastBytes", 64 * 1024 * 1024)
 # Rows of one key that a task of a shuffled join may take before the key is salted.
 HOT_KEY_ROWS = Setting("spark.churnlab.hotKeyRows", 1_000_000)
 
-# Most categories that may become vector slots; more of them is an error, never a silent cut.
-MAX_CATEGORIES = Setting("spark.churnlab.maxCategories", 100_000)
+# Users in one partition of a training set. A fit runs about a hundred tasks on each partition.
+USERS_PER_PARTITION = Setting("spark.churnlab.usersPerPartition", 25_000)
 
 # Models fitted at the same time. Each fit caches its own copy of the training rows.
 CONCURRENT_FITS = Setting("spark.churnlab.concurrentFits", 12)
 
 # Input that one batch of a stream may take, so that a long backlog is committed in steps.
 STREAM_BATCH_BYTES = Setting("spark.churnlab.streamBatchBytes", 512 * 1024**3)
+
+# Rows in one file of a stored table that is looked up by key. A lookup reads whole files.
+BLOCK_ROWS = Setting("spark.churnlab.blockRows", 1_000_000)

@@ -1,22 +1,27 @@
 """Tables and models that jobs change by adding numbered folders.
 
-Every write goes to a new folder, ``version=<n>/attempt=<id>``, which counts only once a marker
-file has been put into it. A job that stops midway therefore leaves everything as it was, and
-nothing is ever overwritten, moved or deleted. Each path takes one writer at a time; a batch job
-that finds its version taken when it is about to commit fails, and can simply be run again.
+Every write goes to a new folder, ``version=<n>/attempt=<since>-<level>-<id>``, which counts only
+once a marker file has been put into it. It stands for the versions from ``since`` to its own: for
+itself alone, for a few that it merges, or for all. A job that stops midway therefore leaves
+everything as it was, and nothing is ever overwritten, moved or deleted. Each path takes one writer
+at a time; a batch job that finds its version taken when it commits fails, and can be run again.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from churnlab import settings
+from churnlab.sources import blocks
 from churnlab.sources.schemas import extended
 from churnlab.sources.tables import small_table
 
@@ -25,91 +30,134 @@ logger = logging.getLogger(__name__)
 NO_VERSION = -1
 FIRST_VERSION = 0
 
-# Upserts that may pile up before one of them writes the table out whole.
-UPSERTS_PER_SNAPSHOT = 20
-
-# Appends that may pile up before they are merged into one folder.
-APPENDS_PER_MERGE = 100
-
-# The kinds of write, and the kinds of earlier write that each stands for.
-DELTA = "delta"
-MERGED = "merged"
-SNAPSHOT = "snapshot"
-_SUPERSEDES = {DELTA: (), MERGED: (DELTA,), SNAPSHOT: (DELTA, MERGED, SNAPSHOT)}
+# So many writes of one level are merged into one of the next. A snapshot is never merged.
+WRITES_PER_MERGE = 16
+SNAPSHOT_LEVEL = 99
 
 _MARKER = "_COMMITTED"
-_ATTEMPT = re.compile(rf"version=(?P<version>\d+)/attempt=(?P<kind>\w+)-\w+(?=/{_MARKER}$)")
+_ATTEMPT = re.compile(rf"attempt=(\d+)-(\d+)-\w+(?=/{_MARKER}$)")
 
 
 class WriteConflict(RuntimeError):
     """Another job committed to the same path while this one was writing."""
 
 
+@dataclass(frozen=True, order=True)
+class Write:
+    """A committed folder. Of those of one version, the first in this order counts."""
+
+    since: int
+    level: int
+    version: int
+    folder: str
+
+
+class _Files:
+    """The Hadoop file system of a location, on any storage that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(location).getFileSystem(conf)
+
+    def exists(self, location: str) -> bool:
+        return self._system.exists(self._path(location))
+
+    def matching(self, pattern: str) -> list[str]:
+        return [f.getPath().toString() for f in self._system.globStatus(self._path(pattern))]
+
+    def touch(self, location: str) -> None:
+        self._system.create(self._path(location), False).close()
+
+    def make_folder(self, location: str) -> None:
+        self._system.mkdirs(self._path(location))
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A series of writes: snapshots of everything, deltas that add to them, and merged deltas."""
+    """A series of writes: snapshots of everything, additions to them, and merged additions."""
 
     spark: SparkSession
     path: str
 
     @contextmanager
-    def writing(self, version: int | None = None, kind: str = SNAPSHOT) -> Iterator[str]:
+    def writing(
+        self, version: int | None = None, level: int = SNAPSHOT_LEVEL, since: int | None = None
+    ) -> Iterator[str]:
         """Give a new folder for ``version``, by default the next, and commit it on success."""
-        number = self.version() + 1 if version is None else version
-        folder = f"{self.path}/version={number}/attempt={kind}-{uuid.uuid4().hex}"
+        last = self.version()
+        number = last + 1 if version is None else version
+        if level == SNAPSHOT_LEVEL or last == NO_VERSION or number == FIRST_VERSION:
+            since, level = FIRST_VERSION, SNAPSHOT_LEVEL
+        files = _Files(self.spark, self.path)
+        for skipped in range(last + 1, number):
+            files.make_folder(f"{self.path}/version={skipped}")
+        attempt = f"{number if since is None else since}-{level}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/version={number}/attempt={attempt}"
         yield folder
         if version is None and self.version() >= number:
             raise WriteConflict(f"Another job has committed version {number} of {self.path}.")
-        files, marker = self._resolve(f"{folder}/{_MARKER}")
-        files.create(marker, False).close()
+        files.touch(f"{folder}/{_MARKER}")
         logger.info("Committed %s.", folder)
 
-    def folders(self, kind: str | None = None) -> dict[int, str]:
-        """By version, the committed folders that are not superseded: all, or those of one kind."""
-        files, pattern = self._resolve(f"{self.path}/version=*/attempt=*/{_MARKER}")
-        attempts = [_ATTEMPT.search(f.getPath().toString()) for f in files.globStatus(pattern)]
-        live: dict[int, re.Match] = {}
-        for attempt in sorted(attempts, key=lambda found: (int(found["version"]), found[0])):
-            if superseded := _SUPERSEDES[attempt["kind"]]:
-                live = {n: older for n, older in live.items() if older["kind"] not in superseded}
-            live.setdefault(int(attempt["version"]), attempt)
-        wanted = {n: found[0] for n, found in live.items() if kind in (None, found["kind"])}
-        return {n: f"{self.path}/{name}" for n, name in wanted.items()}
+    def writes(self) -> Iterator[Write]:
+        """The writes that count, newest first. Those that they stand for are never listed."""
+        files = _Files(self.spark, self.path)
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(f"{self.path}/version={version}")
+
+        # Version folders have no gaps, so the last is found by doubling and then halving.
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2, key=is_unused) - 1
+        while version >= FIRST_VERSION:
+            parent = f"{self.path}/version={version}"
+            attempts = map(_ATTEMPT.search, files.matching(f"{parent}/attempt=*/{_MARKER}"))
+            found = [Write(int(a[1]), int(a[2]), version, f"{parent}/{a[0]}") for a in attempts]
+            if found:
+                yield min(found)
+            version = (min(found).since if found else version) - 1
 
     def version(self) -> int:
         """Number of the last committed write; ``NO_VERSION`` before the first."""
-        return max(self.folders(), default=NO_VERSION)
+        return next((write.version for write in self.writes()), NO_VERSION)
 
     def latest(self) -> str:
         """Folder of the last committed write."""
-        folders = self.folders()
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been committed at {self.path}.")
-        return folders[max(folders)]
-
-    def _resolve(self, location: str) -> tuple:
-        """The Hadoop file system and path of a location on any storage that Spark can reach."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        for write in self.writes():
+            return write.folder
+        raise FileNotFoundError(f"Nothing has been committed at {self.path}.")
 
 
 @dataclass(frozen=True)
 class VersionedTable(VersionedFolder):
-    """A Parquet table. With ``keys``, a later row replaces the earlier row of the same key."""
+    """A Parquet table. With ``keys``, a later row replaces the earlier row of the same key.
+
+    A table that is looked up by column ``block_key`` is stored as :mod:`churnlab.sources.blocks`.
+    """
 
     schema: StructType
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    block_key: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self.folders()
-        rows = self._scan(folders)
-        return self.newest(rows) if self.keys and len(folders) > 1 else rows.drop("version")
+        return self._combined(list(self.writes()))
 
     def history(self, after: int = NO_VERSION) -> DataFrame:
         """The rows written since version ``after``, replaced ones too, with their ``version``."""
-        return self._scan({n: folder for n, folder in self.folders().items() if n > after})
+        return self._scan([write.folder for write in self.writes() if write.version > after])
+
+    def history_near(self, wanted: DataFrame) -> DataFrame:
+        """The blocks of :meth:`history` that may hold a ``block_key`` of ``wanted``."""
+        files = _Files(self.spark, self.path)
+        folders = [write.folder for write in self.writes()]
+        indexed = [folder for folder in folders if files.exists(f"{folder}/{blocks.INDEX}")]
+        small = [folder for folder in folders if folder not in indexed]
+        return self._scan(small + blocks.holding(wanted.select(self.block_key), indexed))
 
     def newest(self, history: DataFrame) -> DataFrame:
         """Each key's current row in a part of :meth:`history`, where it has one row per write."""
@@ -117,40 +165,57 @@ class VersionedTable(VersionedFolder):
         ranked = history.withColumn("recency", F.row_number().over(newest_first))
         return ranked.where(F.col("recency") == 1).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to a table without keys."""
-        self._write(rows, None, DELTA)
-
-    def merge_appends(self, order: str) -> None:
-        """Once enough appends have piled up, rewrite them as one folder in ranges of ``order``.
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out as the table's blocks need them."""
+        order = [*self.partition_by, self.block_key]
+        return rows.repartitionByRange(*order) if self.block_key else rows
 
-        A row is rewritten only once, and then carries the version of the last of these appends.
-        """
-        appends = self.folders(DELTA)
-        if len(appends) >= APPENDS_PER_MERGE:
-            in_order = self._scan(appends).repartitionByRange(order).sortWithinPartitions(order)
-            self._write(in_order, max(appends), MERGED)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, which come :meth:`in_ranges`, to a table without keys."""
+        self._write(rows, level=0)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, None, SNAPSHOT)
+        self._write(self.in_ranges(rows))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace one row per key. Repeating the last version's write changes nothing."""
-        folders = self.folders()
-        if len(folders) < UPSERTS_PER_SNAPSHOT:
-            self._write(rows, version, DELTA)
-        else:
-            changed = rows.select(*self.schema.names, F.lit(version).alias("version"))
-            self._write(self.newest(changed.unionByName(self._scan(folders))), version, SNAPSHOT)
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        with self.writing(version, kind) as folder:
-            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
-
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+        self._write(self.in_ranges(rows), version=version, level=0)
+        self.merge_small_writes()
+
+    def merge_small_writes(self) -> None:
+        """Merge the newest writes wherever enough of one level have piled up.
+
+        So a row is rewritten only a logarithmic number of times, and as few folders are live. A
+        merged row carries the version of the last of its writes.
+        """
+        level = 0
+        while True:
+            pile = list(takewhile(lambda write: write.level <= level, self.writes()))
+            if len(pile) < WRITES_PER_MERGE:
+                return
+            level += 1
+            merged = self.in_ranges(self._combined(pile))
+            self._write(merged, version=pile[0].version, level=level, since=pile[-1].since)
+
+    def _combined(self, writes: Sequence[Write]) -> DataFrame:
+        rows = self._scan([write.folder for write in writes])
+        return self.newest(rows) if self.keys and len(writes) > 1 else rows.drop("version")
+
+    def _write(self, rows: DataFrame, **attempt: int) -> None:
+        rows = rows.select(*self.schema.names)
+        with self.writing(**attempt) as folder:
+            if not self.block_key:
+                rows.write.partitionBy(*self.partition_by).parquet(folder)
+                return
+            in_order = rows.sortWithinPartitions(*self.partition_by, self.block_key)
+            writer = in_order.write.option("maxRecordsPerFile", settings.BLOCK_ROWS.get(self.spark))
+            writer.partitionBy(*self.partition_by).parquet(folder)
+            blocks.write_index(self.spark, folder, self.schema[self.block_key])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = extended(self.schema, version=LongType())
-        if not folders:
+        if not paths:
             return small_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders.values()).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)

@@ -11,6 +11,7 @@ from churnlab.models import classifiers
 from churnlab.models.features import with_measure_vector
 from churnlab.models.training_sets import TrainingSet
 from churnlab.sources.schemas import schema_of
+from churnlab.sources.scratch import materialize
 from churnlab.sources.versioned import NO_VERSION, VersionedFolder, VersionedTable
 from churnlab.streaming.sinks import resumable_writer
 
@@ -49,18 +50,17 @@ class LiveChurnScores:
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count each batch's new events, and rescore the users of all its events."""
         model = classifiers.load(self._model.latest())
-        ledger = self._users.ledger
 
         def refresh(batch: DataFrame, batch_id: int) -> None:
-            self._users.apply(batch, f"batch {batch_id}")
-            touched = ledger.matching(batch).where(is_member()).select("user_id").distinct()
+            kept = self._users.apply(materialize(batch), f"batch {batch_id}")
+            touched = kept.where(is_member()).select("user_id").distinct()
             vectors = with_measure_vector(user_view(self._users.of(touched)))
             scores = classifiers.score(model, vectors).withColumnsRenamed(
                 {"churn": "cancelled", "score": "churn_score"}
             )
             self._scores.upsert(scores, batch_id)
 
-        writer = resumable_writer(log.select(*ledger.columns), self._path, every)
+        writer = resumable_writer(log.select(*self._users.ledger.columns), self._path, every)
         return writer.foreachBatch(refresh).start()
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlab.functions.events import is_member
 from churnlab.incremental.summary_store import SummaryStore
 from churnlab.operators import summaries
+from churnlab.sources.scratch import materialize
 from churnlab.streaming.sinks import resumable_writer
 
 
@@ -23,7 +24,7 @@ class LiveSessions:
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         def count(batch: DataFrame, batch_id: int) -> None:
-            self._sessions.apply(batch, f"batch {batch_id}")
+            self._sessions.apply(materialize(batch), f"batch {batch_id}")
 
         in_session = log.where(is_member() & F.col("session_id").isNotNull())
         narrow = in_session.select(*self._sessions.ledger.columns)

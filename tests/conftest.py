@@ -57,13 +57,13 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def small_dir():
     """Tables with about 500 users."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Tables with about 5,000 users."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +79,9 @@ def planted_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _test_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

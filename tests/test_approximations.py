@@ -80,13 +80,16 @@ def test_top_songs_are_close(spark, data_dir):
     assert_top_songs_within(read_members(spark, data_dir), 750, listening.PLAY_COUNT_ERROR)
 
 
-def test_top_songs_are_close_when_most_of_the_tail_is_let_go(spark, configure, monkeypatch):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
-    monkeypatch.setattr(frequencies, "LOSSY_CHUNK_ROWS", 2000)
+def test_top_songs_are_close_when_most_of_the_tail_is_let_go(spark):
     title = F.floor(F.pow(F.lit(20_000), F.rand(1))).cast("string")
     events = spark.range(0, 45_000, numPartitions=5).select(title.alias("song"))
     assert_top_songs_within(events, 20, 0.005)
-    assert frequencies.lossy_counts(events, "song", 20, 0.005).count() < 100
+    assert frequencies.common_counts(events, 45_000, 20, 0.005).count() == 20 + 200
+
+
+def test_the_chart_is_full_even_if_the_sample_holds_few_titles(spark):
+    title = F.when(F.col("id") < 30, F.col("id")).otherwise(-1).cast("string")
+    assert_top_songs_within(spark.range(100_000).select(title.alias("song")), 20, 0.05)
 
 
 def assert_areas_close(estimates, exact) -> None:

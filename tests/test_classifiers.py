@@ -1,5 +1,7 @@
 """Single models: held-out quality, their defining properties, and degenerate training sets."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +9,10 @@ from pyspark.sql import functions as F
 from churnlab.domain import CANCELLATION, MEASURES, TARGETS
 from churnlab.functions import draws
 from churnlab.functions.times import DAY_MS
-from churnlab.models import classifiers, diagnostics, forecast, selection
+from churnlab.models import classifiers, diagnostics, forecast, promotion, selection
+from churnlab.models.classifiers import TreeSettings
 from churnlab.models.evaluation import fit_each
-from churnlab.models.risk import RiskModel
+from churnlab.models.risk import RiskModel, risk_reasons
 from churnlab.models.training_sets import build_training_sets
 from churnlab.operators.users import user_measures, user_table
 from churnlab.plans import modelling, modelling_sql
@@ -138,10 +141,53 @@ def test_the_learning_curve_ends_at_the_loss_of_the_whole_model(boosted):
         assert [p for p in points if p.best] == [min(points, key=lambda p: p.validation_loss)]
 
 
+def risk_model(encoder, fits, **other_models) -> RiskModel:
+    models = {fit.data.target: fit.model for fit in fits} | other_models
+    chosen = [replace(f, model=models[f.data.target], settings=TreeSettings()) for f in fits]
+    return RiskModel.of(encoder, chosen)
+
+
+def test_only_a_strictly_better_model_is_promoted(users, encoder_and_sets, boosted):
+    constant = classifiers.fit(classifiers.boosted_trees(), boosted[0].data.rows.where("label = 0"))
+    old = risk_model(encoder_and_sets[0], boosted, churn=constant)
+    new = risk_model(encoder_and_sets[0], boosted)
+    contest = promotion.compete(old, new, users)
+    decisions = by_key(contest.decisions, "target")
+    assert (decisions["churn"].promoted, decisions["downgrade"].promoted) == (True, False)
+    assert contest.winners.scorers["churn"] is new.scorers["churn"]
+    assert contest.winners.scorers["downgrade"] is old.scorers["downgrade"]
+
+
+def test_a_later_run_scores_with_the_winners(spark, planted_dir, tmp_path):
+    report = modelling.retrain_and_promote(spark, planted_dir, str(tmp_path)).toPandas()
+    served = modelling.rescore_current_users(spark, planted_dir, str(tmp_path)).toPandas()
+    for target, rows in report.groupby("target"):
+        held_out = rows[rows.split == "validation"]
+        areas = [brute_force.pr_area(held_out.label, held_out[f"{m}_score"]) for m in ("old", "new")]
+        (decision,) = set(zip(rows.old_area_pr, rows.new_area_pr, rows.promoted))
+        assert decision == pytest.approx((*areas, areas[1] > areas[0]))
+        both = rows.merge(served, on="user_id")
+        assert len(both) == len(served)
+        assert both[f"{target}_score"].equals(both.new_score.where(both.promoted, both.old_score))
+
+
+def test_risk_reasons_change_one_measure_at_a_time(users, encoder_and_sets, boosted):
+    scorer = risk_model(encoder_and_sets[0], boosted).scorers["churn"]
+    reasons = risk_reasons(scorer, users).toPandas()
+    table, own = users.toPandas(), by_key(scorer.score(users), "user_id")
+    assert len(reasons) == 6 * (table.churn == 0).sum()
+    for measure, rows in reasons.groupby("measure"):
+        typical = float(np.quantile(table[measure], 0.5, method="inverted_cdf"))
+        varied = by_key(scorer.score(users.withColumn(measure, F.lit(typical))), "user_id")
+        assert (rows.typical == typical).all()
+        assert list(rows.effect) == [own[user].score - varied[user].score for user in rows.user_id]
+    ranked = reasons.sort_values(["user_id", "effect", "measure"], ascending=[True, False, True])
+    assert list(ranked["rank"]) == [1, 2, 3, 4, 5, 6] * (len(reasons) // 6)
+
+
 def test_loading_a_risk_model_changes_no_score(spark, users, encoder_and_sets, boosted, tmp_path):
     constant = classifiers.fit(classifiers.boosted_trees(), boosted[1].data.rows.where("label = 0"))
-    model = RiskModel(encoder_and_sets[0], {"churn": boosted[0].model, "downgrade": constant})
-    model.save(spark, str(tmp_path))
+    risk_model(encoder_and_sets[0], boosted, downgrade=constant).save(spark, str(tmp_path))
     scores = by_key(RiskModel.load(spark, str(tmp_path)).score(users), "user_id")
     for before in everyone(boosted[0]).itertuples():
         after = scores[before.user_id]

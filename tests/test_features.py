@@ -8,16 +8,16 @@ import pytest
 from pyspark.ml.feature import RobustScaler
 from pyspark.sql import functions as F
 
-from churnlab import settings
 from churnlab.domain import MEASURES
 from churnlab.functions import draws
-from churnlab.models import features
+from churnlab.models import classifiers, features
 from churnlab.models.features import FeatureEncoder
+from churnlab.models.training_sets import TrainingSet
 from churnlab.operators.users import user_table
 from churnlab.plans import exploration, featurizing
 from churnlab.sources import json_lines
 from churnlab.sources.scratch import materialize
-from churnlab.sources.tables import read_members
+from churnlab.sources.tables import read_members, small_table
 from tests.builders import by_key
 
 
@@ -66,9 +66,11 @@ def test_the_downgrade_vector_leaves_out_the_end_level(users, encoder):
     assert features.slot_names(downgrade) + ["end_level"] == features.slot_names(churn)
 
 
-def test_column_names_never_collide():
+def test_column_names_never_collide(spark):
     names = ["os=Windows 8.1", "os=Windows 8_1", "os=windows 8 1", "os=Windows 8.1__1", "os="]
-    assert features.column_names(names) == [
+    rows = [{"idx": idx, "feature": name} for idx, name in enumerate(names)]
+    slots = features.with_column_names(small_table(spark, rows, "idx int, feature string"))
+    assert [slot.column_name for slot in sorted(slots.collect())] == [
         "os_windows_8_1",
         "os_windows_8_1__1",
         "os_windows_8_1__2",
@@ -85,13 +87,47 @@ def test_ranges_equal_those_of_an_exact_robust_scaler(users, encoder):
 
 def test_an_encoder_survives_being_stored(spark, encoder, tmp_path):
     encoder.save(spark, str(tmp_path / "encoder"))
-    assert FeatureEncoder.load(spark, str(tmp_path / "encoder")) == encoder
+    loaded = FeatureEncoder.load(spark, str(tmp_path / "encoder"))
+    assert loaded.ranges == encoder.ranges
+    assert by_key(loaded.categories.slots(), "idx") == by_key(encoder.categories.slots(), "idx")
 
 
-def test_too_many_categories_are_an_error_and_not_a_cut(users, configure):
-    configure(settings.MAX_CATEGORIES.key, 5)
-    with pytest.raises(ValueError, match=settings.MAX_CATEGORIES.key):
-        FeatureEncoder.fit(users)
+def test_a_vocabulary_of_any_size_stays_in_spark(spark, monkeypatch):
+    users = spark.range(150_000).selectExpr("'Linux' AS os_version", "string(id) AS state")
+    collect = type(users).collect
+
+    def collect_few(rows):
+        collected = collect(rows)
+        assert len(collected) < 10
+        return collected
+
+    monkeypatch.setattr(type(users), "collect", collect_few)
+    slots = features.vocabulary_table(users)
+    distinct = [F.count_distinct(name) for name in ("idx", "feature", "column_name")]
+    assert slots.agg(*distinct, F.max("idx") + 1).first() == (150_009,) * 4
+
+
+def population(spark, size: int, **extra):
+    measures = {name: (F.col("id") % 7).cast("double") for name in MEASURES}
+    users = spark.range(size).selectExpr("id", "string(id) AS user_id", "int(id % 5 = 0) AS churn")
+    vectors = features.with_measure_vector(users.withColumns(measures | extra), list(extra))
+    return TrainingSet.of(vectors, "churn")
+
+
+def test_a_users_fold_does_not_depend_on_the_other_users(spark):
+    fewer, more = (population(spark, size).rows.select("user_id", "fold") for size in (9_999, 10_000))
+    assert dict(fewer.collect()).items() < dict(more.collect()).items()
+
+
+def test_partitions_grow_in_proportion_to_the_users(spark):
+    sizes = (5_000, 100_000, 400_000)
+    assert [population(spark, size).rows.rdd.getNumPartitions() for size in sizes] == [2, 4, 16]
+
+
+def test_a_set_reduced_to_an_extra_measure_can_be_fitted(spark):
+    data = population(spark, 500, active_days=F.col("id") % 5).reduced_to(["hours", "active_days"])
+    scores = classifiers.score(data.fit(classifiers.random_forest()), data.rows)
+    assert scores.where("prediction != label").isEmpty()
 
 
 @pytest.mark.parametrize("job", [featurizing.split_three_way, featurizing.split_two_stage])

@@ -1,20 +1,24 @@
 """Stored tables end up the same however deliveries are cut, repeated or interrupted."""
 
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.incremental.event_store import ID_RANGES, EventStore, within_ranges_of
+from churnlab import settings
+from churnlab.incremental.event_store import EventStore, read_current_users
 from churnlab.incremental.ingest import IngestedLog
-from churnlab.incremental.summary_store import SummaryStore, user_view
+from churnlab.incremental.summary_store import SummaryStore, user_statuses
 from churnlab.plans import upkeep_sql
-from churnlab.sources import versioned
+from churnlab.sources import blocks, versioned
+from churnlab.sources.json_lines import read_lines
 from churnlab.sources.tables import read_table, small_table
 from churnlab.sources.versioned import FIRST_VERSION, VersionedTable, WriteConflict
 from tests.builders import event, log_of, raw_line
 from tests.comparison import assert_matches_sql
 from tests.faults import Stopped, stop_before_commit
+from tests.plans import first_exchanges
 
 
 @pytest.fixture
@@ -35,7 +39,7 @@ def test_ingest_sets_bad_lines_aside_and_can_be_rerun(spark, tmp_path):
     (tmp_path / "raw" / "day.json").write_text("\n".join([good, " ", *bad, good + "\r", ""]))
     ingested = IngestedLog(spark, str(tmp_path / "table"))
     for _ in range(2):
-        ingested.load(str(tmp_path / "raw"))
+        ingested.load(read_lines(spark, str(tmp_path / "raw")))
         assert [row.asDict() for row in ingested.read().collect()] == [event(1, "a")] * 2
         assert sorted(ingested.quarantine().collect()) == sorted(
             ("day.json", line, reason) for line, reason in bad.items()
@@ -66,7 +70,7 @@ def test_the_user_table_catches_up_after_a_stop(
         store.apply(updates.where(F.col("event_id") > 1000), "first piece")
     for _ in range(2):
         SummaryStore(spark, str(tmp_path)).apply(updates, "whole delivery")
-        users = user_view(store.table.read(), since=FIRST_VERSION)
+        users = user_statuses(store)
         assert_matches_sql(users, awkward_dir, upkeep_sql.UPSERT_USER_TABLE)
 
     rewritten = store.table.history(after=FIRST_VERSION).count()
@@ -74,7 +78,7 @@ def test_the_user_table_catches_up_after_a_stop(
 
 
 def test_a_ledger_merges_its_folders_without_counting_an_event_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 2)
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 2)
     store = SummaryStore(spark, str(tmp_path))
 
     def deliver_up_to(last: int) -> None:
@@ -87,14 +91,14 @@ def test_a_ledger_merges_its_folders_without_counting_an_event_again(spark, tmp_
     for last in (3, 4, 5, 6):
         deliver_up_to(last)
 
-    assert list(store.ledger.table.folders()) == [0, 3, 5, 6]
+    assert [(w.since, w.version) for w in store.ledger.table.writes()] == [(6, 6), (1, 5), (0, 0)]
     stored = store.ledger.read().select("event_id", "source")
     assert sorted(stored.collect()) == [(n, f"piece {n}") for n in range(7)]
     assert store.table.read().select("user_id", "events").collect() == [("a", 7)]
 
 
-def test_upserts_are_folded_into_snapshots_without_deleting_anything(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "UPSERTS_PER_SNAPSHOT", 3)
+def test_upserts_are_merged_without_deleting_anything(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_MERGE", 2)
     ddl = "key int, value int"
     table = VersionedTable(spark, str(tmp_path), small_table(spark, [], ddl).schema, keys=("key",))
     expected, files = {}, set()
@@ -104,7 +108,7 @@ def test_upserts_are_folded_into_snapshots_without_deleting_anything(spark, tmp_
         table.upsert(small_table(spark, rows, ddl), version)
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert len(table.folders()) <= 3
+        assert len(list(table.writes())) <= 3
         assert files < (files := set(Path(tmp_path).rglob("*")))
 
 
@@ -112,28 +116,82 @@ def ids_of(spark, ids):
     return small_table(spark, [{"event_id": event_id} for event_id in ids], "event_id bigint")
 
 
-def test_a_few_old_events_do_not_make_a_delivery_read_the_whole_history(spark, tmp_path, configure):
-    configure("spark.sql.maxMetadataStringLength", 1000)
-    spark.range(100_000).toDF("event_id").write.parquet(str(tmp_path / "ids"))
-    delivered = [3, 40_000, *range(99_900, 100_000)]
-    stored = spark.read.parquet(str(tmp_path / "ids"))
-    near = stored.where(within_ranges_of(ids_of(spark, delivered)))
-    assert sorted(row.event_id for row in near.collect()) == delivered
-    assert "LessThanOrEqual(event_id,40000)" in near._jdf.queryExecution().executedPlan().toString()
+def test_scattered_resent_ids_read_only_their_own_blocks(spark, tmp_path, configure):
+    configure(settings.BLOCK_ROWS.key, 1000)
+    store = EventStore(spark, str(tmp_path), ["event_id", "ts"], by_date=False)
+    store.merge(spark.range(200_000).selectExpr("id AS event_id", "id AS ts"), "log")
+    draw = random.Random(2)
+    resent = [start + n for start in draw.sample(range(199_000), 50) for n in range(0, 80, 2)]
+
+    near = store.table.history_near(ids_of(spark, resent))
+    holders = store.read().where(F.col("event_id").isin(resent)).select(F.input_file_name())
+    assert len(near.inputFiles()) == holders.distinct().count() < 60
+    assert near.where(F.col("event_id").isin(resent)).count() == len(set(resent))
+
+    store.merge(ids_of(spark, [*resent, 200_000]).withColumn("ts", F.col("event_id")), "update")
+    assert dict(store.read().groupBy("source").count().collect()) == {"log": 200_000, "update": 1}
 
 
 @pytest.mark.parametrize(
     "ids", [[], [5, 5], [-(2**63), -1, 2**63 - 1], range(2**62, 2**62 + 3000), range(-500, 500)]
 )
-def test_a_bounded_number_of_ranges_holds_every_id(spark, ids):
-    ranges = within_ranges_of(ids_of(spark, ids))
-    assert ids_of(spark, ids).where(ranges).count() == len(ids)
-    assert str(ranges).upper().count("BETWEEN") <= ID_RANGES
+def test_every_stored_id_is_found_in_its_block(spark, tmp_path, configure, monkeypatch, ids):
+    monkeypatch.setattr(blocks, "FEW_BLOCKS", 0)
+    configure(settings.BLOCK_ROWS.key, 1 + len(ids) // 10)
+    store = EventStore(spark, str(tmp_path / "a folder"), ["event_id", "ts"])
+    for source in ("first", "again"):
+        store.merge(ids_of(spark, ids).withColumn("ts", F.col("event_id")), source)
+    stored = store.read().select("event_id", "source")
+    assert sorted(stored.collect()) == [(event_id, "first") for event_id in sorted(set(ids))]
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_summaries(spark, tmp_path, configure):
+    configure(settings.BLOCK_ROWS.key, 10)
+    store = SummaryStore(spark, str(tmp_path))
+    store.apply(log_of(spark, [event(n, f"user {n}") for n in range(300)]), "log")
+    batch = log_of(spark, [event(300, "user 17"), event(301, "user 250")])
+    assert store.table.history_near(batch).count() == 20
+    store.apply(batch, "batch")
+    written = store.table.history(after=FIRST_VERSION).select("user_id", "events")
+    assert sorted(written.collect()) == [("user 17", 2), ("user 250", 2)]
+
+
+def test_superseded_versions_are_not_listed(spark, tmp_path, monkeypatch):
+    folder = versioned.VersionedFolder(spark, str(tmp_path))
+    for version in [*range(40), 45, 70]:
+        with folder.writing(version):
+            pass
+    patterns, matching = [], versioned._Files.matching
+    monkeypatch.setattr(
+        versioned._Files, "matching", lambda files, p: patterns.append(p) or matching(files, p)
+    )
+    assert [write.version for write in folder.writes()] == [70]
+    assert len(patterns) == 1
+
+
+def test_a_status_lasts_until_the_next_delivery(spark, tmp_path):
+    store = SummaryStore(spark, str(tmp_path))
+    statuses = []
+    for first_id, users in [(0, "ab"), (10, "bc"), (20, "a"), (20, "a")]:
+        store.apply(log_of(spark, [event(n, u) for n, u in enumerate(users, first_id)]), "piece")
+        statuses.append([row.status for row in sorted(user_statuses(store).collect())])
+    assert statuses == [
+        ["unchanged", "unchanged"],
+        ["unchanged", "updated", "inserted"],
+        ["updated", "unchanged", "unchanged"],
+        ["updated", "unchanged", "unchanged"],
+    ]
+
+
+def test_rescoring_shuffles_no_agent_per_event(spark, awkward_dir):
+    exchanges = first_exchanges(read_current_users(spark, awkward_dir))
+    assert any("user_agent" in exchange.columns for exchange in exchanges)
+    assert not any({"user_agent", "event_id"} <= exchange.columns for exchange in exchanges)
 
 
 def test_an_overtaken_write_fails_instead_of_being_lost(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ids_of(spark, []).schema)
-    with pytest.raises(WriteConflict), table.writing(kind=versioned.DELTA) as folder:
+    with pytest.raises(WriteConflict), table.writing(level=0) as folder:
         ids_of(spark, [1]).write.parquet(folder)
         table.append(ids_of(spark, [2]))
     assert table.read().collect() == [(2,)]

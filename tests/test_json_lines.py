@@ -3,12 +3,15 @@
 import json
 import random
 
+import pytest
+
+from churnlab.plans import modelling, upkeep
 from churnlab.sources import json_lines
 from churnlab.sources.json_lines import json_key
 from churnlab.sources.schemas import EVENTS
 from churnlab.sources.tables import read_table, small_table
 from tests.awkward import ODD_LINES
-from tests.builders import event, raw_line
+from tests.builders import event, raw_line, write_tables
 
 
 def expected_verdict(line: str) -> str:
@@ -69,6 +72,49 @@ def test_other_values_under_a_text_key_become_their_json_text(spark):
     assert (row.user_id, row.page, row.song) == ("7", "true", '{"a":[1,"b"]}')
 
 
+REQUIRED = '"eventId":1,"ts":2,"userId":"u","page":"Home"'
+
+
+@pytest.mark.parametrize(
+    "written",
+    ["12345678901234567890.5", "1e400", "1.50", "1e3", "-0", '{"a":[1.10,"#1"," x\\"",null]}'],
+)
+def test_numbers_under_a_text_key_stay_as_they_were_written(spark, written):
+    row = parse(spark, [f'{{{REQUIRED},"userId" : {written},"song":"#2","length":1.5}}']).first()
+    assert (row.verdict, row.user_id, row.song, row.length) == ("accepted", written, "#2", 1.5)
+
+
+def test_repeated_inner_keys_forged_markers_and_wide_spaces(spark):
+    # Made-up lines, each built to mislead the parser.
+    verdicts = {
+        f'{{"ts":{{"a":1,"a":2}},{REQUIRED}}}': "accepted",
+        f'{{{REQUIRED},"length":{{"a":1,"a":2}}}}': "mistyped",
+        f'{{{REQUIRED},"ts":"#2"}}': "mistyped",
+        f'{{{REQUIRED}}},{{"_churnlab_envelope":1}}]}} junk': "malformed",
+        f'{{{REQUIRED}}},{{"_churnlab_envelope":""}}]}}': "malformed",
+        f"{{{REQUIRED},1.5:2.5}}": "malformed",
+        f'{{{REQUIRED},"song":01.5}}': "malformed",
+        "\u2003\u00a0": "blank",
+    }
+    assert {row.line: row.verdict for row in parse(spark, verdicts).collect()} == verdicts
+    assert verdicts == {line: expected_verdict(line) for line in verdicts}
+
+
+def test_the_study_fails_when_every_line_is_rejected(spark, tmp_path):
+    (tmp_path / "log.json").write_text('{"ts":1,"userId":"u","page":"Home","firstName":"Ann"}')
+    with pytest.raises(ValueError, match="Every line was rejected.*incomplete"):
+        modelling.churn_study(spark, str(tmp_path / "log.json"), str(tmp_path / "study"))
+    assert not (tmp_path / "study").exists()
+
+
+def test_no_user_table_is_stored_when_every_line_is_rejected(spark, tmp_path):
+    lines = [{"line_id": n, "file_name": "day", "line": x} for n, x in enumerate(["", "{}", "junk"])]
+    data_dir = write_tables(tmp_path, log_lines=lines)
+    with pytest.raises(ValueError, match="Every line was rejected"):
+        upkeep.users_from_unnumbered_log(spark, data_dir, str(tmp_path / "out"))
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["log"]
+
+
 def test_written_events_are_read_back_unchanged(spark, small_dir, tmp_path):
     log = read_table(spark, small_dir, "activity_log")
     json_lines.write_events(log, str(tmp_path / "raw"))

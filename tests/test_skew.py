@@ -8,10 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnlab import settings
-from churnlab.operators import ordered, quantiles, users
+from churnlab.operators import frequencies, ordered, quantiles, users
 from churnlab.operators.joins import join_lookup
+from churnlab.plans import exploration, subscriptions
 from churnlab.sources.tables import read_members, small_table
 from tests.builders import by_key
+from tests.plans import first_exchanges
 
 
 @pytest.fixture
@@ -62,6 +64,38 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert largest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 700_000])
+def test_every_heavy_key_is_split_however_many_there_are(
+    spark, as_if_large, configure, broadcast_bytes
+):
+    configure(settings.BROADCAST_BYTES.key, broadcast_bytes)
+    configure(settings.HOT_KEY_ROWS.key, 1)
+    rows = spark.range(0, 12 * 12_000, numPartitions=12).select((F.col("id") % 12_000).alias("key"))
+    lookup = spark.range(12_000).select(F.col("id").alias("key"), F.lit("x" * 50).alias("value"))
+    joined = join_lookup(rows, lookup, ["key"], "inner")
+    tasks_of_key = joined.rdd.mapPartitions(lambda part: {row.key for row in part}).countByValue()
+    assert len(tasks_of_key) == 12_000 and min(tasks_of_key.values()) > 1
+    assert joined.count() == rows.count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        exploration.exploration_report,
+        exploration.cohort_activity_shares,
+        exploration.churner_events_by_level,
+        subscriptions.churn_after_downgrade,
+    ],
+)
+def test_reports_shrink_the_events_before_any_shuffle(
+    spark, awkward_dir, as_if_large, monkeypatch, job
+):
+    monkeypatch.setattr(frequencies, "materialize", lambda rows: rows)
+    exchanges = first_exchanges(job(spark, awkward_dir))
+    assert exchanges
+    assert all("partial_" in below or "= Submit Downgrade" in below for _, below in exchanges)
+
+
 def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, skewed, configure):
     lookup = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("v"))
     configure(settings.BROADCAST_BYTES.key, 20_000)

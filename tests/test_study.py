@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.domain import CANCELLATION, MEASURES, TARGETS
+from churnlab.functions import draws
+from churnlab.incremental.event_store import DELIVERIES
 from churnlab.models import classifiers, study, tuning
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.evaluation import holdout_report
@@ -13,6 +15,7 @@ from churnlab.models.features import with_measure_vector
 from churnlab.models.training_sets import TrainingSet, build_training_sets
 from churnlab.operators.users import user_table
 from churnlab.plans import modelling
+from churnlab.sources.json_lines import read_events
 from churnlab.sources.tables import read_members, read_table
 from churnlab.sources.versioned import VersionedFolder
 from tests import brute_force
@@ -35,8 +38,9 @@ def test_out_of_fold_scores_come_from_the_other_folds(churn):
 
     train, areas = report[report.split == "train"], []
     for fold, users in train.groupby("fold", dropna=False):
-        assert len(users) == pytest.approx(len(train) / 3, abs=1)
-        assert users.label.sum() == pytest.approx(train.label.sum() / 3, abs=1)
+        # Each user draws their own fold, so its size is a third within three standard deviations.
+        for part, whole in ((len(users), len(train)), (users.label.sum(), train.label.sum())):
+            assert part == pytest.approx(whole / 3, abs=(2 * whole) ** 0.5)
         model = classifiers.fit(classifiers.random_forest(), churn.rows.where(f"fold != {fold}"))
         expected = by_key(classifiers.score(model, churn.rows), "user_id")
         assert list(users.score) == [expected[user].score for user in users.user_id]
@@ -46,6 +50,13 @@ def test_out_of_fold_scores_come_from_the_other_folds(churn):
     assert fmean(areas) >= report.label.mean() + 0.1
 
 
+def test_cross_validated_boosted_trees_beat_guessing_on_a_realistic_log(spark, large_dir):
+    report = modelling.cross_validate(spark, large_dir).toPandas()
+    assert set(report.target) == set(TARGETS)
+    for _, users in report.groupby("target"):
+        assert (users.mean_area_pr >= users.label.mean() + 0.1).all()
+
+
 def test_a_refit_beside_the_folds_equals_a_fit_on_the_train_users(churn):
     (result,) = tuning.cross_validate([(churn, classifiers.random_forest())], refit=True)
     alone = classifiers.fit(classifiers.random_forest(), churn.part("train"))
@@ -124,10 +135,17 @@ def test_repeated_reduction_stops_at_the_first_drop(churn):
     assert [step for step in steps if step.chosen] == held[-1:]
 
 
-def test_the_whole_study_from_raw_files(spark, planted_dir, tmp_path):
-    log_path, out_dir = str(tmp_path / "raw"), str(tmp_path / "study")
+@pytest.fixture(scope="module")
+def whole_study(spark, planted_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("study")
+    log_path, out_dir = str(folder / "raw"), str(folder / "study")
     read_table(spark, planted_dir, "log_lines").select("line").write.text(log_path)
-    report = by_key(modelling.churn_study(spark, log_path, out_dir), "target", "model", "split")
+    report = modelling.churn_study(spark, log_path, out_dir)
+    return log_path, out_dir, by_key(report, "target", "model", "split")
+
+
+def test_the_whole_study_from_raw_files(spark, whole_study):
+    _, out_dir, report = whole_study
     assert len(report) == 8
     assert report["churn", "full", "test"].score_roc >= 0.6
 
@@ -143,6 +161,29 @@ def test_the_whole_study_from_raw_files(spark, planted_dir, tmp_path):
         if model == "reduced":
             assert row.n_features == (selected.target == target).sum() < full.n_features
 
+    for row in spark.read.parquet(f"{stored}/metrics").collect():
+        kept = selected.score[selected.target == row.target].sum() if row.model == "reduced" else 1
+        assert row.importance_kept == pytest.approx(kept)
+
+
+def test_the_studys_stored_models_score_as_they_did_in_the_study(spark, whole_study, tmp_path):
+    log_path, out_dir, report = whole_study
+    for name in DELIVERIES:
+        read_events(spark, log_path).write.parquet(f"{tmp_path}/{name}.parquet")
+    scores = modelling.score_with_study(spark, str(tmp_path), out_dir)
+    scores = scores.withColumn("split", draws.three_way_split()).toPandas()
+    for key, users in scores[scores.split != "train"].groupby(["target", "model", "split"]):
+        row = report[key]
+        assert brute_force.roc_area(users.label, users.score) == pytest.approx(row.score_roc)
+        assert users.prediction.sum() == row.tp + row.fp
+        described = set(zip(users.n_features, users.max_depth, users.max_bins))
+        assert described == {(row.n_features, row.max_depth, row.max_bins)}
+
+    served = modelling.rescore_current_users(spark, str(tmp_path), out_dir).toPandas()
+    both = served.merge(scores.query("target == 'churn' and model == 'full'"), on="user_id")
+    assert len(both) == len(served) > 0
+    assert both.churn_score.equals(both.score)
+
 
 @pytest.mark.parametrize(
     ("job", "rows_per_target"),
