@@ -1,5 +1,6 @@
 """Rule statistics of documents, and an isolation forest that rejects those with odd statistics."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.batches import per_value, slices, utf8
 from churnlab.llm.hashing import run_hashes, word_hashes
 from churnlab.llm.isolation_forest import IsolationForest
+from churnlab.llm.spans import fields_once
 from churnlab.llm.tables import bounded_sample, known_labels
 from churnlab.sources.scratch import stored
 
@@ -21,8 +23,9 @@ MAX_REPEAT_PERCENT = 30
 # Anomaly scores are rounded to so many digits, which bounds the thresholds to choose from.
 SCORE_DIGITS = 3
 
-# Trees of the small forests with which each statistic's use is tried.
-TRIAL_TREES = 50
+# Bad documents resemble each other, and many alike are hard to isolate. So the trees see at most
+# one bad document for so many good ones.
+GOOD_PER_BAD = 50
 
 COUNTS = (
     "n_words",
@@ -60,7 +63,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     - ``n_repeat_words``: words in a run of eight that the text has twice or more, first included.
     - ``n_capitals``: A to Z. ``n_letterless_words``: words of ASCII digits and signs alone.
     """
-    return docs.select("doc_id", _counts().alias("counts")).select("doc_id", "counts.*")
+    return docs.select("doc_id", _counts())
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ class QualityModel:
 
         Only labelled documents that pass the base rules matter. The forest is fitted on at most
         ``max_training_rows`` of them. The threshold is the one that makes the fewest mistakes on
-        all of them. With fewer than two, there is no forest.
+        all of them. Unless there are good and bad ones, there is no forest.
         """
         labelled = stored(
             statistics.where(~_fails_base_rules())
@@ -91,10 +94,11 @@ class QualityModel:
             "labelled-statistics",
         )
         sample = sorted(bounded_sample(labelled, max_training_rows, "doc_id").collect())
-        if len(sample) < 2:
+        good, bad = ([row.features for row in sample if row.label == label] for label in (1, 0))
+        if not good or not bad:
             return cls()
-        _, sample_labels, points = map(np.array, zip(*sample))
-        forest = _fit_forest(points, sample_labels)
+        step = math.ceil(GOOD_PER_BAD * len(bad) / len(good))
+        forest = IsolationForest.fit(np.array(good + bad[::step]))
         histogram = labelled.groupBy(_anomaly(forest, F.col("features"))).agg(
             F.sum(1 - 2 * F.col("label"))
         )
@@ -110,7 +114,7 @@ class QualityModel:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not rejected, with all their columns."""
-        counted = docs.select(F.struct("*").alias("row"), F.inline(F.array(_counts())))
+        counted = docs.select(F.struct("*").alias("row"), _counts())
         return self.judge(counted).where("kept").select("row.*")
 
 
@@ -145,22 +149,6 @@ def _anomaly(forest: IsolationForest, features: Column) -> Column:
     return F.round(F.arrow_udf(score, "double")(features), SCORE_DIGITS)
 
 
-def _fit_forest(points: np.ndarray, labels: np.ndarray) -> IsolationForest:
-    """Grow a forest without the statistics in which it is mostly good documents that stand out."""
-
-    def gain(candidate: np.ndarray) -> float:
-        scores = IsolationForest.fit(candidate, TRIAL_TREES).scores(candidate)
-        return _best_cut(scores, 1 - 2 * labels)[0]
-
-    # Trees never split on a constant, so zeroing a statistic leaves it out.
-    best, noticeable = gain(points), max(2, np.sum(labels == 0) / 100)
-    for feature in range(points.shape[1]):
-        without = points * (np.arange(points.shape[1]) != feature)
-        if (gained := gain(without)) >= best + noticeable:
-            points, best = without, gained
-    return IsolationForest.fit(points)
-
-
 def _best_cut(scores: np.ndarray, bad_over_good: np.ndarray) -> tuple[float, float]:
     """The most mistakes that rejecting high scores can save, and the threshold that does so.
 
@@ -176,7 +164,7 @@ def _best_cut(scores: np.ndarray, bad_over_good: np.ndarray) -> tuple[float, flo
 
 
 def _counts() -> Column:
-    return per_value(_count, ", ".join(f"{name} long" for name in COUNTS))(utf8())
+    return fields_once(per_value(_count, ", ".join(f"{name} long" for name in COUNTS))(utf8()))
 
 
 def _count(text: bytes) -> dict[str, int]:

@@ -22,6 +22,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fields_once(struct: Column) -> Column:
+    """As :func:`once`, with a column for each field of a struct."""
+    return F.inline(F.array(struct))
+
+
 def span(start: Column, end: Column) -> Column:
     """One span."""
     return F.struct(start.alias("start"), end.alias("end"))
