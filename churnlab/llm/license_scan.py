@@ -48,9 +48,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """``doc_id``, the sorted ``licenses`` that a text states, and whether it ``is_license`` text.
 
     The entire text is looked up, and so is each of its paragraphs and lines, which finds a notice
-    within other prose. ``is_license`` tells that the entire text matched. ``catalogue`` has a
-    ``license`` and a ``text`` per row, and defaults to the built-in one; a wording that it gives
-    for several licences yields all of them, and its null or wordless rows are ignored.
+    within other prose. ``is_license`` tells that the entire text matched, and its parts then do not
+    count. ``catalogue`` has a ``license`` and a ``text`` per row, and defaults to the built-in one.
+    A wording that it gives for several licences yields all; null or wordless rows are ignored.
 
     A null or empty text has no licences. Rows with the same id, or with none, are reported as one.
     """
@@ -72,22 +72,18 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         F.posexplode(let(_canonical_lines(F.col("text")), wordings_of)).alias("place", "wording"),
     )
     comparable = parts.where(F.octet_length("wording").between(1, longest))
-    found = (
-        join_lookup(
-            comparable.select("doc_id", "place", _digest("wording")), digests, ["digest"], "inner"
-        )
-        .select("doc_id", "place", F.explode("licenses").alias("license"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("license").alias("licenses"), F.min("place").alias("place"))
+    keyed = comparable.select("doc_id", (F.col("place") == 0).alias("entire"), _digest("wording"))
+    found = join_lookup(keyed, digests, ["digest"], "inner").select(
+        "doc_id", "entire", F.explode("licenses").alias("license")
     )
+    of_entire = F.collect_set(F.when(F.col("entire"), F.col("license")))
+    is_license = F.size(of_entire) > 0
+    licenses = F.when(is_license, of_entire).otherwise(F.collect_set("license"))
     return (
         docs.select("doc_id")
         .unionByName(found, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list("licenses"))).alias("licenses"),
-            F.min("place").eqNullSafe(0).alias("is_license"),
-        )
+        .agg(F.sort_array(licenses).alias("licenses"), is_license.alias("is_license"))
     )
 
 
