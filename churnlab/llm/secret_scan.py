@@ -65,6 +65,9 @@ CODE_WORDS = """
     timeout to type update url user utils validate value version view window with wrapper write xml
 """.split()
 
+# Characters that are repeated to draw a rule or to stand in for a key.
+FILLERS = "-_+/0xX"
+
 REDACTION = "[REDACTED]"
 
 
@@ -161,8 +164,8 @@ def labelled_samples(
     """Training samples for a corpus that has none labelled by hand.
 
     From at most ``max_documents`` documents, ``max_words`` distinct words are taken. Those, and
-    identifiers and paths composed of them and of words of source code, are ordinary. Their
-    digests, written in the usual alphabets of keys, are random.
+    identifiers and paths composed of them and of words of source code, are ordinary, as are a few
+    runs of filler characters. The words' digests, in the usual alphabets of keys, are random.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id")
     plain_words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{2,39}\b"), 0)
@@ -186,6 +189,7 @@ def labelled_samples(
         F.concat_ws("_", second, word, number, third),
         F.upper(F.concat_ws("_", word, second, number)),
         F.concat_ws("/", second, F.concat_ws("-", third, number, word)),
+        F.repeat(F.get(F.lit(list(FILLERS)), F.pmod(F.hash(seed), F.lit(20 * len(FILLERS)))), 16),
     )
     hexadecimal = F.sha2(seed.cast("string"), 256)
     base64 = F.base64(F.unhex(hexadecimal))
