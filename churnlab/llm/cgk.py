@@ -11,7 +11,8 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,10 @@ SAMPLED_STEPS = 3
 # Items within this ratio of lengths are looked up through windows of one size.
 SIZE_RATIO = 1.3
 
+# Walks drift apart over many edits, so a longer item is indexed in parts. One of them has no more
+# than its share of the edits.
+MAX_WINDOW_WORDS = 64
+
 # Edited copies on which the number of walks is chosen, and the most walks that may be needed.
 RECALL_TRIALS = 2000
 MAX_WALKS = 512
@@ -96,24 +101,40 @@ class WalkHash:
         raise ValueError(f"No recall of {recall} at {edits} edits in {size} words; allow fewer.")
 
 
-@dataclass(frozen=True)
-class _SizeClass:
-    """The hash tables of items of about one length, as sorted keys with each key's item."""
+class _Part(NamedTuple):
+    """The words of an item from ``offset`` on, and their share of its edits."""
 
-    hashing: WalkHash
+    item: int
+    offset: int
+    symbols: np.ndarray
     edits: int
-    keys: np.ndarray
-    items: np.ndarray
+
+
+class _SizeClass:
+    """The hash tables of parts of about one length, as sorted keys with each key's part."""
+
+    def __init__(self, parts: Sequence[_Part], recall: float):
+        self.size = min(len(part.symbols) for part in parts)
+        self.edits = max(part.edits for part in parts)
+        self._hashing = WalkHash.for_recall(self.size, self.edits, recall)
+        windows = np.concatenate([part.symbols[: self.size] for part in parts])
+        blocks = self._hashing.blocks(np.arange(len(parts)) * self.size)
+        keys = np.concatenate([self._hashing.keys(windows, block) for block in blocks])
+        order = np.argsort(keys, axis=None)
+        self._keys, self._owners = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
+        self._origins = [(part.item, part.offset) for part in parts]
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items, each with the start of a window that shares a key with it."""
-        for block in self.hashing.blocks(starts):
-            keys = self.hashing.keys(symbols, block)
-            firsts = np.searchsorted(self.keys, keys)
-            hit = np.nonzero(self.keys.take(firsts, mode="clip") == keys)
-            lasts = np.searchsorted(self.keys, keys[hit], side="right")
+        """Items that share a key with a window, each with where it would then start."""
+        for block in self._hashing.blocks(starts):
+            keys = self._hashing.keys(symbols, block)
+            firsts = np.searchsorted(self._keys, keys)
+            hit = np.nonzero(self._keys.take(firsts, mode="clip") == keys)
+            lasts = np.searchsorted(self._keys, keys[hit], side="right")
             for start, first, last in zip(block[hit[0]].tolist(), firsts[hit], lasts):
-                yield from ((item, start) for item in self.items[first:last].tolist())
+                for owner in self._owners[first:last].tolist():
+                    item, offset = self._origins[owner]
+                    yield item, start - offset
 
 
 class ItemIndex:
@@ -130,20 +151,12 @@ class ItemIndex:
 
         by_size = defaultdict(list)
         for number, item in enumerate(items):
-            by_size[int(math.log(len(item), SIZE_RATIO))].append(number)
-        self._classes = [self._index(items, numbers, recall) for numbers in by_size.values()]
-
-    def _index(self, items: Sequence[np.ndarray], numbers: list[int], recall: float) -> _SizeClass:
-        size = min(len(items[number]) for number in numbers)
-        edits = max(self._edits[number] for number in numbers)
-        hashing = WalkHash.for_recall(size, edits, recall)
-        windows = np.concatenate([items[number][:size] for number in numbers])
-        blocks = hashing.blocks(np.arange(len(numbers)) * size)
-        keys = np.concatenate([hashing.keys(windows, block) for block in blocks])
-        order = np.argsort(keys, axis=None)
-        return _SizeClass(
-            hashing, edits, keys.ravel()[order], np.repeat(numbers, keys.shape[1])[order]
-        )
+            count = math.ceil(len(item) / MAX_WINDOW_WORDS)
+            bounds = [len(item) * part // count for part in range(count + 1)]
+            for start, end in pairwise(bounds):
+                part = _Part(number, start, item[start:end], self._edits[number] // count)
+                by_size[int(math.log(end - start, SIZE_RATIO))].append(part)
+        self._classes = [_SizeClass(parts, recall) for parts in by_size.values()]
 
     def search(self, symbols: np.ndarray) -> list[tuple[int, int]]:
         """The number of each item that is found, and the fewest edits with which it occurs."""
@@ -155,7 +168,7 @@ class ItemIndex:
 
         candidates = defaultdict(set)
         for size_class in self._classes:
-            width = size_class.hashing.size - 1
+            width = size_class.size - 1
             ahead = np.full(len(symbols), known[-1])
             ahead[: max(0, len(symbols) - width)] = known[width:-1]
             starts = np.flatnonzero(ahead - known[:-1] >= width - 2 * size_class.edits)

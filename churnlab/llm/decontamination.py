@@ -35,7 +35,7 @@ class Decontaminator:
     edit_percent: int = 20
     recall: float = 0.95
     min_words: int = 5
-    block_chars: int = 4_000_000
+    block_chars: int = 2_000_000
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``doc_id``, ``contaminated``, and ``matches``: each ``item_id`` with its fewest ``edits``.

@@ -24,7 +24,7 @@ def test_the_bit_parallel_distance_is_exact(pattern, text):
     assert cgk.infix_distance(pattern, text) == brute_force.infix_distance(pattern, text)
 
 
-@pytest.mark.parametrize("block_chars", [4_000_000, 2_500])
+@pytest.mark.parametrize("block_chars", [2_000_000, 2_500])
 def test_recall_at_the_most_edits_and_no_false_match(spark, block_chars):
     draw = random.Random(1)
     items = [words(draw, size) for size in range(5, 100, 4)]
