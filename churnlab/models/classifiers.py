@@ -70,7 +70,9 @@ ALGORITHMS = {
 }
 
 
-def fit(estimator: Estimator, rows: DataFrame, labels: Collection[int] | None = None) -> Transformer:
+def fit(
+    estimator: Estimator, rows: DataFrame, labels: Collection[int] | None = None
+) -> Transformer:
     """Fit on rows of ``label`` and ``features``. A fit that sees one class predicts it.
 
     Passing the ``labels`` that occur saves a pass over the rows.
@@ -122,7 +124,8 @@ def _as_counts(rows: DataFrame) -> DataFrame:
     Only the few vectors that have one are rewritten; the others stay sparse.
     """
     clipped = F.transform(vector_to_array("features"), lambda value: F.greatest(value, F.lit(0.0)))
-    counts = F.when(F.array_min("_amounts") < 0, array_to_vector(clipped)).otherwise(F.col("features"))
+    has_negative = F.array_min("_amounts") < 0
+    counts = F.when(has_negative, array_to_vector(clipped)).otherwise(F.col("features"))
     return (
         with_slots(rows, numeric_slot_names(rows), "_amounts")
         .withColumn("features", counts)

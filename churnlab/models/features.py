@@ -45,7 +45,7 @@ class Categories:
         return cls(vocabulary(users, list(CATEGORIES)))
 
     def with_places(self, users: DataFrame) -> DataFrame:
-        """Add ``<column>_place``, the number of each user's value; null for a null or unseen one."""
+        """Add ``<column>_place``, the number of each user's value; null if null or unseen."""
         for column in CATEGORIES:
             places = self.lookup.part(
                 F.col("dimension") == column,
@@ -60,17 +60,18 @@ class Categories:
         return one_hot(F.col(f"{column}_place"), self.sizes[column])
 
     def slots(self) -> DataFrame:
-        """``idx`` and name (``feature``) of each slot of the churn vector, and a category's ``users``."""
+        """Each slot of the churn vector: ``idx``, ``feature``, and a category's ``users``."""
         fixed = [{"idx": idx, "feature": name} for idx, name in enumerate([*MEASURES, "gender"])]
         parts, first = [], len(fixed)
         for column, prefix in CATEGORIES.items():
             values = self.lookup.table.where(F.col("dimension") == column)
-            named = values.select(F.col("place") + first, F.concat(F.lit(f"{prefix}="), "value"), "count")
+            feature = F.concat(F.lit(f"{prefix}="), "value")
+            named = values.select(F.col("place") + first, feature, "count")
             parts.append(named.toDF("idx", "feature", "users"))
             first += self.sizes[column]
         fixed.append({"idx": first, "feature": "end_level"})
-        spark = self.lookup.table.sparkSession
-        return union_all([small_table(spark, fixed, "idx int, feature string, users bigint"), *parts])
+        ddl = "idx int, feature string, users bigint"
+        return union_all([small_table(self.lookup.table.sparkSession, fixed, ddl), *parts])
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class FeatureEncoder:
         return cls(*map_concurrently(users.sparkSession, lambda learn: learn(users), steps))
 
     def with_columns(self, users: DataFrame, target: str) -> DataFrame:
-        """Add the features as ``PLAIN_COLUMNS``, and the columns of :meth:`Categories.with_places`."""
+        """Add the features as ``PLAIN_COLUMNS``, beside those of :meth:`Categories.with_places`."""
         blocks = [F.array(is_male()), *map(self.categories.flags, CATEGORIES)]
         blocks += [F.array("downgrade")] if target == "churn" else []
         columns = scaled_measures(self.ranges) | {"flags": F.concat(*blocks)}
@@ -115,7 +116,7 @@ class FeatureEncoder:
 
     @cached_property
     def _slot_names(self) -> list[str]:
-        """MLlib keeps a vector's slot names in its column's metadata, as a model does its weights."""
+        """The only step that collects categories: MLlib keeps slot names in column metadata."""
         return [slot.feature for slot in sorted(self.categories.slots().collect())]
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -234,7 +235,7 @@ def numeric_slot_names(rows: DataFrame) -> list[str]:
 
 
 def with_slots(rows: DataFrame, names: Sequence[str], column: str) -> DataFrame:
-    """Add the named slots as an array, without making the whole vector dense; 0 for an unknown name."""
+    """Add the named slots as an array, leaving the vector sparse. An unknown name gives 0."""
     present = sorted(set(names) & set(slot_names(rows)))
     if present:
         sliced = VectorSlicer(inputCol="features", outputCol=column, names=present).transform(rows)

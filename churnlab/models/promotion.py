@@ -18,7 +18,7 @@ _DECISIONS = "target string, old_area_pr double, new_area_pr double, promoted bo
 
 @dataclass(frozen=True)
 class Contest:
-    """Every user's ``scores`` from both models, each target's ``decisions``, and the ``winners``."""
+    """Users' ``scores`` from both models, each target's ``decisions``, and the ``winners``."""
 
     scores: DataFrame
     decisions: DataFrame
@@ -26,15 +26,15 @@ class Contest:
 
 
 def compete(old: RiskModel, new: RiskModel, users: DataFrame) -> Contest:
-    """Compare two models on the same validation users, by the precision-recall area of their scores.
+    """Compare two models' precision-recall areas on the same validation users.
 
     The new one is promoted for a target only if it is strictly better. A user never changes split,
     so neither model has learnt from a validation user.
     """
 
     def scored_by_both(target: str) -> DataFrame:
-        scored = new.scorers[target].score(old.scorers[target].score(users, "old_score"), "new_score")
-        return scored.select(
+        scored = old.scorers[target].score(users, "old_score")
+        return new.scorers[target].score(scored, "new_score").select(
             F.lit(target).alias("target"),
             "user_id",
             F.col(target).alias("label"),
@@ -47,13 +47,15 @@ def compete(old: RiskModel, new: RiskModel, users: DataFrame) -> Contest:
     held_out = scores.where(F.col("split") == draws.VALIDATION).unpivot(
         ["target", "label"], ["old_score", "new_score"], "model", "score"
     )
-    areas = {row[:2]: row.score_pr for row in ranking_areas(held_out, ["target", "model"]).collect()}
+    evaluated = ranking_areas(held_out, ["target", "model"]).collect()
+    areas = {(row.target, row.model): row.score_pr for row in evaluated}
 
     decisions, winners = [], {}
     for target in TARGETS:
         before, after = (areas.get((target, model), 0.0) for model in ("old_score", "new_score"))
         decisions.append(
-            {"target": target, "old_area_pr": before, "new_area_pr": after, "promoted": after > before}
+            dict(target=target, old_area_pr=before, new_area_pr=after, promoted=after > before)
         )
         winners[target] = (new if after > before else old).scorers[target]
-    return Contest(scores, small_table(users.sparkSession, decisions, _DECISIONS), RiskModel(winners))
+    decided = small_table(users.sparkSession, decisions, _DECISIONS)
+    return Contest(scores, decided, RiskModel(winners))

@@ -24,7 +24,7 @@ _DESCRIPTION = "features array<string>, max_bins int, max_depth int"
 
 @dataclass(frozen=True)
 class Scorer:
-    """One target's boosted trees, with the ranges, categories and features that they were fitted on."""
+    """One target's boosted trees, with the ranges, categories and features of their fit."""
 
     target: str
     encoder: FeatureEncoder
@@ -63,7 +63,10 @@ class RiskModel:
     @classmethod
     def of(cls, encoder: FeatureEncoder, fits: Sequence[Fit]) -> "RiskModel":
         """From trees that were fitted on vectors of this encoder, or on some of their slots."""
-        scorers = [Scorer(f.data.target, encoder, f.data.features, f.settings, f.model) for f in fits]
+        scorers = [
+            Scorer(fit.data.target, encoder, fit.data.features, fit.settings, fit.model)
+            for fit in fits
+        ]
         return cls({scorer.target: scorer for scorer in scorers})
 
     @classmethod
@@ -76,7 +79,7 @@ class RiskModel:
         return cls.of(encoder, fits)
 
     def save(self, spark: SparkSession, path: str, **tables: DataFrame) -> None:
-        """Store everything that scoring needs, and any ``tables``, as the next version at ``path``."""
+        """Store all that scoring needs, and any ``tables``, as the next version at ``path``."""
         with VersionedFolder(spark, path).writing() as folder:
             map_concurrently(
                 spark, lambda name: self.scorers[name].save(spark, f"{folder}/{name}"), TARGETS

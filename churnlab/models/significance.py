@@ -12,7 +12,7 @@ _PAIR = ["run_a", "run_b"]
 
 
 def roc_differences(runs: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each two runs of a study, target and held-out stage: both ROC areas on the users they share.
+    """Each two runs of a study, target and held-out stage, with their ROC areas on shared users.
 
     ``std_error`` is that of the areas' difference. It is null unless each label occurs twice, and
     the areas are unless both occur. A user whose rows contradict each other is left out.
@@ -20,7 +20,8 @@ def roc_differences(runs: DataFrame, scores: DataFrame) -> DataFrame:
     held_out = runs.where(F.col("stage").isin(VALIDATION, TEST))
     sides = [held_out.select("study", "target", "stage", F.col("run_id").alias(s)) for s in _PAIR]
     # The register has one row per model, so its pairs do not grow with the users.
-    pairs = sides[0].join(sides[1], ["study", "target", "stage"]).where("run_a < run_b").select(_PAIR)
+    comparable = sides[0].join(sides[1], ["study", "target", "stage"])
+    pairs = comparable.where("run_a < run_b").select(*_PAIR)
 
     label = F.col("label")
     users = (
@@ -65,7 +66,7 @@ def _shared_scores(pairs: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _placements(shared: DataFrame) -> DataFrame:
-    """Add the share of the other class that each user is rightly ranked against; ties count half."""
+    """Add the share of the other class against which a user is ranked right; ties count half."""
     curve = metrics.exact_curve(shared, [*_PAIR, "side"])
     negatives_below = F.col("neg_total") - F.col("neg_so_far") + F.col("neg") / 2
     positives_above = F.col("pos_so_far") - F.col("pos") / 2

@@ -44,12 +44,14 @@ class TrainingSet:
         """
         split = draws.three_way_split(seed)
         fold = F.when(split == draws.TRAIN, (draws.uniform("fold", seed) * FOLDS).cast("int"))
-        rows = vectors.select("user_id", F.col(target).alias("label"), split.alias("split"), "features")
-        rows = rows.withColumn("fold", fold)
-        counts = {row[:3]: row[3] for row in rows.groupBy("split", "fold", "label").count().collect()}
+        rows = vectors.withColumns({"label": F.col(target), "split": split, "fold": fold}).select(
+            "user_id", "label", "split", "features", "fold"
+        )
+        cells = rows.groupBy("split", "fold", "label").count().collect()
+        counts = {(cell.split, cell.fold, cell.label): cell["count"] for cell in cells}
         needed = sum(counts.values()) / settings.USERS_PER_PARTITION.get(rows.sparkSession)
-        dealt = rows.repartition(max(2, math.ceil(needed)), "user_id").sortWithinPartitions("user_id")
-        return cls(target, materialize(dealt), counts)
+        dealt = rows.repartition(max(2, math.ceil(needed)), "user_id")
+        return cls(target, materialize(dealt.sortWithinPartitions("user_id")), counts)
 
     @property
     def spark(self) -> SparkSession:

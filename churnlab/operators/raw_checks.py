@@ -84,7 +84,8 @@ def _entries(lines: DataFrame) -> DataFrame:
     marked = json_lines.marked(F.col("line"))
     parsed = json_lines.with_json_object(lines, "map", marked, MapType(StringType(), StringType()))
     entries = F.array_append(_last_entry_per_key(F.col("map")), F.lit(None))
-    return parsed.select(F.inline(entries)).select(F.substr("key", F.lit(2)).alias("field"), "value")
+    field = F.substr("key", F.lit(2)).alias("field")
+    return parsed.select(F.inline(entries)).select(field, "value")
 
 
 def _last_entry_per_key(parsed: Column) -> Column:

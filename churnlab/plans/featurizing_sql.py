@@ -168,8 +168,10 @@ entries AS (
     SELECT churn, downgrade, feature, x FROM encoded, LATERAL (
         FROM (VALUES {_SLOTS}, ('gender', (gender IS NOT DISTINCT FROM 'M')::INT),
             ('end_level', downgrade))
-        UNION ALL SELECT 'os=' || v, (os_version IS NOT DISTINCT FROM v)::INT FROM unnest(systems) t(v)
-        UNION ALL SELECT 'state=' || v, (state IS NOT DISTINCT FROM v)::INT FROM unnest(states) t(v)
+        UNION ALL
+        SELECT 'os=' || v, (os_version IS NOT DISTINCT FROM v)::INT FROM unnest(systems) t(v)
+        UNION ALL
+        SELECT 'state=' || v, (state IS NOT DISTINCT FROM v)::INT FROM unnest(states) t(v)
     ) slots(feature, x)
 )
 SELECT target, feature, avg(x) FILTER (label = 1) AS mean_positive,

@@ -25,8 +25,8 @@ def write_index(spark: SparkSession, folder: str, key: StructField) -> None:
     if len(rows.inputFiles()) > FEW_BLOCKS:
         # Beside the key, the scan has a column for each level of partition folders.
         block = F.substring_index("_metadata.file_path", "/", -len(rows.columns)).alias("block")
-        ranges = rows.groupBy(block).agg(F.min(key.name).alias("low"), F.max(key.name).alias("high"))
-        ranges.write.parquet(f"{folder}/{INDEX}")
+        ends = F.min(key.name).alias("low"), F.max(key.name).alias("high")
+        rows.groupBy(block).agg(*ends).write.parquet(f"{folder}/{INDEX}")
 
 
 def holding(keys: DataFrame, folders: Sequence[str]) -> list[str]:

@@ -113,7 +113,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     declared = schema_of(**{json_key(name): kind for name, kind in types.items()})
     as_text = schema_of(**{f" {json_key(name)}": StringType() for name in types})
-    parsed = with_json_object(lines, "typed", F.when(~line.rlike(_MAY_BE_REWRITTEN), line), declared)
+    plain = F.when(~line.rlike(_MAY_BE_REWRITTEN), line)
+    parsed = with_json_object(lines, "typed", plain, declared)
     parsed = with_json_object(parsed, "loose", F.when(typed.isNull(), marked(line)), as_text)
 
     written = {name: loose[key] for name, key in zip(types, as_text.names)}
@@ -135,7 +136,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, object_type: DataType) -> DataFrame:
-    """Add column ``name``: the parsed ``text`` of each ``line`` if it is one JSON object, else null.
+    """Add column ``name``: each ``line``'s ``text``, parsed if it is one JSON object, else null.
 
     Spark stops reading after the first value and so overlooks anything behind it. The text is
     therefore parsed inside a list, before a marker that is found in second place only if the text
@@ -179,7 +180,7 @@ def marked_kind(value: Column) -> Column:
 
 
 def marked_value(value: Column, data_type: DataType) -> Column:
-    """A value of :func:`marked` text as text, or as a number if it was written as one of that kind."""
+    """A value of :func:`marked` text as text, or as a number if it was written as such a one."""
     content = F.substr(value, F.lit(2))
     if data_type == StringType():
         unmarked = F.regexp_replace(value, f'"#([^"]*)"|(") ({_STRING_REST})', "$1$2$3")

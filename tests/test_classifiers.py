@@ -163,7 +163,8 @@ def test_a_later_run_scores_with_the_winners(spark, planted_dir, tmp_path):
     served = modelling.rescore_current_users(spark, planted_dir, str(tmp_path)).toPandas()
     for target, rows in report.groupby("target"):
         held_out = rows[rows.split == "validation"]
-        areas = [brute_force.pr_area(held_out.label, held_out[f"{m}_score"]) for m in ("old", "new")]
+        both_scores = held_out.old_score, held_out.new_score
+        areas = [brute_force.pr_area(held_out.label, scores) for scores in both_scores]
         (decision,) = set(zip(rows.old_area_pr, rows.new_area_pr, rows.promoted))
         assert decision == pytest.approx((*areas, areas[1] > areas[0]))
         both = rows.merge(served, on="user_id")

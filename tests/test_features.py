@@ -115,7 +115,7 @@ def population(spark, size: int, **extra):
 
 
 def test_a_users_fold_does_not_depend_on_the_other_users(spark):
-    fewer, more = (population(spark, size).rows.select("user_id", "fold") for size in (9_999, 10_000))
+    fewer, more = (population(spark, n).rows.select("user_id", "fold") for n in (9_999, 10_000))
     assert dict(fewer.collect()).items() < dict(more.collect()).items()
 
 

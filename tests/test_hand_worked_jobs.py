@@ -109,15 +109,16 @@ def test_drift_is_between_the_train_users_and_those_who_have_not_cancelled(run):
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 def test_drift_of_whole_populations_matches_its_statement(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    earlier, current = user_table(read_members(spark, data_dir)), read_current_users(spark, data_dir)
-    assert_matches_sql(segments.drift(earlier, current), data_dir, featurizing_sql.DRIFT_OF_ALL_USERS)
+    earlier = user_table(read_members(spark, data_dir))
+    drift = segments.drift(earlier, read_current_users(spark, data_dir))
+    assert_matches_sql(drift, data_dir, featurizing_sql.DRIFT_OF_ALL_USERS)
 
 
 def test_churn_survival(run):
     spans = {"a": (0, 2, CANCELLATION), "b": (0, 3, "Home"), "c": (0, 9, "Home")}
     spans["late entry"] = (4, 5, CANCELLATION)
     log = [event(n, user, day=span[0]) for n, (user, span) in enumerate(spans.items())]
-    log += [event(10 + n, user, span[2], day=span[1]) for n, (user, span) in enumerate(spans.items())]
+    log += [event(n, user, span[2], span[1]) for n, (user, span) in enumerate(spans.items(), 10)]
     first, second = run(subscriptions.churn_survival, activity_log=log)
     assert (*first, *second) == pytest.approx((2, 3, 1, 2 / 3, 5, 2, 1, 1 / 3))
 

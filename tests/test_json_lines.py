@@ -108,7 +108,7 @@ def test_the_study_fails_when_every_line_is_rejected(spark, tmp_path):
 
 
 def test_no_user_table_is_stored_when_every_line_is_rejected(spark, tmp_path):
-    lines = [{"line_id": n, "file_name": "day", "line": x} for n, x in enumerate(["", "{}", "junk"])]
+    lines = [dict(line_id=n, file_name="day", line=x) for n, x in enumerate(["", "{}", "junk"])]
     data_dir = write_tables(tmp_path, log_lines=lines)
     with pytest.raises(ValueError, match="Every line was rejected"):
         upkeep.users_from_unnumbered_log(spark, data_dir, str(tmp_path / "out"))
