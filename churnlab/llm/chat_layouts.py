@@ -107,7 +107,7 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``conv_id``, ``fingerprint``, ``layout`` and ``turns`` (``role``, ``text``) of each ``record``.
+    """``conv_id``, ``fingerprint``, ``layout`` and ``turns`` (role and text) of each ``record``.
 
     Fields that no layout names, such as ids and metadata, are no part of the fingerprint, nor is
     the order of fields. A null role or text is empty, and a text that is no string is its JSON.
@@ -140,7 +140,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 def field_paths(record: Column, depth: int) -> Column:
     """The sorted paths of a variant's fields, such as ``messages[].role``, to so many steps."""
-    return F.sort_array(F.transform(_paths_below(record, depth), lambda path: path.substr(2, 2**30)))
+    without_first_dot = F.transform(_paths_below(record, depth), lambda p: F.substr(p, F.lit(2)))
+    return F.sort_array(without_first_dot)
 
 
 def _paths_below(value: Column, depth: int) -> Column:

@@ -41,10 +41,9 @@ class ChatTemplate:
         """
 
         def written(turn: Column) -> Column:
+            head = F.concat(F.lit(self.turn_start), self.escape(turn.role), F.lit(self.text_start))
             return F.struct(
-                F.concat(F.lit(self.turn_start), self.escape(turn.role), F.lit(self.text_start)).alias(
-                    "head"
-                ),
+                head.alias("head"),
                 self.escape(turn.text).alias("body"),
                 turn.role.eqNullSafe(TRAINED_ROLE).alias("trained"),
             )
@@ -65,8 +64,8 @@ class ChatTemplate:
         """The turns of a formatted text."""
 
         def turn(fields: Column) -> Column:
-            role = F.substring(fields[0], len(self.turn_start) + 1, 2**30)
-            return F.struct(self.unescape(role).alias("role"), self.unescape(fields[1]).alias("text"))
+            role = self.unescape(F.substr(fields[0], F.lit(len(self.turn_start) + 1)))
+            return F.struct(role.alias("role"), self.unescape(fields[1]).alias("text"))
 
         written = F.filter(F.split(formatted, re.escape(self.turn_end)), lambda part: part != "")
         fields = F.transform(written, lambda part: F.split(part, re.escape(self.text_start)))
@@ -93,12 +92,13 @@ class ChatTemplate:
 
 
 def turns_from_rows(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns``, from a table with a row per ``turn`` and its ``role`` and ``text``.
+    """``conv_id`` and ``turns``, from a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Every row is a turn, repeated or not. Null roles and texts are empty. Rows without a turn
     number come last, and ties go by role and then text. Rows without an id are one conversation.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", role, text)))
+    sortable = F.struct(F.isnull("turn").alias("last"), "turn", role, text)
+    ordered = F.sort_array(F.collect_list(sortable))
     turns = F.transform(ordered, lambda row: row.dropFields("last", "turn"))
     return rows.groupBy("conv_id").agg(turns.alias("turns"))

@@ -38,7 +38,7 @@ class Decontaminator:
     block_chars: int = 2_000_000
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """``doc_id``, ``contaminated``, and ``matches``: each ``item_id`` with its fewest ``edits``.
+        """``doc_id``, ``contaminated`` and ``matches``: each ``item_id`` and its fewest ``edits``.
 
         ``benchmark`` has ``item_id`` and ``text``. Its repeated rows count once, and items with
         the same text are all reported.

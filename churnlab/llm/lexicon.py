@@ -50,7 +50,7 @@ SUBSTITUTIONS = {
 }
 
 # The soft hyphen, the zero-width spaces and joiners, and the byte order mark.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 _TO_LATIN = {ord(glyph): letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _TO_LATIN |= dict.fromkeys(map(ord, INVISIBLE), "")

@@ -130,10 +130,7 @@ class SecretScanner:
             packed = F.array_except(_packed(random), _packed(F.flatten(ruled)))
             ranked = F.transform(
                 F.array_append(ruled, _unpacked(packed)),
-                lambda of_kind, rank: F.transform(
-                    of_kind,
-                    lambda s: F.struct(s.start.alias("start"), rank.alias("rank"), s.end.alias("end")),
-                ),
+                lambda of_kind, rank: F.transform(of_kind, lambda found: _sortable(found, rank)),
             )
             return F.transform(
                 F.sort_array(F.flatten(ranked)),
@@ -243,6 +240,10 @@ def _locate(text: Column, pattern: str, group: int, accepts: Callable[[Column],
     return spans.let(F.regexp_extract_all(text, F.lit(pattern), group), accepted_spans)
 
 
+def _sortable(found: Column, rank: Column) -> Column:
+    return F.struct(found.start.alias("start"), rank.alias("rank"), found.end.alias("end"))
+
+
 def _packed(found: Column) -> Column:
     """Spans as single numbers, which array functions hash; structs they compare pair by pair."""
     return F.transform(found, lambda s: F.shiftleft(s.start.cast("long"), 32) + s.end)

@@ -23,7 +23,7 @@ def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
 
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id`` and 0/1 ``label``, once per document; null and contradictory labels are unknown."""
+    """``doc_id`` and 0/1 ``label``, once per document, without null or contradictory labels."""
     label = F.col(column).cast("int")
     return (
         labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.batches import per_value, slices, utf8
 from churnlab.llm.hashing import shingle_set
 from churnlab.llm.lexicon import Matcher, folded_words, search_key
+from churnlab.llm.spans import fields_once
 from churnlab.llm.tables import bounded_sample, known_labels
 from churnlab.sources.scratch import stored
 
@@ -77,7 +78,7 @@ class ToxicityModel:
         found = per_value(weigh, "words long, n_hits long, weight double")(utf8())
         evidence = F.col("weight") / F.pow(1 + F.col("words") / UNIT_WORDS, self.length_power)
         score = 1 / (1 + F.exp(-self.bias - evidence))
-        return docs.select("doc_id", F.inline(F.array(found))).select(
+        return docs.select("doc_id", fields_once(found)).select(
             "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "n_hits"
         )
 
@@ -109,7 +110,7 @@ class ToxicityModel:
             partial(_hits, matcher=self._matcher()),
             "words long, terms array<int>, counts array<int>",
         )
-        table = examples.select("doc_id", "label", F.inline(F.array(hits_of("text")))).toArrow()
+        table = examples.select("doc_id", "label", fields_once(hits_of("text"))).toArrow()
         table = table.sort_by("doc_id").combine_chunks()
         terms, counts = table["terms"].chunk(0), table["counts"].chunk(0).flatten().to_numpy()
         rows = terms.value_parent_indices().to_numpy()
@@ -121,7 +122,8 @@ class ToxicityModel:
             entries = rows, terms.flatten().to_numpy(), values
             fits.append((*_logistic_fit(entries, table["label"].to_numpy(), prior), power))
         _, (*weights, bias), power = min(fits)
-        return replace(self, weights=dict(zip(self.weights, weights)), bias=bias, length_power=power)
+        reweighed = dict(zip(self.weights, weights))
+        return replace(self, weights=reweighed, bias=bias, length_power=power)
 
     def _matcher(self) -> Matcher:
         return Matcher(list(self.weights), self.exceptions)
@@ -184,7 +186,8 @@ def _logistic_fit(
     for step in range(FIT_STEPS):
         margins = np.bincount(rows, values * coefficients[columns])
         errors = (1 + np.tanh(margins / 2)) / 2 - labels
-        slopes = np.bincount(columns, values * errors[rows]) + PRIOR_STRENGTH * (coefficients - prior)
+        pull = PRIOR_STRENGTH * (coefficients - prior)
+        slopes = np.bincount(columns, values * errors[rows]) + pull
         # Dividing by the recent size of each slope lets rare terms move as fast as common ones.
         squares = 0.9 * squares + 0.1 * slopes**2
         rate = 0.1 * (1 - step / FIT_STEPS)

@@ -25,7 +25,7 @@ def packed_ids():
     """A function that gives the library's own ids of a whole text."""
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: b"".join(struct.pack("<I", rank) for rank in plain.encode_ordinary(text))
 
 

@@ -82,7 +82,8 @@ def test_the_formatted_text_and_its_loss_mask(spark):
 
 def test_hostile_and_very_long_turns_are_read_back_exactly(spark):
     draw = random.Random(1)
-    parts = ["<s>", "</s>", "<sep>", "[INST]", "[/INST]", "\\", "<", "/s>", "\n", "\ufeff", "🎵", "$1"]
+    parts = ["<s>", "</s>", "<sep>", "[INST]", "[/INST]", "\\", "<", "/s>"]
+    parts += ["\n", "\ufeff", "🎵", "$1"]
 
     def hostile() -> str:
         return "".join(draw.choices(parts, k=draw.randint(0, 8)))

@@ -29,7 +29,8 @@ def write_corpus(spark, folder, rows) -> str:
     docs = table(spark, rows, "doc_id long, text string").withColumn("n_chars", F.length("text"))
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

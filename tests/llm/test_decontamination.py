@@ -28,9 +28,12 @@ def test_the_bit_parallel_distance_is_exact(pattern, text):
 def test_recall_at_the_most_edits_and_no_false_match(spark, block_chars):
     draw = random.Random(1)
     items = [words(draw, size) for size in range(5, 100, 4)]
-    planted = [(n, len(item) // 5 + extra) for n, item in enumerate(items) for extra in [0] * 12 + [2]]
+    too_many = [0] * 12 + [2]
+    planted = [(n, len(item) // 5 + extra) for n, item in enumerate(items) for extra in too_many]
     texts = [
-        words(draw, draw.randrange(20)) + edited(draw, items[n], edits) + words(draw, draw.randrange(3))
+        words(draw, draw.randrange(20))
+        + edited(draw, items[n], edits)
+        + words(draw, draw.randrange(3))
         for n, edits in planted
     ]
     truth = {
@@ -85,5 +88,6 @@ def test_the_job_finds_the_items_in_a_realistic_corpus(spark, small_dir):
     items = in_id_order(read_corpus_table(spark, small_dir, "benchmark"))
     corpus = in_id_order(read_corpus_table(spark, small_dir, "documents"))
     quoted = [[item.item_id for item in items if item.text in doc.text] for doc in corpus]
-    assert [row.item_ids for row in in_id_order(jobs.benchmark_overlaps(spark, small_dir))] == quoted
+    report = in_id_order(jobs.benchmark_overlaps(spark, small_dir))
+    assert [row.item_ids for row in report] == quoted
     assert any(quoted)

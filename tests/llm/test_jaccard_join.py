@@ -23,7 +23,8 @@ def texts():
     found += [chain[start : start + 100] for start in range(0, 300, 9)]
     found += [boilerplate + words(draw, draw.randint(1, 40)) for _ in range(40)]
     found += [long, edited(draw, long, 50)]
-    joined = [" ".join(text) for text in found] + ODD_TEXTS * 2 + ["ONE\t", "É a", "é a", "a b", "ab"]
+    joined = [" ".join(text) for text in found] + ODD_TEXTS * 2
+    joined += ["ONE\t", "É a", "é a", "a b", "ab"]
     return dict(zip(draw.sample(range(-500, 500), len(joined)), joined))
 
 
@@ -89,7 +90,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_equals_brute_force_on_a_realistic_corpus(spark, small_dir):
-    corpus = dict(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    corpus = {d.doc_id: d.text for d in read_corpus_table(spark, small_dir, "documents").collect()}
     expected = {doc_id: found[:2] for doc_id, found in brute_force.jaccard_groups(corpus).items()}
     assert by_id(jobs.near_duplicate_groups(spark, small_dir)) == expected
 

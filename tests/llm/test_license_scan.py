@@ -41,7 +41,7 @@ def test_a_licence_is_recognised_in_any_form(spark):
 
 def test_changed_wording_is_not_the_licence(spark):
     mit = FULL_TEXTS["MIT"]
-    texts = [mit.replace("sell", "not sell"), mit[:-60], "This is not released under the MIT License."]
+    texts = [mit.replace("sell", "not sell"), mit[:-60], "Not released under the MIT License."]
     assert scanned(spark, texts + ODD_TEXTS) == [([], False)] * (3 + len(ODD_TEXTS))
 
 

@@ -65,7 +65,8 @@ def test_without_known_bad_documents_only_the_base_rules_reject(spark, labels):
 
 def test_an_empty_table(spark):
     statistics = rule_statistics(docs_of(spark, []))
-    assert QualityModel.fit(statistics, labels_of(spark, [(1, 1)])).judge(statistics).collect() == []
+    model = QualityModel.fit(statistics, labels_of(spark, [(1, 1)]))
+    assert model.judge(statistics).collect() == []
 
 
 def test_held_out_accuracy_on_a_realistic_corpus(spark, large_dir):
@@ -79,5 +80,7 @@ def test_held_out_accuracy_on_a_realistic_corpus(spark, large_dir):
 
 def test_the_job_on_a_realistic_corpus(spark, small_dir):
     rows = in_id_order(jobs.quality_verdicts(spark, small_dir))
-    assert_counts(rows, [d.text for d in in_id_order(read_corpus_table(spark, small_dir, "documents"))])
-    assert {(row.base_failed, row.kept) for row in rows} == {(True, False), (False, False), (False, True)}
+    corpus = in_id_order(read_corpus_table(spark, small_dir, "documents"))
+    assert_counts(rows, [doc.text for doc in corpus])
+    verdicts = {(row.base_failed, row.kept) for row in rows}
+    assert verdicts == {(True, False), (False, False), (False, True)}

@@ -4,7 +4,6 @@ import random
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlab.llm import jobs
 from churnlab.llm.secret_scan import REDACTION, SecretScanner, labelled_samples
@@ -27,7 +26,8 @@ RANDOM_KEY = "q8Zr3XvB1mK7wT0yLp5N"
 @pytest.fixture(scope="module")
 def scanner(spark):
     draw = random.Random(1)
-    return SecretScanner.fit(labelled_samples(docs_of(spark, [prose(draw, 200) for _ in range(20)])))
+    docs = docs_of(spark, [prose(draw, 200) for _ in range(20)])
+    return SecretScanner.fit(labelled_samples(docs))
 
 
 def secrets_of(scanner, spark, texts) -> list[list]:

@@ -80,8 +80,10 @@ def test_an_empty_table(spark):
 
 def test_the_job_equals_brute_force_on_a_realistic_corpus(spark, small_dir):
     corpus = in_id_order(read_corpus_table(spark, small_dir, "documents"))
+    texts = [doc.text for doc in corpus]
+    sizes = [len(text.encode()) for text in texts]
     expected = [
-        (doc.doc_id, size := len(doc.text.encode()), size - len(kept), len(runs), brute_force.sha256(kept))
-        for doc, (runs, kept) in zip(corpus, brute_force.without_repeats([d.text for d in corpus]))
+        (doc.doc_id, size, size - len(kept), len(runs), brute_force.sha256(kept))
+        for doc, size, (runs, kept) in zip(corpus, sizes, brute_force.without_repeats(texts))
     ]
     assert in_id_order(jobs.repeated_passages(spark, small_dir)) == expected

@@ -55,14 +55,16 @@ def test_new_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     texts += ["grxmpy quokka " + texts[1]] * 50 + [None]
     labels = [(n, int("grxmp" in (text or ""))) for n, text in enumerate(texts)]
     labels += [(3, 1), (5, None), (None, 1), labels[8]]
-    model = ToxicityModel().fit(docs_of(spark, texts), table(spark, labels, "doc_id long, toxic int"))
+    labelled = table(spark, labels, "doc_id long, toxic int")
+    model = ToxicityModel().fit(docs_of(spark, texts), labelled)
     probes = docs_of(spark, ["What a GRXMPER", "What a quokka", "What a stupid moron, an idiot"])
     assert [row.predicted for row in in_id_order(model.score(probes))] == [1, 0, 1]
 
 
 def test_held_out_accuracy_on_a_realistic_corpus(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
-    scores = jobs.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = jobs.toxicity_scores(spark, large_dir).where("held_out")
+    scores = held_out.join(labels, "doc_id").toPandas()
     assert scores.score.between(0, 1).all()
     assert scores.predicted[scores.toxic == 1].mean() >= 0.85
     assert scores.predicted[scores.toxic == 0].mean() <= 0.01
@@ -73,5 +75,5 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    first, second = (in_id_order(jobs.toxicity_scores(spark, d)) for d in (small_dir, str(tmp_path)))
-    assert first == second
+    first, second = (jobs.toxicity_scores(spark, folder) for folder in (small_dir, str(tmp_path)))
+    assert in_id_order(first) == in_id_order(second)

@@ -79,10 +79,10 @@ def test_decisions_equal_replaying_the_lists_for_each_capture(spark, request, st
     by_specificity = ["example", "hot.example", "m.hot.example", "hot.example/a", "hot.example/a/b"]
     lists, actions = ["malware", "spam", "allow"], ["add", "remove", "remove"]
     entries = [
-        (draw.choice(lists), draw.choice(by_specificity), draw.choice(actions), day(draw.randrange(40)))
+        (*map(draw.choice, (lists, by_specificity, actions)), day(draw.randrange(40)))
         for _ in range(150)
     ]
-    paths = ["cold.example/a", "hot.example", "m.hot.example/b", "m.hot.example/a", "m.hot.example/a/b"]
+    paths = ["cold.example/a", "hot.example", *(f"m.hot.example/{p}" for p in ("b", "a", "a/b"))]
     captures = [(draw.choice(paths), moment(draw.uniform(-1, 41))) for _ in range(400)]
 
     def deciding(url: str, fetched_at: datetime) -> tuple:
