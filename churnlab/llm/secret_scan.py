@@ -20,7 +20,7 @@ from churnlab.llm.tables import bounded_sample
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is ``group`` of a match, which ends the match, if it has ``min_chars`` or more."""
+    """A match of ``pattern`` is a secret if its ``group`` has ``min_chars`` characters or more."""
 
     kind: str
     pattern: str
@@ -28,7 +28,7 @@ class Rule:
     min_chars: int = 1
 
 
-# A value assigned to a credential's name, a cloud access key, and a long hexadecimal number.
+# An assignment to a credential's name, a cloud access key, and a long hexadecimal number.
 RULES = (
     Rule(
         "assign",
@@ -143,7 +143,7 @@ class SecretScanner:
 
         def of_text(valid: Column) -> Column:
             ruled = F.array(*[_rule_spans(valid, rule) for rule in RULES])
-            random = _locate(valid, CANDIDATE, 0, lambda token: self.bits(token) >= self.min_bits)
+            random = _locate(valid, CANDIDATE, lambda token: self.bits(token) >= self.min_bits)
             return spans.let(ruled, lambda found: in_order(found, random))
 
         return spans.let(F.make_valid_utf8(F.coalesce(text, F.lit(""))), of_text)
@@ -216,28 +216,30 @@ def _steps(token: Column) -> Column:
 
 
 def _rule_spans(text: Column, rule: Rule) -> Column:
-    return _locate(text, rule.pattern, rule.group, lambda value: F.length(value) >= rule.min_chars)
+    def is_long_enough(match: Column) -> Column:
+        return F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.min_chars
 
+    return _locate(text, rule.pattern, is_long_enough)
 
-def _locate(text: Column, pattern: str, group: int, accepts: Callable[[Column], Column]) -> Column:
-    """The spans of ``group`` in the leftmost matches, where it is accepted.
+
+def _locate(text: Column, pattern: str, accepts: Callable[[Column], Column]) -> Column:
+    """The spans of those leftmost matches that are accepted.
 
     SQL gives the matches and the text between them, but no offsets; these are their running length.
     """
 
-    def accepted_spans(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
-        before = F.slice(F.split(text, pattern), 1, F.size(values))
+    def accepted_spans(matches: Column) -> Column:
+        before = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(before, matches, lambda gap, match: F.length(gap) + F.length(match))
         placed = F.zip_with(
             spans.running_totals(steps),
-            values,
-            lambda end, value: F.when(accepts(value), spans.span(end - F.length(value), end)),
+            matches,
+            lambda end, match: F.when(accepts(match), spans.span(end - F.length(match), end)),
         )
-        is_any = F.exists(values, lambda value: accepts(value))
-        return F.when(is_any, F.filter(placed, lambda s: s.isNotNull())).otherwise(F.array())
+        accepted = F.filter(placed, lambda found: found.isNotNull())
+        return F.when(F.exists(matches, accepts), accepted).otherwise(F.array())
 
-    return spans.let(F.regexp_extract_all(text, F.lit(pattern), group), accepted_spans)
+    return spans.let(F.regexp_extract_all(text, F.lit(pattern), 0), accepted_spans)
 
 
 def _sortable(found: Column, rank: Column) -> Column:

@@ -53,7 +53,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
 def test_the_tokens_decode_to_the_clean_and_the_redacted_texts(spark, data_dir):
     tokens = corpus_pipeline.run(spark, data_dir)
     decoded = tokens.select("doc_id", ByteBpe().decode(F.col("token_ids")).cast("string"))
-    expected = CLEAN | {500: SECRETS[500].replace("made-up-value", REDACTION)}
+    expected = CLEAN | {500: SECRETS[500].replace("password=made-up-value", REDACTION)}
     assert in_id_order(decoded) == sorted(expected.items())
 
 

@@ -1,6 +1,7 @@
 """Secret scans. Every key and password here is made up for the test."""
 
 import random
+import re
 import string
 
 import pytest
@@ -42,7 +43,7 @@ def test_the_rules_equal_plain_pattern_matching(spark, scanner):
     texts += [*ODD_TEXTS, "token=token: abcdefgh", f"token = '{HEX}'"]
     found = [[s for s in row if s.kind != "random"] for row in secrets_of(scanner, spark, texts)]
     assert found == [brute_force.rule_secrets(text) for text in texts]
-    assert found[-2:] == [[], [("assign", 9, 33), ("hex", 9, 33)]]
+    assert found[-2:] == [[], [("assign", 0, 33), ("hex", 9, 33)]]
 
 
 def test_unseen_random_strings_are_found(spark, scanner):
@@ -81,7 +82,7 @@ def test_redaction_replaces_overlapping_secrets_once(spark, scanner):
     docs = docs_of(spark, texts)
     redacted = scanner.redact(docs)
     assert redacted.columns == docs.columns
-    expected = [f"🎵 token={REDACTION}\ufeffy, {REDACTION}", *texts[1:]]
+    expected = [f"🎵 {REDACTION}\ufeffy, {REDACTION}", *texts[1:]]
     assert [row.text for row in in_id_order(redacted)] == expected
     assert_no_python(redacted)
 
@@ -106,5 +107,6 @@ def test_the_job_on_a_realistic_corpus(spark, small_dir):
     for doc, row in zip(corpus, in_id_order(report), strict=True):
         ruled = brute_force.rule_secrets(doc.text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in ruled)
-        assert (row.spans, row.base_sha256) == (listed, brute_force.sha256(listed))
+        assert row.base_sha256 == brute_force.sha256(listed)
+        assert re.sub(r",random:\d+:\d+", "", row.spans) == listed
         assert row.n_assign + row.n_access + row.n_hex == len(ruled)
