@@ -1,12 +1,11 @@
 """Finding documents that contain a benchmark item, word for word or slightly edited.
 
-The items are indexed in blocks of bounded size, and every task scans its own documents against a
-block. The corpus is never shuffled, so an item that very many documents quote is no hot key.
+The items are indexed in blocks of bounded size. In one pass per block, every task scans its own
+documents against the index, so an item that very many documents quote is no hot key.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 from churnlab.llm.batches import per_value, utf8
 from churnlab.llm.cgk import ItemIndex, symbols_of
 from churnlab.llm.spans import once
+from churnlab.operators.joins import join_lookup, union_all
+from churnlab.sources.scratch import stored
 
 _MATCHES = "array<struct<item_id: long, edits: int>>"
 
@@ -43,34 +44,45 @@ class Decontaminator:
         ``benchmark`` has ``item_id`` and ``text``. Its repeated rows count once, and items with
         the same text are all reported.
         """
-        found = docs.select("doc_id", once(self._search(benchmark)).alias("matches"))
-        return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+        found = self._with_matches(docs.select("doc_id", "text"), benchmark)
+        return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` that contain no item, with all their columns."""
-        return docs.where(F.size(self._search(benchmark)) == 0)
-
-    def _search(self, benchmark: DataFrame) -> Column:
-        found = [F.array().cast(_MATCHES)]
-        for block in self._blocks(benchmark):
-            items = {text: symbols_of(text) for text in block}
-            items = {text: item for text, item in items.items() if len(item) >= self.min_words}
-            if items:
-                index = ItemIndex(list(items.values()), self.edit_percent, self.recall)
-                search = partial(_search_text, index=index, ids=[block[text] for text in items])
-                found.append(per_value(search, _MATCHES)(utf8()))
-        return F.sort_array(F.concat(*found))
-
-    def _blocks(self, benchmark: DataFrame) -> Iterator[dict[str, list[int]]]:
-        """The distinct texts with their ids, so many characters at a time."""
+        return self._with_matches(docs, benchmark).where(F.size("matches") == 0).select("row.*")
+
+    def _with_matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-        blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / self.block_chars)
-        for number in range(blocks):
-            block = defaultdict(list)
-            in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
-            for item_id, text in items.where(in_block).collect():
-                block[text].append(item_id)
-            yield block
+        chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
+        blocks = math.ceil(chars / self.block_chars)
+
+        def search(block: int) -> Column:
+            return self._search(items.where(F.pmod(F.hash("item_id", "text"), blocks) == block))
+
+        rows = docs.select(F.struct("*").alias("row"), "text", F.sha2(utf8(), 256).alias("digest"))
+        if blocks == 1:
+            return rows.select("row", once(F.sort_array(search(0))).alias("matches"))
+
+        # Storing each block's matches lets go of its index before the next is built.
+        hits = [
+            stored(rows.select("digest", F.explode(search(block)).alias("match")), "matches")
+            for block in range(blocks)
+        ]
+        by_text = union_all(hits).groupBy("digest").agg(F.collect_set("match").alias("found"))
+        matches = F.sort_array(F.coalesce("found", F.array())).alias("matches")
+        return join_lookup(rows.drop("text"), by_text, ["digest"], "left").select("row", matches)
+
+    def _search(self, block: DataFrame) -> Column:
+        """The matches of column ``text`` among one block of items."""
+        ids_of = defaultdict(list)
+        for item_id, text in block.collect():
+            ids_of[text].append(item_id)
+        items = {text: item for text in ids_of if len(item := symbols_of(text)) >= self.min_words}
+        if not items:
+            return F.array().cast(_MATCHES)
+        index = ItemIndex(list(items.values()), self.edit_percent, self.recall)
+        search = partial(_search_text, index=index, ids=[ids_of[text] for text in items])
+        return per_value(search, _MATCHES)(utf8())
 
 
 def _search_text(text: bytes, index: ItemIndex, ids: list[list[int]]) -> list[tuple[int, int]]:
