@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     ).where(F.col("node") != F.col("root"))
     while True:
-        by_node = edges.repartition("node").sortWithinPartitions("node")
+        by_node = edges.distinct().repartition("node").sortWithinPartitions("node")
         edges = stored(by_node.mapInArrow(_merge_into_stars, "node long, root long"), "stars")
         unsettled = stored(_unsettled(edges), "unsettled-nodes")
         if unsettled.isEmpty():

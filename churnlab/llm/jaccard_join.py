@@ -25,6 +25,7 @@ from churnlab.llm.batches import per_value, utf8
 from churnlab.llm.components import connected_components
 from churnlab.llm.divide_skip import divide_skip, inverted_lists
 from churnlab.llm.hashing import shingle_set
+from churnlab.llm.spans import fields_once
 from churnlab.operators.joins import join_lookup, salted_join
 from churnlab.sources.scratch import stored
 
@@ -64,8 +65,7 @@ class JaccardJoin:
             partial(_summary, words=self.words, percent=self.percent),
             "n_shingles long, digest binary, prefix array<long>",
         )
-        sets = texts.select("doc_id", summarize("text").alias("set")).select("doc_id", "set.*")
-        sets = stored(sets, "shingle-sets")
+        sets = stored(texts.select("doc_id", fields_once(summarize("text"))), "shingle-sets")
         linkable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         distinct = stored(
             linkable.groupBy("digest", "n_shingles").agg(
@@ -137,8 +137,7 @@ class JaccardJoin:
         )
         fetched = (
             join_lookup(texts, stored(promising, "candidate-ids"), ["doc_id"], "left_semi")
-            .select("doc_id", shingled("text").alias("set"))
-            .select("doc_id", "set.*")
+            .select("doc_id", fields_once(shingled("text")))
             .dropDuplicates(["doc_id", "digest"])
         )
         return stored(fetched.join(distinct, ["doc_id", "digest"]), "candidate-sets")
@@ -268,7 +267,8 @@ def _with_link_counts(sets: DataFrame, distinct: DataFrame, links: DataFrame) ->
         .agg(F.sum("links").alias("n_links"))
     )
     n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
-    return join_lookup(sets, counts, ["digest"], "left").withColumn("n_links", F.zeroifnull(n_links))
+    counted = join_lookup(sets, counts, ["digest"], "left")
+    return counted.withColumn("n_links", F.zeroifnull(n_links))
 
 
 def _digest_and_shingles(text: bytes, words: int) -> tuple[bytes, np.ndarray]:
