@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,19 +30,22 @@ _OPTIONS = {
     },
 }
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
+
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> Jobs:
+    """Every public function of these modules by its name."""
     return {
         name: member
-        for module in _AREAS
+        for module in areas
         for name, member in vars(module).items()
         if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
+    offered = jobs(areas)
+    args = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("churnlab").setLevel(logging.INFO)
     spark = (
@@ -50,17 +54,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         .getOrCreate()
     )
     options = {name: getattr(args, name) for name in _OPTIONS if name in args}
-    result = jobs()[args.job](spark, args.input, **options)
+    result = offered[args.job](spark, args.input, **options)
     if args.result:
         result.write.parquet(args.result)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="churnlab", description="Run a churn analysis job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job).splitlines()[0]
         parameters = inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
