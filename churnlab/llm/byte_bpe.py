@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.batches import per_value, utf8
-from churnlab.llm.spans import once
+from churnlab.llm.spans import fields_once, once
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,6 +53,13 @@ class ByteBpe:
             "doc_id", token_count(F.col("token_ids")).alias("n_tokens"), "token_ids"
         )
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """As :meth:`encode`, with the bytes that the ids are ``decoded`` to in the same pass."""
+        both = per_value(self._there_and_back, "token_ids binary, decoded binary")(utf8())
+        return docs.select("doc_id", fields_once(both)).select(
+            "doc_id", token_count(F.col("token_ids")).alias("n_tokens"), "token_ids", "decoded"
+        )
+
     def decode(self, token_ids: Column) -> Column:
         """The raw bytes of packed ids, which need not end at a character.
 
@@ -74,6 +81,10 @@ class ByteBpe:
         except KeyError:
             return None
 
+    def _there_and_back(self, text: bytes) -> tuple[bytes, bytes]:
+        token_ids = self.encode_text(text)
+        return token_ids, self.decode_ids(token_ids)
+
     def _ids(self, chunk: str) -> list[int]:
         if len(chunk) <= 2 * self._chunk_chars:
             return self._encoding.encode_ordinary(chunk)
