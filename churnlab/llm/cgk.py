@@ -37,13 +37,20 @@ MAX_WALKS = 512
 BLOCK_STEPS = 2**20
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
-_IDEOGRAPHS = r"぀-ヿ㐀-鿿"
+_IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}]")
 
+# A text of ASCII and Latin letters alone splits into the same words by a much faster byte table.
+_BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ɏ]")
+_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+
 
 def symbols_of(text: str) -> np.ndarray:
     """A hash of each word, whatever its case and the punctuation around it."""
-    return word_hashes(" ".join(_WORD.findall(text.casefold())).encode().split())
+    text = text.casefold()
+    if not text.isascii() and _BEYOND_LATIN.search(text):
+        text = " ".join(_WORD.findall(text))
+    return word_hashes(text.encode().translate(_SIGNS_TO_SPACES).split())
 
 
 class WalkHash:
@@ -145,7 +152,7 @@ class ItemIndex:
         self._edits = [len(item) * edit_percent // 100 for item in items]
 
         pairs = np.concatenate([run_hashes(item, 2) for item in items])
-        self._shift = np.uint64(64 - (16 * len(pairs) + 1).bit_length())
+        self._shift = np.uint64(64 - (64 * len(pairs) + 1).bit_length())
         self._known_pairs = np.zeros(2 ** (64 - int(self._shift)), bool)
         self._known_pairs[pairs >> self._shift] = True
 
