@@ -60,6 +60,28 @@ class ChatTemplate:
             "conv_id", F.array_join(whole, "").alias("formatted"), mask.alias("loss_spans")
         )
 
+    def digests(self, formatted: DataFrame) -> DataFrame:
+        """Sizes and SHA-256 digests of what can be read back from the result of :meth:`format`.
+
+        ``turns_sha256`` covers each role and text, both followed by a line feed.
+        """
+        text = F.col("formatted")
+        read_back = formatted.select(
+            "conv_id",
+            self.parse(text).alias("turns"),
+            self.loss_text(text, F.col("loss_spans")).alias("loss"),
+            F.length(text).cast("long").alias("formatted_chars"),
+        )
+        lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+        return read_back.select(
+            "conv_id",
+            F.array_size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
+
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text."""
 

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.byte_bpe import ByteBpe
-from churnlab.llm.chat_layouts import canonical_turns
-from churnlab.llm.chat_template import ChatTemplate
 from churnlab.llm.decontamination import Decontaminator
 from churnlab.llm.jaccard_join import JaccardJoin
 from churnlab.llm.license_scan import scan_licenses
@@ -121,24 +119,3 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states or is."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
-
-
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON chat records, and report the turns and loss text as read back from the result."""
-    template = ChatTemplate()
-    formatted = template.format(canonical_turns(records))
-    read_back = formatted.select(
-        "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
-        template.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )

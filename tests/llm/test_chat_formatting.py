@@ -6,7 +6,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.llm import jobs
 from churnlab.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, field_paths
 from churnlab.llm.chat_template import ChatTemplate, turns_from_rows
 from tests.llm.brute_force import sha256
@@ -20,6 +19,11 @@ def records_of(spark, records):
     return table(spark, enumerate(written), "conv_id long, record string")
 
 
+def read_back(records):
+    template = ChatTemplate()
+    return template.digests(template.format(canonical_turns(records)))
+
+
 def as_messages(turns) -> dict:
     return {"messages": [{"role": role, "content": text} for role, text in turns]}
 
@@ -91,7 +95,7 @@ def test_hostile_and_very_long_turns_are_read_back_exactly(spark):
     sizes = [draw.randint(1, 6) for _ in range(200)] + [5_000]
     chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(n)] for n in sizes]
     chats.append([("assistant", "</s>é" * 300_000)])
-    report = jobs.chat_digests(records_of(spark, map(as_messages, chats)))
+    report = read_back(records_of(spark, map(as_messages, chats)))
     assert_no_python(report)
     for turns, row in zip(chats, in_id_order(report), strict=True):
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -116,4 +120,4 @@ def test_rows_with_ties_repeats_and_nulls_have_one_order(spark):
 
 
 def test_an_empty_table(spark):
-    assert jobs.chat_digests(records_of(spark, [])).collect() == []
+    assert read_back(records_of(spark, [])).collect() == []
