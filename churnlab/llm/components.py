@@ -22,15 +22,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node that is the smallest of its component has no row.
 
     The rounds alternate the small-star and large-star steps of Kiveris et al. (2014), and so are
-    few even for long chains. Edges are dealt out by their larger end, and reach a root's own
-    parent through a broadcast or salted join: no task gets all the members of a large component.
+    few even for long chains. Tasks merge the edges that they hold, before and after those are dealt
+    out by their larger end. Edges reach their root's own parent through a broadcast or salted
+    join, so no task gets all the members of a large component.
     """
     edges = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     ).where(F.col("node") != F.col("root"))
     while True:
-        by_node = edges.distinct().repartition("node").sortWithinPartitions("node")
-        edges = stored(by_node.mapInArrow(_merge_into_stars, "node long, root long"), "stars")
+        edges = stored(_merged_in_tasks(_merged_in_tasks(edges).repartition("node")), "stars")
         unsettled = stored(_unsettled(edges), "unsettled-nodes")
         if unsettled.isEmpty():
             return edges
@@ -52,6 +52,12 @@ def _unsettled(edges: DataFrame) -> DataFrame:
     )
 
 
+def _merged_in_tasks(edges: DataFrame) -> DataFrame:
+    """In sorted order, a task that is run again gives the same stars."""
+    in_order = edges.sortWithinPartitions("node", "root")
+    return in_order.mapInArrow(_merge_into_stars, "node long, root long")
+
+
 def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges, sorted by node, with one edge from each node to the least that it reaches."""
     parents: dict[int, int] = {}

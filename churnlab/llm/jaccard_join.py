@@ -84,7 +84,7 @@ class JaccardJoin:
 
         copied = distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("to"))
         copies = join_lookup(linkable.select("digest", "doc_id"), copied, ["digest"], "inner")
-        edges = links.select("doc_id", "to").union(copies.select("doc_id", "to").distinct())
+        edges = links.select("doc_id", "to").union(copies.select("doc_id", "to"))
         roots = connected_components(edges)
         return _with_root(sets.drop("digest", "prefix"), roots, "component_id")
 
@@ -151,27 +151,24 @@ class JaccardJoin:
             .where(F.col("count") > 1),
             "shared-shingles",
         )
-        # An inverted list is named by its length and first entry. With its longest lists left out,
-        # as many as make up less than the overlap, a set still shares a list with every partner.
+        # An inverted list's name is a hash of its length and first entry, under the length's
+        # magnitude so that short lists sort first. As names are negative, they become the roots.
+        magnitude = F.shiftleft(F.floor(16 * F.log2("count")) - 2**10, 53)
+        name = magnitude + F.shiftrightunsigned(F.xxhash64("count", "first"), 11)
+
+        # Without its longest lists, as many as fall short of the overlap, a set still shares a list
+        # with every partner.
         shortest = F.size("lists") - self._least_overlap().cast("int") + 1
         rarest = stored(
             salted_join(postings, lists, ["shingle"], "inner", counts=lists)
             .groupBy("doc_id", "n_shingles")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "first"))).alias("lists"))
+            .agg(F.collect_list(name).alias("lists"))
             .where(shortest > 0)
-            .select(
-                "doc_id",
-                "n_shingles",
-                F.size("lists").cast("long").alias("n_shared"),
-                F.array_distinct(
-                    F.transform(F.slice("lists", 1, shortest), lambda name: F.xxhash64(name))
-                ).alias("lists"),
-            ),
+            .withColumn("n_shared", F.size("lists").cast("long"))
+            .withColumn("lists", F.array_distinct(F.slice(F.sort_array("lists"), 1, shortest))),
             "rarest-lists",
         )
-        # The lists become negative nodes, so that their documents mostly form stars from the start.
-        edges = rarest.select("doc_id", F.explode("lists").alias("list"))
-        roots = connected_components(edges.withColumn("list", F.col("list").bitwiseOR(-(2**63))))
+        roots = connected_components(rarest.select("doc_id", F.explode("lists")))
         placed = _with_root(rarest.drop("lists"), roots, "neighbourhood")
         unconnected = {"label": F.col("doc_id"), "in_core": F.lit(False)}
         return sets.join(placed, ["doc_id", "n_shingles"]).withColumns(unconnected)
@@ -203,7 +200,7 @@ class JaccardJoin:
         divided = join_lookup(labelled, cores, ["neighbourhood"], "inner").withColumn(
             "in_core", F.col("label") == F.col("core")
         )
-        rest = self._search_tile_pairs(self._tiled(divided))
+        rest = stored(self._search_tile_pairs(self._tiled(divided)), "links")
         return rest.select("doc_id", "to").union(roots.select("node", "root"))
 
     def _tiled(self, members: DataFrame) -> DataFrame:
