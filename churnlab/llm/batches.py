@@ -4,11 +4,15 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# A batch is held several times over outside the executor's heap, and Spark's default is 64 MiB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024**2
+
 # Rows of an Arrow batch that are Python objects at the same time.
 SLICE_ROWS = 256
 
@@ -20,6 +24,7 @@ def utf8(column: str = "text") -> Column:
 
 def per_value(compute: Callable[[Any], Any], result_ddl: str) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to each value of a column."""
+    prefer_small_batches(SparkSession.active())
     result_type = DataType.fromDDL(result_ddl)
     arrow_type = to_arrow_type(result_type)
 
@@ -30,6 +35,12 @@ def per_value(compute: Callable[[Any], Any], result_ddl: str) -> Callable[[Colum
     return F.arrow_udf(apply, result_type)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of Arrow batches, unless one has been chosen."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
     """The batches, cut into views of a few rows each."""
     for batch in batches:

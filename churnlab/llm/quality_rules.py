@@ -1,8 +1,10 @@
 """Rule statistics of documents, and an isolation forest that rejects those with odd statistics."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,9 @@ COUNTS = (
     "n_marked_words",
 )
 
+# The rules are written once, for counts in Spark's columns and in a task's arrays alike.
+Values = TypeVar("Values", Column, np.ndarray)
+
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -88,9 +93,9 @@ class QualityModel:
         all of them. Unless there are good and bad ones, there is no forest.
         """
         labelled = stored(
-            statistics.where(~_fails_base_rules())
+            statistics.where(~_fails_base_rules(F.col))
             .join(known_labels(labels, "quality"), "doc_id")
-            .select("doc_id", "label", _features().alias("features")),
+            .select("doc_id", "label", F.array(*_features(F.col)).alias("features")),
             "labelled-statistics",
         )
         sample = sorted(bounded_sample(labelled, max_training_rows, "doc_id").collect())
@@ -107,29 +112,40 @@ class QualityModel:
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``base_failed``, the ``anomaly`` score (0 without a forest) and ``kept``."""
-        anomaly = _anomaly(self.forest, _features()) if self.forest else F.lit(0.0)
-        scored = statistics.withColumns({"base_failed": _fails_base_rules(), "anomaly": anomaly})
-        is_ordinary = F.col("anomaly") <= self.threshold
-        return scored.withColumn("kept", ~F.col("base_failed") & is_ordinary)
+        features = F.array(*_features(F.col))
+        anomaly = _anomaly(self.forest, features) if self.forest else F.lit(0.0)
+        fails = _fails_base_rules(F.col)
+        kept = ~fails & (anomaly <= self.threshold)
+        return statistics.withColumns({"base_failed": fails, "anomaly": anomaly, "kept": kept})
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that are not rejected, with all their columns."""
-        counted = docs.select(F.struct("*").alias("row"), _counts())
-        return self.judge(counted).where("kept").select("row.*")
+        """The rows of ``docs`` that :meth:`judge` would keep, counted and scored in one step."""
+
+        def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in slices(batches):
+                counts = pa.array([_count(text) for text in texts.to_pylist()])
+                count = {name: counts.field(name).to_numpy() for name in COUNTS}.get
+                kept = ~_fails_base_rules(count)
+                if self.forest:
+                    scores = self.forest.scores(np.column_stack(_features(count)))
+                    kept &= scores.round(SCORE_DIGITS) <= self.threshold
+                yield pa.array(kept)
+
+        return docs.where(F.arrow_udf(verdicts, "boolean")(utf8()))
 
 
-def _fails_base_rules() -> Column:
-    words = F.col("n_words")
-    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+def _fails_base_rules(count: Callable[[str], Values]) -> Values:
+    words = count("n_words")
+    return (words < MIN_WORDS) | (100 * count("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
 
-def _features() -> Column:
+def _features(count: Callable[[str], Values]) -> list[Values]:
     """The counts as rates. Length is left out, as a long document is rare but none the worse."""
 
-    def rate(count: str, per: str, smoothing: int) -> Column:
-        return F.col(count) / (F.col(per) + smoothing)
+    def rate(name: str, per: str, smoothing: int) -> Values:
+        return count(name) / (count(per) + smoothing)
 
-    return F.array(
+    return [
         rate("word_chars", "n_words", 1),
         rate("n_symbols", "n_words", 1),
         rate("n_marked_words", "n_words", 1),
@@ -138,15 +154,15 @@ def _features() -> Column:
         rate("n_capitals", "word_chars", 5 * MIN_WORDS),
         rate("n_dup_lines", "n_lines", 5),
         rate("n_open_lines", "n_lines", 5),
-    )
+    ]
 
 
 def _anomaly(forest: IsolationForest, features: Column) -> Column:
     def score(points: pa.Array) -> pa.Array:
         parts = [part.flatten().to_numpy().reshape(len(part), -1) for part in slices([points])]
-        return pa.array(np.concatenate([forest.scores(part) for part in parts]))
+        return pa.array(np.concatenate([forest.scores(part) for part in parts]).round(SCORE_DIGITS))
 
-    return F.round(F.arrow_udf(score, "double")(features), SCORE_DIGITS)
+    return F.arrow_udf(score, "double")(features)
 
 
 def _best_cut(scores: np.ndarray, bad_over_good: np.ndarray) -> tuple[float, float]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from churnlab.llm import spans
-from churnlab.llm.batches import rows_of, utf8
+from churnlab.llm.batches import prefer_small_batches, rows_of, utf8
 from churnlab.llm.difference_cover import MAX_SYMBOLS, equal_to_next, suffix_array
 from churnlab.llm.hashing import run_hashes, starts_run, word_hashes
 from churnlab.operators.joins import salted_join, union_all
@@ -65,6 +65,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, group_pieces: int = 20
     if not 0 < min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}.")
     group_pieces = max(1, min(group_pieces, (MAX_SYMBOLS - SHARD_BYTES) // (2 * min_bytes)))
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(
         "doc_id",
         F.zeroifnull(F.col("doc_id").cast("long")).alias("owner"),

@@ -52,9 +52,10 @@ def test_unlabelled_junk_is_rejected_and_prose_is_kept(spark):
     texts[::12] = [text.replace(" ", draw.choice([" | ", "### "])) for text in texts[::12]]
     labels = [(n, int(n % 12 > 0)) for n in range(300)] + [(1, 0), (2, None), (None, 0), (5, 1)]
     docs = docs_of(spark, texts + ODD_TEXTS)
-    kept = QualityModel.fit(rule_statistics(docs), labels_of(spark, labels)).keep(docs)
-    assert kept.columns == docs.columns
-    assert [row.doc_id for row in in_id_order(kept)] == [n for n in range(600) if n % 12]
+    model = QualityModel.fit(rule_statistics(docs), labels_of(spark, labels))
+    assert model.keep(docs).columns == docs.columns
+    for kept in (model.keep(docs), model.judge(rule_statistics(docs)).where("kept")):
+        assert [row.doc_id for row in in_id_order(kept)] == [n for n in range(600) if n % 12]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (1, 1)]])
