@@ -67,16 +67,16 @@ class EventStore:
         """Add the events whose ``event_id`` is new. Returns the stored row of each delivered id."""
         before = self.table.version()
         new, known = delivery.select(*self.columns), self.table.history(after=before)
+        copies = delivery.groupBy("event_id").count()
         if before != NO_VERSION:
-            ids = Lookup(delivery.select("event_id").distinct())
-            near = self.table.history_near(ids.table)
+            ids = Lookup(copies)
+            copies, near = ids.table, self.table.history_near(ids.table)
             known = ids.join(near, ["event_id"], "left_semi", unique_rows=True)
-            new = join_lookup(new, known.select("event_id"), ["event_id"], "left_anti")
+            new = ids.narrowed(known.select("event_id")).join(new, ["event_id"], "left_anti")
         new = new.withColumns({"event_date": times.to_date(F.col("ts")), "source": F.lit(source)})
 
         # The shuffle that lays the events out also brings their copies together. Only an event with
         # more copies than a task should take needs one of its own, before which copies shrink.
-        copies = delivery.groupBy("event_id").count()
         if not copies.where(F.col("count") > settings.HOT_KEY_ROWS.get(new.sparkSession)).isEmpty():
             new = self._without_copies(new)
         self.table.append(self._without_copies(self.table.in_ranges(new)))

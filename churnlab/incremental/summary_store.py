@@ -11,7 +11,6 @@ from churnlab.incremental.event_store import EventStore
 from churnlab.operators import summaries
 from churnlab.operators.joins import Lookup
 from churnlab.sources.schemas import EVENTS, schema_of
-from churnlab.sources.scratch import materialize
 from churnlab.sources.versioned import FIRST_VERSION, NO_VERSION, VersionedTable
 
 
@@ -51,19 +50,17 @@ class SummaryStore:
         stamped = gained.withColumns(dict.fromkeys(stamps, stamp))
         changed = summaries.summarize(stamped, self._by, versions)
         if applied != NO_VERSION:
-            changed = materialize(changed)
-            changed = summaries.combine(changed.unionByName(self.of(changed)), self._by, versions)
-        self.table.upsert(changed, self.ledger.table.version())
+            gains = Lookup(changed)
+            changed = summaries.combine(gains.table.unionByName(self.of(gains)), self._by, versions)
+        self.table.upsert(changed, current)
         # Only now that all of the ledger is counted may its events lose their own versions.
         self.ledger.table.merge_small_writes()
         return kept
 
-    def of(self, wanted: DataFrame) -> DataFrame:
+    def of(self, wanted: Lookup) -> DataFrame:
         """The summaries of the distinct keys in ``wanted``, read from their own blocks alone."""
-        keys = self.table.keys
-        lookup = Lookup(wanted.select(*keys))
-        near = self.table.history_near(lookup.table)
-        return self.table.newest(lookup.join(near, keys, "left_semi", unique_rows=True))
+        near = self.table.history_near(wanted.table)
+        return self.table.newest(wanted.join(near, self.table.keys, "left_semi", unique_rows=True))
 
 
 def user_view(stored: DataFrame) -> DataFrame:

@@ -47,11 +47,8 @@ class Categories:
     def with_places(self, users: DataFrame) -> DataFrame:
         """Add ``<column>_place``, the number of each user's value; null if null or unseen."""
         for column in CATEGORIES:
-            places = self.lookup.part(
-                F.col("dimension") == column,
-                F.col("value").alias(column),
-                F.col("place").alias(f"{column}_place"),
-            )
+            values = self.lookup.table.where(F.col("dimension") == column).select("value", "place")
+            places = self.lookup.narrowed(values.toDF(column, f"{column}_place"))
             users = places.join(users, [column], "left").select(*users.columns, f"{column}_place")
         return users
 

@@ -44,11 +44,11 @@ class Lookup:
         self.table = materialize(table)
         self._is_small = _fits_broadcast(self.table)
 
-    def part(self, condition: Column, *columns: Column) -> "Lookup":
-        """Some of its rows and columns, which are no larger than all of them."""
-        narrowed = copy(self)
-        narrowed.table = self.table.where(condition).select(*columns)
-        return narrowed
+    def narrowed(self, table: DataFrame) -> "Lookup":
+        """A lookup of some of this one's rows and columns, which need not be measured again."""
+        smaller = copy(self)
+        smaller.table = table
+        return smaller
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str, unique_rows: bool = False

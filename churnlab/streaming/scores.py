@@ -10,6 +10,7 @@ from churnlab.incremental.summary_store import SummaryStore, user_view
 from churnlab.models import classifiers
 from churnlab.models.features import with_measure_vector
 from churnlab.models.training_sets import TrainingSet
+from churnlab.operators.joins import Lookup
 from churnlab.sources.schemas import schema_of
 from churnlab.sources.scratch import materialize
 from churnlab.sources.versioned import NO_VERSION, VersionedFolder, VersionedTable
@@ -54,7 +55,7 @@ class LiveChurnScores:
         def refresh(batch: DataFrame, batch_id: int) -> None:
             kept = self._users.apply(materialize(batch), f"batch {batch_id}")
             touched = kept.where(is_member()).select("user_id").distinct()
-            vectors = with_measure_vector(user_view(self._users.of(touched)))
+            vectors = with_measure_vector(user_view(self._users.of(Lookup(touched))))
             scores = classifiers.score(model, vectors).withColumnsRenamed(
                 {"churn": "cancelled", "score": "churn_score"}
             )
