@@ -120,15 +120,16 @@ class QualityModel:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that :meth:`judge` would keep, counted and scored in one step."""
+        forest, threshold = self.forest, self.threshold
 
         def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in slices(batches):
                 counts = pa.array([_count(text) for text in texts.to_pylist()])
                 count = {name: counts.field(name).to_numpy() for name in COUNTS}.get
                 kept = ~_fails_base_rules(count)
-                if self.forest:
-                    scores = self.forest.scores(np.column_stack(_features(count)))
-                    kept &= scores.round(SCORE_DIGITS) <= self.threshold
+                if forest:
+                    scores = forest.scores(np.column_stack(_features(count)))
+                    kept &= scores.round(SCORE_DIGITS) <= threshold
                 yield pa.array(kept)
 
         return docs.where(F.arrow_udf(verdicts, "boolean")(utf8()))
