@@ -19,6 +19,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Thousands of tiny jobs each fill a broadcast block and describe their plan.
+        .config("spark.broadcast.blockSize", "256k")
+        .config("spark.sql.ui.explainMode", "simple")
         # A zone that is off by half an hour shows any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()

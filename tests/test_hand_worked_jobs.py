@@ -8,6 +8,7 @@ import pytest
 from churnlab.domain import CANCELLATION, DOWNGRADE, UPGRADE
 from churnlab.incremental.event_store import read_current_users
 from churnlab.models import segments
+from churnlab.operators.labels import churner_events
 from churnlab.operators.users import user_table
 from churnlab.plans import (
     exploration,
@@ -18,7 +19,7 @@ from churnlab.plans import (
     subscriptions,
 )
 from churnlab.sources.tables import read_members
-from tests.builders import by_key, event, write_tables
+from tests.builders import by_key, event, log_of, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -166,6 +167,14 @@ def test_daily_moves_and_churn_after_downgrade(run):
     ]
 
 
+def test_a_cancellers_events_count_before_and_after_the_cancellation(spark, run):
+    log = [event(1, "a", level="paid"), event(2, "a", CANCELLATION, level=None), event(3, "a")]
+    log += [event(4, "a"), event(5, "b")]
+    assert by_key(churner_events(log_of(spark, log)), "event_id").keys() == {1, 2, 3, 4}
+    by_level = run(exploration.churner_events_by_level, activity_log=log)
+    assert by_level == [("free", 2, 1), ("paid", 1, 1)]
+
+
 def test_threshold_gains_and_calibration(run):
     scores = scores_of(1, "10100", [0.95, 0.65, 0.65, 0.25, 0.21])
     assert run(past_runs.best_f1_threshold, run_scores=scores) == [(1, 0.65, 2, 1, 0, 2, 0.8)]
