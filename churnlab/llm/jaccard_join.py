@@ -32,6 +32,9 @@ from churnlab.sources.scratch import stored
 # Percent of a set's hashes that step 2 counts beyond those that a partner may lack.
 EXTRA_PREFIX_PERCENT = 10
 
+# The tiles of a neighbourhood form a tree in which each has so many children.
+TILE_CHILDREN = 16
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -176,14 +179,15 @@ class JaccardJoin:
     def _connecting_links(self, members: DataFrame) -> DataFrame:
         """Enough of the links to connect whatever all of them connect.
 
-        Each tile is first searched together with its neighbourhood's first tile, which connects
-        most of a large group of near copies in linear time. That core needs no further links
-        within itself, so only the documents outside it are then searched against all tiles.
+        Each tile is first searched together with its parent tile, which connects most of a large
+        group of near copies in linear time. That core needs no further links within itself, so
+        only the documents outside it are then searched against all tiles.
         """
         tiled = stored(self._tiled(members), "tiles")
         tile, other = F.col("tile"), F.col("other")
-        others = F.when(tile == 0, F.sequence(tile, F.col("tiles") - 1)).otherwise(F.array(tile))
-        paired = tiled.withColumn("other", F.explode(others))
+        children = F.sequence(tile * TILE_CHILDREN + 1, (tile + 1) * TILE_CHILDREN)
+        paired = tiled.withColumn("other", F.explode(F.array_append(children, tile)))
+        paired = paired.where(other < F.col("tiles"))
         links = stored(self._search(paired, other, tile == other, F.lit(True)), "links")
         unfinished = tiled.where(F.col("tiles") > 2).select(members.columns)
         if unfinished.isEmpty():
@@ -236,11 +240,15 @@ class JaccardJoin:
 
     def _search(self, sets: DataFrame, search: Column, asks: Column, indexed: Column) -> DataFrame:
         percent = self.percent
-        roles = {"search": search, "asks": asks, "indexed": indexed}
+        # Hashing would give one task several of a large neighbourhood's searches, and others none.
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.pmod(F.hash("neighbourhood") + search, F.lit(tasks)).cast("int")
+        roles = {"task": task, "search": search, "asks": asks, "indexed": indexed}
         return (
             sets.withColumns(roles)
             .select("neighbourhood", *roles, "doc_id", "digest", "label", "copies", "shingles")
-            .groupBy("neighbourhood", "search")
+            .repartitionById(tasks, "task")
+            .groupBy("task", "neighbourhood", "search")
             .applyInArrow(
                 lambda table: _link_sets(table, percent),
                 "doc_id long, digest binary, to long, links long",
