@@ -234,7 +234,8 @@ class JaccardJoin:
         """Search every pair of a neighbourhood's tiles, except pairs within the core."""
         tile, other = F.col("tile"), F.col("other")
         others = F.when(F.col("in_core"), F.col("outer_tiles")).otherwise(F.col("tiles"))
-        paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        partners = F.explode(F.sequence(F.lit(0), others - 1))
+        paired = tiled.where(others > 0).withColumn("other", partners)
         pair = F.least(tile, other) * F.col("tiles") + F.greatest(tile, other)
         return self._search(paired, pair, tile <= other, tile >= other)
 
