@@ -42,7 +42,7 @@ UNIT_WORDS = 200
 LENGTH_POWERS = (0.125, 0.25, 0.5, 1.0)
 
 # Lengths of the word beginnings that may be learnt as stems.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 11)
 
 # A term is learnt if so great a share of its documents is toxic, and if chance would give at most
 # so many terms a record like its own.
@@ -158,11 +158,30 @@ def _marking_terms(examples: DataFrame, toxic_share: float, most: int) -> list[s
     )
     terms_with = dict(counts.groupBy("documents").count().collect())
     precise = counts.where(F.col("toxic") >= MIN_PRECISION * F.col("documents"))
-    return [
-        term
+    marking = {
+        term: documents
         for term, documents, toxic in precise.orderBy(F.desc("toxic"), "term").take(most)
         if terms_with[documents] * _chance(toxic, documents, toxic_share) <= MAX_CHANCE_TERMS
-    ]
+    }
+    return _most_specific(marking)
+
+
+def _most_specific(documents_of: Mapping[str, int]) -> list[str]:
+    """The terms, without any stem that was seen only in the documents of one longer term.
+
+    That "pathetic" marks toxic documents is no evidence against "path".
+    """
+    unsupported = {
+        stem
+        for term, documents in documents_of.items()
+        for stem in _stems({term.rstrip("*")}) - {term}
+        if documents_of.get(stem) == documents
+    }
+    return [term for term in documents_of if term not in unsupported]
+
+
+def _stems(words: set[str]) -> set[str]:
+    return {f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n}
 
 
 def _chance(successes: int, trials: int, rate: float) -> float:
@@ -201,7 +220,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, toxic = Counter(), Counter()
         for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
             words = set(folded_words(text.decode(errors="replace")))
-            terms = words | {f"{w[:n]}*" for n in STEM_LENGTHS for w in words if len(w) >= n}
+            terms = words | _stems(words)
             documents.update(terms)
             toxic.update(terms if label else ())
         yield pa.record_batch(

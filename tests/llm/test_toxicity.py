@@ -9,7 +9,7 @@ from churnlab.llm import jobs
 from churnlab.llm.lexicon import Matcher
 from churnlab.llm.tables import read_corpus_table
 from churnlab.llm.toxicity import ToxicityModel, is_held_out
-from tests.llm.corpus import ODD_TEXTS, docs_of, in_id_order, odd_docs, prose, table
+from tests.llm.corpus import ODD_TEXTS, docs_of, in_id_order, odd_docs, prose, table, words
 
 
 @pytest.mark.parametrize(
@@ -61,6 +61,19 @@ def test_new_stems_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     assert [row.predicted for row in in_id_order(model.score(probes))] == [1, 0, 1]
 
 
+def test_a_stem_is_no_shorter_than_its_examples_support(spark):
+    draw = random.Random(3)
+    extras = {0: "walnutbrain", 1: "harbour", 2: "harbourr{}"}
+    texts = [
+        f"{prose(draw, 60)} {extras.get(n % 8, '').format(words(draw, 1)[0])}" for n in range(400)
+    ]
+    labels = table(spark, [(n, int(n % 8 in (0, 2))) for n in range(400)], "doc_id long, toxic int")
+    model = ToxicityModel().fit(docs_of(spark, texts), labels)
+    probes = docs_of(spark, ["You walnutbrain", "You harbourrat", "A walnut", "The harbour"])
+    rows = in_id_order(model.score(probes))
+    assert [(row.predicted, row.n_hits) for row in rows] == [(1, 1), (1, 1), (0, 0), (0, 0)]
+
+
 def test_held_out_accuracy_on_a_realistic_corpus(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
     held_out = jobs.toxicity_scores(spark, large_dir).where("held_out")
