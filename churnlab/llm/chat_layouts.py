@@ -51,7 +51,11 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each object of the list at ``path``, from its fields ``role`` and ``text``."""
+    """A turn for each object of the list at ``path``, from its fields ``role`` and ``text``.
+
+    A text may be a list of parts, of which some have a field ``text``. Each part then gives a
+    line; one without that field, such as an image, gives its JSON.
+    """
 
     path: str
     role: str
@@ -66,17 +70,41 @@ class Messages:
         return F.transform(
             messages,
             lambda message: _turn(
-                _canonical_role(_text_at(message, self.role)), _text_at(message, self.text)
+                _canonical_role(_text_at(message, self.role)), _content_at(message, self.text)
             ),
         )
 
 
+@dataclass(frozen=True)
+class Exchanges:
+    """A user and an assistant turn for each pair of texts in the optional list at ``path``.
+
+    Any value but null or a list of pairs leaves the record with null turns.
+    """
+
+    path: str
+
+    def paths(self) -> dict[str, bool]:
+        """Its field paths, and whether a record must have each."""
+        return {self.path: False}
+
+    def turns(self, record: Column) -> Column:
+        def exchange(pair: Column) -> Column:
+            return F.array(_turn(F.lit("user"), pair[0]), _turn(F.lit("assistant"), pair[1]))
+
+        pairs = F.try_variant_get(record, f"$.{self.path}", "array<array<string>>")
+        are_pairs = F.forall(pairs, lambda pair: F.array_size(pair) == 2)
+        return F.when(_text_at(record, self.path).isNull(), F.array()).when(
+            are_pairs, F.flatten(F.transform(pairs, exchange))
+        )
+
+
 @dataclass(frozen=True)
 class Layout:
     """A named mapping, whose parts give the turns in order."""
 
     name: str
-    parts: Sequence[Turn | Messages]
+    parts: Sequence[Turn | Messages | Exchanges]
 
     def paths(self) -> dict[str, bool]:
         """All field paths, and whether a record must have each."""
@@ -93,15 +121,18 @@ class Layout:
 
 _SYSTEM = Turn("system", "system", optional=True)
 
+# What may come before the one exchange of a flat record.
+_LEAD = (_SYSTEM, Exchanges("history"))
+
 LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
     Layout("conversations", [_SYSTEM, Messages("conversations", "from", "value")]),
     Layout("dialog", [Messages("dialog.turns", "author.role", "text")]),
-    Layout("completion", [_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")]),
-    Layout("response", [_SYSTEM, Turn("user", "prompt"), Turn("assistant", "response")]),
-    Layout("question", [_SYSTEM, Turn("user", "question", "context"), Turn("assistant", "answer")]),
+    Layout("completion", [*_LEAD, Turn("user", "prompt"), Turn("assistant", "completion")]),
+    Layout("response", [*_LEAD, Turn("user", "prompt"), Turn("assistant", "response")]),
+    Layout("question", [*_LEAD, Turn("user", "question", "context"), Turn("assistant", "answer")]),
     Layout(
-        "instruction", [_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output")]
+        "instruction", [*_LEAD, Turn("user", "instruction", "input"), Turn("assistant", "output")]
     ),
 )
 
@@ -163,6 +194,13 @@ def _text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "string")
 
 
+def _content_at(message: Column, path: str) -> Column:
+    parts = F.try_variant_get(message, f"$.{path}", "array<variant>")
+    has_text = F.exists(parts, lambda part: _text_at(part, "text").isNotNull())
+    lines = F.transform(parts, lambda part: F.coalesce(_text_at(part, "text"), part.cast("string")))
+    return F.when(has_text, F.array_join(lines, "\n")).otherwise(_text_at(message, path))
+
+
 def _turn(role: Column, text: Column) -> Column:
     empty = F.lit("")
     return F.struct(F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))

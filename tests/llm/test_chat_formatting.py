@@ -58,6 +58,27 @@ def test_optional_null_and_unusual_fields(spark):
     ]
 
 
+def test_earlier_exchanges_come_between_the_system_turn_and_the_last(spark):
+    last = {"system": "Be brief", "instruction": "Hi", "output": "Hello"}
+    histories = [[["a", "b"], [None, 4]], [], None, [["a"]], [{"role": "user"}], [None], "a"]
+    records = [last | {"history": history} for history in histories]
+    rows = in_id_order(canonical_turns(records_of(spark, records)))
+    system = [("system", "Be brief")]
+    earlier = [("user", "a"), ("assistant", "b"), ("user", ""), ("assistant", "4")]
+    readable = [system + earlier + EXCHANGE, system + EXCHANGE, system + EXCHANGE]
+    assert [row.turns for row in rows] == readable + [None] * 4
+
+
+def test_a_message_in_parts_gives_a_line_for_each(spark):
+    parts = [{"type": "text", "text": "Look"}, {"image": "a.png"}, {"text": "Well?"}]
+    record = as_messages([("user", parts), ("assistant", [1, 2]), ("user", '[{"text": "a"}]')])
+    assert [turn.text for turn in canonical_turns(records_of(spark, [record])).first().turns] == [
+        'Look\n{"image":"a.png"}\nWell?',
+        "[1,2]",
+        '[{"text": "a"}]',
+    ]
+
+
 def test_records_that_fit_no_layout_stay_with_nulls(spark):
     records = [None, "", "{", "[1]", '{"a":1,"a":2}', {"prompt": "Hi"}, {"messages": "Hi"}] * 2
     turns = canonical_turns(records_of(spark, records))
