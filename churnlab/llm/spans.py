@@ -33,11 +33,21 @@ def span(start: Column, end: Column) -> Column:
 
 
 def running_totals(amounts: Column) -> Column:
-    """The sums of an array's first 1, 2, 3, ... elements, in a logarithmic number of passes."""
+    """The sums of an array's first 1, 2, 3, ... elements."""
+    return _running(amounts, lambda total, earlier: total + F.zeroifnull(earlier))
+
+
+def running_minima(amounts: Column) -> Column:
+    """The least of an array's first 1, 2, 3, ... elements."""
+    return _running(amounts, F.least)
+
+
+def _running(amounts: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """A logarithmic number of passes, each combining every value with an earlier one, or null."""
 
     def add_earlier(totals: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda total, i: total + F.zeroifnull(F.get(totals, i - reach)))
+        return F.transform(totals, lambda total, i: combine(total, F.get(totals, i - reach)))
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

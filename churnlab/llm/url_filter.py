@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.spans import let
+from churnlab.llm.spans import let, running_minima, running_totals
 from churnlab.operators.joins import join_lookup
 
 ALLOW_LIST = "allow"
@@ -58,6 +58,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     all others block. The entry with the longest path decides, then that with the longest host,
     then the allow list, then the last list by name.
 
+    URLs and patterns are compared after decoding percent escapes and resolving ``.`` and ``..``.
     A capture without a host or a time is not blocked. Repeated captures are reported once.
     """
     intervals = validity_intervals(entries)
@@ -107,11 +108,34 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _host(url: Column) -> Column:
-    return F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
+    return F.btrim(F.lower(let(F.regexp_extract(url, _URL, 1), _unescaped)), F.lit("."))
 
 
 def _path_segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    unescaped = F.transform(F.split(F.regexp_extract(url, _URL, 2), "/"), _unescaped)
+    return let(F.filter(unescaped, lambda segment: ~segment.isin("", ".")), _without_steps_back)
+
+
+def _unescaped(part: Column) -> Column:
+    """Percent escapes decoded, unless one is malformed. An escaped slash separates nothing."""
+    decoded = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    slashless = F.replace(decoded, F.lit("/"), F.lit("%2F"))
+    return F.coalesce(F.when(part.contains("%"), slashless), part)
+
+
+def _without_steps_back(segments: Column) -> Column:
+    """Resolve ``..``: a segment stays if the path never gets shallower after it."""
+
+    def staying(depths: Column) -> Column:
+        shallowest = F.reverse(running_minima(F.reverse(depths)))
+        return let(
+            F.zip_with(depths, shallowest, lambda depth, least: depth == least),
+            lambda stays: F.filter(segments, lambda segment, i: (segment != "..") & stays[i]),
+        )
+
+    steps = F.transform(segments, lambda segment: F.when(segment == "..", -1).otherwise(1))
+    resolved = let(running_totals(steps), staying)
+    return F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
 
 
 def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Column:

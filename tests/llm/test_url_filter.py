@@ -71,6 +71,28 @@ def test_which_urls_a_pattern_covers(spark):
     assert {row.url: row.blocked for row in rows} == expected
 
 
+def test_escapes_and_dot_segments_hide_no_url(spark):
+    listed = ["bad.example", "mixed.example/ads", "mixed.example/x/../caf%C3%A9+t"]
+    entries = [("spam", pattern, "add", day(0)) for pattern in listed]
+    entries += [("allow", "bad.example/help", "add", day(0))]
+    expected = {
+        "http://%42ad%2Eexample/": True,
+        "http://mixed.example/%61ds/100%": True,
+        "http://mixed.example/./a/b/../%2e%2E/ads": True,
+        "http://mixed.example/../../ads": True,
+        "http://mixed.example" + "/a" * 20_000 + "/.." * 20_000 + "/ads": True,
+        "http://mixed.example/café+t": True,
+        "http://bad.example/help/../shop": True,
+        "http://bad.example/help%2Fshop": True,
+        "http://bad.example/help/a/..": False,
+        "http://mixed.example/ads/..": False,
+        "http://mixed.example/%2561ds": False,
+        "http://mixed.example/caf%C3%A9%20t": False,
+    }
+    rows = judged(spark, [(url, moment(1)) for url in expected], entries)
+    assert [row.blocked for row in rows] == list(expected.values())
+
+
 @pytest.mark.parametrize("strategies", [None, "as_if_large"])
 def test_decisions_equal_replaying_the_lists_for_each_capture(spark, request, strategies):
     if strategies:
