@@ -1,6 +1,7 @@
 """The built-in catalogue: short public licences in full, and the usual notices of many more."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlab.sources.tables import small_table
 
@@ -152,3 +153,10 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         wordings.append((license_id, f"SPDX-License-Identifier: {license_id}"))
     rows = ({"license": license_id, "text": text} for license_id, text in wordings)
     return small_table(spark, rows, "license string, text string")
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`known_licenses`, from a folder of UTF-8 files named like ``GPL-3.0.txt``."""
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(license_id.alias("license"), F.col("value").alias("text"))

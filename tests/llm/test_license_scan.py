@@ -5,7 +5,7 @@ import textwrap
 
 from churnlab.llm import jobs
 from churnlab.llm.license_scan import scan_licenses
-from churnlab.llm.license_texts import FULL_TEXTS, RESERVED_RIGHTS
+from churnlab.llm.license_texts import FULL_TEXTS, RESERVED_RIGHTS, known_licenses, read_licenses
 from churnlab.llm.tables import read_corpus_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -63,6 +63,16 @@ def test_a_catalogue_of_ones_own(spark, as_if_large):
     assert scanned(spark, ["one"], catalogue.limit(0)) == [([], False)]
 
 
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    terms = "\n\n".join(prose(random.Random(n), 300) for n in range(20))
+    (tmp_path / "House-1.0+.txt").write_text(f"Copyright (c) <year> <owner>\n\n{terms}")
+    (tmp_path / "Empty.txt").touch()
+    catalogue = known_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    texts = [f"© 2021 Ann Example\n{textwrap.fill(terms, 50)}", FULL_TEXTS["MIT"], terms[:-20], ""]
+    expected = [(["House-1.0+"], True), (["MIT"], True), ([], False), ([], False)]
+    assert scanned(spark, texts, catalogue) == expected
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = in_id_order(scan_licenses(odd_docs(spark, FULL_TEXTS["ISC"])))
     assert rows == [(None, ["ISC"], True), (1, ["ISC"], True)]
