@@ -46,6 +46,9 @@ BAND_FACTOR = 12
 
 _BYTE_HASHES = word_hashes([bytes([value]) for value in range(256)])
 
+# The least and the greatest byte that continues a UTF-8 character.
+_CONTINUATION = (b"\x80", b"\xbf")
+
 # A text is identified by its document's id and its checksum, as ids may be null or repeated.
 _TEXT = ["owner", "checksum"]
 _PLACE = [*_TEXT, "start"]
@@ -62,12 +65,35 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, group_pieces: int = 20
 
     ``group_pieces`` bounds the pieces of one anchor in a shard, and changes no result.
     """
+    return _with_removed(docs, F.col("doc_id"), min_bytes, group_pieces).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        "removed",
+        _outside(F.col("removed")).cast("binary").alias("kept"),
+    )
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 200, group_pieces: int = 2000) -> DataFrame:
+    """``docs`` with all their columns, and texts that lack what :func:`remove_repeats` removes.
+
+    A character that loses any of its bytes goes entirely, so valid UTF-8 stays valid and the result
+    can be tokenized. A null text stays null, and one that is repeated throughout becomes empty.
+    """
+    # The text travels once, as bytes; the row only remembers whether it had one.
+    row = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), "")).alias("row")
+    kept = F.concat("row.text", _outside(_whole_characters(F.col("removed"))))
+    marked = _with_removed(docs, row, min_bytes, group_pieces)
+    return marked.select(spans.fields_once(F.col("row").withField("text", kept)))
+
+
+def _with_removed(docs: DataFrame, carried: Column, min_bytes: int, group_pieces: int) -> DataFrame:
+    """The ``carried`` column of each document, its ``text`` as bytes and the ``removed`` spans."""
     if not 0 < min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}.")
     group_pieces = max(1, min(group_pieces, (MAX_SYMBOLS - SHARD_BYTES) // (2 * min_bytes)))
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(
-        "doc_id",
+        carried,
         F.zeroifnull(F.col("doc_id").cast("long")).alias("owner"),
         F.hash(utf8()).alias("checksum"),
         utf8().alias("text"),
@@ -92,7 +118,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, group_pieces: int = 20
         .groupBy(*_TEXT)
         .agg(spans.merged(F.flatten(F.collect_list("alone"))).alias("unique"))
     )
-    return _cut_out(texts.join(stored(unique, "unique-runs"), _TEXT, "left"), min_bytes)
+    placed = texts.join(stored(unique, "unique-runs"), _TEXT, "left")
+    return placed.withColumn("removed", _repeated_bytes(min_bytes))
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
@@ -177,19 +204,32 @@ def _split_into_bands(pieces: DataFrame, width: int, min_bytes: int) -> DataFram
     )
 
 
-def _cut_out(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Remove the bytes of all windows that are not among a text's ``unique`` runs."""
-    size = F.length("text")
-    between = spans.gaps(F.coalesce("unique", F.array()), size - min_bytes + 1)
+def _repeated_bytes(min_bytes: int) -> Column:
+    """The spans of ``text`` under any window that is not among its ``unique`` runs."""
+    between = spans.gaps(F.coalesce("unique", F.array()), F.length("text") - min_bytes + 1)
     repeated = F.filter(between, lambda run: run.start < run.end)
     covered = F.transform(repeated, lambda run: spans.span(run.start, run.end + min_bytes - 1))
-    kept = spans.byte_slices(F.col("text"), spans.gaps(F.col("removed"), size))
-    return texts.withColumn("removed", spans.merged(covered)).select(
-        "doc_id",
-        size.cast("long").alias("n_bytes"),
-        "removed",
-        F.array_join(kept.cast("array<string>"), "").cast("binary").alias("kept"),
-    )
+    return spans.merged(covered)
+
+
+def _whole_characters(runs: Column) -> Column:
+    """The runs of bytes of ``text``, widened until none starts or ends inside a character."""
+
+    def boundary(place: Column, direction: int) -> Column:
+        nearby = F.sequence(place, place + 3 * direction)
+        starts = F.filter(nearby, lambda p: ~F.substring("text", p + 1, 1).between(*_CONTINUATION))
+        return F.coalesce(F.get(starts, 0), place)
+
+    def widened(run: Column) -> Column:
+        return spans.span(F.greatest(boundary(run.start, -1), F.lit(0)), boundary(run.end, 1))
+
+    return spans.merged(F.transform(runs, widened))
+
+
+def _outside(runs: Column) -> Column:
+    """The bytes of ``text`` that none of the runs covers, as one string."""
+    kept = spans.byte_slices(F.col("text"), spans.gaps(runs, F.length("text")))
+    return F.array_join(kept.cast("array<string>"), "")
 
 
 def _window_span() -> Column:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from churnlab.llm import jobs
 from churnlab.llm.difference_cover import suffix_array
-from churnlab.llm.suffix_dedup import remove_repeats
+from churnlab.llm.suffix_dedup import remove_repeats, without_repeats
 from churnlab.llm.tables import read_corpus_table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_id_order, prose, table
@@ -65,6 +65,25 @@ def test_a_cut_may_fall_inside_a_character(spark):
     assert removals(result) == [([(0, 5)], b"\xa9"), ([(0, 5)], b"\xa8")]
 
 
+def test_documents_keep_their_columns_and_only_whole_characters(spark):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("aéèũ€₭🎵🎶", k=draw.randint(0, 25))) for _ in range(20)]
+    texts += [*ODD_TEXTS, texts[0], "é" + "€" * 40_000 + "₭"]
+
+    def untouched(text: str, runs: list) -> str:
+        owners = [place for place, character in enumerate(text) for _ in character.encode()]
+        lost = {place for start, end in runs for place in owners[start:end]}
+        return "".join(character for place, character in enumerate(text) if place not in lost)
+
+    removed = [runs for runs, _ in brute_force.without_repeats(texts, 9)]
+    docs = docs_of(spark, texts)
+    result = without_repeats(docs, min_bytes=9)
+    assert result.dtypes == docs.dtypes
+    assert [(row.text, row.row) for row in in_id_order(result)] == [
+        (text and untouched(text, runs), "extra") for text, runs in zip(texts, removed)
+    ]
+
+
 def test_repeated_rows_and_null_ids(spark):
     draw = random.Random(6)
     twice, *others = (prose(draw, 60) for _ in range(4))
@@ -74,8 +93,9 @@ def test_repeated_rows_and_null_ids(spark):
     assert kept == sorted([("", 1), ("", 1), *zip(others, [1, None, 0])])
 
 
-def test_an_empty_table(spark):
-    assert remove_repeats(docs_of(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [remove_repeats, without_repeats])
+def test_an_empty_table(spark, operator):
+    assert operator(docs_of(spark, [])).collect() == []
 
 
 def test_the_job_equals_brute_force_on_a_realistic_corpus(spark, small_dir):
