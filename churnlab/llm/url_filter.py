@@ -107,6 +107,19 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def allowed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of ``captures`` that :func:`judge_captures` does not block, with all their columns.
+
+    Only ``url`` and ``fetched_at`` decide. Repeated rows stay or go together, and a capture without
+    a host or a time stays.
+    """
+    fetch = ["url", "fetched_at"]
+    judged = judge_captures(captures.select(*fetch, F.lit(0).alias("page_id")), entries)
+    blocked = judged.where("blocked").select(*fetch)
+    rows = captures.select(*fetch, F.struct("*").alias("row"))
+    return join_lookup(rows, blocked, fetch, "left_anti").select("row.*")
+
+
 def _host(url: Column) -> Column:
     return F.btrim(F.lower(let(F.regexp_extract(url, _URL, 1), _unescaped)), F.lit("."))
 

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from churnlab.llm.url_filter import judge_captures, validity_intervals
+from churnlab.llm.url_filter import allowed_captures, judge_captures, validity_intervals
 from tests.llm.corpus import assert_no_python, in_id_order, table
 
 
@@ -120,6 +120,20 @@ def test_decisions_equal_replaying_the_lists_for_each_capture(spark, request, st
     assert all(row.blocked == (row.list in ("malware", "spam")) for row in rows)
 
 
+@pytest.mark.parametrize("strategies", [None, "as_if_large"])
+def test_allowed_captures_keep_their_columns_and_their_repeats(spark, request, strategies):
+    if strategies:
+        request.getfixturevalue(strategies)
+    allowed = [(None, None, moment(2)), (1, "bad.example", None), (2, "bad.example", moment(0))]
+    allowed += [(3, "good.example", moment(2))] * 2
+    blocked = [(page_id, "bad.example", moment(2)) for page_id in (None, *range(3, 60))]
+    captures = table(spark, allowed + blocked, "page_id long, url string, fetched_at timestamp")
+    kept = allowed_captures(captures, entries_of(spark, [("spam", "bad.example", "add", day(1))]))
+    assert_no_python(kept)
+    assert kept.dtypes == captures.dtypes
+    assert [row[:2] for row in in_id_order(kept)] == [row[:2] for row in allowed]
+
+
 def test_repeated_and_null_captures_and_empty_tables(spark):
     entries = [("spam", "bad.example", "add", day(0))]
     rows = [(None, "bad.example", moment(1))] * 2 + [(1, "bad.example", None)]
