@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.batches import per_value, slices, utf8
 from churnlab.llm.hashing import shingle_set
 from churnlab.llm.lexicon import Matcher, folded_words, search_key
-from churnlab.llm.spans import fields_once
+from churnlab.llm.spans import fields_once, let
 from churnlab.llm.tables import bounded_sample, known_labels
 from churnlab.sources.scratch import stored
 
@@ -72,16 +72,16 @@ class ToxicityModel:
 
         Only the text is looked at. A null or empty one has the score of any text without hits.
         """
-        weigh = partial(
-            _weigh, matcher=self._matcher(), weights=np.array(list(self.weights.values()))
-        )
-        found = per_value(weigh, "words long, n_hits long, weight double")(utf8())
-        evidence = F.col("weight") / F.pow(1 + F.col("words") / UNIT_WORDS, self.length_power)
-        score = 1 / (1 + F.exp(-self.bias - evidence))
-        return docs.select("doc_id", fields_once(found)).select(
+        score = self._score(F.col("weight"), F.col("words"))
+        return docs.select("doc_id", fields_once(self._found())).select(
             "doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "n_hits"
         )
 
+    def keep(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The rows of ``docs`` whose :meth:`score` is below ``threshold``, with all columns."""
+        score = let(self._found(), lambda found: self._score(found.weight, found.words))
+        return docs.where(score < threshold)
+
     def fit(
         self,
         docs: DataFrame,
@@ -125,6 +125,15 @@ class ToxicityModel:
         reweighed = dict(zip(self.weights, weights))
         return replace(self, weights=reweighed, bias=bias, length_power=power)
 
+    def _found(self) -> Column:
+        weights = np.array(list(self.weights.values()))
+        weigh = partial(_weigh, matcher=self._matcher(), weights=weights)
+        return per_value(weigh, "words long, n_hits long, weight double")(utf8())
+
+    def _score(self, weight: Column, words: Column) -> Column:
+        evidence = weight / F.pow(1 + words / UNIT_WORDS, self.length_power)
+        return 1 / (1 + F.exp(-self.bias - evidence))
+
     def _matcher(self) -> Matcher:
         return Matcher(list(self.weights), self.exceptions)
 

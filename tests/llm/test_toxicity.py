@@ -39,6 +39,15 @@ def test_hits_weigh_less_in_a_longer_text(spark):
     assert (short.predicted, longest.predicted, longest.n_hits) == (1, 0, 2)
 
 
+def test_documents_below_the_threshold_are_kept_with_their_columns(spark):
+    docs = docs_of(spark, ["You stupid 1d1ot", "An ugly day", "Take out the trash", None])
+    model = ToxicityModel()
+    assert in_id_order(model.keep(docs)) == in_id_order(docs)[1:]
+    assert [row.doc_id for row in in_id_order(model.keep(docs, threshold=0.2))] == [2, 3]
+    assert [model.keep(odd_docs(spark, text)).count() for text in ("Hello", "moron")] == [3, 0]
+    assert model.keep(docs_of(spark, [])).collect() == []
+
+
 def test_odd_rows_and_an_empty_table(spark):
     model = ToxicityModel()
     (outcome,) = {row[1:] for row in model.score(docs_of(spark, ODD_TEXTS)).collect()}
