@@ -1,5 +1,6 @@
 """Features, classifiers and their evaluation, on MLlib.
 
-Only values whose number is fixed by the model reach Python: ranges, category names, weights and
-metrics. Everything with a row per user stays distributed.
+Only values whose number is fixed by the model are collected: ranges, category names, weights,
+metrics, and the trees' sums and threshold samples. Everything with a row per user stays
+distributed.
 """

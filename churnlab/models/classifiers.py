@@ -23,6 +23,7 @@ from churnlab.functions.values import flag
 from churnlab.models.features import numeric_slot_names, slot_names, with_slots
 
 TREES = 20
+STEP_SIZE = 0.1
 
 
 @dataclass(frozen=True, order=True)
@@ -36,7 +37,7 @@ class TreeSettings:
 def boosted_trees(settings: TreeSettings = TreeSettings()) -> GBTClassifier:
     return GBTClassifier(
         maxIter=TREES,
-        stepSize=0.1,
+        stepSize=STEP_SIZE,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         seed=SEED,

@@ -241,6 +241,19 @@ def with_slots(rows: DataFrame, names: Sequence[str], column: str) -> DataFrame:
     return rows.withColumn(column, F.array(*[entries.get(name, F.lit(0.0)) for name in names]))
 
 
+def set_flags(rows: DataFrame) -> Column:
+    """The numbers of the 0/1 slots that are 1, read without making the vector dense."""
+    numeric = set(numeric_slot_names(rows))
+    amounts = [idx for idx, name in enumerate(slot_names(rows)) if name in numeric]
+    vector = F.unwrap_udt("features")
+
+    def slot(value: Column, place: Column) -> Column:
+        return F.when(value != 0, F.coalesce(F.get(vector["indices"], place), place))
+
+    slots = F.array_compact(F.transform(vector["values"], slot))
+    return F.filter(slots, lambda idx: ~idx.isin(amounts))
+
+
 def select_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Cut ``features`` down to the named slots, in that order. A name it lacks gives 0."""
     return (

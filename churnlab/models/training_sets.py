@@ -22,6 +22,9 @@ FOLDS = 3
 # No user is in this fold, so a fit that leaves it out sees all train users.
 NO_FOLD = -1
 
+# Even the smallest set is fitted in this many tasks.
+MIN_PARTITIONS = 2
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -50,13 +53,17 @@ class TrainingSet:
         cells = rows.groupBy("split", "fold", "label").count().collect()
         counts = {(cell.split, cell.fold, cell.label): cell["count"] for cell in cells}
         needed = sum(counts.values()) / settings.USERS_PER_PARTITION.get(rows.sparkSession)
-        dealt = rows.repartition(max(2, math.ceil(needed)), "user_id")
+        dealt = rows.repartition(max(MIN_PARTITIONS, math.ceil(needed)), "user_id")
         return cls(target, materialize(dealt.sortWithinPartitions("user_id")), counts)
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
     @property
     def users(self) -> int:
         return sum(self.counts.values())
@@ -80,10 +87,18 @@ class TrainingSet:
         """The rows of the given splits."""
         return self.rows.where(F.col("split").isin(*splits))
 
+    def train_labels(self, without_fold: int = NO_FOLD) -> Counter[int]:
+        """The train users of each label, or those of the other folds."""
+        labels = Counter()
+        for (_, fold, label), users in self.counts.items():
+            if fold not in (None, without_fold):
+                labels[label] += users
+        return labels
+
     def fit(self, estimator: Estimator, without_fold: int = NO_FOLD) -> Transformer:
         """Fit on the train users, or on those of the other folds."""
-        labels = {label for _, fold, label in self.counts if fold not in (None, without_fold)}
-        return classifiers.fit(estimator, self.rows.where(F.col("fold") != without_fold), labels)
+        rows = self.rows.where(F.col("fold") != without_fold)
+        return classifiers.fit(estimator, rows, self.train_labels(without_fold))
 
     def reduced_to(self, features: Sequence[str]) -> "TrainingSet":
         """The same users, splits and folds with only the named features."""

@@ -2,12 +2,13 @@
 
 MLlib's ``CrossValidator`` works through folds one after another and discards their scores. Here
 all folds of all candidates are fitted side by side, and evaluated together in one exact pass.
+On a large set, the folds of boosted trees also share their passes over the users.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
+from functools import partial
 from statistics import fmean
 
 from pyspark.ml import Estimator, Transformer
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.draws import TEST, VALIDATION
-from churnlab.models import classifiers
+from churnlab.models import boosting, classifiers
 from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.evaluation import Fit, fit_trees
 from churnlab.models.metrics import ranking_areas
-from churnlab.models.training_sets import FOLDS, NO_FOLD, TrainingSet
+from churnlab.models.training_sets import FOLDS, TrainingSet
 from churnlab.operators.joins import union_all
 from churnlab.sources.tables import small_table
 
@@ -63,26 +64,44 @@ def cross_validate(candidates: Sequence[Candidate], refit: bool = False) -> list
     With ``refit``, each candidate is also fitted on all train users, alongside its folds.
     """
 
-    def hold_out(task: tuple[int, int]) -> tuple[Transformer, DataFrame]:
-        number, fold = task
+    def hold_out(number: int, fold: int) -> DataFrame:
         data, estimator = candidates[number]
         model = data.fit(estimator.copy(), without_fold=fold)
-        logger.info("Fitted model %d of %d.", tasks.index(task) + 1, len(tasks))
+        logger.info("Fitted candidate %d of %d without fold %d.", number + 1, len(candidates), fold)
         scored = classifiers.score(model, data.rows.where(F.col("fold") == fold))
-        return model, scored.drop("features").withColumn("candidate", F.lit(number))
-
-    folds = [*range(FOLDS), NO_FOLD] if refit else range(FOLDS)
-    tasks = list(product(range(len(candidates)), folds))
-    fitted = dict(zip(tasks, map_concurrently(candidates[0][0].spark, hold_out, tasks)))
-    models = {task: model for task, (model, _) in fitted.items()}
-    scores = {task: scored for task, (_, scored) in fitted.items() if task[1] != NO_FOLD}
-    evaluated = ranking_areas(union_all(list(scores.values())), ["candidate", "fold"])
+        return scored.drop("features").withColumn("candidate", F.lit(number))
+
+    def hold_out_together(numbers: list[int]) -> DataFrame:
+        data, _ = candidates[numbers[0]]
+        scored = boosting.out_of_fold_scores(data, [shared[number] for number in numbers])
+        logger.info("Fitted all folds of %d candidates for %s.", len(numbers), data.target)
+        return scored.withColumn("candidate", F.get(F.lit(numbers), "cell")).drop("cell")
+
+    def scores_of(number: int) -> DataFrame:
+        parts = [scored for (numbers, _), scored in zip(steps, scores) if number in numbers]
+        return union_all(parts).where(F.col("candidate") == number).drop("candidate")
+
+    shared = [boosting.shared_settings(*candidate) for candidate in candidates]
+    by_set: dict[int, list[int]] = {}
+    alone = []
+    for number, (data, _) in enumerate(candidates):
+        if shared[number]:
+            by_set.setdefault(id(data), []).append(number)
+        else:
+            alone += [([number], partial(hold_out, number, fold)) for fold in range(FOLDS)]
+    steps = [(numbers, partial(hold_out_together, numbers)) for numbers in by_set.values()] + alone
+    actions = [action for _, action in steps]
+    if refit:
+        actions += [partial(data.fit, estimator.copy()) for data, estimator in candidates]
+    results = map_concurrently(candidates[0][0].spark, lambda action: action(), actions)
+    scores, models = results[: len(steps)], results[len(steps) :]
+    evaluated = ranking_areas(union_all(scores), ["candidate", "fold"])
     areas = {(row.candidate, row.fold): row.score_pr for row in evaluated.collect()}
     return [
         CrossValidation(
-            scores=union_all([scores[number, fold] for fold in range(FOLDS)]).drop("candidate"),
+            scores=scores_of(number),
             areas=tuple(areas.get((number, fold), 0.0) for fold in range(FOLDS)),
-            refitted=models.get((number, NO_FOLD)),
+            refitted=models[number] if refit else None,
         )
         for number in range(len(candidates))
     ]
