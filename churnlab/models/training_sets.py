@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ NO_FOLD = -1
 # Even the smallest set is fitted in this many tasks.
 MIN_PARTITIONS = 2
 
+# Partitions that one task of a linear fit takes. Such a fit makes hundreds of passes, and a pass
+# over a single partition costs less than starting its task.
+LINEAR_PARTITIONS_PER_TASK = 10
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -96,8 +101,15 @@ class TrainingSet:
         return labels
 
     def fit(self, estimator: Estimator, without_fold: int = NO_FOLD) -> Transformer:
-        """Fit on the train users, or on those of the other folds."""
+        """Fit on the train users, or on those of the other folds.
+
+        Trees keep the stored partitions, on which their seeded samples depend. Linear models only
+        add up over the rows, so they can take them in fewer tasks.
+        """
         rows = self.rows.where(F.col("fold") != without_fold)
+        tasks = max(MIN_PARTITIONS, math.ceil(self.partitions / LINEAR_PARTITIONS_PER_TASK))
+        if isinstance(estimator, (LinearSVC, LogisticRegression)) and tasks < self.partitions:
+            rows = rows.coalesce(tasks)
         return classifiers.fit(estimator, rows, self.train_labels(without_fold))
 
     def reduced_to(self, features: Sequence[str]) -> "TrainingSet":

@@ -107,3 +107,15 @@ def test_other_estimators_and_sets_of_one_class_stay_with_mllib(spark, large, co
     stayers = with_measure_vector(made_up_users(spark, 200).withColumn("churn", F.lit(0)))
     data = TrainingSet.of(stayers, "churn")
     assert boosting.shared_settings(data, classifiers.boosted_trees()) is None
+
+
+@pytest.mark.parametrize("algorithm", ["logistic_regression", "linear_svc"])
+def test_a_linear_fit_takes_fewer_tasks_for_the_same_weights(spark, large, algorithm):
+    estimator = classifiers.ALGORITHMS[algorithm]().setMaxIter(10)
+    with counted_work(spark) as by_partition:
+        expected = estimator.fit(large.part("train"))
+    with counted_work(spark) as work:
+        model = large.fit(estimator)
+    assert 0 < work.tasks <= 0.6 * by_partition.tasks
+    assert model.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-6)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-6)
