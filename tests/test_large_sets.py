@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from churnlab import settings
@@ -13,7 +14,10 @@ from churnlab.models.classifiers import TreeSettings
 from churnlab.models.concurrency import map_concurrently
 from churnlab.models.features import with_measure_vector
 from churnlab.models.training_sets import FOLDS, TrainingSet, build_training_sets
+from churnlab.plans import modelling
+from churnlab.sources.tables import read_table
 from tests import brute_force
+from tests.builders import by_key
 
 GRID = (TreeSettings(max_bins=16, max_depth=2), TreeSettings(max_bins=32, max_depth=3))
 
@@ -119,3 +123,30 @@ def test_a_linear_fit_takes_fewer_tasks_for_the_same_weights(spark, large, algor
     assert 0 < work.tasks <= 0.6 * by_partition.tasks
     assert model.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-6)
     assert model.intercept == pytest.approx(expected.intercept, abs=1e-6)
+
+
+@pytest.fixture
+def single_fits(configure, monkeypatch):
+    """The boosted trees that get passes of their own, with 1,200 users in three partitions."""
+    configure(settings.USERS_PER_PARTITION.key, 500)
+    fitted, fit = [], GBTClassifier.fit
+
+    def recorded(estimator, rows):
+        fitted.append(TreeSettings(estimator.getMaxBins(), estimator.getMaxDepth()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recorded)
+    return fitted
+
+
+def test_a_study_fits_only_its_stored_models_singly(spark, planted_dir, tmp_path, single_fits):
+    log_path, out_dir = str(tmp_path / "raw"), str(tmp_path / "study")
+    read_table(spark, planted_dir, "log_lines").select("line").write.text(log_path)
+    report = by_key(modelling.churn_study(spark, log_path, out_dir), "target", "model", "split")
+    scores = modelling.score_with_study(spark, planted_dir, out_dir).toPandas()
+    models = scores.groupby(["target", "model"])
+    assert len(single_fits) == len(models) == 4
+    for (target, model), users in models:
+        row = report[target, model, "test"]
+        assert set(zip(users.max_depth, users.max_bins)) == {(row.max_depth, row.max_bins)}
+        assert brute_force.roc_area(users.label, users.score) >= 0.6
