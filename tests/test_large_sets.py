@@ -150,3 +150,11 @@ def test_a_study_fits_only_its_stored_models_singly(spark, planted_dir, tmp_path
         row = report[target, model, "test"]
         assert set(zip(users.max_depth, users.max_bins)) == {(row.max_depth, row.max_bins)}
         assert brute_force.roc_area(users.label, users.score) >= 0.6
+
+
+def test_a_tuning_job_fits_only_its_best_cells_singly(spark, planted_dir, single_fits):
+    report = modelling.tuned_model_test(spark, planted_dir).where("split = 'test'").collect()
+    best = [TreeSettings(row.max_bins, row.max_depth) for row in report]
+    assert len(best) == 2
+    assert sorted(single_fits) == sorted(best)
+    assert all(row.score_roc >= 0.65 for row in report)
