@@ -1,5 +1,6 @@
 """The raw form of the activity log: files with one JSON object per line, under camel-case keys."""
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -36,6 +37,9 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Spark would write its numbers in its own way.
 _MAY_BE_REWRITTEN = r':(?<=["\s]:)(?<!"length":)\s*+(?:[\[{]|-0|-?\d++[.eE])'
 
+# How such a value begins once Spark has written it.
+_LOOKS_REWRITTEN = r'^(?:[\[{0-]|\d++[.eE]|"?-?Infinity)'
+
 
 def json_key(column: str) -> str:
     """The key under which a column stands in the raw log: ``user_agent`` gives ``userAgent``."""
@@ -106,54 +110,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     numbered, the number is the ``event_id``, and ``eventId`` is a key like any unknown one.
 
     Nearly all lines fit the declared types at once. The others are read as :func:`marked` text.
+    Both readings stay behind one generator. Copied into later filters, they would make the code
+    that handles every line too long for the JVM to compile.
     """
     numbered = LINE_NUMBER in lines.columns
-    types = {f.name: f.dataType for f in EVENTS if not (numbered and f.name == "event_id")}
-    line, typed, loose = F.col("line"), F.col("typed"), F.col("loose")
-
-    declared = schema_of(**{json_key(name): kind for name, kind in types.items()})
-    as_text = schema_of(**{f" {json_key(name)}": StringType() for name in types})
-    plain = F.when(~line.rlike(_MAY_BE_REWRITTEN), line)
-    parsed = with_json_object(lines, "typed", plain, declared)
-    parsed = with_json_object(parsed, "loose", F.when(typed.isNull(), marked(line)), as_text)
-
-    written = {name: loose[key] for name, key in zip(types, as_text.names)}
-    values = {
-        name: F.coalesce(typed[json_key(name)], marked_value(written[name], kind))
-        for name, kind in types.items()
-    }
+    names = [name for name in EVENTS.names if not (numbered and name == "event_id")]
+    declared = schema_of(**{json_key(name): EVENTS[name].dataType for name in names})
+    line, reading = F.col("line"), F.col("_reading")
+
+    either = F.coalesce(_plain_reading(line, declared), _marked_reading(line, declared))
+    parsed = lines.withColumn("_reading", F.explode(F.array(either)))
+    values = {name: reading[json_key(name)] for name in names}
     events = parsed.withColumns({"event_id": F.col(LINE_NUMBER)} | values)
-    unreadable = [F.col(name).isNull() & written[name].isNotNull() for name in types]
     absent = [F.col(name).isNull() for name in REQUIRED_EVENT_COLUMNS]
-    no_object = typed.isNull() & loose.isNull()
     verdict = (
-        F.when(no_object, F.when(line.rlike(r"(?U)\S"), MALFORMED).otherwise(BLANK))
-        .when(reduce(or_, unreadable), MISTYPED)
+        F.when(reading.isNull(), F.when(line.rlike(r"(?U)\S"), MALFORMED).otherwise(BLANK))
+        .when(reading[MISTYPED], MISTYPED)
         .when(reduce(or_, absent), INCOMPLETE)
         .otherwise(ACCEPTED)
     )
-    return events.withColumn("verdict", verdict).drop("typed", "loose", LINE_NUMBER)
+    return events.withColumn("verdict", verdict).drop("_reading", LINE_NUMBER)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, object_type: DataType) -> DataFrame:
     """Add column ``name``: each ``line``'s ``text``, parsed if it is one JSON object, else null.
 
-    Spark stops reading after the first value and so overlooks anything behind it. The text is
-    therefore parsed inside a list, before a marker that is found in second place only if the text
-    was a single value. The marker holds a hash of the line, so the line cannot imitate it.
     Unpacking through a generator keeps later filters from parsing again.
     """
-    if isinstance(object_type, StructType):
-        object_type = extended(object_type, **{_MARKER: StringType()})
-    seal = F.xxhash64("line").cast("string")
-    envelope = F.concat(
-        F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":"'), seal, F.lit('"}]}')
-    )
-    schema = schema_of(**{_MARKER: ArrayType(object_type)}, parse_error=StringType())
-    unpacked = rows.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    intact = F.col("parse_error").isNull() & (F.get(_MARKER, 1)[_MARKER] == seal)
-    parsed = F.explode(F.array(F.when(intact, F.get(_MARKER, 0))))
-    return unpacked.select(*rows.columns, parsed.alias(name))
+    return rows.select("*", F.explode(F.array(_json_object(text, object_type))).alias(name))
 
 
 def marked(line: Column) -> Column:
@@ -189,6 +173,69 @@ def marked_value(value: Column, data_type: DataType) -> Column:
     return F.when(is_number, content.try_cast(data_type))
 
 
+def _plain_reading(line: Column, declared: StructType) -> Column:
+    """The values of a line that fits the declared types as it stands; null for any other.
+
+    Searching a whole line is slow, so it takes a hint: a text that Spark may have written, a zero
+    that may have lost its sign, or a list, which may have taken the place of the envelope's.
+    """
+
+    def reading(typed: Column) -> Column:
+        texts = [typed[f.name] for f in declared if f.dataType == StringType()]
+        hints = [text.rlike(_LOOKS_REWRITTEN) for text in texts]
+        hints += [typed["length"].eqNullSafe(0), line.contains("[")]
+        rewritten = F.when(reduce(or_, hints), line.rlike(_MAY_BE_REWRITTEN)).otherwise(False)
+        values = {key: typed[key] for key in declared.names}
+        return F.when(~rewritten, _reading(values, F.lit(False)))
+
+    return _unless_null(_json_object(line, declared), reading)
+
+
+def _marked_reading(line: Column, declared: StructType) -> Column:
+    """The readable values of any JSON object, and whether another one is mistyped."""
+    as_text = schema_of(**{f" {key}": StringType() for key in declared.names})
+
+    def reading(loose: Column) -> Column:
+        written = {key: loose[f" {key}"] for key in declared.names}
+        values = {f.name: marked_value(written[f.name], f.dataType) for f in declared}
+        unreadable = [values[key].isNull() & written[key].isNotNull() for key in values]
+        return _reading(values, reduce(or_, unreadable))
+
+    return _unless_null(_json_object(marked(line), as_text), reading)
+
+
+def _reading(values: Mapping[str, Column], mistyped: Column) -> Column:
+    return F.struct(*[value.alias(key) for key, value in values.items()], mistyped.alias(MISTYPED))
+
+
+def _json_object(text: Column, object_type: DataType) -> Column:
+    """A ``line``'s ``text``, parsed if it is one JSON object, else null.
+
+    Spark stops reading after the first value and so overlooks anything behind it. The text is
+    therefore parsed inside a list, before a marker that is found in second place only if the text
+    was a single value. The marker holds a hash of the line, so the line cannot imitate it.
+    """
+    if isinstance(object_type, StructType):
+        object_type = extended(object_type, **{_MARKER: StringType()})
+    seal = F.xxhash64("line").cast("string")
+    envelope = F.concat(
+        F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":"'), seal, F.lit('"}]}')
+    )
+    schema = schema_of(**{_MARKER: ArrayType(object_type)}, parse_error=StringType())
+
+    def content(unpacked: Column) -> Column:
+        entries = unpacked[_MARKER]
+        intact = unpacked["parse_error"].isNull() & (F.get(entries, 1)[_MARKER] == seal)
+        return F.when(intact, F.get(entries, 0))
+
+    return _unless_null(F.from_json(envelope, schema, _STRICT_JSON), content)
+
+
+def _unless_null(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value, which is computed once however often it is used; null for null."""
+    return F.transform(F.array(value), lambda own: F.when(own.isNotNull(), function(own)))[0]
+
+
 def _with_file_name(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
 

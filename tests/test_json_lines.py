@@ -1,10 +1,14 @@
 """Parsing raw lines, compared with Python's strict JSON parser."""
 
+import io
 import json
 import random
+import re
+from contextlib import redirect_stdout
 
 import pytest
 
+from churnlab.operators.users import user_table
 from churnlab.plans import modelling, upkeep
 from churnlab.sources import json_lines
 from churnlab.sources.json_lines import json_key
@@ -145,3 +149,30 @@ def test_numbered_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_
     assert len({row.event_id for row in rows}) == 400
     for user in "ab":
         assert [row.session_id for row in rows if row.user_id == user] == list(range(200))
+
+
+def test_the_code_that_judges_lines_is_short_enough_to_be_compiled(spark, tmp_path, configure):
+    """HotSpot only interprets a method of more than 8,000 bytes, however often it runs."""
+    configure("spark.sql.adaptive.enabled", "false")
+    (tmp_path / "day.json").write_text(raw_line(event(1, "u")))
+    events = json_lines.read_events(spark, str(tmp_path))
+    with redirect_stdout(io.StringIO()) as code:
+        user_table(events, tie_breakers=["page"]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) <= 8000
+
+
+def test_a_value_that_spark_would_rewrite_is_kept_under_every_text_key(spark):
+    # Made-up lines, each with one number, object or list where a text belongs.
+    numbers = ["1.50", "1e2", "12E-1", "0.10", "-0", "-0.00", "-7.0e0", "1e999", "-1e999", "1e-999"]
+    texts = [field.name for field in EVENTS if field.dataType.typeName() == "string"]
+    start = '{"eventId":1,"ts":1,"userId":"u","page":"Home"'
+    cases = {
+        f'{start},"{json_key(name)}" : {value}}}': (name, value)
+        for name in texts
+        for value in [*numbers, '{"a":1.50}', "[1e2]"]
+    }
+    rows = parse(spark, list(cases)).collect()
+    assert len(rows) == len(cases)
+    for row in rows:
+        name, value = cases[row.line]
+        assert (row.verdict, row[name]) == ("accepted", value)
