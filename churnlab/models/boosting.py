@@ -2,7 +2,8 @@
 
 MLlib passes over the rows once for each level of each tree of each model, and visits every slot of
 every vector. Here one pass sums the residuals for the next level of all models, and visits only
-the flags that are set. Tasks hold the users, block by block; only the sums are collected.
+the flags that are set. Of two sibling nodes only the smaller is summed, as the other holds the rest
+of their parent. Tasks hold the users, block by block; only the sums are collected.
 
 Thresholds, loss and gain are those of ``GBTClassifier``, and so are the trees, with one exception:
 of equally good splits the first is taken, where MLlib's choice depends on rounding.
@@ -10,13 +11,13 @@ of equally good splits the first is taken, where MLlib's choice depends on round
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, partial, reduce
-from itertools import chain, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
@@ -36,6 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Users that a task works on at a time.
 BLOCK_USERS = 25_000
 
+# Partitions that one task takes while cores are left. Summing one costs less than starting a task.
+PARTITIONS_PER_TASK = 5
+
 # A pass keeps sums for every possible node of a level, which suits shallow trees only.
 MAX_DEPTH = 8
 
@@ -103,22 +107,24 @@ def out_of_fold_scores(data: TrainingSet, grid: Sequence[TreeSettings]) -> DataF
     train = with_slots(data.part(TRAIN), numeric_slot_names(data.rows), "amounts")
     train = train.withColumn("flags", set_flags(train)).drop("features")
     models = [model for fold in range(FOLDS) for model in _models(data, grid, fold)]
+    tasks = max(MIN_PARTITIONS, math.ceil(data.partitions / PARTITIONS_PER_TASK))
     blocks = (
         train.select("label", "fold", "amounts", "flags")
-        .coalesce(data.spark.sparkContext.defaultParallelism)
+        .coalesce(min(tasks, data.spark.sparkContext.defaultParallelism))
         .rdd.mapPartitions(partial(_blocks, models))
     )
-    ensembles = _boost(blocks, models)
+    ensembles, width = _boost(blocks, models), len(grid)
 
-    @F.pandas_udf("array<double>")
-    def scores(folds: pd.Series, amounts: pd.Series, flags: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def scores(folds: pa.Array, amounts: pa.Array, flags: pa.Array) -> pa.Array:
         amounts, flags = _columns(amounts, flags)
-        margins = np.zeros((len(folds), len(grid)))
+        margins = np.zeros((len(folds), width))
         for number, (model, trees) in enumerate(zip(models, ensembles)):
             unseen = folds.to_numpy() == model.without_fold
             bins = model.bins.of(amounts[:, unseen], flags[:, unseen])
-            margins[unseen, number % len(grid)] = sum(_predict(tree, bins) for tree in trees)
-        return pd.Series(list(1 - 1 / (1 + np.exp(2 * margins))))
+            margins[unseen, number % width] = sum(_predict(tree, bins) for tree in trees)
+        starts = np.arange(0, margins.size + 1, width, np.int32)
+        return pa.ListArray.from_arrays(starts, 1 - 1 / (1 + np.exp(2 * margins.ravel())))
 
     cells = F.posexplode(scores("fold", "amounts", "flags")).alias("cell", "score")
     scored = train.select("*", cells).drop("amounts", "flags")
@@ -177,12 +183,12 @@ def _thresholds(sample: np.ndarray, expected_size: float, bins: int) -> np.ndarr
     return np.array(cuts)
 
 
-def _columns(amounts: Iterable, flags: Iterable) -> tuple[np.ndarray, np.ndarray]:
+def _columns(amounts: pa.ListArray, flags: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Users' lists as matrices with a column per user. Lists of flags are padded with -1."""
-    lengths = np.fromiter(map(len, flags), int)
+    lengths = flags.value_lengths().to_numpy()
     padded = np.full((len(lengths), lengths.max()), -1)
-    padded[np.arange(lengths.max()) < lengths[:, None]] = list(chain.from_iterable(flags))
-    return np.array(list(amounts), float).T, padded.T
+    padded[np.arange(lengths.max()) < lengths[:, None]] = np.array(flags.flatten(), int)
+    return np.array(amounts.flatten(), float).reshape(len(amounts), -1).T, padded.T
 
 
 def _blocks(models: Sequence[_Model], rows: Iterator[tuple]) -> Iterator[Block]:
@@ -190,7 +196,7 @@ def _blocks(models: Sequence[_Model], rows: Iterator[tuple]) -> Iterator[Block]:
     while users := list(islice(rows, BLOCK_USERS)):
         labels, folds, *features = zip(*users)
         signs, folds = 2 * np.array(labels, np.int8) - 1, np.array(folds)
-        amounts, flags = _columns(*features)
+        amounts, flags = _columns(*map(pa.array, features))
         seen = {model.bins: folds != model.without_fold for model in models}
         binned = {
             bins: (bins.of(amounts[:, own], flags[:, own]), signs[own], np.zeros(own.sum()))
@@ -218,25 +224,38 @@ def _boost(blocks: RDD, models: Sequence[_Model]) -> list[tuple[_Tree, ...]]:
 def _grow(blocks: RDD, models: Sequence[_Model], first: bool) -> list[_Tree]:
     """One more tree for every model, in one pass per level. The first tree counts in full."""
     trees = [_Tree() for _ in models]
+    summed, parents = [np.array([True]) for _ in models], {}
     merges = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
     for depth in range(max(model.depth for model in models)):
-        growing = {n: (m.bins.size, trees[n]) for n, m in enumerate(models) if depth < m.depth}
+        growing = {
+            n: (m.bins.size, trees[n], summed[n]) for n, m in enumerate(models) if depth < m.depth
+        }
         sums = blocks.map(partial(_level_sums, growing, first)).treeReduce(_add, merges)
         for number, of_model in zip(growing, sums):
-            level, means = _best_splits(of_model, models[number].bins)
+            if depth:
+                of_model = _with_siblings(of_model, summed[number], parents[number])
+            level, children = _best_splits(of_model, models[number].bins)
+            means = _mean(children).ravel()
             leaves = means if first else STEP_SIZE * means
             trees[number] = _Tree((*trees[number].levels, level), leaves)
+            summed[number], parents[number] = _smaller(children), of_model
     return trees
 
 
-def _level_sums(growing: dict[int, tuple[int, _Tree]], first: bool, block: Block) -> list:
-    """Per model, the users and their residuals by node and bin. Bin 0 gets the node's totals."""
+def _level_sums(
+    growing: dict[int, tuple[int, _Tree, np.ndarray]], first: bool, block: Block
+) -> list[np.ndarray]:
+    """Per model, the users and their residuals by summed node and bin. Bin 0 gets the totals."""
     results = []
-    for number, (size, tree) in growing.items():
+    for number, (size, tree, summed) in growing.items():
         bins, signs, margins = block[number]
+        nodes = _nodes(tree, bins)
+        if tree.levels:
+            users = np.flatnonzero(summed.take(nodes))
+            bins, signs, margins, nodes = (a.take(users, -1) for a in (bins, signs, margins, nodes))
         residuals = signs.astype(float) if first else 4 * signs / (1 + np.exp(2 * signs * margins))
-        offsets = _nodes(tree, bins) * size
-        length = 2 ** len(tree.levels) * size
+        offsets = (nodes // 2).astype(np.intp) * size
+        length = summed.sum() * size
         sums = np.zeros((2, length))
         for feature in bins:
             places = offsets + feature
@@ -248,12 +267,23 @@ def _level_sums(growing: dict[int, tuple[int, _Tree]], first: bool, block: Block
     return results
 
 
+def _smaller(children: np.ndarray) -> np.ndarray:
+    """Which nodes of the next level to sum: of each two siblings, the one with fewer users."""
+    left, right = children[0].T
+    return np.column_stack([left <= right, left > right]).ravel()
+
+
+def _with_siblings(sums: np.ndarray, summed: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The sums of a whole level. A node that was not summed has the rest of its parent's."""
+    return np.where(summed[:, None], sums.repeat(2, axis=1), (parents - sums).repeat(2, axis=1))
+
+
 def _add(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
     return [one + other for one, other in zip(some, others)]
 
 
 def _best_splits(sums: np.ndarray, bins: _Bins) -> tuple[Level, np.ndarray]:
-    """The split of each node that removes most variance, and its children's mean residuals.
+    """The split of each node that removes most variance, and its children's totals.
 
     A node that no split improves sends all its users to the left.
     """
@@ -267,7 +297,7 @@ def _best_splits(sums: np.ndarray, bins: _Bins) -> tuple[Level, np.ndarray]:
     improved = most > sys.float_info.epsilon
     right = right[:, np.arange(len(best)), best] * improved
     children = np.stack([totals[:, :, 0] - right, right], axis=2)
-    return (first[best], last[best] * improved), _mean(children).ravel()
+    return (first[best], last[best] * improved), children
 
 
 def _mean(sums: np.ndarray) -> np.ndarray:
@@ -278,14 +308,15 @@ def _nodes(tree: _Tree, bins: np.ndarray) -> np.ndarray:
     """Each user's node below the tree's last level."""
 
     def descend(nodes: np.ndarray, level: Level) -> np.ndarray:
-        first, last = level
-        return 2 * nodes + ((bins >= first[nodes]) & (bins <= last[nodes])).any(axis=0)
+        first, last = (ends.take(nodes) for ends in level)
+        return 2 * nodes + ((bins >= first) & (bins <= last)).any(axis=0)
 
-    return reduce(descend, tree.levels, np.zeros(bins.shape[1], np.intp))
+    roots = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(tree.levels)))
+    return reduce(descend, tree.levels, roots)
 
 
 def _predict(tree: _Tree, bins: np.ndarray) -> np.ndarray:
-    return tree.leaves[_nodes(tree, bins)]
+    return tree.leaves.take(_nodes(tree, bins))
 
 
 def _with_trees(trees: Sequence[_Tree], block: Block) -> Block:

@@ -1,10 +1,13 @@
 """Training sets of many partitions: the same models as MLlib's, from fewer passes and tasks."""
 
+import subprocess
+import sys
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -102,6 +105,39 @@ def test_shared_passes_need_neither_amounts_nor_flags_nor_a_split(large, feature
     assert_scores_of_mllib(reduced, stumps, search.cells[stumps], fold=0)
 
 
+def test_below_the_root_a_pass_sums_at_most_half_of_the_users(large, monkeypatch):
+    visits, level_sums = large.spark.sparkContext.accumulator(0), boosting._level_sums
+
+    def counted(*arguments):
+        sums = level_sums(*arguments)
+        visits.add(int(sum(of_model[0, :, 0].sum() for of_model in sums)))
+        return sums
+
+    monkeypatch.setattr(boosting, "_level_sums", counted)
+    boosting.out_of_fold_scores(large, [TreeSettings(max_bins=16, max_depth=2)])
+    at_roots = classifiers.TREES * sum(large.train_labels(fold).total() for fold in range(FOLDS))
+    assert at_roots < visits.value <= 1.5 * at_roots
+
+
+def test_a_shared_pass_takes_several_partitions_in_a_task(spark, large):
+    with counted_work(spark) as work:
+        boosting.out_of_fold_scores(large, [TreeSettings(max_bins=16, max_depth=1)])
+    assert 0 < work.tasks < classifiers.TREES * large.partitions
+
+
+def test_executors_score_the_folds_without_the_package(large, monkeypatch):
+    shipped, dumps = [], cloudpickle.dumps
+
+    def recorded(*arguments):
+        shipped.append(dumps(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(cloudpickle, "dumps", recorded)
+    boosting.out_of_fold_scores(large, [TreeSettings(max_bins=16, max_depth=1)])
+    load = "import pickle, sys; sys.modules['churnlab'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped[-1], check=True)
+
+
 def test_other_estimators_and_sets_of_one_class_stay_with_mllib(spark, large, configure):
     assert boosting.shared_settings(large, classifiers.boosted_trees()) == TreeSettings()
     assert boosting.shared_settings(large, classifiers.boosted_trees().setStepSize(0.5)) is None
