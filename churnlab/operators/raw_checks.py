Stop sorting every raw value in profile_raw_fields

Symptom: profile_raw_fields held every key and value of a task's lines in memory, and spilled them to disk on larger splits.
Evidence: The smallest and largest text rule out Spark's fixed-width hash aggregate, so the plan had 2 Sort and 2 SortAggregate nodes. On 604,050 lines a task held 185 MB to produce 23 rows.
Fix: Have Spark use its object hash aggregate, which keeps one running row per field, and work out numbers and texts inside the aggregate. A task that meets about 128 different keys still sorts.
Effect: at 1 GB of input CPU 675 -> 624 s, shuffle 0.00 -> 0.00 GB, spill 0.56 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 1074 -> 0 MB; at 6 GB of input CPU 3407 -> 2738 s, shuffle 0.00 -> 0.00 GB, spill 5.89 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 136 -> 115 s, peak JVM execution memory of a task 906 -> 0 MB; with hot keys, at 1 GB of input CPU 727 -> 566 s, shuffle 0.00 -> 0.00 GB, spill 0.56 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 1074 -> 0 MB.

@@ -52,12 +52,12 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     A line that lacks the key, or has null there, is ``missing``. Numbers beyond the range of a
     double count as ``others``, like booleans, objects and lists.
     """
-    value, number, text = F.col("value"), F.col("number"), F.col("text")
+    value = F.col("value")
     written = marked_value(value, DoubleType())
+    number = F.when(F.abs(written) < float("inf"), written)
+    text = F.when(value.startswith(" "), marked_value(value, StringType()))
     fields = materialize(
         _entries(lines)
-        .withColumn("number", F.when(F.abs(written) < float("inf"), written))
-        .withColumn("text", F.when(value.startswith(" "), marked_value(value, StringType())))
         .groupBy("field")
         .agg(
             F.count("*").alias("lines"),
@@ -70,8 +70,11 @@ def profile_fields(lines: DataFrame) -> DataFrame:
             F.max(number).alias("max_number"),
             F.min(text).alias("min_text"),
             F.max(text).alias("max_text"),
+            # For the range of a text, Spark would sort all of a task's entries. With a set among
+            # the aggregates, even an empty one, it keeps one running row per field instead.
+            F.collect_set(F.lit(None).cast("int")).alias("_empty"),
         )
-    )
+    ).drop("_empty")
     all_lines = fields.agg(F.max("lines")).scalar()
     missing = all_lines - F.col("numbers") - F.col("texts") - F.col("others")
     return fields.where(F.col("field").isNotNull()).select(
