Shuffle only what run_difference_tests compares

Symptom: run_difference_tests wrote 67 MB of shuffle and read 73 MB for 6 MB of scores.
Evidence: Each shared user was split into one row per run, and the pivot that put the two rows together again wrote 25.5 MB. Two more shuffles, 20.7 MB together, carried the scores of all runs, although folds are never compared.
Fix: Send only the needed rows through the shuffles: runs without a rival are dropped at the scan, and a user stays one row per pair, without the user id, while both placements are looked up. Large ties are salted from the counts that the curve already has. The added lookups hold only run ids and heavy scores, and are measured before any broadcast.
Effect: at 1 GB of input CPU 441 -> 316 s, shuffle 0.96 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 226 -> 80 MB; at 6 GB of input CPU 1163 -> 660 s, shuffle 5.73 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 355 -> 282 s, shuffle 0.72 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 80 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions.draws import TEST, VALIDATION
 from churnlab.models import metrics
-from churnlab.operators.joins import join_lookup
+from churnlab.operators.joins import Lookup, join_lookup
 from churnlab.sources.scratch import materialize
 
 _PAIR = ["run_a", "run_b"]
@@ -23,31 +23,31 @@ def roc_differences(runs: DataFrame, scores: DataFrame) -> DataFrame:
     comparable = sides[0].join(sides[1], ["study", "target", "stage"])
     pairs = comparable.where("run_a < run_b").select(*_PAIR)
 
-    label = F.col("label")
-    users = (
-        _placements(_shared_scores(pairs, scores))
-        .groupBy(*_PAIR, "user_id", "label")
-        .pivot("side", ["a", "b"])
-        .agg(F.max("placement"))
-    )
+    positive = F.col("label") == 1
+
+    def as_share(outranked: Column, in_class: Column) -> Column:
+        return F.try_divide(outranked, F.count_if(~in_class))
 
-    def error_term(wanted: int) -> Column:
-        variance = F.var_samp(F.when(label == wanted, F.col("a") - F.col("b")))
-        return F.try_divide(variance, F.count_if(label == wanted))
+    def error_term(in_class: Column) -> Column:
+        spread = as_share(F.stddev_samp(F.when(in_class, F.col("a") - F.col("b"))), in_class)
+        return F.try_divide(spread**2, F.count_if(in_class))
 
+    users = _placements(_shared_scores(pairs, scores))
     tests = users.groupBy(*_PAIR).agg(
         F.count("*").alias("users"),
-        F.count_if(label == 1).alias("positives"),
-        *[F.avg(F.when(label == 1, F.col(side))).alias(f"roc_{side}") for side in "ab"],
-        F.sqrt(error_term(1) + error_term(0)).alias("std_error"),
+        F.count_if(positive).alias("positives"),
+        *[as_share(F.avg(F.when(positive, F.col(s))), positive).alias(f"roc_{s}") for s in "ab"],
+        F.sqrt(error_term(positive) + error_term(~positive)).alias("std_error"),
     )
     return pairs.join(tests, _PAIR, "left").fillna(0, ["users", "positives"])
 
 
 def _shared_scores(pairs: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each pair and ``side``, the scores of the users whom both runs give the same label."""
+    """For each pair, the scores ``a`` and ``b`` of each user whom both runs give the same label."""
+    usable = metrics.usable_scores(scores, ["run_id", "user_id"])
+    compared = pairs.select(F.explode(F.array(*_PAIR)).alias("run_id")).distinct()
     agreed = materialize(
-        metrics.usable_scores(scores, ["run_id", "user_id"])
+        join_lookup(usable, compared, ["run_id"], "left_semi")
         .groupBy("run_id", "user_id")
         .agg(
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"),
@@ -56,22 +56,40 @@ def _shared_scores(pairs: DataFrame, scores: DataFrame) -> DataFrame:
         .dropna()
     )
     a, b = (agreed.withColumnsRenamed({"run_id": f"run_{side}", "score": side}) for side in "ab")
-    rivals = pairs.groupBy("run_a").agg(F.collect_list("run_b").alias("rivals"))
+    b = join_lookup(b, pairs.select("run_b").distinct(), ["run_b"], "left_semi")
+    rivals = pairs.groupBy("run_a").agg(F.collect_set("run_b").alias("rivals"))
     both = (
         join_lookup(a, rivals, ["run_a"], "inner")
         .withColumn("run_b", F.explode("rivals"))
         .join(b, ["run_b", "user_id", "label"])
     )
-    return materialize(both.unpivot([*_PAIR, "user_id", "label"], ["a", "b"], "side", "score"))
+    return materialize(both.select(*_PAIR, "label", "a", "b"))
 
 
 def _placements(shared: DataFrame) -> DataFrame:
-    """Add the share of the other class against which a user is ranked right; ties count half."""
-    curve = metrics.exact_curve(shared, [*_PAIR, "side"])
-    negatives_below = F.col("neg_total") - F.col("neg_so_far") + F.col("neg") / 2
-    positives_above = F.col("pos_so_far") - F.col("pos") / 2
-    placement = F.when(F.col("label") == 1, F.try_divide(negatives_below, "neg_total")).otherwise(
-        F.try_divide(positives_above, "pos_total")
+    """Replace both scores by how many of the other class the user is ranked right against.
+
+    Ties count half. The two sides stay in one row, so nothing has to find the user again.
+    """
+    scores = shared.unpivot([*_PAIR, "label"], ["a", "b"], "side", "score")
+    curves = Lookup(
+        metrics.exact_curve(scores, [*_PAIR, "side"]).select(
+            *[*_PAIR, "side", "score"],
+            (F.col("pos") + F.col("neg")).alias("count"),
+            (F.col("neg_total") - F.col("neg_so_far") + F.col("neg") / 2).alias("negatives_below"),
+            (F.col("pos_so_far") - F.col("pos") / 2).alias("positives_above"),
+        )
+    )
+    placement = F.when(F.col("label") == 1, F.col("negatives_below")).otherwise(
+        F.col("positives_above")
     )
-    placed = join_lookup(shared, curve, [*_PAIR, "side", "score"], "inner")
-    return placed.withColumn("placement", placement)
+    placed = shared.withColumn("origin", F.spark_partition_id())
+    for side in "ab":
+        curve = curves.table.where(F.col("side") == side).withColumnRenamed("score", side)
+        placed = (
+            curves.narrowed(curve)
+            .join_counted(placed, [*_PAIR, side], F.col("origin"))
+            .withColumn(side, placement)
+            .select(*placed.columns)
+        )
+    return placed.drop("origin")

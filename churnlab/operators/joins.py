@@ -59,6 +59,20 @@ class Lookup:
             return rows.join(self.table.hint("merge"), list(keys), how)
         return salted_join(rows, self.table, keys, how, rows.groupBy(*keys).count())
 
+    def join_counted(self, rows: DataFrame, keys: Sequence[str], origin: Column) -> DataFrame:
+        """An inner :meth:`join` with a table that already has the ``count`` of each key's rows.
+
+        Heavy keys are dealt out by ``origin``, a row's partition before any join. Its present one
+        will not do in a chain of joins, where an earlier one may have gathered the key's rows.
+        """
+        if self._is_small:
+            return self.join(rows, keys, "inner").drop("count")
+        rows_per_task = settings.HOT_KEY_ROWS.get(rows.sparkSession)
+        heavy = self.table.where(F.col("count") > rows_per_task).select(*keys, "count")
+        marked = join_lookup(rows, heavy, keys, "left").withColumn("_origin", origin)
+        salts = F.coalesce(F.ceil(F.col("count") / rows_per_task), F.lit(1))
+        return _join_dealt(marked, self.table, keys, "inner", salts).drop("_origin", "count")
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: DataFrame
